@@ -1,0 +1,50 @@
+"""Repeated sums over a table, which is all that the iterative models need from their data."""
+
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tripmesh.functions.sql import summarize
+
+# Numbers (rows × columns) up to which a table is fetched once instead of scanned in every iteration.
+MAX_FETCHED_VALUES = 6_000_000
+
+
+class Summable:
+    """A table of numbers per zone or zone pair, over which a solver sums an array again and again.
+
+    The solver holds only its parameters. Each sum is a Spark job, unless the table is found to be so
+    small that starting a job would cost more than the sum.
+
+    Args:
+        rows: Stored or materialised rows with numeric columns.
+        prepare: Turns a batch's columns, passed as arrays in table order, into what the terms work on.
+    """
+
+    def __init__(
+        self, rows: DataFrame, prepare: Callable[..., tuple], max_fetched_values: int = MAX_FETCHED_VALUES
+    ) -> None:
+        self._rows, self._prepare = rows, prepare
+        limit = max_fetched_values // len(rows.columns)
+        head = rows.limit(limit + 1).toArrow()
+        self._fetched = prepare(*map(np.asarray, head.columns)) if len(head) <= limit else None
+
+    def total(self, term: Callable[..., Any], *shape: int) -> np.ndarray:
+        """The sum over all batches of `term`, which returns an array with as many values as `shape` has."""
+        if self._fetched is not None:
+            return np.asarray(term(*self._fetched), float).reshape(shape)
+        prepare = self._prepare
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            values = np.ravel(sum((term(*prepare(*map(np.asarray, batch.columns))) for batch in batches), 0.0))
+            filled = np.flatnonzero(values)
+            yield pa.record_batch({"position": filled, "value": values[filled]})
+
+        partial = self._rows.mapInArrow(partial_sums, "position bigint, value double")
+        sums = summarize(partial, ["position"], value="sum(value)").toArrow()
+        result = np.zeros(shape)
+        result.flat[sums["position"].to_numpy()] = sums["value"].to_numpy()
+        return result
