@@ -89,7 +89,8 @@ def gravity(trips: DataFrame, centroids: DataFrame, max_fetched_values: int = MA
     grid = materialize(extend(grid, distance_km=great_circle_km("x_o", "y_o", "x_d", "y_d")))
 
     terms = ["1D", "ln(total_o)", "ln(total_d)", "distance_km"]
-    cells = Summable(grid.selectExpr("trips", *terms), lambda y, *x: (y, np.column_stack(x)), max_fetched_values)
+    design = grid.selectExpr("trips", *terms).toDF("trips", *GRAVITY_TERMS)
+    cells = Summable(design, lambda y, *x: (y, np.column_stack(x)), max_fetched_values)
     coefficients = _poisson_fit(cells, len(terms))
     predictor = " + ".join(f"{literal(weight)} * {term}" for weight, term in zip(coefficients, terms))
     return Fit(

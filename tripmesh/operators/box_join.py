@@ -52,15 +52,18 @@ def box_join(
     fits = 2 * size_by_area * scale**2 + 8 * size <= max_broadcast_bytes
     feature_cells = box_cells(boxed, [f"_{side}" for side in _SIDES], literal(scale))
 
-    limits = zip(_SIDES, ("greatest", "greatest", "least", "least"), probe_box, (west, south, east, north))
-    clamped = extend(probes, **{f"_probe_{side}": f"{pick}({own}, {literal(at)})" for side, pick, own, at in limits})
-    near = clamped.where("_probe_west <= _probe_east AND _probe_south <= _probe_north")
-    probe_cells = box_cells(near, [f"_probe_{side}" for side in _SIDES], literal(scale))
+    probed = extend(probes, **{f"_probe_{side}": bound for side, bound in zip(_SIDES, probe_box)})
+    near = probed.where(_meets(*map(literal, (west, south, east, north))))
+    limits = zip(("greatest", "greatest", "least", "least"), _SIDES, (west, south, east, north))
+    probe_cells = box_cells(near, [f"{pick}(_probe_{side}, {literal(at)})" for pick, side, at in limits], literal(scale))
 
     # Two boxes can share many cells; only the one at the south-west corner of their overlap reports them.
-    meet_here = f"""
-        _probe_west <= _east AND _west <= _probe_east AND _probe_south <= _north AND _south <= _probe_north
+    meet_here = f"""{_meets("_west", "_south", "_east", "_north")}
         AND cell_x = floor(greatest(_west, _probe_west) * {literal(scale)})
         AND cell_y = floor(greatest(_south, _probe_south) * {literal(scale)})"""
     pairs = probe_cells.join(F.broadcast(feature_cells) if fits else feature_cells.hint("merge"), ["cell_x", "cell_y"])
     return pairs.where(meet_here).select(*probes.columns, *features.columns)
+
+
+def _meets(west: str, south: str, east: str, north: str) -> str:
+    return f"_probe_west <= {east} AND {west} <= _probe_east AND _probe_south <= {north} AND {south} <= _probe_north"

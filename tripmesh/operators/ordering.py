@@ -106,4 +106,4 @@ def _in_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
 
 def _over(keys: Sequence[str], *order: str, until: str = "CURRENT ROW") -> str:
     frame = f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)}{frame})"
+    return f"OVER ({'PARTITION BY ' if keys else ''}{', '.join(keys)}{frame})"

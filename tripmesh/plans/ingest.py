@@ -1,10 +1,11 @@
 """Loading of deliveries and archives. What cannot be used is quarantined beside what can, with a reason."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.rings import BOX, bounding_box
 from tripmesh.functions.sql import extend
 from tripmesh.operators import quality, zone_shapes
+from tripmesh.operators.ordering import with_position
 from tripmesh.schemas import CELL_KEY, WEB_MERCATOR, WGS84, with_srid
 from tripmesh.session import materialize, run_together
 from tripmesh.sources import leg_csv, matrix_csv, od_csv, shapefiles
@@ -63,6 +64,23 @@ def reproject_zone_shapefiles(files: DataFrame, output: str) -> DataFrame:
     return boxed.select(*zone_shapes.RECORD, "source_srid", "status", "n_points", *BOX)
 
 
+def import_zone_layers(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Turn the shapefiles under `<folder>/<layer>/` into the `zones` table that the OD job takes.
+
+    Damaged files, unknown coordinate systems and records with broken rings are listed in `left_out`.
+    """
+    files = extend(shapefiles.read_folder(spark, folder), file_name="flow || '/' || file_name")
+    records = materialize(shapefiles.read_zones(files))
+    converted = zone_shapes.reproject(zone_shapes.with_sound_rings(records)).where("status != 'refused'")
+    usable = materialize(extend(zone_shapes.with_geometry(converted), place="struct(file_name, record_no)"))
+    left_out = records.join(usable, list(zone_shapes.RECORD), "left_anti").drop("rings")
+    publish_table(left_out, f"{output}/left_out")
+    zones = with_position(usable, [], ["place"], "feature_id", max_groups=1).selectExpr(
+        "feature_id", "split_part(file_name, '/', 1) AS layer", "centroidid", "record_no AS objectid", "geometry"
+    )
+    return publish_table(with_srid(zones), f"{output}/zones")
+
+
 def count_lot_trip_ends(files: DataFrame, legs: DataFrame, output: str) -> DataFrame:
     """Leg starts and ends per lot with sound rings. Files not in EPSG:4326 are listed in `refused_files`."""
     records, _ = run_together(

@@ -4,6 +4,7 @@ Each update rewrites only the partitions that it touches, and records its progre
 makes them current. It can therefore be stopped anywhere and run again.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,18 +103,19 @@ class MatrixStore:
         """Load the legs that arrived after the last finished load, finishing a load at each cut of `arrival_no`."""
         last = summarize(legs, [], last="max(arrival_no)").collect()[0].last
         for through in sorted({min(cut, last) for cut in (*cuts, last)}) if last is not None else ():
-            done = self.progress().get("loaded_through")
-            if done is None or done < through:
-                load = legs.where(f"arrival_no <= {through}" + ("" if done is None else f" AND arrival_no > {done}"))
-                self.add(materialize(self.count(load)), loaded_through=through)
+            if through > self.progress().get("loaded_through", -math.inf):
+                loaded = self._is_loaded()
+                load = legs.where(f"arrival_no <= {through} AND NOT ({loaded})")
+                self.add(materialize(self._count_load(legs.where(loaded), load)), loaded_through=through)
 
     def revise(self, legs: DataFrame, revisions: DataFrame) -> DataFrame:
         """Recount only the revised legs, and return the cells that the latest effective update changed."""
         applied = self._last_update("revisions", schemas.LEG_REVISIONS)
         fresh = materialize(newer_than(applied, revisions))
         if not fresh.isEmpty():
-            revised = materialize(legs.join(fresh, "leg_id", "left_semi"))
-            deltas = materialize(self._recount(revised, applied.join(fresh, "leg_id", "left_semi"), fresh))
+            revised = materialize(legs.where(self._is_loaded()).join(fresh, "leg_id", "left_semi"))
+            replaced = applied.join(fresh, "leg_id", "left_semi")
+            deltas = materialize(self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh)))
             before = self._table.read(self._table.partitions_of(deltas)).withColumnRenamed("trips", "stored")
             changes = deltas.join(before, _CELL, "left").selectExpr(
                 *_CELL, "nvl(stored, 0) AS trips_before", "nvl(stored, 0) + trips AS trips_after", "trips AS delta"
@@ -142,9 +144,21 @@ class MatrixStore:
             last_bucket_utc="max(bucket_utc)",
         )
 
-    def _recount(self, legs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The change in each cell when the legs' old revisions give way to new ones."""
-        versions = extend(apply_revisions(legs, old), sign="-1").unionByName(extend(apply_revisions(legs, new), sign="1"))
+    def _is_loaded(self) -> str:
+        through = self.progress().get("loaded_through")
+        return "false" if through is None else f"arrival_no <= {through}"
+
+    def _count_load(self, loaded: DataFrame, load: DataFrame) -> DataFrame:
+        """The cells that a load adds, given that revisions may have been applied before their legs arrived."""
+        if "update" not in self.progress():
+            return self.count(load)
+        waiting = materialize(self._last_update("revisions", schemas.LEG_REVISIONS).join(load, "leg_id", "left_semi"))
+        namesakes = loaded.join(waiting, "leg_id", "left_semi")
+        return self._recount(apply_revisions(namesakes, waiting), apply_revisions(namesakes.unionByName(load), waiting))
+
+    def _recount(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The change in each cell when one version of some legs gives way to another."""
+        versions = extend(before, sign="-1").unionByName(extend(after, sign="1"))
         trips = od.trips(od.tag_legs(versions.where(IS_CURRENT), self._index), self._clock)
         return matrix.count_trips(extend(trips, trips="trips * sign")).where("trips != 0")
 

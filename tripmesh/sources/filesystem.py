@@ -20,13 +20,9 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._files.exists(self._root)
-
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        entries = self._files.listStatus(self._root) if self.exists() else []
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the entries that begin with a prefix; none if the folder does not exist."""
+        entries = self._files.globStatus(self._to_path(self._root, f"{prefix}*")) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def qualified_path(self) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.functions.numbers import decimal_number, is_blank, nan_as_null, whole_number
 from tripmesh.functions.sql import extend
 from tripmesh.schemas import COORDINATES, LEG_COLUMNS, LEG_FIELDS, OD_COLUMNS, ZONE_PAIR, ZONE_PAIR_FIELDS, require_columns
+from tripmesh.sources.filesystem import Folder
 
 FILE_COLUMNS = ("OBJECTID", *LEG_COLUMNS, "CentroidID_O", "CentroidID_D")
 
@@ -24,8 +25,11 @@ def read_written_od_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_od_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an OD table made by any tool: columns are found by name, and unreadable numbers become null."""
-    texts = spark.read.csv(path, **_DIALECT)
+    """Read an OD table made by any tool: columns are found by name, and unreadable numbers become null.
+
+    A single file is read in splits, so only part files may have line breaks within a quoted field.
+    """
+    texts = spark.read.csv(path, multiLine=bool(Folder(spark, path).names("part-")), **_DIALECT)
     require_columns(texts.columns, OD_COLUMNS, path)
     return texts.selectExpr(
         *(f"{whole_number(name)} AS {name}" for name in ("objectid", "leg_id")),

@@ -52,7 +52,7 @@ class Output:
         return json.loads(self._root.read_text(f"{finished[-1]}.json")) if finished else {}
 
     def _entries(self) -> list[re.Match]:
-        return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names())), key=lambda entry: int(entry[1]))
+        return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names("v"))), key=lambda entry: int(entry[1]))
 
     def _finished(self) -> list[str]:
         return [f"v{entry[1]}" for entry in self._entries() if entry[2]]
@@ -113,9 +113,8 @@ class PartitionedTable(Output):
             extend(rows, part=self._partition).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
             for name in partitions:
                 note["partitions"].pop(name, None)
-            for name in Folder(self.spark, folder).names():
-                if name.startswith("part="):
-                    note["partitions"][name.removeprefix("part=")] = folder.rpartition("/")[2]
+            for name in Folder(self.spark, folder).names("part="):
+                note["partitions"][name.removeprefix("part=")] = folder.rpartition("/")[2]
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None, note: dict | None = None) -> DataFrame:

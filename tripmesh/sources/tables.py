@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tripmesh import schemas
 from tripmesh.sources.filesystem import Folder
+from tripmesh.sources.outputs import Output
 
 TABLE_SCHEMAS = {
     "legs": schemas.LEGS,
@@ -33,7 +34,10 @@ def read_checked_table(spark: SparkSession, path: str, schema: str) -> DataFrame
     """`read_table`, after making sure that the stored columns are the declared ones.
 
     Spark fills a declared column that the files lack with nulls, which would pass for unmatched legs.
+    The path may also be the output of another job, whose current version is then read.
     """
+    published = Output(spark, path)
+    path = published.folder() if published.exists() else path
     stored = spark.read.parquet(path)
     declared = StructType.fromDDL(schema)
     schemas.require_columns(stored.columns, tuple(declared.names), path)

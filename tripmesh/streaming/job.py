@@ -47,7 +47,7 @@ def replay(rows: DataFrame, order: str, folder: str, batches: int = 3) -> DataFr
     spark = rows.sparkSession
     rows.repartitionByRange(batches * parallelism(spark), order).write.parquet(folder)
     inbox = Folder(spark, folder)
-    files = [name for name in inbox.names() if name.startswith("part-")]
+    files = inbox.names("part-")
     first = int(time.time()) - len(files)
     for second, name in enumerate(sorted(files, key=lambda name: int(name.split("-")[1])), start=first):
         inbox.set_modified(name, second * 1_000)
