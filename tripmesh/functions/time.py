@@ -46,8 +46,7 @@ class Clock:
         """The clock time in the text, taken as UTC whatever its suffix says; null if unreadable."""
         if self.pattern is None:
             return f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS timestamp_ntz)"
-        instant = f"try_to_timestamp(trim({text}) || ' Z', {literal(self.pattern + ' X')})"
-        return f"({_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+        return _utc_clock(f"try_to_timestamp(trim({text}) || ' Z', {literal(self.pattern + ' X')})")
 
     def bucket(self, utc: str) -> str:
         """The start of the interval that holds a time."""
@@ -62,7 +61,8 @@ class Clock:
 
     def local(self, utc: str) -> str:
         """The local clock time of a UTC time."""
-        return f"convert_timezone('UTC', {literal(self.zone)}, {utc})"
+        # Unlike convert_timezone, from_utc_timestamp looks the zone up once and not for every row.
+        return _utc_clock(f"from_utc_timestamp({_instant(utc)}, {literal(self.zone)})")
 
     def local_date(self, utc: str) -> str:
         """The local date of a UTC time."""
@@ -78,9 +78,11 @@ class Clock:
 
     def label(self, utc: str) -> str:
         """Text like '2022-11-06 01:30:00-07:00'. The offset keeps a repeated autumn hour distinct."""
-        offset = self.offset_minutes(utc)
-        hours_and_minutes = f"substr(string({_EPOCH} + abs({offset}) * INTERVAL 1 MINUTE), 12, 5)"
-        return f"concat(string({self.local(utc)}), IF({offset} < 0, '-', '+'), {hours_and_minutes})"
+        # to_csv is the one formatter that takes a time zone other than the session's.
+        fraction = ".SSSSSS" if self.keep_subsecond else ""
+        options = f"map('timestampFormat', 'yyyy-MM-dd HH:mm:ss{fraction}xxx', 'timeZone', '{self.zone}')"
+        text = f"IF({utc} IS NULL, NULL, to_csv(struct({_instant(utc)}), {options}))"
+        return f"replace({text}, '.000000', '')" if fraction else text
 
 
 PACIFIC = Clock()
@@ -96,3 +98,11 @@ def label_instant(label: str) -> str:
 def day_type(local_date: str) -> str:
     """'weekend' on Saturday and Sunday, else 'weekday'."""
     return f"IF(weekday({local_date}) >= 5, 'weekend', 'weekday')"
+
+
+def _instant(utc: str) -> str:
+    return f"timestamp_micros(({utc} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
+
+
+def _utc_clock(instant: str) -> str:
+    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"

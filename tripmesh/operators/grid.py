@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from tripmesh.functions.rings import ring_length
+from tripmesh.functions.rings import BOX, bounding_box
 from tripmesh.functions.sql import extend, summarize
+from tripmesh.session import parallelism
 
 EDGE = ("x1", "y1", "x2", "y2")
 EDGE_BOX = ("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
@@ -20,6 +21,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 # In cell widths: far more than the rounding error of an interpolated x.
 _SLACK = "1e-6"
+_ANYWHERE = ("NULL",) * 4
 
 
 def power_of_two_below(scale: float) -> float:
@@ -28,13 +30,14 @@ def power_of_two_below(scale: float) -> float:
 
 
 def measure_layers(zones: DataFrame) -> list[Row]:
-    """One row per `layer`: its number of `edges`, their `length`, and the summed `area` of its rings' boxes."""
+    """One row per `layer`: its `edges`, its bounds, and the summed `area` and `outline` of its rings' boxes."""
     return summarize(
-        zones.selectExpr("layer", "explode(flatten(geometry)) AS ring"),
+        extend(zones.selectExpr("layer", "explode(flatten(geometry)) AS ring"), **bounding_box("ring")),
         ["layer"],
         edges="sum(size(ring))",
-        length=f"sum({ring_length('ring')})",
-        area="sum((array_max(ring.x) - array_min(ring.x)) * (array_max(ring.y) - array_min(ring.y)))",
+        area="sum((max_x - min_x) * (max_y - min_y))",
+        outline="sum(2 * (max_x - min_x + max_y - min_y))",
+        **{bound: f"{bound[:3]}({bound})" for bound in BOX},
     ).collect()
 
 
@@ -53,23 +56,27 @@ def ring_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def cover_with_cells(shapes: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None) -> DataFrame:
+def cover_with_cells(
+    shapes: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None, within: Sequence[str] = _ANYWHERE
+) -> DataFrame:
     """One row per shape and grid cell that it meets.
 
     Args:
         shapes: Rows with the `keys`, closed `rings`, and a `scale` in cells per degree.
         keys: Columns that identify a shape.
         spread_by: The keys that, with the grid row, partition the work; all of them by default.
+        within: Expressions for the lowest `cell_x` and `cell_y` wanted, then the highest; null for no limit.
 
     Returns:
         The keys, `scale`, `cell_x`, `cell_y`, and the `edges` and `crossings` that
         `functions.rings.enclosed` needs for points of that cell.
     """
     shape = [*keys, "scale"]
+    west, south, east, north = within
     edges = ring_edges(shapes.selectExpr(*shape, "explode(rings) AS ring"), shape)
-    touched = _edges_by_cell(edges).repartition(*(keys if spread_by is None else spread_by), "cell_y")
+    touched = _edges_by_cell(edges).where(f"coalesce(cell_y >= {south} AND cell_y <= {north}, true)")
     outline = summarize(
-        touched,
+        touched.repartition(parallelism(shapes.sparkSession), *(spread_by or keys), "cell_y"),
         [*shape, "cell_y", "cell_x"],
         edges=f"concat(collect_list(struct(x1, y1, x2, y2)), collect_list({_stub(1)}), collect_list({_stub(2)}))",
         opened="count_if(cell_x = first_x AND cell_y > floor(least(y1, y2) * scale))",
@@ -77,7 +84,8 @@ def cover_with_cells(shapes: DataFrame, keys: Sequence[str], spread_by: Sequence
     eastward = f"OVER (PARTITION BY {', '.join(shape)}, cell_y ORDER BY cell_x)"
     swept = extend(outline, crossings=f"int(sum(opened) {eastward} % 2)", next_x=f"lead(cell_x) {eastward}")
     # After an odd number of crossings, the cells up to the next edge lie wholly inside.
-    filled = extend(swept, filled_x="explode(sequence(cell_x, IF(crossings = 1, next_x - 1, cell_x)))")
+    first, last = f"greatest(cell_x, {west})", f"least(IF(crossings = 1, next_x - 1, cell_x), {east})"
+    filled = extend(swept, filled_x=f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))")
     return filled.selectExpr(
         *shape, "filled_x AS cell_x", "cell_y", "crossings", "IF(filled_x = cell_x, edges, array()) AS edges"
     )

@@ -23,7 +23,7 @@ IS_ZONED = "centroidid_o IS NOT NULL AND centroidid_d IS NOT NULL"
 
 def index_flow_zones(zones: DataFrame) -> ZoneIndex:
     """Index the two layers that the three flows are matched to."""
-    return ZoneIndex.build(zones.where(IS_FLOW_LAYER))
+    return ZoneIndex.build(zones, ["internal", "external"])
 
 
 def without_nan(legs: DataFrame) -> DataFrame:

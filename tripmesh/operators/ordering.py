@@ -34,11 +34,11 @@ def with_block(rows: DataFrame, column: str, blocks: int, into: str) -> tuple[Da
     cuts = cut_points(rows, column, blocks) if blocks > 1 else []
     kind = rows.schema[column].dataType
     bounds = f"CAST({literal(cuts)} AS array<{'double' if isinstance(kind, NumericType) else kind.simpleString()}>)"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(len(cuts).bit_length(), 1))))
-    advance = f"IF({column} >= get({bounds}, _at + _step - 1), _at + _step, _at)"
-    # A binary search. It is never null, and saying so spares joins an inferred filter that searches twice.
-    search = f"coalesce(aggregate(array({steps}), 0, (_at, _step) -> {advance}), 0)"
-    return extend(rows, **{into: search}), len(cuts) + 1
+    # A binary search with one projection per step, which unlike a lambda is compiled with the rest of the stage.
+    blocked = extend(rows, **{into: "0"})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        blocked = extend(blocked, **{into: f"{into} + IF({column} >= get({bounds}, {into} + {step - 1}), {step}, 0)"})
+    return blocked, len(cuts) + 1
 
 
 def with_position(

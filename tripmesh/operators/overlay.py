@@ -89,7 +89,7 @@ def area_crosswalk(zones: DataFrame, source: str = "analysis", target: str = "in
 
 def crosswalk(zones: DataFrame, legs: DataFrame, source: str = "analysis", target: str = "internal") -> DataFrame:
     """`area_crosswalk` with `starts`, the number of legs that start inside both records."""
-    index = ZoneIndex.build(zones.where(f"layer IN ({literal(source)}, {literal(target)})"))
+    index = ZoneIndex.build(zones, [source, target])
     nodes = summarize(legs, START, legs="count(*)")
     pair = [f"{source}_feature", f"{target}_feature"]
     for layer, feature in zip((source, target), pair):

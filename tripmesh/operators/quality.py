@@ -11,10 +11,12 @@ from tripmesh.operators.ordering import with_running_max
 from tripmesh.operators.zone_geometry import BOUNDARY_LAYER
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.schemas import COORDINATES, END, START
+from tripmesh.session import parallelism
 
 # Upper limits of the lateness bands in seconds, each inclusive.
 LATENESS_BANDS = {"in_order": 0, "quarter_hour": 900, "hour": 3_600, "day": 86_400}
 
+_SALTS_PER_TASK = 16
 _SHARE_OF_FLOW = "legs / sum(legs) OVER (PARTITION BY flow)"
 
 
@@ -34,12 +36,16 @@ def _rules(clock: Clock) -> dict[str, str]:
 
 def with_faults(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Add `faults`, the names of all rules that a leg breaks."""
-    ids = summarize(
-        legs.where("leg_id IS NOT NULL"), ["flow", "leg_id"], first_arrival_no="min(arrival_no)", copies="count(*)"
+    # The salt shares the rows of a much-repeated or missing id among tasks; each share learns the first arrival.
+    salted = extend(legs, salt=f"pmod(hash(arrival_no), {_SALTS_PER_TASK * parallelism(legs.sparkSession)})")
+    share = ["flow", "leg_id", "salt"]
+    ids = extend(
+        summarize(salted.where("leg_id IS NOT NULL"), share, lowest="min(arrival_no)", highest="max(arrival_no)"),
+        first_arrival_no="min(lowest) OVER (PARTITION BY flow, leg_id)",
     )
-    broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in _rules(clock).items())
-    return legs.join(ids.where("copies > 1"), ["flow", "leg_id"], "left").selectExpr(
-        *legs.columns, f"array_compact(array({broken})) AS faults"
+    broken = ", ".join(f"IF({test}, array('{rule}'), array())" for rule, test in _rules(clock).items())
+    return salted.join(ids.where("highest > first_arrival_no"), share, "left").selectExpr(
+        *legs.columns, f"concat({broken}) AS faults"
     )
 
 

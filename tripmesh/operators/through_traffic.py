@@ -28,8 +28,11 @@ def through_traffic(legs: DataFrame, zones: DataFrame, layer: str = "internal")
     """Per record: the legs that visit it, those of them with neither end in it, and their length inside."""
     records = zones.where(f"layer = {literal(layer)} AND geometry IS NOT NULL")
     routes = summarize(legs.where(BOTH_ENDS_USABLE), COORDINATES, legs="count(*)")
-    spread = routes.repartition(parallelism(legs.sparkSession), *COORDINATES)
+    # Partitioned by route, the far more numerous crossings are later summed without another shuffle.
+    hashed = extend(routes, route_hash=f"xxhash64({', '.join(COORDINATES)})")
+    spread = hashed.repartition(parallelism(legs.sparkSession), "route_hash")
     located = od.locate_legs(spread, ZoneIndex.build(records), layer).selectExpr(
+        "route_hash",
         *COORDINATES,
         "legs",
         "concat(origins.feature_id, destinations.feature_id) AS end_zones",
@@ -71,7 +74,7 @@ def _lengths_inside(near: DataFrame) -> DataFrame:
     With positions along the route clamped to 0..1, every exit adds its position and every entry
     subtracts it. An edge that only reaches the line counts half, and a stretch along an edge is taken out.
     """
-    visit = [*COORDINATES, "dx", "dy", "feature_id", "legs", "through_legs"]
+    visit = ["route_hash", *COORDINATES, "dx", "dy", "feature_id", "legs", "through_legs"]
     flagged = extend(near, through_legs="IF(array_contains(end_zones, feature_id), 0, legs)")
     edges = flagged.selectExpr(*visit, "inline(runs)").where(_LINE_MEETS_BOX).selectExpr(*visit, "inline(edges)")
     placed = extend(

@@ -23,7 +23,7 @@ def unmatched_ends(legs: DataFrame, zones: DataFrame) -> DataFrame:
     parts = zones.where(od.IS_FLOW_LAYER).selectExpr(
         "layer", "feature_id", f"posexplode(concat(array(geometry), {holes})) AS (part_no, geometry)"
     )
-    index = ZoneIndex.build(parts, ["feature_id", "part_no"])
+    index = ZoneIndex.build(parts, attributes=["feature_id", "part_no"])
     located = index.locate(od.leg_ends(legs, "arrival_no", "flow"), "x", "y", "layer", "inside", touching="touched")
     reason = f"""CASE
         WHEN NOT {usable("x", "y")} THEN 'unusable'

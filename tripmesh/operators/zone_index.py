@@ -14,8 +14,47 @@ from tripmesh.operators.grid import MAX_BROADCAST_BYTES, cover_with_cells, measu
 from tripmesh.schemas import require_wgs84
 from tripmesh.session import materialize
 
-_CELLS_PER_EDGE = 2
-_BYTES_PER_ENTRY = 128
+# Every flow has an end in the city, so points crowd in and around this layer.
+FOCUS_LAYER = "internal"
+
+_CELLS_PER_EDGE = 1
+_FOCUS_CELLS_PER_EDGE = 16
+_MOST_FOCUS_CELLS = 200_000
+_BYTES_PER_CELL = 128
+_BYTES_PER_ENTRY = 64
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cells per degree for each layer, and a finer scale that all layers use within the focus box."""
+
+    scales: dict[str, float]
+    focus_scale: float | None = None
+    focus: tuple[float, ...] = ()
+
+    @classmethod
+    def choose(cls, layers: Sequence[Row]) -> "Grid":
+        """A grid whose cells are in proportion to the edges of the measured layers."""
+        scales = {layer.layer: _scale_for(layer, _CELLS_PER_EDGE * layer.edges) for layer in layers}
+        for layer in layers:
+            if layer.layer == FOCUS_LAYER:
+                finer = _scale_for(layer, min(_FOCUS_CELLS_PER_EDGE * layer.edges, _MOST_FOCUS_CELLS))
+                return cls(scales, finer, tuple(layer[bound] for bound in rings.BOX))
+        return cls(scales)
+
+    def layer_scale(self, layer: str) -> str:
+        """SQL for a layer's scale outside the focus."""
+        choices = " ".join(f"WHEN {literal(name)} THEN {literal(scale)}" for name, scale in self.scales.items())
+        return f"CASE {layer} {choices} END" if choices else "1D"
+
+    def scale_in_focus(self, layer: str) -> str:
+        """SQL for a layer's scale within the focus."""
+        return f"greatest({self.layer_scale(layer)}, {literal(self.focus_scale)})"
+
+    def scale_at(self, layer: str, x: str, y: str) -> str:
+        """SQL for a layer's scale at a point."""
+        tests = (f"{test} {literal(at)}" for test, at in zip((f"{x} >=", f"{y} >=", f"{x} <=", f"{y} <="), self.focus))
+        return f"IF({' AND '.join(tests) or 'false'}, {self.scale_in_focus(layer)}, {self.layer_scale(layer)})"
 
 
 @dataclass(frozen=True)
@@ -23,41 +62,51 @@ class ZoneIndex:
     """Zone layers cut into grid cells, ready to be probed by any number of points.
 
     Each point falls in one cell, and most cells lie wholly inside a zone and need no edge test. An
-    index whose size bound is small enough is broadcast, so the points are never shuffled. A larger
+    index whose measured size is small enough is broadcast, so the points are never shuffled. A larger
     one is joined by shuffle, where adaptive execution splits the cells that attract many points.
     """
 
     cells: DataFrame
-    scales: dict[str, float]
+    grid: Grid
     is_broadcast: bool
 
     @classmethod
     def build(
         cls,
         zones: DataFrame,
+        layers: Sequence[str] | None = None,
         attributes: Sequence[str] = ("feature_id", "centroidid"),
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> "ZoneIndex":
         """Index records that have a `layer` and a `geometry`.
 
         Args:
+            layers: The layers to index; all by default.
             attributes: The columns that a match reports. Together they must identify a record.
         """
         require_wgs84(zones)
-        layers = measure_layers(zones)
-        scales = {layer.layer: _choose_scale(layer) for layer in layers}
-        is_broadcast = sum(_size_bound(layer, scales[layer.layer]) for layer in layers) <= max_broadcast_bytes
-        shapes = zones.selectExpr(
-            "layer", *attributes, "flatten(geometry) AS rings", f"{_scale_of('layer', scales)} AS scale"
+        measured = measure_layers(_in_layers(zones, layers and [*layers, FOCUS_LAYER]))
+        grid = Grid.choose(measured)
+        shapes = _in_layers(zones, layers).selectExpr(
+            "layer",
+            *attributes,
+            "flatten(geometry) AS rings",
+            f"explode(array_distinct(array({grid.layer_scale('layer')}, {grid.scale_in_focus('layer')}))) AS scale",
         )
+        is_finer = f"scale > {grid.layer_scale('layer')}"
+        within = [f"IF({is_finer}, floor({literal(at)} * scale), NULL)" for at in grid.focus or [None] * 4]
         # A small index is spread by grid row alone, so that one shuffle also serves the grouping by cell.
-        covered = cover_with_cells(shapes, ["layer", *attributes], spread_by=["layer"] if is_broadcast else None)
+        is_small = sum(layer.edges for layer in measured) * _BYTES_PER_ENTRY <= max_broadcast_bytes
+        covered = cover_with_cells(shapes, ["layer", *attributes], ["layer"] if is_small else None, within)
+        zone = f"struct({', '.join(attributes)})"
         cells = summarize(
             covered,
-            ["layer AS _layer", "cell_x AS _cell_x", "cell_y AS _cell_y"],
-            _candidates=f"collect_list(struct(struct({', '.join(attributes)}) AS zone, crossings, edges))",
+            ["layer AS _layer", "scale AS _scale", "cell_x AS _cell_x", "cell_y AS _cell_y"],
+            _covering=f"collect_list(IF(size(edges) = 0, {zone}, NULL))",
+            _crossing=f"collect_list(IF(size(edges) > 0, struct({zone} AS zone, crossings, edges), NULL))",
         )
-        return cls(materialize(cells), scales, is_broadcast)
+        cells = materialize(cells)
+        return cls(cells, grid, is_small and _size_in_bytes(cells) <= max_broadcast_bytes)
 
     def locate(
         self, points: DataFrame, x: str, y: str, layer: str, into: str, touching: str | None = None
@@ -72,33 +121,33 @@ class ZoneIndex:
             into: The name of the new column.
             touching: If given, a second new column with the records on whose outline the point lies.
         """
-        scale = _scale_of(layer, self.scales)
+        scale = self.grid.scale_at(layer, x, y)
         same_cell = (
-            f"_layer = {layer} AND _cell_x = floor({nan_as_null(x)} * {scale}) "
+            f"_layer = {layer} AND _scale = {scale} AND _cell_x = floor({nan_as_null(x)} * {scale}) "
             f"AND _cell_y = floor({nan_as_null(y)} * {scale})"
         )
-        cells = F.broadcast(self.cells) if self.is_broadcast else self.cells.hint("merge")
         inside = rings.enclosed("_c.edges", x, y, "_c.crossings")
-        tests = {into: inside, **({touching: f"{inside} IS NULL"} if touching else {})}
+        tested = f"concat(_covering, filter(_crossing, _c -> {inside}).zone)"
+        matches = {into: f"IF(size(_crossing) > 0, {tested}, _covering)"}
+        if touching:
+            matches[touching] = f"filter(_crossing, _c -> {inside} IS NULL).zone"
+        cells = F.broadcast(self.cells) if self.is_broadcast else self.cells.hint("merge")
         return points.join(cells, F.expr(same_cell), "left").selectExpr(
-            *(f"`{name}`" for name in points.columns),
-            *(f"coalesce(filter(_candidates, _c -> {test}).zone, array()) AS {name}" for name, test in tests.items()),
+            f"* EXCEPT ({', '.join(self.cells.columns)})",
+            *(f"coalesce({found}, array()) AS {name}" for name, found in matches.items()),
         )
 
 
-def _choose_scale(layer: Row) -> float:
-    """The finest grid whose cells stay in proportion to the layer's edges, in number and in size."""
-    if not layer.area:
-        return 1.0
-    return power_of_two_below(min(math.sqrt(_CELLS_PER_EDGE * layer.edges / layer.area), layer.edges / layer.length))
+def _in_layers(zones: DataFrame, layers: Sequence[str] | None) -> DataFrame:
+    return zones.where(f"layer IN ({', '.join(map(literal, layers))})") if layers else zones
 
 
-def _size_bound(layer: Row, scale: float) -> float:
-    inner_cells = layer.area * scale**2
-    edge_entries = 2 * layer.length * scale + 6 * layer.edges
-    return (inner_cells + edge_entries) * _BYTES_PER_ENTRY
+def _scale_for(layer: Row, cells: int) -> float:
+    """The finest scale at which about this many cells cover a layer, and no more lie along its rings."""
+    area = max(layer.area, (layer.max_x - layer.min_x) * (layer.max_y - layer.min_y))
+    return power_of_two_below(min(math.sqrt(cells / area), cells / layer.outline)) if layer.area else 1.0
 
 
-def _scale_of(layer: str, scales: dict[str, float]) -> str:
-    choices = " ".join(f"WHEN {literal(name)} THEN {literal(scale)}" for name, scale in scales.items())
-    return f"CASE {layer} {choices} END" if scales else "1D"
+def _size_in_bytes(cells: DataFrame) -> int:
+    entries = "size(_covering) + size(_crossing) + size(flatten(_crossing.edges))"
+    return summarize(cells, [], size=f"sum({_BYTES_PER_CELL} + {_BYTES_PER_ENTRY}L * ({entries}))").collect()[0].size or 0

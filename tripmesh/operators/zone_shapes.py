@@ -11,6 +11,7 @@ from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators import od
 from tripmesh.operators.grid import EDGE_BOX, box_cells, cover_with_cells
 from tripmesh.schemas import WEB_MERCATOR, WGS84
+from tripmesh.session import materialize
 
 RECORD = ("file_name", "record_no")
 
@@ -127,18 +128,17 @@ def _self_crossing(records: DataFrame) -> DataFrame:
     proper = f"filter({rings.edges('ring')}, e -> e.x1 != e.x2 OR e.y1 != e.y2)"
     numbered = f"transform({proper}, (e, at) -> named_struct('at', at, 'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2))"
     outlines = extend(records.selectExpr(*RECORD, "posexplode(rings) AS (ring_at, ring)"), edges=numbered)
-    sized = extend(outlines, last_at="size(edges) - 1")
+    sized = materialize(outlines.selectExpr(*RECORD, "ring_at", "size(edges) - 1 AS last_at", "edges"))
 
-    large = extend(
-        sized.where(f"size(ring) > {_SMALL_RING}"), scale=f"try_divide(size(edges), 4 * {rings.ring_length('ring')})"
-    )
+    length = rings.total("transform(edges, e -> hypot(e.x2 - e.x1, e.y2 - e.y1))")
+    large = extend(sized.where(f"last_at >= {_SMALL_RING}"), scale=f"size(edges) / (4 * {length})")
     nearby = summarize(
         box_cells(large.selectExpr(*RECORD, "ring_at", "last_at", "scale", "inline(edges)"), EDGE_BOX, "scale"),
         [*RECORD, "ring_at", "last_at", "cell_x", "cell_y"],
         edges="collect_list(struct(at, x1, y1, x2, y2))",
     )
     columns = [*RECORD, "last_at", "edges"]
-    groups = sized.where(f"size(ring) <= {_SMALL_RING}").select(*columns).union(nearby.select(*columns))
+    groups = sized.where(f"last_at < {_SMALL_RING}").select(*columns).union(nearby.select(*columns))
 
     def reaches(e: str, f: str) -> str:
         sides = (f"signum({rings.side_of_edge(e, f'{f}.x{end}', f'{f}.y{end}')})" for end in "12")
@@ -146,5 +146,5 @@ def _self_crossing(records: DataFrame) -> DataFrame:
         return f"{' AND '.join(boxes)} AND {' * '.join(sides)} <= 0"
 
     meet = f"b.at > a.at + 1 AND b.at - a.at < last_at AND {reaches('a', 'b')} AND {reaches('b', 'a')}"
-    crossing = groups.where(f"exists(edges, a -> exists(edges, b -> {meet}))")
+    crossing = extend(extend(groups, a="explode(edges)"), b="explode(edges)").where(meet)
     return crossing.selectExpr(*RECORD, "true AS crosses_itself").distinct()

@@ -22,24 +22,25 @@ def leg_csv_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_leg_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load legs stored as shapefiles, restoring their truncated column names."""
-    return ingest.load_leg_shapefiles(Dataset(spark, data_dir)["leg_shapefiles"], work_folder(spark, "shapefile_legs"))
+    files = Dataset(spark, data_dir).spread("leg_shapefiles")
+    return ingest.load_leg_shapefiles(files, work_folder(spark, "shapefile_legs"))
 
 
 def read_zone_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load polygon shapefiles into a zone table, and list every stored point."""
-    files = Dataset(spark, data_dir)["zone_shapefiles"]
+    files = Dataset(spark, data_dir).spread("zone_shapefiles")
     return zone_shapes.ring_points(ingest.load_zone_shapefiles(files, work_folder(spark, "zone_records")))
 
 
 def reproject_zone_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring polygon shapefiles into the coordinate system of the legs, refusing those that cannot be converted."""
-    files = Dataset(spark, data_dir)["zone_shapefiles"]
+    files = Dataset(spark, data_dir).spread("zone_shapefiles")
     return ingest.reproject_zone_shapefiles(files, work_folder(spark, "reprojected_zones"))
 
 
 def validate_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered polygon for broken rings and bad ids, and quarantine the faulty ones."""
-    files = Dataset(spark, data_dir)["zone_shapefiles"]
+    files = Dataset(spark, data_dir).spread("zone_shapefiles")
     judged = ingest.screen_zone_shapes(files, work_folder(spark, "screened_zones"))
     return judged.select(*zone_shapes.RECORD, "centroidid", "status")
 
@@ -47,7 +48,7 @@ def validate_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lot_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leg starts and ends in every lot of a very large polygon layer."""
     data = Dataset(spark, data_dir)
-    return ingest.count_lot_trip_ends(data["zone_shapefiles"], data["legs"], work_folder(spark, "lots"))
+    return ingest.count_lot_trip_ends(data.spread("zone_shapefiles"), data["legs"], work_folder(spark, "lots"))
 
 
 def read_od_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ class Study(Dataset):
 
     def analysis_trips(self) -> DataFrame:
         """The trips of all flows with both ends matched to the travel analysis zones."""
-        return od.trips(od.tag_legs(self.spread("legs"), ZoneIndex.build(self.layer("analysis")), "analysis"))
+        index = ZoneIndex.build(self["zones"], ["analysis"])
+        return od.trips(od.tag_legs(self.spread("legs"), index, "analysis"))
 
     def layer(self, name: str) -> DataFrame:
         """The zone records of one layer."""

@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the step after it would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs repeat similar plans, and generated code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()

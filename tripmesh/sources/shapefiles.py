@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +39,7 @@ _SHAPE_NAMES = {
     shapefile.POLYLINE: "polyline",
     shapefile.POLYGON: "polygon",
 }
+_SMALLEST_FILE_BYTES = 256 << 10
 _RECORD_FIELDS = f"record_no bigint, shape_type int, rings {RINGS}, attributes map<string,binary>, reason string"
 
 
@@ -127,7 +127,7 @@ def read_zones(files: DataFrame) -> DataFrame:
 
 
 def write_zones(zones: DataFrame, attributes: dict[str, str], folder: str, file_bytes: int = 64 << 20) -> None:
-    """Write zone records as `<folder>/<layer>/<layer>_00000.shp`, ... of about `file_bytes` each.
+    """Write zone records as `<folder>/<layer>/<layer>_00000.shp`, ... of up to about `file_bytes` each.
 
     Args:
         attributes: The integer column to store under each field name.
@@ -136,23 +136,19 @@ def write_zones(zones: DataFrame, attributes: dict[str, str], folder: str, file_
     records = zones.selectExpr(
         "layer",
         "feature_id",
-        *(f"{column} AS _{field}" for field, column in attributes.items()),
+        f"struct({', '.join(f'{column} AS {field}' for field, column in attributes.items())}) AS attributes",
         f"transform({rings.oriented_rings('geometry')}, ring -> reverse(ring)) AS rings",
         "52 + 4 * size(flatten(geometry)) + 16L * size(flatten(flatten(geometry))) AS bytes",
     )
+    # A layer of middling size gets smaller files, so that every core has one to encode.
+    tasks = parallelism(zones.sparkSession)
+    limit = f"least({file_bytes}, greatest(group_total div {tasks} + 1, {_SMALLEST_FILE_BYTES}))"
     placed = extend(
         with_running_total(records, ["layer"], ["feature_id"], "bytes", "end_offset"),
-        file_name=f"format_string('%s_%05d', layer, (end_offset - bytes) div {file_bytes})",
+        file_no=f"int((end_offset - bytes) div {limit})",
     )
-
-    def encode(sheet: pa.Table) -> pa.Table:
-        columns = sheet.sort_by("feature_id").to_pydict()
-        polygons = [[np.array([(p["x"], p["y"]) for p in ring]) for ring in shape] for shape in columns["rings"]]
-        members = shapefile.encode(polygons, {field: columns[f"_{field}"] for field in attributes})
-        return pa.Table.from_pylist([{"layer": columns["layer"][0], "file_name": columns["file_name"][0], **members}])
-
-    files = placed.groupBy("file_name").applyInArrow(
-        encode, "layer string, file_name string, shp binary, shx binary, dbf binary"
+    files = placed.repartitionById(tasks, "file_no").groupBy("layer", "file_no").applyInArrow(
+        _encode_file, "layer string, file_name string, shp binary, shx binary, dbf binary"
     )
     unpack_files(extend(files, prj=f"binary({literal(WGS84_PRJ)})"), folder, "layer", (*MEMBERS, "prj"))
 
@@ -161,6 +157,14 @@ def _attribute(name: str) -> str:
     return f"attributes['{name}']"
 
 
+def _encode_file(records: pa.Table) -> pa.Table:
+    records = records.sort_by("feature_id")
+    shapes, attributes = (records[name].combine_chunks() for name in ("rings", "attributes"))
+    members = shapefile.encode(shapes, pa.Table.from_struct_array(attributes).to_pydict())
+    layer, file_no = (records[name][0].as_py() for name in ("layer", "file_no"))
+    return pa.Table.from_pylist([{"layer": layer, "file_name": f"{layer}_{file_no:05d}", **members}])
+
+
 def _frame_file(file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     try:
         for columns in shapefile.decode(file["shp"], file["dbf"]):

@@ -4,12 +4,14 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.session import materialize, parallelism
 from tripmesh.sources.filesystem import path_segment
 
 LINES_PER_CHUNK = 1_000
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def text_chunks(files: DataFrame, keep: Sequence[str], header_line: int = 1) -> DataFrame:
@@ -51,18 +53,20 @@ def folder_lines(spark: SparkSession, folder: str, read_header: Callable[[DataFr
         "monotonically_increasing_id() AS position",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
+    # Positions are consecutive within a split and the same in every scan, so the lines need no sorting.
+    measured = summarize(lines, split, size="count(*)", start="min(position)", first_line="min_by(line, position)")
     in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
-    filled = summarize(lines, split, size="count(*)", first_line="min_by(line, position)").selectExpr(
+    filled = measured.selectExpr(
         *split,
         *delivered_file("file_path"),
         f"first(first_line) {in_file} AS header",
-        f"sum(size) {in_file} - size AS before",
+        f"sum(size) {in_file} - size + 1 - start AS shift",
     )
     splits = materialize(read_header(list_delivery(spark, folder).join(filled, ["file_name", "flow"], "full")))
-    line_no = f"before + row_number() OVER (PARTITION BY {', '.join(split)} ORDER BY position)"
-    numbered = extend(lines.join(splits, split), line_no=line_no)
+    lookup = F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits.hint("merge")
+    numbered = extend(lines.join(lookup, split), line_no="position + shift")
     empty = extend(splits.where("file_path IS NULL"), line_no="1L", line="''")
-    return numbered.unionByName(empty, allowMissingColumns=True).drop(*split, "position", "before")
+    return numbered.unionByName(empty, allowMissingColumns=True).drop(*split, "position", "shift")
 
 
 def list_delivery(spark: SparkSession, folder: str) -> DataFrame:

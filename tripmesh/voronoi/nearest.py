@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -73,16 +74,13 @@ def centroidal_zones(sites: DataFrame, zones: int = 64, iterations: int = 10) ->
     busiest = sites.orderBy(F.desc("legs"), "site_id").limit(zones).collect()
     centres = [(number, site.x, site.y, 0, 0) for number, site in enumerate(busiest, start=1)]
     for _ in range(iterations if centres else 0):
-        places = literal([[x, y] for _, x, y, *_ in centres])
-        measured = sites.selectExpr(
-            "x", "y", "legs", f"transform({places}, c -> sqrt((c[0] - x) * (c[0] - x) + (c[1] - y) * (c[1] - y))) AS apart"
-        ).selectExpr("*", f"explode(array(array_min(apart) + {literal(TIE)})) AS reach")
+        partial_cells = partial(_assign_to_centres, np.array([centre[1:3] for centre in centres]))
         cells = summarize(
-            measured,
-            ["array_position(transform(apart, d -> d <= reach), true) AS zone_no"],
-            x="sum(x * legs) / sum(legs)",
-            y="sum(y * legs) / sum(legs)",
-            sites="count(*)",
+            sites.mapInArrow(partial_cells, "zone_no bigint, sum_x double, sum_y double, sites bigint, legs bigint"),
+            ["zone_no"],
+            x="sum(sum_x) / sum(legs)",
+            y="sum(sum_y) / sum(legs)",
+            sites="sum(sites)",
             legs="sum(legs)",
         )
         moved = {cell.zone_no: tuple(cell) for cell in cells.collect()}
@@ -90,6 +88,17 @@ def centroidal_zones(sites: DataFrame, zones: int = 64, iterations: int = 10) ->
     return small_table(sites.sparkSession, centres, "zone_no int, x double, y double, sites bigint, legs bigint")
 
 
+def _assign_to_centres(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of sites and per centre, the sums over the sites that are nearest to that centre."""
+    for batch in batches:
+        x, y, legs = (batch[name].to_numpy() for name in ("x", "y", "legs"))
+        apart = np.sqrt((x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2)
+        zones, cell = np.unique(np.argmax(apart <= apart.min(axis=1, keepdims=True) + TIE, axis=1), return_inverse=True)
+        moments = {"sum_x": np.bincount(cell, x * legs), "sum_y": np.bincount(cell, y * legs)}
+        counts = {"sites": np.bincount(cell), "legs": np.bincount(cell, legs).astype(int)}
+        yield pa.record_batch({"zone_no": zones + 1, **moments, **counts})
+
+
 def _visits(points: DataFrame, tiled: DataFrame, landmark_share: float) -> DataFrame:
     """Each point with every `tile` that may hold its nearest site.
 
