@@ -72,6 +72,10 @@ class Clock:
         """The local clock hour of a UTC time, 0 to 23."""
         return f"hour({self.local(utc)})"
 
+    def slot(self, local: str) -> str:
+        """The number, from 0, of a local time's interval on the clock face of its day."""
+        return f"int((hour({local}) * 60 + minute({local})) div {self.minutes})"
+
     def offset_minutes(self, utc: str) -> str:
         """How far the local clock is ahead of UTC at a time."""
         return f"int(({self.local(utc)} - {utc}) div INTERVAL 1 MINUTE)"

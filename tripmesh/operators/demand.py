@@ -66,7 +66,7 @@ def typical_day(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     local = extend(trips, local_time=clock.local("bucket_utc"))
     cells = materialize(summarize(local, ["flow", *ZONE_PAIR, "local_time"], trips="sum(trips)"))
     kind = f"{day_type('local_time')} AS day_type"
-    slot = f"int((hour(local_time) * 60 + minute(local_time)) div {clock.minutes}) AS slot"
+    slot = f"{clock.slot('local_time')} AS slot"
     days = summarize(cells, [kind], n_days="count(DISTINCT date(local_time))")
     folded = summarize(cells, ["flow", *ZONE_PAIR, kind, slot], trips="sum(trips)")
     return folded.join(days, "day_type").selectExpr(*folded.columns, "n_days", "trips / n_days AS mean_trips")

@@ -93,6 +93,20 @@ def pivot_intervals(cells: DataFrame, labels: Sequence[str], clock: Clock = PACI
     return chosen.groupBy("flow", *ZONE_PAIR).pivot("dt_15", list(labels)).sum("trips").na.fill(0)
 
 
+def pivot_days(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
+    """One row per flow, local date and zone pair, with a zero-filled column per time of day, like `at_0815`.
+
+    Both passes through a repeated autumn hour share their columns.
+    """
+    slots = range(24 * 60 // clock.minutes)
+    names = ["at_{:02d}{:02d}".format(*divmod(slot * clock.minutes, 60)) for slot in slots]
+    local = extend(trips, local_time=clock.local("bucket_utc"))
+    dated = extend(local, local_date="date(local_time)", slot=clock.slot("local_time"))
+    key = ["flow", "local_date", *ZONE_PAIR]
+    wide = dated.groupBy(*key).pivot("slot", list(slots)).sum("trips")
+    return wide.selectExpr(*key, *(f"coalesce(`{slot}`, 0) AS {name}" for slot, name in enumerate(names)))
+
+
 def rezone(pair_trips: DataFrame, weights: DataFrame) -> DataFrame:
     """Move demand to another zoning, given each `source` zone's `weight` in each `target` zone.
 

@@ -8,10 +8,10 @@ Blocks are cut on the first order column. If that has many ties, order by a stru
 """
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.session import parallelism
@@ -19,26 +19,29 @@ from tripmesh.session import parallelism
 MAX_BLOCKS = 65_536
 MAX_BROADCAST_SUMMARIES = 1_000_000
 
+_SAMPLES_PER_BLOCK = 100
+_MOST_SAMPLES = 1_000_000
+
 
 def cut_points(rows: DataFrame, column: str, blocks: int) -> list:
-    """Up to `blocks - 1` ascending values that cut a column into ranges of similar row counts."""
-    if isinstance(rows.schema[column].dataType, NumericType):
-        quantiles = rows.approxQuantile(column, [block / blocks for block in range(blocks)], 0.1 / blocks)
-        return sorted(set(quantiles))[1:]
-    ranged = extend(rows.select(column).repartitionByRange(blocks, column), part="spark_partition_id()")
-    return [row.lowest for row in sorted(summarize(ranged, ["part"], lowest=f"min({column})").collect())][1:]
+    """Up to `blocks - 1` ascending values that cut a column into ranges of similar row counts.
+
+    They come from a sample of bounded size. Which values it holds affects the balance and nothing else.
+    """
+    wanted = min(_SAMPLES_PER_BLOCK * blocks, _MOST_SAMPLES)
+    sampled = rows.select(column).sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    values = sorted((row[0] for row in sampled.collect() if row[0] is not None), key=_sort_key)
+    return list(dict.fromkeys(values[len(values) * block // blocks] for block in range(blocks if values else 0)))[1:]
 
 
 def with_block(rows: DataFrame, column: str, blocks: int, into: str) -> tuple[DataFrame, int]:
     """Add the number, from 0, of the range that holds each value. Also returns how many ranges there are."""
     cuts = cut_points(rows, column, blocks) if blocks > 1 else []
-    kind = rows.schema[column].dataType
-    bounds = f"CAST({literal(cuts)} AS array<{'double' if isinstance(kind, NumericType) else kind.simpleString()}>)"
+    blocked = extend(rows, **{into: "0", "_cuts": f"CAST({literal(cuts)} AS array<{dict(rows.dtypes)[column]}>)"})
     # A binary search with one projection per step, which unlike a lambda is compiled with the rest of the stage.
-    blocked = extend(rows, **{into: "0"})
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        blocked = extend(blocked, **{into: f"{into} + IF({column} >= get({bounds}, {into} + {step - 1}), {step}, 0)"})
-    return blocked, len(cuts) + 1
+        blocked = extend(blocked, **{into: f"{into} + IF({column} >= get(_cuts, {into} + {step - 1}), {step}, 0)"})
+    return blocked.drop("_cuts"), len(cuts) + 1
 
 
 def with_position(
@@ -100,6 +103,11 @@ def with_running_max(rows: DataFrame, groups: Sequence[str], order: Sequence[str
     return blocked.join(carried, keys).selectExpr(*rows.columns, running)
 
 
+def _sort_key(value: Any) -> Any:
+    """Spark's order in Python: field by field, nulls first."""
+    return [(field is not None, field) for field in value] if isinstance(value, Row) else value
+
+
 def _in_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     return with_block(rows, order[0], min(parallelism(rows.sparkSession), MAX_BLOCKS), "_block")
 

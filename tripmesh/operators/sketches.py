@@ -12,7 +12,9 @@ from tripmesh.schemas import COORDINATES, FLOWS, START
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
+# Sketches are merged in branches first, so that no task receives one from every input partition.
+_BRANCH = "pmod(spark_partition_id(), 256) AS branch"
 _STRATA = len(FLOWS) * 25
 
 
@@ -28,7 +30,7 @@ def distinct_nodes(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     }
     daily = summarize(
         od.with_bucket(legs.where(BOTH_ENDS_USABLE), clock).where("bucket_utc IS NOT NULL"),
-        ["flow", f"{clock.local_date('bucket_utc')} AS local_date"],
+        ["flow", f"{clock.local_date('bucket_utc')} AS local_date", _BRANCH],
         legs="count(*)",
         **{name: f"hll_sketch_agg({value}, {_SKETCH_BITS})" for name, value in counted.items()},
     )
@@ -59,11 +61,18 @@ def busiest_nodes(legs: DataFrame, share: float = 0.005) -> DataFrame:
     """
     ends = od.leg_ends(legs).where(usable("x", "y"))
     # Adding zero makes -0.0 and 0.0 the same text. A double survives the trip through text exactly.
-    sketched = summarize(
+    tracked = int(40 / share)
+    branches = summarize(
         ends,
+        ["endpoint", _BRANCH],
+        legs="count(*)",
+        sketch=f"approx_top_k_accumulate(concat(x + 0D, ' ', y + 0D), {tracked})",
+    )
+    sketched = summarize(
+        branches,
         ["endpoint"],
-        total_legs="count(*)",
-        nodes=f"approx_top_k(concat(x + 0D, ' ', y + 0D), {int(2 / share)}, {int(40 / share)})",
+        total_legs="sum(legs)",
+        nodes=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})",
     )
     frequent = sketched.selectExpr("endpoint", "total_legs", "inline(nodes) AS (node, estimated_legs)")
     return frequent.where(f"estimated_legs >= {literal(0.9 * share)} * total_legs").selectExpr(

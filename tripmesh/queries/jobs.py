@@ -70,7 +70,7 @@ def od_matrix_daily_backfill(spark: SparkSession, data_dir: str, loads: int = 2)
     """Fill a store of daily matrices in successive loads, and return its manifest."""
     study = Study(spark, data_dir)
     store = MatrixStore(spark, work_folder(spark, "matrix_store"), study.index())
-    store.backfill(study.spread("legs"), [int(cut) for cut in cut_points(study["legs"], "arrival_no", loads)])
+    store.backfill(study.spread("legs"), cut_points(study["legs"], "arrival_no", loads))
     return store.manifest()
 
 

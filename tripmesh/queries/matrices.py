@@ -38,6 +38,11 @@ def od_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def od_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily matrices as one table with 96 quarter-hour columns, whose shape stays the same as days are added."""
+    return matrix.pivot_days(Study(spark, data_dir).trips())
+
+
 def od_matrix_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix without double counting: a leg that matches several zones is shared among them."""
     study = Study(spark, data_dir)

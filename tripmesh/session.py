@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs repeat similar plans, and generated code that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark drop the checkpoints that a long-running stream no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -46,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tripmesh-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

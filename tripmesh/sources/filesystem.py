@@ -1,5 +1,6 @@
 """File access beyond Spark's readers and writers. Nothing here deletes."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.sql import summarize
 
+_MISLEADING = re.compile(r"^[._]|\.(?!(csv|shp|shx|dbf|prj)$)")
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -34,7 +37,7 @@ class Folder:
         return self._files.getContentSummary(self._root).getLength()
 
     def fingerprint(self) -> list:
-        """Values that change when files are added to, removed from or rewritten in the folder."""
+        """The path with its file count, size and modification time, to notice that an input has changed."""
         content = self._files.getContentSummary(self._root)
         changed = self._files.getFileStatus(self._root).getModificationTime()
         return [self.path, content.getFileCount(), content.getLength(), changed]
@@ -73,8 +76,8 @@ def path_segment(uri: str, position: int) -> str:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's binary `content` to `<folder>/<subfolder>/<file_name>` from the executors.
 
-    Names are percent-encoded, so none can leave the folder or pass for a hidden file. Each file is moved
-    into place when complete, which makes a repeated task harmless. Returns the number of files.
+    Names are percent-encoded, so none can leave the folder or pass for a hidden or compressed file. Each
+    is moved into place when complete, which makes a repeated task harmless. Returns the number of files.
     """
     target = Folder(files.sparkSession, folder)
     root = target.qualified_path().replace("s3a:", "s3:", 1)
@@ -98,5 +101,4 @@ def write_files(files: DataFrame, folder: str) -> int:
 
 
 def _safe_name(name: str) -> str:
-    escaped = quote(name, safe="")
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith((".", "_")) else escaped
+    return _MISLEADING.sub(lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))

@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tripmesh.functions.sql import extend, literal
 from tripmesh.kernels.delaunay import tile_cells
@@ -22,7 +22,7 @@ from tripmesh.voronoi.sites import with_tile
 SITES_PER_TILE = 50_000
 
 _RIDGES = "array<struct<site_id:bigint,x:double,y:double,x1:double,y1:double,x2:double,y2:double>>"
-_SMALLEST_USEFUL_TILE = 1_000
+_SMALLEST_USEFUL_TILE = 400
 _TURN_PER_PASS = 0.6
 _LEAST_PROGRESS = 0.1
 
@@ -65,7 +65,7 @@ def _close_all_cells(cells: DataFrame, tiles: int) -> DataFrame:
     """Finish cells without any test. Normally one tile is left, and this is a single small step.
 
     Tiles cannot close cells that are all unbounded, as when very many sites lie on the convex hull.
-    The sites are then dealt into groups that meet two at a time, as in a round-robin tournament.
+    The sites are then dealt into groups that meet two at a time, until each has met every other.
     """
 
     def refine(tile: pa.Table) -> pa.Table:
@@ -80,7 +80,7 @@ def _close_all_cells(cells: DataFrame, tiles: int) -> DataFrame:
     return cells
 
 
-def _by_tile(cells: DataFrame, tiles: int):
+def _by_tile(cells: DataFrame, tiles: int) -> GroupedData:
     return cells.repartitionById(tiles, "tile").groupBy("tile")
 
 
