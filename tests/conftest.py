@@ -68,6 +68,21 @@ def town_index(town):
     return od.index_flow_zones(town)
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    changed = {}
+
+    def change(settings):
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def stop(monkeypatch):
     """Runs an action and stops it when the named output's data is written but does not count yet."""

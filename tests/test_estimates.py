@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, tuples
 from tripmesh.operators import sketches
 from tripmesh.queries import reports, sql
+from tripmesh.schemas import END
 from tripmesh.sources.tables import Dataset
 
 
@@ -17,12 +18,14 @@ def test_distinct_counts(spark, larger_dir, larger_duck):
                count(DISTINCT (start_node_lat, start_node_lng, end_node_lat, end_node_lng))
         FROM (SELECT *, unnest([local_date::VARCHAR, 'all']) AS day FROM clean_legs JOIN start_times USING (start_time))
         WHERE start_usable AND end_usable GROUP BY ALL""").fetchall()
-    for found, wanted in zip(sorted(reports.approx_distinct_nodes(spark, larger_dir).collect()), sorted(exact), strict=True):
+    rows = reports.approx_distinct_nodes(spark, larger_dir).collect()
+    for found, wanted in zip(sorted(rows), sorted(exact), strict=True):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
 
 def test_length_quantiles(spark, larger_dir, larger_duck):
-    exact = larger_duck.sql(f"{sql.with_clause('trip_rows')} SELECT flow, centroidid_o, list(km) FROM trip_rows GROUP BY ALL")
+    exact = larger_duck.sql(f"""{sql.with_clause("trip_rows")}
+        SELECT flow, centroidid_o, list(km) FROM trip_rows GROUP BY ALL""")
     rows = sorted(reports.approx_trip_length_quantiles(spark, larger_dir).collect())
     for found, (*group, lengths) in zip(rows, sorted(exact.fetchall()), strict=True):
         assert found[:3] == (*group, len(lengths))
@@ -44,7 +47,7 @@ def test_busiest_nodes(spark, larger_dir, larger_duck):
 def test_busiest_nodes_among_more_than_the_sketch_holds(spark):
     node = "CASE WHEN id % 200 = 0 THEN 1D WHEN id % 251 = 1 THEN 2D ELSE 3 + id / 1e6 END"
     legs = spark.range(200_000).selectExpr(
-        "'int_int' AS flow", f"{node} AS start_node_lng", "1D AS start_node_lat", "0D AS end_node_lng", "0D AS end_node_lat"
+        "'int_int' AS flow", f"{node} AS start_node_lng", "1D AS start_node_lat", *(f"0D AS {name}" for name in END)
     )
     (row,) = sketches.busiest_nodes(legs).collect()
     assert row[:3] == ("start", 1, 1) and abs(row.estimated_legs - 1_000) <= 200
@@ -56,7 +59,8 @@ def test_stratified_sample(spark, larger_dir, larger_duck):
         FROM legs LEFT JOIN start_times USING (start_time)""").fetchall()
     sample = tuples(reports.stratified_leg_sample(spark, larger_dir))
     assert {row[:3] for row in sample} <= {row[:3] for row in strata} and len(set(sample)) == len(sample)
-    quotas = {(*key, size / math.ceil(size / 20)): math.ceil(size / 20) for key, size in Counter(row[1:3] for row in strata).items()}
+    sizes = Counter(row[1:3] for row in strata)
+    quotas = {(*key, size / math.ceil(size / 20)): math.ceil(size / 20) for key, size in sizes.items()}
     assert Counter(row[1:] for row in sample) == quotas
 
     dates = {row[0]: row[3] for row in strata}

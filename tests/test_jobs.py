@@ -10,9 +10,11 @@ import pytest
 from tests.builders import arrow_table, box, leg
 from tests.compare import assert_same_rows
 from tripmesh import cli, schemas
+from tripmesh.operators.matrix import wide_lines
 from tripmesh.plans import od_job
 from tripmesh.plans.comparison import FlowFiles
 from tripmesh.plans.od_job import OdJob
+from tripmesh.sources.matrix_csv import write_matrix_lines
 from tripmesh.sources.outputs import Output
 
 # The last three start times are deliberately awkward for a CSV file.
@@ -69,6 +71,12 @@ def test_written_files(spark, finished):
     assert_same_rows(untimed.select("objectid", "start_time"), times[2:])
 
 
+def test_numbered_matrix_lines_make_the_same_file(finished, tmp_path):
+    cells = finished[0].written_cells()
+    write_matrix_lines(wide_lines(cells.union(cells.replace("int_int", "ext_int"))), str(tmp_path / "wide"))
+    assert ["".join(parts(folder)) for folder in (tmp_path / "wide").glob("flow=*")] == [MATRIX] * 2
+
+
 def test_a_stopped_run_resumes_and_a_finished_one_is_replaced(spark, inputs, tmp_path, monkeypatch):
     def stop_halfway(cells, folder, clock):
         cells.write.csv(folder)
@@ -111,7 +119,7 @@ def test_expected_files_give_verdicts_without_stopping_the_job(spark, inputs, fi
     with caplog.at_level(logging.INFO, "tripmesh"):
         cli.main([*arguments.split(), "--flows", "int_int", "ext_int"])
     verdicts = spark.read.parquet(Output(spark, f"{output}/int_int_check/verdicts").folder())
-    assert_same_rows(verdicts, [("int_int", "od_table", 1, 6, 9, 9, 5, False), ("int_int", "od_matrix", 3, 3, 2, 2, 0, True)])
+    assert_same_rows(verdicts.drop("flow"), [("od_table", 1, 6, 9, 9, 5, False), ("od_matrix", 3, 3, 2, 2, 0, True)])
     assert "ext_int: the expected files cannot be read" in caplog.text
     assert Output(spark, f"{output}/summary").exists()
 

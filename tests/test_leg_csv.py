@@ -13,13 +13,15 @@ from tripmesh.queries import files, jobs, sql, streams
 from tripmesh.sources import leg_csv
 
 HEADER = ",".join(schemas.LEG_COLUMNS)
+SHUFFLED = 'end_node_lng,"leg_id",start_time,start_node_lat,start_node_lng,end_node_lat'
+MARK = "\N{BYTE ORDER MARK}"
 
 # Deliberately faulty files with awkward names, made up for these tests.
 ODD_FILES = [
     (
         "a b%2F+é.csv",
         "int_int",
-        f"﻿{HEADER},remark\r\n"
+        f"{MARK}{HEADER},remark\r\n"
         f'1," t ", 1.5 ,NaN,"",-2,"say ""{"x" * 50_000}"", twice"\r\n'
         "\r\n"
         '2,t,1,1,1,1,"open\r\n'
@@ -29,11 +31,11 @@ ODD_FILES = [
         "9223372036854775808,t,1,1,1,1,\r\n"
         ',"",,,,,経由',
     ),
-    ("../_shuffled", "ext_int", 'end_node_lng,"leg_id",start_time,start_node_lat,start_node_lng,end_node_lat\n4,5,"a""b",1,2,3\n'),
+    ("../_shuffled", "ext_int", f'{SHUFFLED}\n4,5,"a""b",1,2,3\n'),
     ("short.csv", "int_int", "leg_id,start_time\n1,t\n"),
     ("short_again.csv", "int_ext", "leg_id,start_time\n1,t\n"),
     ("header.csv", "int_int", HEADER),
-    ("mark.csv", "int_int", "﻿"),
+    ("mark.csv", "int_int", MARK),
     ("empty.csv", "int_int", ""),
     ("null.csv", "int_int", None),
 ]
@@ -57,15 +59,10 @@ def odd_files(spark):
     return table(spark, ODD_FILES, schemas.LEG_CSV_FILES)
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.fixture(params=["table", "folder"])
-def parse(request, spark, tmp_path, small_splits):
+def parse(request, spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+
     def by_way_of_folder(delivered):
         leg_csv.unpack_files(delivered, str(tmp_path / "delivery"))
         assert [path.name for path in tmp_path.iterdir()] == ["delivery"]
@@ -105,7 +102,7 @@ def delivered_legs(larger_dir):
     """The accepted lines according to Python's own CSV reader."""
     legs = []
     for file in stored_rows(larger_dir, "leg_csv_files"):
-        header, *lines = (file["csv_text"] or "").removeprefix("﻿").replace("\r\n", "\n").split("\n")
+        header, *lines = (file["csv_text"] or "").removeprefix(MARK).replace("\r\n", "\n").split("\n")
         for line_no, line in enumerate(lines, start=2):
             try:
                 fields = dict(zip(*csv.reader([header, line], strict=True), strict=True))
@@ -119,9 +116,9 @@ def delivered_legs(larger_dir):
 
 @pytest.fixture(scope="module")
 def delivered_duck(larger_dir, delivered_legs):
-    names = ["file_name", "line_no", "flow", *schemas.LEG_COLUMNS]
+    columns = dict(zip(["file_name", "line_no", "flow", *schemas.LEG_COLUMNS], zip(*delivered_legs)))
     connection = connect(larger_dir)
-    connection.register("legs", pa.table({"arrival_no": range(len(delivered_legs)), **dict(zip(names, zip(*delivered_legs)))}))
+    connection.register("legs", pa.table({"arrival_no": range(len(delivered_legs)), **columns}))
     return connection
 
 
@@ -133,7 +130,8 @@ def test_delivered_files(spark, larger_dir, delivered_legs):
 
 def test_job_on_delivered_files(spark, larger_dir, delivered_duck):
     expected = delivered_duck.sql(f"""{sql.with_clause("trip_rows")}
-        SELECT flow, centroidid_o, centroidid_d, bucket_utc, dt_15, count(*), min(objectid) FROM trip_rows GROUP BY ALL""")
+        SELECT flow, centroidid_o, centroidid_d, bucket_utc, dt_15, count(*), min(objectid)
+        FROM trip_rows GROUP BY ALL""")
     assert_same_rows(jobs.od_job_from_csv_files(spark, larger_dir), expected.fetchall())
 
 

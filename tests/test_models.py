@@ -51,7 +51,8 @@ def test_gravity_fit_solves_the_likelihood_equations(spark, larger_dir, trips):
     found = models.gravity_model(spark, larger_dir).toArrow().to_pandas()
     between = trips.query("flow == 'int_int' and centroidid_o != centroidid_d")
     origins, destinations = set(between.centroidid_o), set(between.centroidid_d)
-    assert (len(found), found.trips.sum()) == (len(origins) * len(destinations) - len(origins & destinations), len(between))
+    assert len(found) == len(origins) * len(destinations) - len(origins & destinations)
+    assert found.trips.sum() == len(between)
     totals = [np.log(found.groupby(end).trips.transform("sum")) for end in PAIR[1:]]
     terms = np.column_stack([np.ones(len(found)), *totals, found.distance_km])
     assert terms.T @ found.fitted_trips == pytest.approx(terms.T @ found.trips, rel=1e-10)

@@ -41,7 +41,7 @@ def test_unwanted_blocks_are_skipped(rows):
 
 
 def test_struct_keys_with_text_and_nulls(spark):
-    keys = [(None, 1), ("B", 2), ("a'b", 1), ("a'b", 2), ("é", 1), ("￿", 1), ("😀", 1)]
+    keys = [(None, 1), ("B", 2), ("a'b", 1), ("a'b", 2), ("é", 1), (chr(0xFFFF), 1), ("😀", 1)]
     rows = table(spark, [(key,) for key in reversed(keys)], "key struct<name:string,line:bigint>")
     numbered = ordering.with_position(rows, [], ["key"], "n", max_groups=10**9)
     assert [(tuple(row.key), row.n) for row in numbered.collect()] == list(zip(keys, range(1, 8)))

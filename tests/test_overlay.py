@@ -63,7 +63,8 @@ def test_overlaps_of_concave_shapes(stars, star_zones):
 def test_overlaps_of_the_city_zones(spark, data_dir, records):
     internal = [records[feature] for feature in sorted(records) if records[feature]["layer"] == "internal"]
     found = zones.zone_overlaps(spark, data_dir).where("layer = 'internal'")
-    assert_same_rows(found.select("feature_a", "feature_b", "overlap_area"), shared_areas(combinations(internal, 2)), 1e-7)
+    expected = shared_areas(combinations(internal, 2))
+    assert_same_rows(found.select("feature_a", "feature_b", "overlap_area"), expected, 1e-7)
 
 
 def test_coverage_counts_gaps_and_double_cover(spark, town):
@@ -77,7 +78,8 @@ def test_coverage_counts_gaps_and_double_cover(spark, town):
 
 
 def test_coverage_adds_up_to_each_study_area(spark, data_dir):
-    areas = {row["boundary_id"]: brute_force.area(plain(row["geometry"])) for row in stored_rows(data_dir, "boundaries")}
+    boundaries = stored_rows(data_dir, "boundaries")
+    areas = {row["boundary_id"]: brute_force.area(plain(row["geometry"])) for row in boundaries}
     rows = zones.zone_coverage(spark, data_dir).collect()
     assert len(rows) == 3 * len(areas)
     for row in rows:
@@ -137,7 +139,8 @@ def test_through_traffic_along_edges_and_through_corners(spark, stars, star_zone
 
 def test_through_traffic_of_the_city(spark, data_dir, records, duck):
     routes = duck.sql(f"""{sql.with_clause("clean_legs")}
-        SELECT (start_node_lng, start_node_lat), (end_node_lng, end_node_lat) FROM clean_legs WHERE km >= 0""").fetchall()
+        SELECT (start_node_lng, start_node_lat), (end_node_lng, end_node_lat)
+        FROM clean_legs WHERE km >= 0""").fetchall()
     rows = sorted(zones.zone_through_traffic(spark, data_dir).collect(), key=lambda row: row.visiting_legs)
     assert len(rows) == sum(record["layer"] == "internal" for record in records.values())
     for row in rows[3:5]:

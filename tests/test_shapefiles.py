@@ -102,7 +102,8 @@ def test_lots_of_very_different_sizes(spark, tmp_path):
         zone_file("f", [(1, [SHELL, HOLE]), (2, [tiny]), (3, [CIRCLE]), (4, [[(1, 1)] * 4]), (5, [SHELL[:-1]])]),
         zone_file("metres", [(6, [SHELL])], srid=3857),
     ]
-    legs = leg_table(spark, [leg(1, (1.0001, 1.0001), (5, 5)), leg(2, (1.0001, 1.0001), (1, 1)), leg(3, (0, 0), (None, 1))])
+    in_tiny = (1.0001, 1.0001)
+    legs = leg_table(spark, [leg(1, in_tiny, (5, 5)), leg(2, in_tiny, (1, 1)), leg(3, (0, 0), (None, 1))])
     counts = ingest.count_lot_trip_ends(table(spark, rows, schemas.ZONE_SHAPEFILES), legs, str(tmp_path))
     assert_same_rows(counts.select("centroidid", "starts", "ends"), [(1, 2, 1), (2, 2, 0), (3, 1, 0), (4, 0, 0)])
     assert_same_rows(spark.read.parquet(Output(spark, str(tmp_path / "refused_files")).folder()), [("metres", 3857)])
@@ -119,7 +120,8 @@ def test_written_zones_come_back_from_several_files(spark, town, tmp_path):
             assert struct.unpack_from(">2i", shp, 2 * offset) == (number, length)
 
     def described(rows):
-        return [(row.layer, row.centroidid, len(row.geometry), brute_force.area(plain(row.geometry))) for row in rows.collect()]
+        for row in rows.collect():
+            yield row.layer, row.centroidid, len(row.geometry), brute_force.area(plain(row.geometry))
 
     imported = ingest.import_zone_layers(spark, str(tmp_path / "export"), str(tmp_path / "import"))
     assert_same_rows(described(imported), described(zones))
@@ -200,12 +202,15 @@ def test_job_on_delivered_leg_shapefiles(spark, larger_dir, delivered_legs):
     columns = dict(zip(["flow", *schemas.LEG_COLUMNS], list(zip(*delivered_legs))[2:]))
     connection = connect(larger_dir)
     connection.register("legs", pa.table({"arrival_no": range(len(delivered_legs)), **columns}))
-    assert_same_rows(jobs.od_job_from_leg_shapefiles(spark, larger_dir), connection.sql(sql.statement("od_table")).fetchall())
+    expected = connection.sql(sql.statement("od_table")).fetchall()
+    assert_same_rows(jobs.od_job_from_leg_shapefiles(spark, larger_dir), expected)
 
 
 def test_delivered_zone_shapefiles(spark, larger_dir, delivered_lots):
-    points = [(name, no, 0, 0, srid, zone, None, None, None) for name, no, srid, zone, rings, _ in delivered_lots if not rings]
+    points = []
     for name, no, srid, zone, rings, _ in delivered_lots:
+        if not rings:
+            points.append((name, no, 0, 0, srid, zone, None, None, None))
         for ring_no, ring in enumerate(rings, start=1):
             is_hole = len(ring) >= 4 and brute_force.ring_area(list(map(brute_force.exact, ring))) > 0
             points += [(name, no, ring_no, at, srid, zone, is_hole, *point) for at, point in enumerate(ring, start=1)]

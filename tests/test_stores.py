@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.builders import NOON, leg_table, random_legs, revision, table
+from tests.builders import NOON, leg, leg_table, random_legs, revision, table
 from tests.compare import assert_same_rows, tuples
 from tripmesh import schemas
 from tripmesh.operators import matrix, od
@@ -42,11 +42,13 @@ def batches(spark):
 
 @pytest.fixture(scope="module")
 def current_rows(legs, batches, town_index):
-    return od.tag_legs(apply_revisions(legs, newest_revisions(batches[0].union(batches[1]))).where(IS_CURRENT), town_index)
+    newest = newest_revisions(batches[0].union(batches[1]))
+    return od.tag_legs(apply_revisions(legs, newest).where(IS_CURRENT), town_index)
 
 
 def test_combine_first(spark):
-    preferred = table(spark, [(1, 1.0, "p"), (2, None, "p"), (3, math.nan, "p"), (5, math.nan, "p")], "k int, v double, p string")
+    rows = [(1, 1.0, "p"), (2, None, "p"), (3, math.nan, "p"), (5, math.nan, "p")]
+    preferred = table(spark, rows, "k int, v double, p string")
     fallback = table(spark, [(key, 2.0) for key in (1, 2, 3, 4, None)], "k int, v double")
     expected = [(1, 1.0, "p"), (2, 2.0, "p"), (3, 2.0, "p"), (4, 2.0, None), (None, 2.0, None), (5, None, "p")]
     assert_same_rows(combine_first(preferred, fallback, ["k"]), expected)
@@ -77,11 +79,13 @@ def test_matrix_store_equals_a_recount(spark, legs, batches, current_rows, town_
     assert_same_rows(store.cells(), matrix.count_trips(od.trips(current_rows)))
 
 
-def test_backfill_rewrites_only_touched_days_and_resumes(spark, legs, town_index, tmp_path):
+def test_backfill_rewrites_only_touched_days_and_resumes(spark, town_index, tmp_path):
+    days = [10, 11, 10, 12]
+    legs = leg_table(spark, [leg(no, (3, 3), (5, 1), f"2022-03-{day} 20:00:00") for no, day in enumerate(days)])
     store = MatrixStore(spark, str(tmp_path), town_index)
-    store.backfill(legs.where("arrival_no <= 500"))
-    store.backfill(legs, cuts=[100, 500])
+    store.backfill(legs.where("arrival_no <= 1"))
+    store.backfill(legs, cuts=[0, 1])
     store.backfill(legs)
-    assert_same_rows(store.cells(), store.count(legs))
-    held = store.progress()["partitions"]
-    assert held["int_int_2022-11-05"] == "v000001" and max(held.values()) == "v000002"
+    assert_same_rows(store.cells().selectExpr("day(bucket_utc)", "trips"), [(10, 2), (11, 1), (12, 1)])
+    versions = {"int_int_2022-03-10": "v000002", "int_int_2022-03-11": "v000001", "int_int_2022-03-12": "v000002"}
+    assert store.progress()["partitions"] == versions

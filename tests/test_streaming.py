@@ -52,7 +52,8 @@ def od_rows(spark, town_index):
 
 
 def test_od_table(spark, town_index, od_rows, feed, tmp_path):
-    assert_same_rows(run_with_restarts(records.OdTableStream(spark, str(tmp_path), town_index), feed, tmp_path), od_rows)
+    job = records.OdTableStream(spark, str(tmp_path), town_index)
+    assert_same_rows(run_with_restarts(job, feed, tmp_path), od_rows)
 
 
 def test_first_sightings(spark, feed, tmp_path):
@@ -85,7 +86,8 @@ def test_closed_intervals_are_published_once(spark, town_index, od_rows, feed, t
         closing = trip.bucket_utc + timedelta(minutes=75)
         return any(datetime.fromisoformat(time) >= closing for time in seen if time not in (None, "unknown"))
 
-    tally = Counter((trip.flow, trip.centroidid_o, trip.bucket_utc, is_late(trip)) for trip in od.trips(od_rows).collect())
+    trips = od.trips(od_rows).collect()
+    tally = Counter((trip.flow, trip.centroidid_o, trip.bucket_utc, is_late(trip)) for trip in trips)
     expected = [(*key, tally[*key, False], tally[*key, True]) for key in {key[:3] for key in tally}]
     assert any(row[3] for row in expected) and any(row[4] for row in expected)
 

@@ -29,11 +29,13 @@ LATTICE_SITES = st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_
 
 
 def site_table(spark, points):
-    return table(spark, [(at, *point, 1) for at, point in enumerate(points)], "site_id bigint, x double, y double, legs bigint")
+    rows = [(at, *point, 1) for at, point in enumerate(points)]
+    return table(spark, rows, "site_id bigint, x double, y double, legs bigint")
 
 
 def cut_cells(spark, points, boundary):
-    return clipping.clip_cells(build_diagram(site_table(spark, points)), zone_table(spark, [(BOUNDARY_LAYER, 1, boundary)]))
+    diagram = build_diagram(site_table(spark, points))
+    return clipping.clip_cells(diagram, zone_table(spark, [(BOUNDARY_LAYER, 1, boundary)]))
 
 
 def awkward_sites():
@@ -81,7 +83,8 @@ def test_tiled_diagram_matches_brute_force(spark, points, sites_per_tile):
 
 def test_closing_unbounded_cells(spark):
     diagram = build_diagram(site_table(spark, SQUARE_AND_CENTRE))
-    assert_same_rows(cells.neighbors(diagram).where("site_id IN (0, 4)"), [(0, 3, "1,3,4", 2, False), (4, 4, "0,1,2,3", 0, True)])
+    neighbors = cells.neighbors(diagram).where("site_id IN (0, 4)")
+    assert_same_rows(neighbors, [(0, 3, "1,3,4", 2, False), (4, 4, "0,1,2,3", 0, True)])
 
     closed = cells.close_cells(diagram).where("site_id IN (0, 4)")
     corner = [(1.0, -4.0, True), (1.0, 0.0, False), (0.0, 1.0, False), (-4.0, 1.0, True)]
@@ -167,7 +170,8 @@ def test_diagram_of_the_city(spark, data_dir, city_sites, city_ridges):
     assert_same_rows(zoning.voronoi_ridges(spark, data_dir), city_ridges, rel=0)
     own = {site: [ridge for ridge in city_ridges if site in ridge[:2]] for site in city_sites}
     counts = [(site, len(ridges), any(ridge[-1] for ridge in ridges)) for site, ridges in own.items()]
-    assert_same_rows(zoning.voronoi_neighbors(spark, data_dir).selectExpr("site_id", "n_neighbors", "NOT bounded"), counts)
+    neighbors = zoning.voronoi_neighbors(spark, data_dir)
+    assert_same_rows(neighbors.selectExpr("site_id", "n_neighbors", "NOT bounded"), counts)
 
     vertices = defaultdict(list)
     for row in sorted(zoning.voronoi_finite_cells(spark, data_dir).collect()):

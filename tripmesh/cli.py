@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,13 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], DataFrame]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("--output", required=True, help="folder for the results")
         added.set_defaults(run=run)
         return added
 
-    od_command, update_command = command(_od), command(_update_matrix)
+    od_command, update_command = command("od", _od), command("update-matrix", _update_matrix)
     for counting in (od_command, update_command):
         counting.add_argument("--legs", required=True, help="table of legs")
         counting.add_argument("--zones", required=True, help="table with the internal and external zones")
@@ -94,13 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     update_command.add_argument("--revisions", help="table of corrections")
 
-    command(_import_zones).add_argument("--shapefiles", required=True, help="folder with one subfolder per layer")
+    import_command = command("import-zones", _import_zones)
+    import_command.add_argument("--shapefiles", required=True, help="folder with one subfolder per layer")
 
-    zoning_command = command(_zoning)
+    zoning_command = command("zoning", _zoning)
     zoning_command.add_argument("--legs", required=True, help="table of legs")
     zoning_command.add_argument("--boundaries", required=True, help="table whose lowest id is the city limits")
 
-    analyse_command = command(_analyse)
+    analyse_command = command("analyse", _analyse)
     analyse_command.add_argument("name", choices=sorted(analyses()), metavar="name", help="one of: %(choices)s")
     analyse_command.add_argument("--data", required=True, help="folder with the input tables")
     return parser

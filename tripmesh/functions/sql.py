@@ -17,8 +17,24 @@ def summarize(rows: DataFrame, by: Iterable[str], /, **measures: str) -> DataFra
     return rows.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
-def literal(value: bool | int | float | str | date | list | Row | dict | None) -> str:
-    """A Python value as an exact SQL literal. Lists become arrays, rows structs and dictionaries maps."""
+def totals(rows: DataFrame, /, **measures: str) -> Row:
+    """Compute named aggregates over all rows, and fetch them."""
+    return summarize(rows, [], **measures).collect()[0]
+
+
+def computed_once(expression: str) -> str:
+    """A costly expression as a one-row generator, so that later filters use its value instead of repeating it."""
+    return f"explode(array({expression}))"
+
+
+def literal(value: bool | int | float | str | date | list | Row | dict | None, kind: str | None = None) -> str:
+    """A Python value as an exact SQL literal. Lists become arrays, rows structs and dictionaries maps.
+
+    Args:
+        kind: The SQL type, for a value that may be null or empty.
+    """
+    if kind:
+        return f"CAST({literal(value)} AS {kind})"
     if value is None:
         return "NULL"
     if isinstance(value, bool):
@@ -38,5 +54,5 @@ def literal(value: bool | int | float | str | date | list | Row | dict | None) -
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame, without starting a Python worker to read them."""
-    values = literal([Row(*row) for row in rows])
-    return spark.range(1, numPartitions=1).selectExpr(f"inline(CAST({values} AS array<struct<{schema}>>))")
+    values = literal([Row(*row) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({values})")

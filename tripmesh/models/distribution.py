@@ -140,8 +140,9 @@ def _daily(trips: DataFrame, clock: Clock) -> DataFrame:
 
 
 def _split_by_date(daily: DataFrame, last_days: int, earlier: str, later: str) -> DataFrame:
-    is_later = f"array_contains(CAST({literal(observed_dates(daily)[-last_days:])} AS array<date>), local_date)"
-    return summarize(daily, _PAIR, **{earlier: f"sum(IF({is_later}, 0, trips))", later: f"sum(IF({is_later}, trips, 0))"})
+    is_later = f"array_contains({literal(observed_dates(daily)[-last_days:], 'array<date>')}, local_date)"
+    periods = {earlier: f"sum(IF({is_later}, 0, trips))", later: f"sum(IF({is_later}, trips, 0))"}
+    return summarize(daily, _PAIR, **periods)
 
 
 def _full_matrix(pairs: DataFrame, count: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Zones as a network of trips: how central each is, and which belong together."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,8 +59,8 @@ def communities(trips: DataFrame, centroids: DataFrame, max_fetched_values: int
 
 
 def _zone_totals(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, centroidid_o, trips, 0L, centroidid_d, 0L, trips) AS (centroidid, sent, received)")
-    return summarize(ends, ["centroidid"], trips_out="sum(sent)", trips_in="sum(received)")
+    ends = pairs.selectExpr("stack(2, centroidid_o, trips, 0L, centroidid_d, 0L, trips) AS (centroidid, sent, got)")
+    return summarize(ends, ["centroidid"], trips_out="sum(sent)", trips_in="sum(got)")
 
 
 def _links(pairs: DataFrame, zones: pa.Table, max_fetched_values: int) -> Summable:
@@ -76,17 +78,20 @@ def _seeds(x: np.ndarray, y: np.ndarray, splits: int) -> np.ndarray:
     return district
 
 
+def _trips_by_district(district: np.ndarray, k: int, o: np.ndarray, d: np.ndarray, trips: np.ndarray) -> np.ndarray:
+    """For each zone and each of k districts, the trips between them in either direction."""
+    size = len(district) * k
+    return np.bincount(o * k + district[d], trips, size) + np.bincount(d * k + district[o], trips, size)
+
+
 def _climb(links: Summable, degree: np.ndarray, district: np.ndarray) -> tuple[float, np.ndarray]:
+    """Improve the districts until no move or merge helps; returns their modularity and each zone's district."""
     n, k, ends = len(degree), district.max() + 1, degree.sum()
     zone = np.arange(n)
 
     def assess(trial: np.ndarray) -> tuple[float, np.ndarray]:
         """Modularity, and each zone's share of trip ends with each district beyond what chance would give."""
-        weights = links.total(
-            lambda o, d, trips: np.bincount(o * k + trial[d], trips, n * k) + np.bincount(d * k + trial[o], trips, n * k),
-            n,
-            k,
-        )
+        weights = links.total(partial(_trips_by_district, trial, k), n, k)
         surplus = (weights - np.outer(degree, np.bincount(trial, degree, k)) / ends) / ends
         return surplus[zone, trial].sum(), surplus
 

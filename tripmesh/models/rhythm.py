@@ -50,7 +50,7 @@ def profile_clusters(
     )
     zones = materialize(summarize(by_hour, ["centroidid"], **shares, trips="sum(trips)"))
     profiles = Summable(zones.select(*shares), lambda *hours: (np.column_stack(hours),), max_fetched_values)
-    centres = f"CAST({literal(_k_means(profiles, clusters).tolist())} AS array<array<double>>)"
+    centres = literal(_k_means(profiles, clusters).tolist(), "array<array<double>>")
 
     squares = f"zip_with(array({', '.join(shares)}), centre, (a, b) -> (a - b) * (a - b))"
     measured = extend(zones, apart=f"transform({centres}, centre -> sqrt({total(squares)}))")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.functions.sql import extend, literal, totals
 from tripmesh.operators.grid import MAX_BROADCAST_BYTES, box_cells, power_of_two_below
 
 _SIDES = ("west", "south", "east", "north")
@@ -33,9 +33,8 @@ def box_join(
     """
     boxed = extend(features, **{f"_{side}": bound for side, bound in zip(_SIDES, feature_box)})
     span = "greatest(_east - _west, _north - _south)"
-    extent = summarize(
+    extent = totals(
         boxed,
-        [],
         west="min(_west)",
         south="min(_south)",
         east="max(_east)",
@@ -43,7 +42,7 @@ def box_join(
         typical_span=f"sqrt(avg(pow({span}, 2)))",
         size=f"sum({feature_bytes})",
         size_by_area=f"sum(({feature_bytes}) * pow({span}, 2))",
-    ).collect()[0]
+    )
     west, south, east, north, typical_span, size, size_by_area = (value or 0.0 for value in extent)
     cell_size = max(typical_span / 2, (east - west) / cells_across, (north - south) / cells_across)
     scale = power_of_two_below(1 / cell_size) if cell_size else 1.0
@@ -55,7 +54,8 @@ def box_join(
     probed = extend(probes, **{f"_probe_{side}": bound for side, bound in zip(_SIDES, probe_box)})
     near = probed.where(_meets(*map(literal, (west, south, east, north))))
     limits = zip(("greatest", "greatest", "least", "least"), _SIDES, (west, south, east, north))
-    probe_cells = box_cells(near, [f"{pick}(_probe_{side}, {literal(at)})" for pick, side, at in limits], literal(scale))
+    within_extent = [f"{pick}(_probe_{side}, {literal(at)})" for pick, side, at in limits]
+    probe_cells = box_cells(near, within_extent, literal(scale))
 
     # Two boxes can share many cells; only the one at the south-west corner of their overlap reports them.
     meet_here = f"""{_meets("_west", "_south", "_east", "_north")}

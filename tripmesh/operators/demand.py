@@ -154,7 +154,7 @@ def observed_dates(rows: DataFrame) -> list[date]:
 
 def fill_hours(hourly: DataFrame, zones: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Hourly departures for every hour of the given zones and dates, with 0 where there are none."""
-    days = extend(zones, local_date=f"explode(CAST({literal(list(dates))} AS array<date>))")
+    days = extend(zones, local_date=f"explode({literal(list(dates), 'array<date>')})")
     hours = extend(days, local_hour="explode(sequence(0, 23))")
     return extend(hours.join(hourly, ["centroidid", "local_date", "local_hour"], "left"), trips="coalesce(trips, 0)")
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.points import usable
-from tripmesh.functions.sql import extend, summarize
+from tripmesh.functions.sql import extend, summarize, totals
 from tripmesh.operators import od
 from tripmesh.operators.components import connected_components
 from tripmesh.session import materialize
@@ -31,7 +31,7 @@ def balanced_grid(legs: DataFrame, parts: int = 500, max_depth: int = 14) -> Dat
     A cell exists exactly if its parent is overloaded, so all depths are decided at once.
     """
     finest = materialize(_count_cells(legs, max_depth, points="count(*)"))
-    capacity = summarize(finest, [], points="coalesce(sum(points), 0)").collect()[0].points // parts
+    capacity = totals(finest, points="coalesce(sum(points), 0)").points // parts
     cells = extend(
         _pyramid(finest, range(max_depth + 1), points="sum(points)"),
         overloaded=f"points > {capacity}",
@@ -45,7 +45,7 @@ def hotspots(legs: DataFrame, depth: int = 9) -> DataFrame:
     """Areas of cells with at least the mean count that hang together by sides or corners."""
     cells = materialize(_count_cells(legs, depth, points="count(*)", sum_x="sum(x)", sum_y="sum(y)"))
     rounded_up_mean = "coalesce((sum(points) + count(*) - 1) div count(*), 0)"
-    least = summarize(cells, [], least=rounded_up_mean).collect()[0].least
+    least = totals(cells, least=rounded_up_mean).least
 
     # Cells touch exactly if they share a corner, so each cell links its four corners and no join is needed.
     column = 256 << depth

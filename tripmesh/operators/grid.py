@@ -15,7 +15,6 @@ from tripmesh.functions.rings import BOX, bounding_box
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.session import parallelism
 
-EDGE = ("x1", "y1", "x2", "y2")
 EDGE_BOX = ("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
 MAX_BROADCAST_BYTES = 256 << 20
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.numbers import nan_as_null
-from tripmesh.functions.sql import extend, literal
+from tripmesh.functions.sql import computed_once, extend, literal
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators.ordering import with_position
 from tripmesh.operators.zone_index import ZoneIndex
@@ -79,8 +79,12 @@ def od_table(legs: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def with_bucket(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Add `bucket_utc`, the interval in which a leg starts; null if its time is unreadable."""
-    # Filters are not pushed through a generator, so testing the bucket does not parse the text twice.
-    return extend(legs, bucket_utc=f"explode(array({clock.start_bucket()}))")
+    return extend(legs, bucket_utc=computed_once(clock.start_bucket()))
+
+
+def timed(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
+    """The legs with a readable start time, and their `bucket_utc`."""
+    return with_bucket(legs, clock).where("bucket_utc IS NOT NULL")
 
 
 def trips(od_rows: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
@@ -88,8 +92,7 @@ def trips(od_rows: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 
     The count column lets every demand report take either these rows or a stored matrix.
     """
-    timed = with_bucket(od_rows.where(IS_ZONED), clock).where("bucket_utc IS NOT NULL")
-    return extend(timed, trips="1L")
+    return extend(timed(od_rows.where(IS_ZONED), clock), trips="1L")
 
 
 def time_buckets(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
@@ -123,7 +126,7 @@ def lookup_rows(legs: DataFrame, index: ZoneIndex, labels: Sequence[int]) -> Dat
 
     Only the stretches of each flow that hold a label are sorted and matched.
     """
-    positions = f"CAST({literal([label + 1 for label in labels])} AS array<bigint>)"
+    positions = literal([label + 1 for label in labels], "array<bigint>")
     numbered = number_legs(legs, wanted=f"exists({positions}, p -> first_position <= p AND p <= last_position)")
     found = tag_legs(numbered.where(f"array_contains({positions}, objectid)"), index)
     return found.selectExpr("flow", "objectid - 1 AS row_label", *OD_COLUMNS)

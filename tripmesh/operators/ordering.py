@@ -37,7 +37,7 @@ def cut_points(rows: DataFrame, column: str, blocks: int) -> list:
 def with_block(rows: DataFrame, column: str, blocks: int, into: str) -> tuple[DataFrame, int]:
     """Add the number, from 0, of the range that holds each value. Also returns how many ranges there are."""
     cuts = cut_points(rows, column, blocks) if blocks > 1 else []
-    blocked = extend(rows, **{into: "0", "_cuts": f"CAST({literal(cuts)} AS array<{dict(rows.dtypes)[column]}>)"})
+    blocked = extend(rows, **{into: "0", "_cuts": literal(cuts, f"array<{dict(rows.dtypes)[column]}>")})
     # A binary search with one projection per step, which unlike a lambda is compiled with the rest of the stage.
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         blocked = extend(blocked, **{into: f"{into} + IF({column} >= get(_cuts, {into} + {step - 1}), {step}, 0)"})

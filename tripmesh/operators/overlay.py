@@ -62,7 +62,7 @@ def coverage(zones: DataFrame, boundaries: DataFrame) -> DataFrame:
     layers = [row.layer for row in zones.select("layer").distinct().collect()]
     faces = overlay(as_zone_layer(boundaries).unionByName(zones, allowMissingColumns=True))
     studied = extend(faces, boundary_id=f"explode(filter(members, m -> m.layer = '{BOUNDARY_LAYER}').feature_id)")
-    by_layer = extend(studied, layer=f"explode(CAST({literal(layers)} AS array<string>))")
+    by_layer = extend(studied, layer=f"explode({literal(layers, 'array<string>')})")
     depths = {"boundary_area": ">= 0", "gap_area": "= 0", "single_area": "= 1", "multiple_area": "> 1"}
     areas = summarize(
         extend(by_layer, depth="size(filter(members, m -> m.layer = layer))"),

@@ -91,8 +91,7 @@ def count_derived_flows(classified: DataFrame) -> DataFrame:
 
 def feed_gaps(legs: DataFrame, min_intervals: int = 4, clock: Clock = PACIFIC) -> DataFrame:
     """Runs of intervals in which a flow has no leg at all, with the leg counts on either side."""
-    timed = od.with_bucket(legs, clock).where("bucket_utc IS NOT NULL")
-    observed = summarize(timed, ["flow", "bucket_utc"], legs="count(*)")
+    observed = summarize(od.timed(legs, clock), ["flow", "bucket_utc"], legs="count(*)")
     # One row per interval is left here, some 35,000 for each year of data.
     following = "OVER (PARTITION BY flow ORDER BY bucket_utc)"
     gaps = observed.selectExpr(

@@ -74,7 +74,8 @@ def pair_cells(cells: DataFrame, run: Sequence[str]) -> DataFrame:
 def matrix_differences(cells: DataFrame, run: Sequence[str]) -> DataFrame:
     """Cells that are 'changed', or that one side lacks along with their whole pair or only their interval."""
     pair = [*run, *ZONE_PAIR]
-    pairs = summarize(cells, pair, lacking="IF(bool_or(side = 'expected') AND bool_or(side = 'actual'), 'interval', 'pair')")
+    on_both_sides = " AND ".join(f"bool_or(side = '{side}')" for side in SIDES)
+    pairs = summarize(cells, pair, lacking=f"IF({on_both_sides}, 'interval', 'pair')")
     differing = pair_cells(cells, run).where("NOT expected_trips <=> actual_trips")
     kind = """CASE
         WHEN actual_trips IS NULL THEN 'missing_' || lacking
@@ -130,6 +131,6 @@ def verdicts(runs: DataFrame, shapes: DataFrame, differences: DataFrame) -> Data
 def _with_match_no(rows: DataFrame, leg: Sequence[str]) -> DataFrame:
     """Number each leg's rows by their values. Copies are counted rather than sorted, however many."""
     values = f"struct({', '.join([*ZONE_PAIR, *LEG_COLUMNS])}) AS values"
-    distinct = materialize(summarize(rows, [*leg, *COMPARED_COLUMNS], copies="count(*)").selectExpr(*leg, values, "copies"))
-    ranked = with_running_total(distinct, leg, ["values"], "copies", "last_no")
+    distinct = summarize(rows, [*leg, *COMPARED_COLUMNS], copies="count(*)").selectExpr(*leg, values, "copies")
+    ranked = with_running_total(materialize(distinct), leg, ["values"], "copies", "last_no")
     return ranked.selectExpr(*leg, "values", "explode(sequence(last_no - copies + 1, last_no)) AS match_no")

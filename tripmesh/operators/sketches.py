@@ -29,7 +29,7 @@ def distinct_nodes(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
         "node_pairs": f"xxhash64({', '.join(COORDINATES)})",
     }
     daily = summarize(
-        od.with_bucket(legs.where(BOTH_ENDS_USABLE), clock).where("bucket_utc IS NOT NULL"),
+        od.timed(legs.where(BOTH_ENDS_USABLE), clock),
         ["flow", f"{clock.local_date('bucket_utc')} AS local_date", _BRANCH],
         legs="count(*)",
         **{name: f"hll_sketch_agg({value}, {_SKETCH_BITS})" for name, value in counted.items()},

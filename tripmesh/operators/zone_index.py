@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.functions import rings
 from tripmesh.functions.numbers import nan_as_null
-from tripmesh.functions.sql import literal, summarize
+from tripmesh.functions.sql import literal, summarize, totals
 from tripmesh.operators.grid import MAX_BROADCAST_BYTES, cover_with_cells, measure_layers, power_of_two_below
 from tripmesh.schemas import require_wgs84
 from tripmesh.session import materialize
@@ -150,4 +150,4 @@ def _scale_for(layer: Row, cells: int) -> float:
 
 def _size_in_bytes(cells: DataFrame) -> int:
     entries = "size(_covering) + size(_crossing) + size(flatten(_crossing.edges))"
-    return summarize(cells, [], size=f"sum({_BYTES_PER_CELL} + {_BYTES_PER_ENTRY}L * ({entries}))").collect()[0].size or 0
+    return totals(cells, size=f"sum({_BYTES_PER_CELL} + {_BYTES_PER_ENTRY}L * ({entries}))").size or 0

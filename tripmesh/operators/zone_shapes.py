@@ -51,12 +51,12 @@ def ring_points(records: DataFrame) -> DataFrame:
 
 def with_geometry(records: DataFrame) -> DataFrame:
     """Add `geometry`, in which each hole follows the smallest shell around it. A stray hole stands alone."""
-    described = "named_struct('at', at, 'ring', ring, 'is_hole', {hole}, 'area', abs({area}))".format(
-        hole=is_hole("ring"), area=rings.signed_area("ring")
-    )
+    area = f"abs({rings.signed_area('ring')})"
+    described = f"named_struct('at', at, 'ring', ring, 'is_hole', {is_hole('ring')}, 'area', {area})"
     on_hole = (f"(part.ring[0].{axis} + part.ring[1].{axis}) / 2" for axis in "xy")
     around = f"NOT shell.is_hole AND coalesce({rings.enclosed(rings.edges('shell.ring'), *on_hole)}, true)"
-    parent = f"IF(part.is_hole, array_min(transform(parts, shell -> IF({around}, struct(shell.area, shell.at), NULL))).at, NULL)"
+    smallest = f"array_min(transform(parts, shell -> IF({around}, struct(shell.area, shell.at), NULL)))"
+    parent = f"IF(part.is_hole, {smallest}.at, NULL)"
     nested = """transform(
         filter(parts, shell -> parents[shell.at] IS NULL),
         shell -> concat(array(shell.ring), filter(parts, hole -> parents[hole.at] = shell.at).ring))"""
@@ -108,7 +108,7 @@ def count_leg_ends(lots: DataFrame, legs: DataFrame) -> DataFrame:
     counts = {"starts": "count_if(endpoint = 'start')", "ends": "count_if(endpoint = 'end')"}
     nodes = summarize(od.leg_ends(legs).where("x IS NOT NULL AND y IS NOT NULL"), ["x", "y"], **counts)
     probes = extend(
-        extend(nodes, scale=f"explode(CAST({literal(scales)} AS array<double>))"),
+        extend(nodes, scale=f"explode({literal(scales, 'array<double>')})"),
         cell_x="floor(x * scale)",
         cell_y="floor(y * scale)",
     )

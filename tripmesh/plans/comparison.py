@@ -37,7 +37,8 @@ def compare_archived_tables(archive: DataFrame, output: str, **options) -> DataF
     """
     run = ["run_id"]
     found = publish_table(reconcile.od_differences(coerce_zone_ids(archive), run, **options), f"{output}/differences")
-    publish_table(reconcile.verdicts(archive.select(*run), reconcile.od_shapes(archive, run), found), f"{output}/verdicts")
+    shapes = reconcile.od_shapes(archive, run)
+    publish_table(reconcile.verdicts(archive.select(*run), shapes, found), f"{output}/verdicts")
     return found
 
 
@@ -91,7 +92,8 @@ def compare_flows(
         found = publish_table(compare(rows, run), f"{output}/differing_rows")
         counted = found.select("flow", "objectid").distinct() if zones_only else found
         widths = {f"{side}_columns": literal(len(OD_COLUMNS)) for side in reconcile.SIDES}
-        return extend(reconcile.verdicts(flows, reconcile.od_shapes(rows, run), counted), artifact="'od_table'", **widths)
+        verdicts = reconcile.verdicts(flows, reconcile.od_shapes(rows, run), counted)
+        return extend(verdicts, artifact="'od_table'", **widths)
 
     def judge_matrices() -> DataFrame:
         cells = read_all(lambda files: read_matrix_csv(spark, files.od_matrix, zeros=False).drop("dt_15"))

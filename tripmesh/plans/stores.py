@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh import schemas
-from tripmesh.functions.sql import extend, small_table, summarize
+from tripmesh.functions.sql import extend, summarize, totals
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import matrix, od
 from tripmesh.operators.revisions import IS_CURRENT, apply_revisions, newest_revisions
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.session import materialize, parallelism, run_together
-from tripmesh.sources.outputs import Output, PartitionedTable
+from tripmesh.sources.outputs import Output, PartitionedTable, read_folders
 
 _CELL = ["flow", *schemas.CELL_KEY]
 _CELL_FIELDS = f"flow string, {schemas.ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz"
@@ -25,7 +25,7 @@ _CELL_FIELDS = f"flow string, {schemas.ZONE_PAIR_FIELDS}, bucket_utc timestamp_n
 def bucketed_table(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
     """A table partitioned by a hash of `key`. Its first write fixes the number of buckets at the parallelism."""
     buckets = Output(spark, path).note().get("buckets", parallelism(spark))
-    return PartitionedTable(spark, path, schema, f"pmod(xxhash64({key}), {buckets})", settings={"buckets": buckets})
+    return PartitionedTable(spark, path, schema, f"pmod(xxhash64({key}), {buckets})", buckets=buckets)
 
 
 def newer_than(applied: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -101,8 +101,10 @@ class MatrixStore:
 
     def backfill(self, legs: DataFrame, cuts: Sequence[int] = ()) -> None:
         """Load the legs that arrived after the last finished load, finishing a load at each cut of `arrival_no`."""
-        last = summarize(legs, [], last="max(arrival_no)").collect()[0].last
-        for through in sorted({min(cut, last) for cut in (*cuts, last)}) if last is not None else ():
+        last = totals(legs, last="max(arrival_no)").last
+        if last is None:
+            return
+        for through in sorted({min(cut, last) for cut in (*cuts, last)}):
             if through > self.progress().get("loaded_through", -math.inf):
                 loaded = self._is_loaded()
                 load = legs.where(f"arrival_no <= {through} AND NOT ({loaded})")
@@ -164,4 +166,4 @@ class MatrixStore:
 
     def _last_update(self, name: str, schema: str) -> DataFrame:
         folder = self.progress().get("update")
-        return self._spark.read.schema(schema).parquet(f"{folder}/{name}") if folder else small_table(self._spark, [], schema)
+        return read_folders(self._spark, [f"{folder}/{name}"] if folder else [], schema)

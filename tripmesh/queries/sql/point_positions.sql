@@ -12,7 +12,8 @@ WITH by_ring AS (
     GROUP BY ALL
 )
 SELECT x, y, feature_id, layer, centroidid,
-       CASE WHEN bool_or(on_ring) THEN 'on_edge' WHEN count_if(in_ring) % 2 = 1 THEN 'inside' ELSE 'in_hole' END AS place
+       CASE WHEN bool_or(on_ring) THEN 'on_edge'
+            WHEN count_if(in_ring) % 2 = 1 THEN 'inside' ELSE 'in_hole' END AS place
 FROM by_ring
 WHERE on_ring OR in_ring
 GROUP BY ALL

@@ -11,8 +11,10 @@ WITH numbered AS (
            [if(e.leg_id IS DISTINCT FROM a.leg_id, 'leg_id', NULL),
             if(e.start_time IS DISTINCT FROM a.start_time, 'start_time', NULL)]
            || list_transform(
-               [('start_node_lat', e.start_node_lat, a.start_node_lat), ('start_node_lng', e.start_node_lng, a.start_node_lng),
-                ('end_node_lat', e.end_node_lat, a.end_node_lat), ('end_node_lng', e.end_node_lng, a.end_node_lng)],
+               [('start_node_lat', e.start_node_lat, a.start_node_lat),
+                ('start_node_lng', e.start_node_lng, a.start_node_lng),
+                ('end_node_lat', e.end_node_lat, a.end_node_lat),
+                ('end_node_lng', e.end_node_lng, a.end_node_lng)],
                lambda c: if(c[2] IS NOT DISTINCT FROM c[3] OR abs(c[2] - c[3]) <= 1e-8 + 1e-5 * abs(c[3]), NULL, c[1]))
            || [if(e.centroidid_o IS DISTINCT FROM a.centroidid_o, 'centroidid_o', NULL),
                if(e.centroidid_d IS DISTINCT FROM a.centroidid_d, 'centroidid_d', NULL)] AS names

@@ -4,7 +4,9 @@ WITH texts AS (
         '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$', 1) AS clock
     FROM (SELECT start_time FROM legs UNION SELECT start_time FROM leg_revisions)
 ), parsed AS (
-    SELECT start_time, try_cast(clock AS TIMESTAMP) AS start_utc FROM texts WHERE clock[:4] > '0000' AND clock[12:13] < '24'
+    SELECT start_time, try_cast(clock AS TIMESTAMP) AS start_utc
+    FROM texts
+    WHERE clock[:4] > '0000' AND clock[12:13] < '24'
 )
 SELECT start_time, start_utc,
        time_bucket(INTERVAL 15 MINUTE, start_utc) AS bucket_utc,

@@ -5,7 +5,8 @@ WITH pairs AS (
     WHERE flow != 'int_int' OR centroidid_o != centroidid_d
     GROUP BY ALL
 )
-SELECT flow, (row_number() OVER (PARTITION BY flow ORDER BY trips DESC, centroidid_o, centroidid_d))::INTEGER AS pair_rank,
+SELECT flow,
+       (row_number() OVER (PARTITION BY flow ORDER BY trips DESC, centroidid_o, centroidid_d))::INTEGER AS pair_rank,
        centroidid_o, centroidid_d, trips, trips / sum(trips) OVER (PARTITION BY flow) AS share,
        o.centroid_x AS x_o, o.centroid_y AS y_o, d.centroid_x AS x_d, d.centroid_y AS y_d
 FROM pairs

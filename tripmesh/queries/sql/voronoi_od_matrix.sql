@@ -15,5 +15,7 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT site_id AS site_o, site_d, bucket_utc, count(*) AS trips
-FROM counted JOIN nearest USING (end_node_lng, end_node_lat) JOIN voronoi_sites ON x = start_node_lng AND y = start_node_lat
+FROM counted
+JOIN nearest USING (end_node_lng, end_node_lat)
+JOIN voronoi_sites ON x = start_node_lng AND y = start_node_lat
 GROUP BY ALL

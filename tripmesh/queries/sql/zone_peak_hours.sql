@@ -1,6 +1,9 @@
 -- uses: trip_rows
 WITH counts AS (
-    SELECT centroidid_o AS centroidid, local_date, bucket_utc, count(*) AS n FROM trip_rows WHERE flow != 'ext_int' GROUP BY ALL
+    SELECT centroidid_o AS centroidid, local_date, bucket_utc, count(*) AS n
+    FROM trip_rows
+    WHERE flow != 'ext_int'
+    GROUP BY ALL
 ), whole_days AS (
     SELECT centroidid, local_date, sum(n)::BIGINT AS day_trips,
            unnest(range(timezone('UTC', timezone('America/Los_Angeles', local_date::TIMESTAMP)),

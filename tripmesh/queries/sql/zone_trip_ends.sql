@@ -1,6 +1,7 @@
 -- uses: trip_rows
 WITH ends AS (
-    SELECT bucket_utc, local_date, unnest([layer_o, layer_d]) AS layer, unnest([centroidid_o, centroidid_d]) AS centroidid,
+    SELECT bucket_utc, local_date,
+           unnest([layer_o, layer_d]) AS layer, unnest([centroidid_o, centroidid_d]) AS centroidid,
            unnest([true, false]) AS produced, layer_o = layer_d AND centroidid_o = centroidid_d AS stays
     FROM trip_rows
 ), counts AS (

@@ -24,6 +24,7 @@ LEG_FIELDS = f"leg_id bigint, start_time string, {COORDINATE_FIELDS}"
 ZONE_PAIR_FIELDS = "centroidid_o bigint, centroidid_d bigint"
 
 LEGS = f"arrival_no bigint, flow string, {LEG_FIELDS}"
+OD_TABLE = f"objectid bigint, {LEG_FIELDS}, {ZONE_PAIR_FIELDS}"
 LEG_REVISIONS = (
     "leg_id bigint, revision_id bigint, revised_at timestamp_ntz, withdrawn boolean, "
     f"flow string, start_time string, {COORDINATE_FIELDS}"

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.functions.sql import summarize
+from tripmesh.functions.sql import totals
 
 _MISLEADING = re.compile(r"^[._]|\.(?!(csv|shp|shx|dbf|prj)$)")
 
@@ -95,7 +95,7 @@ def write_files(files: DataFrame, folder: str) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("subfolder", "file_name", "content").mapInArrow(write, "files bigint")
-    count = summarize(written, [], files="coalesce(sum(files), 0)").collect()[0].files
+    count = totals(written, files="coalesce(sum(files), 0)").files
     target.create_text(f"_delivery-{uuid.uuid4().hex}", f"{count} files\n")
     return count
 

@@ -75,11 +75,12 @@ def _unquoted(field: str) -> str:
 
 def _read_header(rows: DataFrame) -> DataFrame:
     named = extend(rows, names=f"transform({_fields('header')}, name -> {_unquoted('name')})")
-    placed = extend(named, places=f"transform({literal(list(LEG_COLUMNS))}, name -> int(array_position(names, name)) - 1)")
+    places = f"transform({literal(list(LEG_COLUMNS))}, name -> int(array_position(names, name)) - 1)"
     return extend(
-        placed,
+        named,
+        places=places,
         n_columns="IF(header IS NULL, 0, size(names))",
-        status="CASE WHEN header IS NULL THEN 'empty' WHEN array_min(places) < 0 THEN 'missing_columns' ELSE 'ok' END",
+        status=f"IF(header IS NULL, 'empty', IF(array_min({places}) < 0, 'missing_columns', 'ok'))",
     ).drop("header", "names")
 
 

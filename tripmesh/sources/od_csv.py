@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.numbers import decimal_number, is_blank, nan_as_null, whole_number
 from tripmesh.functions.sql import extend
-from tripmesh.schemas import COORDINATES, LEG_COLUMNS, LEG_FIELDS, OD_COLUMNS, ZONE_PAIR, ZONE_PAIR_FIELDS, require_columns
+from tripmesh.schemas import COORDINATES, LEG_COLUMNS, OD_COLUMNS, OD_TABLE, ZONE_PAIR, require_columns
 from tripmesh.sources.filesystem import Folder
 
 FILE_COLUMNS = ("OBJECTID", *LEG_COLUMNS, "CentroidID_O", "CentroidID_D")
 
-_SCHEMA = f"objectid bigint, {LEG_FIELDS}, {ZONE_PAIR_FIELDS}"
+_NONCHARACTER = chr(0xFFFE)
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -21,7 +21,7 @@ def write_od_csv(rows: DataFrame, folder: str) -> None:
 def read_written_od_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back exactly what `write_od_csv` wrote, and fail on anything else."""
     # With a null marker that never occurs, a quoted empty start time stays distinct from a missing one.
-    return spark.read.csv(folder, _SCHEMA, mode="FAILFAST", multiLine=True, nullValue="￾", **_DIALECT)
+    return spark.read.csv(folder, OD_TABLE, mode="FAILFAST", multiLine=True, nullValue=_NONCHARACTER, **_DIALECT)
 
 
 def read_od_csv(spark: SparkSession, path: str) -> DataFrame:

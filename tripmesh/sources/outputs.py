@@ -58,9 +58,7 @@ class Output:
         return [f"v{entry[1]}" for entry in self._entries() if entry[2]]
 
     def _read(self, folders: Sequence[str], schema: str) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+        return read_folders(self.spark, [f"{self._root.path}/{folder}" for folder in folders], schema)
 
 
 class Log(Output):
@@ -89,10 +87,10 @@ class PartitionedTable(Output):
         settings: Values to keep in every note.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, settings: dict | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, **settings) -> None:
         super().__init__(spark, path)
         self.schema = schema
-        self._settings = settings or {}
+        self._settings = settings
         self._partition = f"string({partition})"
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -117,6 +115,11 @@ class PartitionedTable(Output):
                 note["partitions"][name.removeprefix("part=")] = folder.rpartition("/")[2]
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows in Parquet folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+
+
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None, note: dict | None = None) -> DataFrame:
     """Publish rows as Parquet and return them as read back."""
     with Output(rows.sparkSession, path).publish(note) as folder:

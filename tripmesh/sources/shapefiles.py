@@ -168,8 +168,10 @@ def _encode_file(records: pa.Table) -> pa.Table:
 def _frame_file(file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     try:
         for columns in shapefile.decode(file["shp"], file["dbf"]):
-            size = len(columns["record_no"])
-            rest = {f.name: pa.repeat(pa.scalar(file.get(f.name), f.type), size) for f in schema if f.name not in columns}
-            yield pa.record_batch({**columns, **rest}, schema=schema)
+            for field in schema:
+                if field.name not in columns:
+                    value = pa.scalar(file.get(field.name), field.type)
+                    columns[field.name] = pa.repeat(value, len(columns["record_no"]))
+            yield pa.record_batch(columns, schema=schema)
     except shapefile.DamagedFile as damage:
         yield pa.RecordBatch.from_pylist([{**file, "reason": str(damage)}], schema)

@@ -19,7 +19,7 @@ def text_chunks(files: DataFrame, keep: Sequence[str], header_line: int = 1) ->
 
     Every chunk has the file's name, the kept columns and its `header`, which is null for an empty file.
     """
-    body = r"coalesce(IF(startswith(csv_text, '﻿'), substr(csv_text, 2), csv_text), '')"
+    body = "coalesce(IF(startswith(csv_text, '\N{BYTE ORDER MARK}'), substr(csv_text, 2), csv_text), '')"
     split = extend(files, lines=rf"split({body}, r'\r?\n')")
     starts = f"sequence(1, size(lines), {LINES_PER_CHUNK})"
     chunks = split.selectExpr(

@@ -1,10 +1,12 @@
 """Streams that keep demand counts current. None of them drops a leg for being late."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmesh import schemas
-from tripmesh.functions.sql import extend, literal, small_table, summarize
+from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import matrix, od
 from tripmesh.operators.demand import STARTS_IN_CITY
@@ -12,7 +14,7 @@ from tripmesh.operators.quality import with_latest_start
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.plans.stores import MatrixStore
 from tripmesh.session import materialize, run_together
-from tripmesh.sources.outputs import Log, Output, PartitionedTable
+from tripmesh.sources.outputs import Log, Output, PartitionedTable, read_folders
 from tripmesh.streaming.job import StreamJob
 
 
@@ -95,7 +97,6 @@ class ClosedIntervalsStream(_ZonedStream):
 
     _KEY = ("flow", "centroidid_o", "bucket_utc")
     _COUNTS = "flow string, centroidid_o bigint, bucket_utc timestamp_ntz, trips bigint"
-    _GRACE = "INTERVAL 1 HOUR"
 
     def published(self) -> Log:
         """The counts of closed intervals."""
@@ -108,16 +109,17 @@ class ClosedIntervalsStream(_ZonedStream):
 
     def result(self) -> DataFrame:
         """Published and diverted trips per flow, origin and interval."""
-        late = self.late_legs().read().where(od.IS_ZONED).selectExpr(*self._KEY, "0L AS trips")
-        return summarize(self.published().read().union(late), self._KEY, trips="sum(trips)", late_trips="count_if(trips = 0)")
+        late = self.late_legs().read().where(od.IS_ZONED).selectExpr(*self._KEY, "0L AS trips", "1L AS late_trips")
+        both = extend(self.published().read(), late_trips="0L").union(late)
+        return summarize(both, self._KEY, trips="sum(trips)", late_trips="sum(late_trips)")
 
     def close_all(self) -> DataFrame:
         """End the feed: publish the intervals that are still open, and return the `result`."""
         note = self._open().note()
         if note.get("step", 1) % 2 == 0:
-            beyond = f"string(CAST(mark AS timestamp_ntz) + {self.clock.interval} + {self._GRACE})"
-            marks = small_table(self.spark, note["marks"].items(), "flow string, mark string").selectExpr("flow", beyond)
-            self._close(self._open_counts(), dict(marks.collect()), note["step"] + 1)
+            ahead = self._closing_delay()
+            marks = {flow: str(datetime.fromisoformat(mark) + ahead) for flow, mark in note["marks"].items()}
+            self._close(self._open_counts(), marks, note["step"] + 1)
         return self.result()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -156,16 +158,18 @@ class ClosedIntervalsStream(_ZonedStream):
             )
 
     def _is_closed(self, mark: str) -> str:
-        return f"({mark} >= bucket_utc + {self.clock.interval} + {self._GRACE})"
+        return f"({mark} >= bucket_utc + INTERVAL {self._closing_delay().seconds} SECONDS)"
+
+    def _closing_delay(self) -> timedelta:
+        return timedelta(hours=1, minutes=self.clock.minutes)
 
     def _open(self) -> Output:
         return Output(self.spark, f"{self.output}/open")
 
     def _open_counts(self) -> DataFrame:
-        if not self._open().exists():
-            return small_table(self.spark, [], self._COUNTS)
-        return self.spark.read.schema(self._COUNTS).parquet(self._open().folder())
+        saved = self._open()
+        return read_folders(self.spark, [saved.folder()] if saved.exists() else [], self._COUNTS)
 
 
 def _mark_of_flow(marks: dict[str, str]) -> str:
-    return f"CAST({literal(marks)} AS map<string,timestamp_ntz>)[flow]"
+    return f"{literal(marks, 'map<string,timestamp_ntz>')}[flow]"

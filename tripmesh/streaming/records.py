@@ -24,7 +24,8 @@ class OdTableStream(StreamJob):
         self._index = index
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(f"{schemas.LEGS}, {schemas.ZONE_PAIR_FIELDS}").parquet(f"{self.output}/od_table")
+        schema = f"{schemas.LEGS}, {schemas.ZONE_PAIR_FIELDS}"
+        stored = self.spark.read.schema(schema).parquet(f"{self.output}/od_table")
         return stored.select("arrival_no", "flow", *schemas.LEG_COLUMNS, *schemas.ZONE_PAIR)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -55,10 +55,11 @@ def cell_outlines(cells: DataFrame) -> DataFrame:
     """
     near = literal(SAME_POINT)
     distinct = f"filter(slice(p[0], 2, size(p[0])), (q, i) -> hypot(q.x - p[0][i].x, q.y - p[0][i].y) > {near})"
-    shells = extend(cells, shells=f"transform(geometry, p -> {distinct})")
-    start = f"""aggregate(array(array_min(shell.x)), 0, (unused, west) -> array_min(
-        transform(shell, (q, at) -> IF(q.x <= west + {near}, named_struct('y', q.y, 'at', at), NULL))).at)"""
-    turned = f"transform(shells, shell -> slice(concat(shell, shell), {start} + 1, size(shell) + 1))"
+    with_west = "points -> named_struct('points', points, 'west', array_min(points.x))"
+    shells = extend(cells, shells=f"transform(transform(geometry, p -> {distinct}), {with_west})")
+    candidate = f"IF(q.x <= s.west + {near}, named_struct('y', q.y, 'at', at), NULL)"
+    start = f"array_min(transform(s.points, (q, at) -> {candidate}))"
+    turned = f"transform(shells, s -> slice(concat(s.points, s.points), {start}.at + 1, size(s.points) + 1))"
     westward = f"int(signum(IF(abs(a[0].x - b[0].x) > {near}, a[0].x - b[0].x, a[0].y - b[0].y)))"
     pieces = shells.selectExpr("site_id", f"posexplode(array_sort({turned}, (a, b) -> {westward})) AS (piece_at, ring)")
     points = pieces.selectExpr("site_id", "piece_at + 1 AS piece_no", "posexplode(ring) AS (point_at, point)")

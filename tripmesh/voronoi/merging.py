@@ -4,30 +4,25 @@
 2. Straight cuts divide it, again and again, into parts that fill whole numbers of zones.
 3. Scraps that a cut left apart from their zone, as across an inlet, join a zone that they border.
 4. The borders between cells of one zone are dropped, and the rest are joined into its outline.
-
-Only histograms of fixed size and one row per land mass leave the executors.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions import rings
-from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.functions.sql import extend, literal, summarize, totals
 from tripmesh.kernels import arrays
 from tripmesh.kernels.clipping import join_edges
 from tripmesh.operators.components import connected_components
 from tripmesh.operators.grid import ring_edges
 from tripmesh.schemas import GEOMETRY, with_srid
 from tripmesh.session import materialize, run_together
+from tripmesh.voronoi.bisection import bisect
 
-_DIRECTIONS = 8
-_BINS_ACROSS = 1_024
 _PIECES_PER_TILE = 10_000
 
 
@@ -42,26 +37,26 @@ class MergedZones:
 def merge_cells(cells: DataFrame, zones: int = 16) -> MergedZones:
     """Merge cut cells into `zones` zones: more if there are more land masses, fewer if cells run out."""
     pieces = materialize(_pieces(cells))
-    borders, (extent,), busiest = run_together(
+    borders, extent, busiest = run_together(
         cells.sparkSession,
         lambda: materialize(_borders(pieces)),
-        summarize(pieces, [], legs="sum(legs)", pieces="count(*)", span="hypot(max(x) - min(x), max(y) - min(y))").collect,
+        lambda: totals(pieces, legs="sum(legs)", pieces="count(*)", span="hypot(max(x) - min(x), max(y) - min(y))"),
         pieces.select("legs").orderBy(F.desc("legs")).limit(zones - 1).collect,
     )
     span = extent.span or 1.0
     tile_scale = math.sqrt(extent.pieces / _PIECES_PER_TILE) / span
-    full_zone = _full_zone(extent.legs or 0, [row.legs for row in busiest], zones)
+    weight = f"least(legs, {literal(_full_zone(extent.legs or 0, [row.legs for row in busiest], zones))})"
 
-    weighted = pieces.selectExpr("piece", "x", "y", "area", f"least(legs, {literal(full_zone)}) AS weight", "0L AS part")
+    weighted = pieces.selectExpr("piece", "x", "y", f"{weight} AS weight", "0L AS part")
     lands = materialize(_with_patch(weighted, borders, tile_scale).drop("part").withColumnRenamed("patch", "part"))
-    divided = materialize(_divide(lands, zones, _BINS_ACROSS / span))
+    divided = materialize(bisect(lands, zones, span))
     patches = materialize(_with_patch(divided, borders, tile_scale))
     zone_of_piece = materialize(patches.join(_settle(patches, borders), "patch").select("piece", "centroidid"))
 
     members = pieces.join(zone_of_piece, "piece").select("site_id", "piece_no", "centroidid", "legs", "area")
-    totals = summarize(members, ["centroidid"], cells="count_if(piece_no = 1)", legs="sum(legs)", area="sum(area)")
+    demand = summarize(members, ["centroidid"], cells="count_if(piece_no = 1)", legs="sum(legs)", area="sum(area)")
     measured = extend(
-        totals.join(_dissolve(borders, zone_of_piece), "centroidid"),
+        demand.join(_dissolve(borders, zone_of_piece), "centroidid"),
         n_polygons="size(geometry)",
         perimeter=rings.total(f"transform(flatten(geometry), ring -> {rings.ring_length('ring')})"),
     )
@@ -72,9 +67,14 @@ def _pieces(cells: DataFrame) -> DataFrame:
     """The separate pieces of the cells, largest first. A cell's legs go with its largest piece."""
     by_size = f"sort_array(transform(geometry, shape -> struct({rings.area('array(shape)')} AS area, shape)), false)"
     each = cells.selectExpr("site_id", "legs", f"posexplode({by_size}) AS (at, found)")
-    middle = (f"(array_min(found.shape[0].{axis}) + array_max(found.shape[0].{axis})) / 2 AS {axis}" for axis in "xy")
+    shell = "found.shape[0]"
     return each.selectExpr(
-        "monotonically_increasing_id() AS piece", "site_id", "at + 1 AS piece_no", "IF(at = 0, legs, 0) AS legs", *middle, "found.*"
+        "monotonically_increasing_id() AS piece",
+        "site_id",
+        "at + 1 AS piece_no",
+        "IF(at = 0, legs, 0) AS legs",
+        *(f"(array_min({shell}.{axis}) + array_max({shell}.{axis})) / 2 AS {axis}" for axis in "xy"),
+        "found.*",
     )
 
 
@@ -109,62 +109,11 @@ def _with_patch(pieces: DataFrame, borders: DataFrame, tile_scale: float) -> Dat
 def _full_zone(legs: int, busiest: list[int], zones: int) -> float:
     """The demand of one zone, once each site that outweighs a zone is counted as exactly one."""
     for site_legs in busiest:
-        if site_legs > legs / zones and site_legs < legs:
+        if legs / zones < site_legs < legs:
             legs, zones = legs - site_legs, zones - 1
     return legs / zones
 
 
-def _divide(lands: DataFrame, zones: int, bins_per_degree: float) -> DataFrame:
-    """Replace `part`, at first the land mass, by a zone number. A part owns as many numbers as it has zones."""
-    sizes = sorted(summarize(lands, ["part"], weight="sum(weight)", corner="min(struct(x, y))").collect(), key=lambda land: land.corner)
-    shares = {land.part: 1 for land in sizes}
-    for _ in range(zones - len(sizes) if sizes else 0):
-        shares[max(sizes, key=lambda land: land.weight / shares[land.part]).part] += 1
-    first_zone = dict(zip(shares, np.cumsum([1, *shares.values()]).tolist()))
-    quotas = {first_zone[land]: share for land, share in shares.items()}
-
-    angles = [math.pi * direction / _DIRECTIONS for direction in range(_DIRECTIONS)]
-    bins = (f"floor((x * {literal(math.cos(a))} + y * {literal(math.sin(a))}) * {literal(bins_per_degree)})" for a in angles)
-    pieces = extend(lands, part=f"CAST({literal(first_zone)} AS map<bigint,bigint>)[part]", bins=f"array({', '.join(bins)})")
-    while quotas := {part: quota for part, quota in quotas.items() if quota > 1}:
-        binned = pieces.where(f"array_contains({literal(list(quotas))}, part)").selectExpr(
-            "part", "weight", "posexplode(bins) AS (direction, bin)"
-        )
-        histograms = defaultdict(list)
-        for row in sorted(summarize(binned, ["part", "direction", "bin"], weight="sum(weight)").collect()):
-            histograms[row.part].append(row[1:])
-        cuts = {part: cut for part, rows in histograms.items() if (cut := _best_cut(np.array(rows), quotas[part]))}
-        if cuts:
-            cut = f"CAST({literal(cuts)} AS map<bigint,struct<direction:int,last_bin:bigint,zones:bigint>>)[part]"
-            # The generator keeps Spark from folding the cuts of all levels into one ever larger expression.
-            moved = f"explode(array(part + IF(bins[{cut}.direction] > {cut}.last_bin, {cut}.zones, 0)))"
-            pieces = extend(pieces, part=moved)
-        quotas = {
-            first: quota
-            for part, (_, _, below) in cuts.items()
-            for first, quota in ((part, below), (part + below, quotas[part] - below))
-        }
-    return pieces.drop("bins")
-
-
-def _best_cut(histogram: np.ndarray, zones: int) -> Row | None:
-    """The direction, last bin and zones of the lower side, for rows of (direction, bin, weight).
-
-    A good cut gives both sides the same demand per zone, runs across the longer axis and is near the middle.
-    """
-    views = [histogram[histogram[:, 0] == direction, 1:].T for direction in range(_DIRECTIONS)]
-    longest = max(np.ptp(bins) for bins, _ in views)
-    choices = []
-    for direction, (bins, weights) in enumerate(views):
-        if len(bins) > 1 and weights.any():
-            share = np.cumsum(weights)[:-1] / weights.sum()
-            below = np.rint(share * zones).clip(1, zones - 1)
-            imbalance = zones * np.abs(share / below - (1 - share) / (zones - below))
-            cost = (2 * imbalance + np.abs(below / zones - 0.5) - np.ptp(bins) / longest).round(9)
-            choices.append((cost.min(), Row(direction, int(bins[cost.argmin()]), int(below[cost.argmin()]))))
-    return min(choices)[1] if choices else None
-
-
 def _settle(patches: DataFrame, borders: DataFrame) -> DataFrame:
     """Each patch's `centroidid`: a part's heaviest patch keeps it, and the others follow their longest border."""
     sizes = summarize(patches, ["part", "patch"], weight="sum(weight)", corner="min(struct(x, y))")

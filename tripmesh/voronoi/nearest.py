@@ -53,7 +53,7 @@ def nearest_site(
 
 def site_matrix(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Trips within the city per start site, site nearest to the end, and interval."""
-    timed = od.with_bucket(legs.where(f"flow = 'int_int' AND {BOTH_ENDS_USABLE}"), clock).where("bucket_utc IS NOT NULL")
+    timed = od.timed(legs.where(f"flow = 'int_int' AND {BOTH_ENDS_USABLE}"), clock)
     sites, routes = run_together(
         legs.sparkSession,
         lambda: materialize(find_sites(legs)),
