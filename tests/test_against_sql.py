@@ -1,27 +1,55 @@
-"""Every analysis that SQL can state gives the same rows in Spark and in DuckDB."""
+"""Every analysis that SQL can state gives the same rows in Spark and in DuckDB, odd rows included."""
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, connect
 from tripmesh.queries import sql
 from tripmesh.queries.catalog import analyses
+from tripmesh.schemas import COORDINATES
+from tripmesh.sources.tables import TABLE_SCHEMAS
 
 STATED = [name for name in sql.names() if name in analyses()]
 
+# Deliberately extreme or corrupted values, made up for this test.
+ODD_VALUES = {
+    **dict.fromkeys(COORDINATES, [None, math.nan, math.inf, 0.0, -0.0, 90.0, -180.0, 1e300]),
+    "leg_id": [None, 7, 7, 7, -(2**63), 2**63 - 1],
+    "start_time": [None, " ", 'a,"b"\r\nc', "1969-12-31 23:59:59.5", "2022-03-13 02:30:00", "2022-03-09 10:00:60"],
+    "centroidid": [None, 0, -5, 7, 2**63 - 1],
+    "centroidid_o": ["+7", "-0.00", "7.", ".0", "1e3", "9" * 25],
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir, tmp_path_factory):
+    """The dataset with a few per cent of its values replaced by odd ones."""
+    folder, rng = tmp_path_factory.mktemp("odd"), random.Random(0)
+    for name in TABLE_SCHEMAS:
+        stored = pq.read_table(f"{data_dir}/{name}.parquet")
+        columns = stored.to_pydict()
+        for column in (column for column in ODD_VALUES if column in columns):
+            columns[column] = [rng.choice(ODD_VALUES[column]) if rng.random() < 0.03 else v for v in columns[column]]
+        pq.write_table(pa.table(columns, stored.schema), folder / f"{name}.parquet")
+    return str(folder)
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, odd_dir):
     """The selected analyses, started side by side because each is mostly waiting on small jobs."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda name: analyses()[name](spark, data_dir).toArrow(), name) for name in selected}
+        yield {name: pool.submit(lambda name: analyses()[name](spark, odd_dir).toArrow(), name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_same_rows_as_sql(name, results, duck):
-    actual, expected = results[name].result(), duck.sql(sql.statement(name)).to_arrow_table()
+def test_same_rows_as_sql(name, results, odd_dir):
+    actual, expected = results[name].result(), connect(odd_dir).sql(sql.statement(name)).to_arrow_table()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -6,8 +6,9 @@ from collections import defaultdict
 from itertools import product
 from statistics import fmean
 
-from tests.builders import table
+from tests.builders import leg, leg_table, table
 from tests.compare import assert_same_rows
+from tripmesh.operators import density
 from tripmesh.operators.components import connected_components
 from tripmesh.queries import reports, sql
 
@@ -29,7 +30,7 @@ def test_components_across_many_tiles(spark):
     places = list(product(range(-20, 20), repeat=2))
     ids = dict(zip(places, rng.sample(range(-5_000, 5_000), len(places))))
     links = [
-        (ids[x, y], ids[other], x // 3, y // 3)
+        (ids[x, y], ids[other], x // 3 * 20 + y // 3)
         for x, y in places
         for other in ((x + 1, y), (x, y + 1))
         if other in ids and rng.random() < 0.5
@@ -38,7 +39,7 @@ def test_components_across_many_tiles(spark):
     for a, b, *_ in links:
         linked[a].add(b)
         linked[b].add(a)
-    found = connected_components(table(spark, links, "a bigint, b bigint, tile_x bigint, tile_y bigint"), 50)
+    found = connected_components(table(spark, links, "a bigint, b bigint, tile bigint"), 50)
     assert_same_rows(found, [(node, min(group)) for group in flood(linked, linked.get) for node in group])
 
 
@@ -53,3 +54,10 @@ def test_hotspots(spark, larger_dir, larger_duck):
         points = [point for cell in group for point in cells[cell]]
         expected.append((*min(group), len(group), len(points), *map(fmean, zip(*points))))
     assert_same_rows(reports.endpoint_hotspots(spark, larger_dir), expected)
+
+
+def test_a_hotspot_runs_through_corners_and_across_the_axes(spark):
+    chain = [((step + 0.5) / 512, (-step - 0.5) / 512) for step in range(-3, 3)]
+    rows = [leg(no, point, point) for no, point in enumerate([*chain, (180, 90), (0, 0), (math.nan, 1), (1, 91)])]
+    spots = density.hotspots(leg_table(spark, [*rows, leg(99, (5, 5), (None, None))]))
+    assert_same_rows(spots, [(-3, 2, 6, 12, 0.0, 0.0), (180 * 512, 90 * 512, 1, 2, 180.0, 90.0)])

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tests.builders import leg, leg_table
 from tests.compare import assert_same_rows, tuples
 from tripmesh.operators import sketches
 from tripmesh.queries import reports, sql
@@ -71,3 +72,11 @@ def test_stratified_sample(spark, larger_dir, larger_duck):
     reshuffled = Dataset(spark, larger_dir)["legs"].repartition(5, "leg_id")
     assert_same_rows(sketches.stratified_sample(reshuffled), sample)
     assert tuples(sketches.stratified_sample(reshuffled, seed=1)) != sample
+
+
+def test_odd_legs(spark):
+    odd = [leg(1, (0.0, 1), (2, 2), leg_id=None), leg(2, (-0.0, 1), (2, 2), leg_id=None)]
+    legs = leg_table(spark, [*odd, leg(3, (0, 0), (math.nan, 2)), leg(4, (1, 95), (None, None), time="soon")])
+    assert_same_rows(sketches.distinct_nodes(legs), [("int_int", day, 2, 0, 1, 1) for day in ("2022-03-09", "all")])
+    assert_same_rows(sketches.busiest_nodes(legs), [("start", 0.0, 1.0, 2, 2), ("end", 2.0, 2.0, 2, 2)])
+    assert_same_rows(sketches.stratified_sample(legs).select("local_hour", "weight"), [(12, 3.0), (-1, 1.0)])

@@ -151,3 +151,26 @@ def test_sums_in_spark_give_the_same_models(spark):
         lambda **limit: rhythm.profile_clusters(cells.union(later), **limit).result,
     ):
         assert_same_rows(fit(max_fetched_values=0), fit(), rel=1e-7)
+
+
+def test_balancing_a_pair_that_the_base_never_saw(spark):
+    cells = pair_cells(spark, {(1, 1): 3, (9, 9): 4}).union(pair_cells(spark, {(1, 1): 5, (1, 2): 2}, day=1))
+    expected = [("int_int", 1, 1, 3, 5.0), ("int_int", 1, 2, 0, 2.0)]
+    assert_same_rows(distribution.balance_matrix(cells, recent_days=1, max_fetched_values=0), expected)
+
+
+def test_rank_of_a_zone_without_outgoing_trips(spark):
+    ranked = network.flow_rank(pair_cells(spark, {(1, 2): 4, (3, 3): 9}))
+    assert_same_rows(ranked, [(1, 4, 0, 1 / 2.85), (2, 0, 4, 1.85 / 2.85)])
+
+
+def test_equal_profiles_make_fewer_clusters(spark):
+    clusters = rhythm.profile_clusters(pair_cells(spark, {(5, 1): 1, (6, 1): 70, (7, 7): 3})).result
+    assert_same_rows(clusters, [(5, 1, 5, 0.0), (6, 70, 5, 0.0), (7, 3, 5, 0.0)])
+
+
+def test_models_of_no_trips_are_empty(spark):
+    cells, centroids = pair_cells(spark, {}), table(spark, [], CENTROIDS)
+    fits = [distribution.gravity(cells, centroids), rhythm.forecast_departures(cells), rhythm.profile_clusters(cells)]
+    others = [distribution.balance_matrix(cells), network.flow_rank(cells), network.communities(cells, centroids)]
+    assert all(rows.isEmpty() for rows in [*(fit.result for fit in fits), *others])

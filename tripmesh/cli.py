@@ -17,6 +17,14 @@ from tripmesh.queries.catalog import analyses
 from tripmesh.session import build_session
 from tripmesh.sources.outputs import publish_table
 from tripmesh.sources.tables import read_checked_table
+from tripmesh.streaming import counts, records
+from tripmesh.streaming.job import watch_parquet
+
+_COUNTING_STREAMS = {
+    "matrix": counts.MatrixStream,
+    "rolling-demand": counts.RollingDemandStream,
+    "closed-intervals": counts.ClosedIntervalsStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,6 +55,20 @@ def _update_matrix(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return store.manifest().orderBy("local_date", "flow", ascending=False)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a table current while Parquet files of legs arrive in a folder."""
+    index = od.index_flow_zones(read_checked_table(spark, options.zones, schemas.ZONES))
+    if options.table in _COUNTING_STREAMS:
+        job = _COUNTING_STREAMS[options.table](spark, options.output, index, _clock(options))
+    else:
+        job = records.OdTableStream(spark, options.output, index)
+    legs = watch_parquet(spark, options.legs, schemas.LEGS)
+    if options.every:
+        job.start(legs, processingTime=options.every).awaitTermination()
+        return job.result()
+    return job.catch_up(legs)
+
+
 def _import_zones(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Make a zone table from polygon shapefiles."""
     return ingest.import_zone_layers(spark, options.shapefiles, options.output).groupBy("layer").count()
@@ -78,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     od_command, update_command = command("od", _od), command("update-matrix", _update_matrix)
-    for counting in (od_command, update_command):
+    stream_command = command("stream", _stream)
+    for counting in (od_command, update_command, stream_command):
         counting.add_argument("--legs", required=True, help="table of legs")
         counting.add_argument("--zones", required=True, help="table with the internal and external zones")
         counting.add_argument("--minutes", type=int, default=PACIFIC.minutes, help="length of an interval")
@@ -93,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
         help="with csv or shapefile, --legs is a folder that has one subfolder per flow",
     )
     update_command.add_argument("--revisions", help="table of corrections")
+    stream_command.add_argument("table", choices=("od-table", *_COUNTING_STREAMS))
+    stream_command.add_argument("--every", help="keep running at a pace like '1 minute'; by default, catch up once")
 
     import_command = command("import-zones", _import_zones)
     import_command.add_argument("--shapefiles", required=True, help="folder with one subfolder per layer")

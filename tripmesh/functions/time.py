@@ -84,7 +84,7 @@ class Clock:
         """Text like '2022-11-06 01:30:00-07:00'. The offset keeps a repeated autumn hour distinct."""
         # to_csv is the one formatter that takes a time zone other than the session's.
         fraction = ".SSSSSS" if self.keep_subsecond else ""
-        options = f"map('timestampFormat', 'yyyy-MM-dd HH:mm:ss{fraction}xxx', 'timeZone', '{self.zone}')"
+        options = f"map('timestampFormat', 'yyyy-MM-dd HH:mm:ss{fraction}xxx', 'timeZone', {literal(self.zone)})"
         text = f"IF({utc} IS NULL, NULL, to_csv(struct({_instant(utc)}), {options}))"
         return f"replace({text}, '.000000', '')" if fraction else text
 

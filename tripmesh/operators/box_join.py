@@ -1,5 +1,6 @@
 """Join rows whose bounding boxes meet, without comparing every row with every other."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ def box_join(
     features: DataFrame,
     feature_box: Sequence[str],
     *,
-    cells_across: int,
+    cells_across: int | None = None,
     feature_bytes: str = "128",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -28,13 +29,14 @@ def box_join(
 
     Args:
         cells_across: The most grid cells along the features' extent. It bounds how often a large
-            probe is repeated and has no effect on the result.
+            probe is repeated and has no effect on the result. By default there is about a cell per feature.
         feature_bytes: An expression for the size of one feature row.
     """
     boxed = extend(features, **{f"_{side}": bound for side, bound in zip(_SIDES, feature_box)})
     span = "greatest(_east - _west, _north - _south)"
     extent = totals(
         boxed,
+        features="count(*)",
         west="min(_west)",
         south="min(_south)",
         east="max(_east)",
@@ -43,8 +45,8 @@ def box_join(
         size=f"sum({feature_bytes})",
         size_by_area=f"sum(({feature_bytes}) * pow({span}, 2))",
     )
-    west, south, east, north, typical_span, size, size_by_area = (value or 0.0 for value in extent)
-    cell_size = max(typical_span / 2, (east - west) / cells_across, (north - south) / cells_across)
+    count, west, south, east, north, typical_span, size, size_by_area = (value or 0.0 for value in extent)
+    cell_size = max(typical_span / 2, max(east - west, north - south) / (cells_across or math.sqrt(count + 1)))
     scale = power_of_two_below(1 / cell_size) if cell_size else 1.0
 
     # A box of span s meets at most (s × scale + 2)² ≤ 2 (s × scale)² + 8 cells.

@@ -9,8 +9,8 @@ from tripmesh.session import materialize
 
 MAX_LINKS_PER_TASK = 1_000_000
 
-_LABELS = "node bigint, component bigint, tile_x bigint, tile_y bigint"
-_TILES_MERGED = 8
+_LABELS = "node bigint, component bigint, tile bigint"
+_TILES_MERGED = 32
 
 
 def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
@@ -20,25 +20,24 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
     smaller graph on larger tiles, so a chain of any length takes a few passes.
 
     Args:
-        links: Node ids `a` and `b`, and the tile (`tile_x`, `tile_y`) in which the link lies.
+        links: Node ids `a` and `b`, and the number of the `tile` in which the link lies. Tiles must
+            be of bounded size, and should be numbered strip by strip.
         max_links_per_task: A graph of at most this many links is labelled as a single tile.
     """
     links = materialize(links)
     if links.count() <= max_links_per_task:
-        return _label_tiles(extend(links, tile_x="0L", tile_y="0L")).select("node", "component")
+        return _label_tiles(extend(links, tile="0L")).select("node", "component")
 
     labelled = materialize(_label_tiles(links))
     lowest = summarize(labelled, ["node"], a="min(component)")
     seams = labelled.join(lowest, "node").where("component != a")
-    contracted = seams.selectExpr(
-        "a", "component AS b", f"tile_x div {_TILES_MERGED} AS tile_x", f"tile_y div {_TILES_MERGED} AS tile_y"
-    )
+    contracted = seams.selectExpr("a", "component AS b", f"tile div {_TILES_MERGED} AS tile")
     merged = connected_components(contracted.distinct(), max_links_per_task).withColumnRenamed("node", "a")
     return lowest.join(merged, "a", "left").selectExpr("node", "coalesce(component, a) AS component")
 
 
 def _label_tiles(links: DataFrame) -> DataFrame:
-    return links.groupBy("tile_x", "tile_y").applyInArrow(_label_tile, _LABELS)
+    return links.groupBy("tile").applyInArrow(_label_tile, _LABELS)
 
 
 def _label_tile(links: pa.Table) -> pa.Table:
@@ -51,5 +50,4 @@ def _label_tile(links: pa.Table) -> pa.Table:
         while (root != root[root]).any():
             root = root[root]
         low, high = np.sort([root[low[apart]], root[high[apart]]], axis=0)
-    tile = {name: np.full(len(nodes), links[name][0].as_py()) for name in ("tile_x", "tile_y")}
-    return pa.table({"node": nodes, "component": nodes[root], **tile})
+    return pa.table({"node": nodes, "component": nodes[root], "tile": np.full(len(nodes), links["tile"][0].as_py())})

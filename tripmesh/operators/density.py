@@ -53,8 +53,7 @@ def hotspots(legs: DataFrame, depth: int = 9) -> DataFrame:
     links = dense.selectExpr(
         "node AS a",
         f"explode(array(node + 1, node + {column}, node + {column + 1})) AS b",
-        f"shiftright(cell_x, {_TILE_BITS}) AS tile_x",
-        f"shiftright(cell_y, {_TILE_BITS}) AS tile_y",
+        f"shiftright(cell_x, {_TILE_BITS}) * {max(column >> _TILE_BITS, 2)} + shiftright(cell_y, {_TILE_BITS}) AS tile",
     )
     spots = summarize(
         dense.join(connected_components(links), "node"),

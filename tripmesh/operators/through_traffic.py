@@ -64,7 +64,7 @@ def _near_records(routes: DataFrame, records: DataFrame) -> DataFrame:
     )
     route_box = [f"{pick}({a}, {b})" for pick in ("least", "greatest") for a, b in zip(START, END)]
     run_bytes = 64 * (_EDGES_PER_RUN + 1)
-    near = box_join(routes, route_box, outlines, rings.BOX, cells_across=8, feature_bytes=f"size(runs) * {run_bytes}L")
+    near = box_join(routes, route_box, outlines, rings.BOX, feature_bytes=f"size(runs) * {run_bytes}L")
     return near.where(_LINE_MEETS_BOX)
 
 

@@ -44,7 +44,7 @@ def snap_to_nearest_zone(ends: DataFrame, zones: DataFrame, limit: float = 0.005
     """
     point = ["layer", "x", "y"]
     ends = materialize(ends)
-    outlines = zones.where("centroidid IS NOT NULL").selectExpr(
+    outlines = zones.where(f"{od.IS_FLOW_LAYER} AND centroidid IS NOT NULL").selectExpr(
         "layer AS zone_layer", "centroidid", "explode(flatten(geometry)) AS ring"
     )
     margin = literal(limit + DISTANCE_TOLERANCE)

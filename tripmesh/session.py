@@ -35,7 +35,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions for work that must be spread by hand."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # Spark's default of 200 suits a cluster that has yet to get its executors, but not a single machine.
+    configured = spark.conf.get(setting, "1") if _is_local(spark) else spark.conf.get(setting)
+    return max(context.defaultParallelism, int(configured))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tripmesh-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -74,3 +77,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

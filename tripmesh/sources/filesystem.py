@@ -74,12 +74,15 @@ def path_segment(uri: str, position: int) -> str:
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's binary `content` to `<folder>/<subfolder>/<file_name>` from the executors.
+    """Write each row's binary `content` to `<folder>/<subfolder>/<file_name>`, in a folder that is still empty.
 
-    Names are percent-encoded, so none can leave the folder or pass for a hidden or compressed file. Each
-    is moved into place when complete, which makes a repeated task harmless. Returns the number of files.
+    Names are percent-encoded, so none can leave the folder or pass for a hidden or compressed file. The
+    executors move each file into place when it is complete, which makes a repeated task harmless.
+    Returns the number of files.
     """
     target = Folder(files.sparkSession, folder)
+    if target.names(""):
+        raise FileExistsError(f"{folder} is not empty")
     root = target.qualified_path().replace("s3a:", "s3:", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,15 +15,13 @@ from tripmesh.functions.sql import extend
 from tripmesh.functions.time import PACIFIC, Clock, label_instant
 from tripmesh.operators import matrix
 from tripmesh.schemas import CELL_KEY
-from tripmesh.session import parallelism
 from tripmesh.sources import text_lines
 
 
 def write_matrix_csv(cells: DataFrame, folder: str, clock: Clock = PACIFIC) -> None:
     """Write one flow's stored cells as part files that, joined in name order, are the wide matrix."""
-    rows = matrix.wide_rows(cells, clock).repartitionByRange(parallelism(cells.sparkSession), *matrix.LINE_ORDER)
     # The zeros are filled in after the sort, so only the sparse rows are shuffled.
-    rows.sortWithinPartitions(*matrix.LINE_ORDER).selectExpr(matrix.LINE_TEXT).write.text(folder)
+    matrix.wide_rows(cells, clock).orderBy(*matrix.LINE_ORDER).selectExpr(matrix.LINE_TEXT).write.text(folder)
 
 
 def write_matrix_lines(lines: DataFrame, folder: str) -> None:

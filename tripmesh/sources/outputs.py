@@ -2,7 +2,7 @@
 
 Every write goes to a new folder `v000001`, `v000002`, ... and counts only once the small file
 `v000002.json` lies beside it. A stopped job therefore leaves the last finished state readable, and a
-rerun replaces that state without touching it. Superseded folders are left to the owner's retention rules.
+rerun replaces that state without touching it. Nothing is deleted: `superseded` lists what may be expired.
 One job at a time may write to an output.
 """
 
@@ -51,6 +51,17 @@ class Output:
         finished = self._finished()
         return json.loads(self._root.read_text(f"{finished[-1]}.json")) if finished else {}
 
+    def superseded(self) -> list[str]:
+        """The folders, finished or abandoned, that are older than the current version and that it does not use."""
+        current = max((int(name[1:]) for name in self._finished()), default=0)
+        older = {entry[0] for entry in self._entries() if not entry[2] and int(entry[1]) < current}
+        return [f"{self._root.path}/{name}" for name in sorted(older - self._in_use())]
+
+    def _in_use(self) -> set[str]:
+        """Judged by the note, so that it is right whichever class opened the folder."""
+        note = self.note()
+        return set(self._finished() if note.get("cumulative") else note.get("partitions", {}).values())
+
     def _entries(self) -> list[re.Match]:
         return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names("v"))), key=lambda entry: int(entry[1]))
 
@@ -71,7 +82,7 @@ class Log(Output):
     def append(self, rows: DataFrame, step: int) -> None:
         """Add rows, unless this step or a later one is already there."""
         if step > self.note().get("step", -1):
-            with self.publish({"step": step}) as folder:
+            with self.publish({"step": step, "cumulative": True}) as folder:
                 rows.write.parquet(folder)
 
     def read(self) -> DataFrame:

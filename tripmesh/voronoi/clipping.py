@@ -69,7 +69,7 @@ def cell_outlines(cells: DataFrame) -> DataFrame:
 def _edges_by_cell(diagram: DataFrame, boundary: DataFrame) -> DataFrame:
     """For each cell that the outline may touch, those `edges`, with the boundary's interior on their left."""
     edges = ring_edges(boundary.selectExpr(f"explode({rings.oriented_rings('geometry')}) AS ring"), [])
-    near = box_join(diagram, _cell_box(), edges, EDGE_BOX, cells_across=64)
+    near = box_join(diagram, _cell_box(), edges, EDGE_BOX)
 
     def beyond(end: int) -> str:
         return f"hypot(x{end} - x, y{end} - y) > hypot(x{end} - r.x, y{end} - r.y) + {literal(SAME_POINT)}"

@@ -36,7 +36,8 @@ def build_diagram(sites: DataFrame, sites_per_tile: int = SITES_PER_TILE) -> Dat
     require_columns(sites.columns, ("site_id", "x", "y"), "the site table")
     pending = materialize(extend(sites, ridges=f"CAST(array() AS {_RIDGES})"))
     count = pending.count()
-    tiles = max(math.ceil(count / sites_per_tile), min(parallelism(sites.sparkSession), count // _SMALLEST_USEFUL_TILE))
+    for_all_cores = min(parallelism(sites.sparkSession), count // _SMALLEST_USEFUL_TILE)
+    tiles = max(math.ceil(count / sites_per_tile), for_all_cores)
     finished = []
     while tiles > 1:
         refined = materialize(_close_inner_cells(pending, tiles, len(finished) * _TURN_PER_PASS))

@@ -6,7 +6,6 @@
 4. The borders between cells of one zone are dropped, and the rest are joined into its outline.
 """
 
-import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,8 +21,9 @@ from tripmesh.operators.grid import ring_edges
 from tripmesh.schemas import GEOMETRY, with_srid
 from tripmesh.session import materialize, run_together
 from tripmesh.voronoi.bisection import bisect
+from tripmesh.voronoi.sites import with_tile
 
-_PIECES_PER_TILE = 10_000
+_PIECES_PER_TILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,13 @@ def merge_cells(cells: DataFrame, zones: int = 16) -> MergedZones:
         lambda: totals(pieces, legs="sum(legs)", pieces="count(*)", span="hypot(max(x) - min(x), max(y) - min(y))"),
         pieces.select("legs").orderBy(F.desc("legs")).limit(zones - 1).collect,
     )
-    span = extent.span or 1.0
-    tile_scale = math.sqrt(extent.pieces / _PIECES_PER_TILE) / span
     weight = f"least(legs, {literal(_full_zone(extent.legs or 0, [row.legs for row in busiest], zones))})"
 
-    weighted = pieces.selectExpr("piece", "x", "y", f"{weight} AS weight", "0L AS part")
-    lands = materialize(_with_patch(weighted, borders, tile_scale).drop("part").withColumnRenamed("patch", "part"))
-    divided = materialize(bisect(lands, zones, span))
-    patches = materialize(_with_patch(divided, borders, tile_scale))
+    tiled = with_tile(pieces.drop("shape"), extent.pieces // _PIECES_PER_TILE + 1)
+    weighted = materialize(tiled.selectExpr("piece", "tile", "x", "y", f"{weight} AS weight", "0L AS part"))
+    lands = materialize(_with_patch(weighted, borders).drop("part").withColumnRenamed("patch", "part"))
+    divided = materialize(bisect(lands, zones, extent.span or 1.0))
+    patches = materialize(_with_patch(divided, borders))
     zone_of_piece = materialize(patches.join(_settle(patches, borders), "patch").select("piece", "centroidid"))
 
     members = pieces.join(zone_of_piece, "piece").select("site_id", "piece_no", "centroidid", "legs", "area")
@@ -98,10 +97,10 @@ def _on_both_sides(borders: DataFrame, pieces: DataFrame, column: str) -> DataFr
     return borders
 
 
-def _with_patch(pieces: DataFrame, borders: DataFrame, tile_scale: float) -> DataFrame:
+def _with_patch(pieces: DataFrame, borders: DataFrame) -> DataFrame:
     """Add `patch`, which is shared by the pieces of one `part` that hang together."""
-    tile = (f"floor(p.{axis} * {literal(tile_scale)}) AS tile_{axis}" for axis in "xy")
-    links = _on_both_sides(borders, pieces, "part").where("part_a = part_b").selectExpr("a", "b", *tile)
+    sided = _on_both_sides(borders, extend(pieces, place="struct(part, tile)"), "place")
+    links = sided.where("place_a.part = place_b.part").select("a", "b", "place_a.tile")
     labelled = pieces.join(connected_components(links).toDF("piece", "patch"), "piece", "left")
     return extend(labelled, patch="coalesce(patch, piece)")
 

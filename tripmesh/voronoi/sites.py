@@ -48,8 +48,10 @@ def site_extent(sites: DataFrame) -> DataFrame:
 
 def with_tile(sites: DataFrame, tiles: int, across: str = "x", along: str = "y") -> DataFrame:
     """Add `tile`, the number of one of at least `tiles` rectangles that hold equally many sites."""
-    strips = math.isqrt(tiles)
+    if tiles == 1:
+        return extend(sites, tile="0")
+    strips = max(math.isqrt(tiles), 2)
     per_strip = math.ceil(tiles / strips)
     striped, _ = with_block(sites, across, strips, "strip")
-    place = f"ntile({per_strip}) OVER (PARTITION BY strip ORDER BY {along}, site_id)"
-    return extend(striped, tile=f"strip * {per_strip} + {place} - 1" if tiles > 1 else "strip").drop("strip")
+    place = f"ntile({per_strip}) OVER (PARTITION BY strip ORDER BY {along}, {across})"
+    return extend(striped, tile=f"strip * {per_strip} + {place} - 1").drop("strip")
