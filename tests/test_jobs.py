@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, box, leg
+from tests.builders import NOON, arrow_table, box, leg
 from tests.compare import assert_same_rows
 from tripmesh import cli, schemas
 from tripmesh.operators.matrix import wide_lines
@@ -124,11 +124,20 @@ def test_expected_files_give_verdicts_without_stopping_the_job(spark, inputs, fi
     assert Output(spark, f"{output}/summary").exists()
 
 
+def test_a_misnamed_flow_folder_is_reported(spark, inputs, tmp_path, caplog):
+    for flow in ("int_int", "internal"):
+        (tmp_path / "legs" / flow).mkdir(parents=True)
+        (tmp_path / "legs" / flow / "a.csv").write_text(",".join(schemas.LEG_COLUMNS) + f"\n1,{NOON},3,3,3,3")
+    job = OdJob(spark, str(tmp_path / "output"), ["int_int"])
+    assert_same_rows(job.run_on_csv_folder(str(tmp_path / "legs"), inputs[1]).select("legs", "trips"), [(1, 1)])
+    assert "1 legs are in the unknown flow internal" in caplog.text
+
+
 def test_voronoi_zones_can_replace_the_delivered_ones(spark, inputs, tmp_path):
     pq.write_table(arrow_table([(1, "town", [[box(0, 0, 10, 4)]])], schemas.BOUNDARIES), tmp_path / "limits")
     cli.main(f"zoning --legs {inputs[0]} --boundaries {tmp_path}/limits --output {tmp_path}/zoning".split())
     cli.main(f"update-matrix --legs {inputs[0]} --zones {tmp_path}/zoning/zones --output {tmp_path}/store".split())
-    cells = spark.read.parquet(Output(spark, f"{tmp_path}/store/cells").folder())
+    cells = spark.read.parquet(Output(spark, f"{tmp_path}/store").folder() + "/rows")
     assert_same_rows(cells.select(*schemas.ZONE_PAIR, "trips"), [(1, 2, 1), (2, 1, 1)])
 
 

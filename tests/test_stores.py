@@ -7,6 +7,7 @@ import pytest
 from tests.builders import NOON, leg, leg_table, random_legs, revision, table
 from tests.compare import assert_same_rows, tuples
 from tripmesh import schemas
+from tripmesh.functions.time import Clock
 from tripmesh.operators import matrix, od
 from tripmesh.operators.revisions import IS_CURRENT, apply_revisions, combine_first, newest_revisions
 from tripmesh.plans.stores import MatrixStore, OdStore
@@ -68,9 +69,9 @@ def test_od_store_equals_zoning_from_scratch(spark, legs, batches, current_rows,
 
 
 def test_matrix_store_equals_a_recount(spark, legs, batches, current_rows, town_index, tmp_path, stop):
-    store = MatrixStore(spark, str(tmp_path), town_index)
+    store = MatrixStore(spark, str(tmp_path / "store"), town_index)
     store.backfill(legs.where("arrival_no < 400"))
-    stop("cells", lambda: store.revise(legs, batches[0]))
+    stop("store", lambda: store.revise(legs, batches[0]))
     changes = tuples(store.revise(legs, batches[0]))
     assert changes and tuples(store.revise(legs, batches[0])) == changes
 
@@ -89,3 +90,5 @@ def test_backfill_rewrites_only_touched_days_and_resumes(spark, town_index, tmp_
     assert_same_rows(store.cells().selectExpr("day(bucket_utc)", "trips"), [(10, 2), (11, 1), (12, 1)])
     versions = {"int_int_2022-03-10": "v000002", "int_int_2022-03-11": "v000001", "int_int_2022-03-12": "v000002"}
     assert store.progress()["partitions"] == versions
+    with pytest.raises(ValueError, match="was written with"):
+        MatrixStore(spark, str(tmp_path), town_index, Clock(minutes=30))

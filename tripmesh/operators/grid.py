@@ -48,10 +48,10 @@ def box_cells(rows: DataFrame, box: Sequence[str], scale: str) -> DataFrame:
 
 
 def ring_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per edge of a `ring` column: the kept columns, `edge_no` from 0, x1, y1, x2 and y2."""
+    """One row per edge of a `ring` column: the kept columns, x1, y1, x2 and y2."""
     pairs = "arrays_zip(slice(ring, 1, greatest(size(ring) - 1, 0)), slice(ring, 2, size(ring)))"
-    return rings.selectExpr(*keep, f"posexplode({pairs}) AS (edge_no, pair)").selectExpr(
-        *keep, "edge_no", "pair.`0`.x AS x1", "pair.`0`.y AS y1", "pair.`1`.x AS x2", "pair.`1`.y AS y2"
+    return rings.selectExpr(*keep, f"inline({pairs}) AS (_from, _to)").selectExpr(
+        *keep, "_from.x AS x1", "_from.y AS y1", "_to.x AS x2", "_to.y AS y2"
     )
 
 
@@ -74,6 +74,7 @@ def cover_with_cells(
     west, south, east, north = within
     edges = ring_edges(shapes.selectExpr(*shape, "explode(rings) AS ring"), shape)
     touched = _edges_by_cell(edges).where(f"coalesce(cell_y >= {south} AND cell_y <= {north}, true)")
+    # `opened` counts each edge that crosses the southern side of its grid row, in the first cell that it touches.
     outline = summarize(
         touched.repartition(parallelism(shapes.sparkSession), *(spread_by or keys), "cell_y"),
         [*shape, "cell_y", "cell_x"],
@@ -91,6 +92,8 @@ def cover_with_cells(
 
 
 def _edges_by_cell(edges: DataFrame) -> DataFrame:
+    """Repeat each edge for the cells that it passes through, which in each row run from `first_x` to `last_x`."""
+
     def x_at(row: str, if_level: int) -> str:
         share = f"IF(y1 = y2, {if_level}, least(greatest(({row} / scale - y1) / (y2 - y1), 0), 1))"
         return f"(x1 + (x2 - x1) * {share}) * scale"

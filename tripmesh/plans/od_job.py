@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh import schemas
-from tripmesh.functions.sql import extend, small_table, summarize
+from tripmesh.functions.sql import extend, small_table, summarize, totals
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import matrix, od
 from tripmesh.operators.zone_index import ZoneIndex
@@ -115,11 +115,18 @@ class OdJob:
             "inputs": [Folder(self.spark, path).fingerprint() for path in (legs_path, zones_path)],
             "clock": asdict(self.clock),
         }
-        totals = run_together(self.spark, *(partial(self._run_flow, flow, legs, index, run) for flow in self.flows))
-        summary = small_table(self.spark, [(*row, time.monotonic() - started) for row in totals], _SUMMARY)
-        return publish_table(summary, f"{self.output}/summary", note=run)
+        sizes, *accounts = run_together(
+            self.spark,
+            partial(_count_legs, legs),
+            *(partial(self._run_flow, flow, legs, index, run) for flow in self.flows),
+        )
+        elapsed = time.monotonic() - started
+        rows = [(flow, sizes.get(flow, 0), *account, elapsed) for flow, account in zip(self.flows, accounts)]
+        return publish_table(small_table(self.spark, rows, _SUMMARY), f"{self.output}/summary", note=run)
+
+    def _run_flow(self, flow: str, all_legs: DataFrame, index: ZoneIndex, run: dict) -> Row:
+        """Make those of a flow's outputs that this run has not finished yet, and account for its rows."""
 
-    def _run_flow(self, flow: str, all_legs: DataFrame, index: ZoneIndex, run: dict) -> tuple:
         def step(suffix: str, write: Callable[[str], None]) -> None:
             output = self._output(f"{flow}_{suffix}")
             if output.note() != run:
@@ -134,17 +141,16 @@ class OdJob:
         untimed = counts.where("bucket_utc IS NULL").selectExpr(
             "untimed_objectid AS objectid", "untimed_text AS start_time", *schemas.ZONE_PAIR, "trips AS od_rows"
         )
-        n_legs, (totals,), *_ = run_together(
+        account, *_ = run_together(
             self.spark,
-            legs.count,
-            _account_for_rows(counts).collect,
+            lambda: _account_for_rows(counts),
             lambda: step("OD_col_15", lambda folder: write_matrix_csv(counts.where(_IS_CELL), folder, self.clock)),
             lambda: step("untimed", untimed.write.parquet),
         )
-        log.info("%s: %d legs, %s", flow, n_legs, totals.asDict())
+        log.info("%s: %s", flow, account.asDict())
         if self.expected and flow in self.expected:
             self._check(flow)
-        return flow, n_legs, *totals
+        return account
 
     def _count_rows(self, od_rows: DataFrame) -> DataFrame:
         """Count all rows in one pass, keeping those without a readable time apart for the report."""
@@ -184,16 +190,22 @@ def acceptance_check(
     return compare_flows(spark, expected, actual, f"{output}/acceptance", zones_only=True)
 
 
-def _account_for_rows(counts: DataFrame) -> DataFrame:
+def _count_legs(legs: DataFrame) -> dict[str, int]:
+    sizes = dict(summarize(legs, ["flow"], legs="count(*)").collect())
+    for flow in sizes.keys() - set(schemas.FLOWS):
+        log.warning("%d legs are in the unknown flow %s, and in no output", sizes[flow], flow)
+    return sizes
+
+
+def _account_for_rows(counts: DataFrame) -> Row:
     kinds = {
         "od_rows": "true",
         "unzoned_rows": f"NOT ({od.IS_ZONED})",
         "untimed_rows": f"{od.IS_ZONED} AND bucket_utc IS NULL",
         "trips": _IS_CELL,
     }
-    return summarize(
+    return totals(
         counts,
-        [],
         **{name: f"coalesce(sum(trips) FILTER (WHERE {test}), 0)" for name, test in kinds.items()},
         zone_pairs=f"count(DISTINCT centroidid_o, centroidid_d) FILTER (WHERE {_IS_CELL})",
         intervals=f"count(DISTINCT bucket_utc) FILTER (WHERE {_IS_CELL})",

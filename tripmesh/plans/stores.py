@@ -6,6 +6,7 @@ makes them current. It can therefore be stopped anywhere and run again.
 
 import math
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,17 @@ from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import matrix, od
 from tripmesh.operators.revisions import IS_CURRENT, apply_revisions, newest_revisions
 from tripmesh.operators.zone_index import ZoneIndex
-from tripmesh.session import materialize, parallelism, run_together
-from tripmesh.sources.outputs import Output, PartitionedTable, read_folders
+from tripmesh.session import materialize, parallelism
+from tripmesh.sources.outputs import Output, PartitionedTable
 
 _CELL = ["flow", *schemas.CELL_KEY]
 _CELL_FIELDS = f"flow string, {schemas.ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz"
+_CHANGES = f"{_CELL_FIELDS}, trips_before bigint, trips_after bigint, delta bigint"
 
 
 def bucketed_table(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
     """A table partitioned by a hash of `key`. Its first write fixes the number of buckets at the parallelism."""
-    buckets = Output(spark, path).note().get("buckets", parallelism(spark))
+    buckets = Output(spark, path).note().get("settings", {}).get("buckets", parallelism(spark))
     return PartitionedTable(spark, path, schema, f"pmod(xxhash64({key}), {buckets})", buckets=buckets)
 
 
@@ -77,9 +79,9 @@ class MatrixStore:
 
     def __init__(self, spark: SparkSession, path: str, index: ZoneIndex, clock: Clock = PACIFIC) -> None:
         day = f"concat(flow, '_', {clock.local_date('bucket_utc')})"
-        self._table = PartitionedTable(spark, f"{path}/cells", f"{_CELL_FIELDS}, trips bigint", day)
-        self._updates = Output(spark, f"{path}/updates")
-        self._spark, self._index, self._clock = spark, index, clock
+        self._table = PartitionedTable(spark, path, f"{_CELL_FIELDS}, trips bigint", day, **asdict(clock))
+        self._index = index
+        self._clock = clock
 
     def cells(self) -> DataFrame:
         """All stored cells."""
@@ -96,8 +98,7 @@ class MatrixStore:
     def add(self, cells: DataFrame, **progress) -> None:
         """Add stored or materialised counts, which may be negative, to the days that they fall on."""
         days = self._table.partitions_of(cells)
-        merged = matrix.count_trips(self._table.read(days).unionByName(cells.select(*_CELL, "trips")))
-        self._table.replace(days, merged.where("trips != 0"), **progress)
+        self._table.replace(days, _sum_cells(self._table.read(days), cells), **progress)
 
     def backfill(self, legs: DataFrame, cuts: Sequence[int] = ()) -> None:
         """Load the legs that arrived after the last finished load, finishing a load at each cut of `arrival_no`."""
@@ -112,26 +113,14 @@ class MatrixStore:
 
     def revise(self, legs: DataFrame, revisions: DataFrame) -> DataFrame:
         """Recount only the revised legs, and return the cells that the latest effective update changed."""
-        applied = self._last_update("revisions", schemas.LEG_REVISIONS)
+        applied = self._applied_revisions()
         fresh = materialize(newer_than(applied, revisions))
         if not fresh.isEmpty():
             revised = materialize(legs.where(self._is_loaded()).join(fresh, "leg_id", "left_semi"))
             replaced = applied.join(fresh, "leg_id", "left_semi")
-            deltas = materialize(self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh)))
-            before = self._table.read(self._table.partitions_of(deltas)).withColumnRenamed("trips", "stored")
-            changes = deltas.join(before, _CELL, "left").selectExpr(
-                *_CELL, "nvl(stored, 0) AS trips_before", "nvl(stored, 0) + trips AS trips_after", "trips AS delta"
-            )
-            in_force = applied.join(fresh, "leg_id", "left_anti").unionByName(fresh)
-            with self._updates.publish() as folder:
-                run_together(
-                    self._spark,
-                    lambda: changes.write.parquet(f"{folder}/changes"),
-                    lambda: in_force.write.parquet(f"{folder}/revisions"),
-                )
-            # The update counts from here: the cells and the pointer to its revisions change in one step.
-            self.add(deltas, update=folder)
-        return self._last_update("changes", f"{_CELL_FIELDS}, trips_before bigint, trips_after bigint, delta bigint")
+            deltas = self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh))
+            self._apply(materialize(deltas), applied.join(fresh, "leg_id", "left_anti").unionByName(fresh))
+        return self._table.read_attachment("changes", _CHANGES)
 
     def manifest(self) -> DataFrame:
         """The size and time span of each stored flow and day."""
@@ -146,15 +135,24 @@ class MatrixStore:
             last_bucket_utc="max(bucket_utc)",
         )
 
+    def _apply(self, deltas: DataFrame, in_force: DataFrame) -> None:
+        """Change the cells and the record of applied revisions in one step, so that nothing is applied twice."""
+        days = self._table.partitions_of(deltas)
+        stored = self._table.read(days)
+        changes = deltas.join(stored.withColumnRenamed("trips", "stored"), _CELL, "left").selectExpr(
+            *_CELL, "nvl(stored, 0) AS trips_before", "nvl(stored, 0) + trips AS trips_after", "trips AS delta"
+        )
+        self._table.replace(days, _sum_cells(stored, deltas), {"changes": changes, "revisions": in_force}, revised=True)
+
     def _is_loaded(self) -> str:
         through = self.progress().get("loaded_through")
         return "false" if through is None else f"arrival_no <= {through}"
 
     def _count_load(self, loaded: DataFrame, load: DataFrame) -> DataFrame:
         """The cells that a load adds, given that revisions may have been applied before their legs arrived."""
-        if "update" not in self.progress():
+        if "revised" not in self.progress():
             return self.count(load)
-        waiting = materialize(self._last_update("revisions", schemas.LEG_REVISIONS).join(load, "leg_id", "left_semi"))
+        waiting = materialize(self._applied_revisions().join(load, "leg_id", "left_semi"))
         namesakes = loaded.join(waiting, "leg_id", "left_semi")
         return self._recount(apply_revisions(namesakes, waiting), apply_revisions(namesakes.unionByName(load), waiting))
 
@@ -164,6 +162,9 @@ class MatrixStore:
         trips = od.trips(od.tag_legs(versions.where(IS_CURRENT), self._index), self._clock)
         return matrix.count_trips(extend(trips, trips="trips * sign")).where("trips != 0")
 
-    def _last_update(self, name: str, schema: str) -> DataFrame:
-        folder = self.progress().get("update")
-        return read_folders(self._spark, [f"{folder}/{name}"] if folder else [], schema)
+    def _applied_revisions(self) -> DataFrame:
+        return self._table.read_attachment("revisions", schemas.LEG_REVISIONS)
+
+
+def _sum_cells(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return matrix.count_trips(stored.unionByName(added)).where("trips != 0")

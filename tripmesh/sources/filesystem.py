@@ -19,14 +19,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with a prefix; none if the folder does not exist."""
-        entries = self._files.globStatus(self._to_path(self._root, f"{prefix}*")) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self._files.globStatus(self._to_path(self._root, f"{prefix}*"))
+        if not entries:
+            return []
+        # The paths come over as one text, since a call per entry would slow a stream down as versions pile up.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listed = self._jvm.java.util.Arrays.deepToString(paths)[1:-1]
+        return sorted(f", {listed}".split(f", {paths[0].getParent().toString()}/")[1:])
 
     def qualified_path(self) -> str:
         """The absolute path with its scheme."""

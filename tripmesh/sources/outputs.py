@@ -8,12 +8,14 @@ One job at a time may write to an output.
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.sql import extend, small_table
+from tripmesh.session import run_together
 from tripmesh.sources.filesystem import Folder
 
 _ENTRY = re.compile(r"v(\d+)(\.json)?")
@@ -60,7 +62,9 @@ class Output:
     def _in_use(self) -> set[str]:
         """Judged by the note, so that it is right whichever class opened the folder."""
         note = self.note()
-        return set(self._finished() if note.get("cumulative") else note.get("partitions", {}).values())
+        if note.get("cumulative"):
+            return set(self._finished())
+        return {*note.get("partitions", {}).values(), *note.get("attachments", {}).values()}
 
     def _entries(self) -> list[re.Match]:
         return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names("v"))), key=lambda entry: int(entry[1]))
@@ -95,7 +99,7 @@ class PartitionedTable(Output):
 
     Args:
         partition: SQL for the name of a row's partition, made of letters, digits, '-' and '_'.
-        settings: Values to keep in every note.
+        settings: Values that shape the stored rows, and so must stay as they were at the first write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, **settings) -> None:
@@ -103,6 +107,9 @@ class PartitionedTable(Output):
         self.schema = schema
         self._settings = settings
         self._partition = f"string({partition})"
+        stored = self.note().get("settings", settings)
+        if stored != settings:
+            raise ValueError(f"{path} was written with {stored}, not {settings}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which rows would fall."""
@@ -112,18 +119,33 @@ class PartitionedTable(Output):
         """The current rows of some partitions, or of all."""
         held = self.note().get("partitions", {})
         chosen = held.keys() if partitions is None else held.keys() & set(partitions)
-        return self._read([f"{held[name]}/part={name}" for name in sorted(chosen)], self.schema)
-
-    def replace(self, partitions: Sequence[str], rows: DataFrame, **progress) -> None:
-        """Swap the named partitions for the given rows and record progress, both in one step."""
-        note = {"partitions": {}, **self.note(), **self._settings, **progress}
+        return self._read([f"{held[name]}/rows/part={name}" for name in sorted(chosen)], self.schema)
+
+    def read_attachment(self, name: str, schema: str) -> DataFrame:
+        """The side table that was last attached under a name; empty if there is none."""
+        version = self.note().get("attachments", {}).get(name)
+        return self._read([f"{version}/{name}"] if version else [], schema)
+
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, attach: Mapping[str, DataFrame] | None = None, **progress
+    ) -> None:
+        """Swap the named partitions for the given rows, replace side tables and record progress, all in one step."""
+        note = {"partitions": {}, "attachments": {}, "settings": self._settings, **self.note(), **progress}
+        attach = attach or {}
+        # Rebalancing gathers each small partition in one file and splits a large one among tasks.
+        placed = extend(rows, part=self._partition).hint("rebalance", "part")
         with self.publish(note) as folder:
-            # Rebalancing gathers each small partition in one file and splits a large one among tasks.
-            extend(rows, part=self._partition).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+            run_together(
+                self.spark,
+                partial(placed.write.parquet, f"{folder}/rows", partitionBy="part"),
+                *(partial(table.write.parquet, f"{folder}/{name}") for name, table in attach.items()),
+            )
+            version = folder.rpartition("/")[2]
+            written = (name.removeprefix("part=") for name in Folder(self.spark, f"{folder}/rows").names("part="))
             for name in partitions:
                 note["partitions"].pop(name, None)
-            for name in Folder(self.spark, folder).names("part="):
-                note["partitions"][name.removeprefix("part=")] = folder.rpartition("/")[2]
+            note["partitions"] |= dict.fromkeys(written, version)
+            note["attachments"] |= dict.fromkeys(attach, version)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
