@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes of its own, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", conf)
+    # Each task may be tried twice, so that tests can make one fail.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.compare import assert_same_rows
 from tripmesh.sources.filesystem import write_files
@@ -42,3 +43,14 @@ def test_files_are_never_written_over_others(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):
         write_files(spark.sql("SELECT 'a' AS subfolder, 'b' AS file_name, X'00' AS content"), str(tmp_path))
+
+
+def test_a_task_that_dies_after_writing_can_be_repeated(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost, as far as this test is concerned")
+
+    files = spark.range(0, 40, 1, 2).selectExpr("'a' AS subfolder", "string(id) AS file_name", "X'07' AS content")
+    assert write_files(files.mapInArrow(die_once, files.schema), str(tmp_path)) == 40
+    assert [path.read_bytes() for path in (tmp_path / "a").glob("[0-9]*")] == [b"\x07"] * 40

@@ -7,6 +7,7 @@ from pyspark import SparkContext
 
 from tripmesh import session
 from tripmesh.operators import explore, matrix, od, quality
+from tripmesh.operators.lookup import look_up
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.sources.tables import Dataset
 from tripmesh.voronoi.sites import find_sites
@@ -63,6 +64,14 @@ def test_copies_of_one_leg_are_checked_by_many_tasks(spark, legs, configure):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
 
 
+def test_a_hot_key_is_split_in_a_lookup(spark, configure):
+    sizes = ("adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.advisoryPartitionSizeInBytes")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", **{f"spark.sql.{size}": "10k" for size in sizes}})
+    rows = spark.range(0, 100_000, 1, 10).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert joined.rdd.glom().map(len).max() < 25_000
+
+
 def test_work_goes_to_the_shared_folder(spark):
     assert session.work_folder(spark, "run").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.session import materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
+MAX_LINKS_PER_TASK = 200_000
 
 _LABELS = "node bigint, component bigint, tile bigint"
 _TILES_MERGED = 32

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.operators.lookup import look_up
 from tripmesh.operators.matrix import matrix_shape
 from tripmesh.operators.ordering import with_running_total
 from tripmesh.schemas import CELL_KEY, COORDINATES, LEG_COLUMNS, OD_COLUMNS, ZONE_PAIR
@@ -82,7 +83,8 @@ def matrix_differences(cells: DataFrame, run: Sequence[str]) -> DataFrame:
         WHEN expected_trips IS NULL THEN 'extra_' || lacking
         ELSE 'changed'
     END"""
-    return differing.join(pairs, pair).selectExpr(*run, *CELL_KEY, f"{kind} AS kind", "expected_trips", "actual_trips")
+    judged = look_up(differing, pairs, pair)
+    return judged.selectExpr(*run, *CELL_KEY, f"{kind} AS kind", "expected_trips", "actual_trips")
 
 
 def matrix_fit(cells: DataFrame, run: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tripmesh.functions.points import from_web_mercator
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators import od
 from tripmesh.operators.grid import EDGE_BOX, box_cells, cover_with_cells
+from tripmesh.operators.lookup import look_up
 from tripmesh.schemas import WEB_MERCATOR, WGS84
 from tripmesh.session import materialize
 
@@ -82,7 +83,7 @@ def with_status(records: DataFrame) -> DataFrame:
     ids = summarize(records.where("centroidid IS NOT NULL"), ["file_name", "centroidid"], repeated="count(*) > 1")
     id_fault = "CASE WHEN centroidid IS NULL THEN 'no_id' WHEN repeated THEN 'repeated_id' END"
     checked = records.join(_self_crossing(records), list(RECORD), "left")
-    return checked.join(ids.where("repeated"), ["file_name", "centroidid"], "left").selectExpr(
+    return look_up(checked, ids.where("repeated"), ["file_name", "centroidid"], "left").selectExpr(
         *records.columns, f"coalesce({_RING_FAULT}, {id_fault}, 'ok') AS status"
     )
 

@@ -117,7 +117,7 @@ class MatrixStore:
         fresh = materialize(newer_than(applied, revisions))
         if not fresh.isEmpty():
             revised = materialize(legs.where(self._is_loaded()).join(fresh, "leg_id", "left_semi"))
-            replaced = applied.join(fresh, "leg_id", "left_semi")
+            replaced = materialize(applied.join(fresh, "leg_id", "left_semi"))
             deltas = self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh))
             self._apply(materialize(deltas), applied.join(fresh, "leg_id", "left_anti").unionByName(fresh))
         return self._table.read_attachment("changes", _CHANGES)

@@ -31,8 +31,8 @@ class Folder:
             return []
         # The paths come over as one text, since a call per entry would slow a stream down as versions pile up.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listed = self._jvm.java.util.Arrays.deepToString(paths)[1:-1]
-        return sorted(f", {listed}".split(f", {paths[0].getParent().toString()}/")[1:])
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def qualified_path(self) -> str:
         """The absolute path with its scheme."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.numbers import decimal_number, integer, is_blank
 from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.operators.lookup import look_up
 from tripmesh.schemas import COORDINATES, LEG_COLUMNS, LEG_FIELDS
 from tripmesh.session import materialize, parallelism
 from tripmesh.sources import text_lines
@@ -51,7 +52,7 @@ def file_shapes(files: DataFrame) -> DataFrame:
         rejected_rows="count_if(line_no > 1 AND reason IS NOT NULL)",
     )
     digests = materialize(files.selectExpr("file_name", "sha2(coalesce(csv_text, ''), 256) AS digest"))
-    copies = digests.join(summarize(digests, ["digest"], original="min(file_name)"), "digest")
+    copies = look_up(digests, summarize(digests, ["digest"], original="min(file_name)"), ["digest"])
     return shapes.join(copies, "file_name").selectExpr(
         *shapes.columns, "IF(n_rows > 0, nullif(original, file_name), NULL) AS same_as"
     )

@@ -23,7 +23,7 @@ from tripmesh.session import materialize, run_together
 from tripmesh.voronoi.bisection import bisect
 from tripmesh.voronoi.sites import with_tile
 
-_PIECES_PER_TILE = 100_000
+_PIECES_PER_TILE = 20_000
 
 
 @dataclass(frozen=True)

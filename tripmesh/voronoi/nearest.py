@@ -14,6 +14,7 @@ from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.kernels.nearest import nearest_boxes
 from tripmesh.operators import od
 from tripmesh.operators.lengths import BOTH_ENDS_USABLE
+from tripmesh.operators.lookup import look_up
 from tripmesh.schemas import COORDINATES, END, START
 from tripmesh.session import materialize, parallelism, run_together
 from tripmesh.voronoi.sites import find_sites, with_tile
@@ -61,7 +62,7 @@ def site_matrix(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     )
     origins = sites.select("x", "y", "site_id").toDF(*START, "site_o")
     destinations = nearest_site(routes.select(*END).toDF("x", "y").distinct(), sites).toDF(*END, "site_d")
-    zoned = routes.join(origins, list(START)).join(destinations, list(END))
+    zoned = look_up(routes.join(origins, list(START)), destinations, END)
     return summarize(zoned, ["site_o", "site_d", "bucket_utc"], trips="sum(trips)")
 
 
@@ -112,7 +113,7 @@ def _visits(points: DataFrame, tiled: DataFrame, landmark_share: float) -> DataF
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             point, entry, _ = nearest_boxes(_coordinates(batch), directory.value[:, 1:], 2 * TIE)
-            point, tile = np.divmod(np.unique(point * MAX_TILES + directory.value[entry, 0].astype(int)), MAX_TILES)
+            point, tile = np.unique([point, directory.value[entry, 0].astype(int)], axis=1)
             yield batch.take(point).append_column("tile", pa.array(tile, pa.int32()))
 
     return points.select("x", "y").mapInArrow(route, "x double, y double, tile int")

@@ -47,11 +47,11 @@ def site_extent(sites: DataFrame) -> DataFrame:
 
 
 def with_tile(sites: DataFrame, tiles: int, across: str = "x", along: str = "y") -> DataFrame:
-    """Add `tile`, the number of one of at least `tiles` rectangles that hold equally many sites."""
-    if tiles == 1:
-        return extend(sites, tile="0")
-    strips = max(math.isqrt(tiles), 2)
-    per_strip = math.ceil(tiles / strips)
-    striped, _ = with_block(sites, across, strips, "strip")
-    place = f"ntile({per_strip}) OVER (PARTITION BY strip ORDER BY {along}, {across})"
-    return extend(striped, tile=f"strip * {per_strip} + {place} - 1").drop("strip")
+    """Add `tile`, the number of a rectangle that holds no more than about 1/`tiles` of the sites.
+
+    The plane is cut into strips and the strips into tiles, which are numbered strip by strip.
+    """
+    striped, _ = with_block(sites, across, math.isqrt(tiles), "strip")
+    blocked, _ = with_block(extend(striped, place=f"struct(strip, {along}, {across})"), "place", tiles, "block")
+    # A block that runs on into the next strip becomes two tiles.
+    return extend(blocked, tile="block + strip").drop("strip", "place", "block")
