@@ -101,10 +101,11 @@ def voronoi_ridges(sites):
     """Rows of (site_a, site_b, x1, y1, x2, y2, infinite_ends): each bisector is cut by every other site."""
     unit = max((Fraction(value).denominator for point in sites.values() for value in point), default=1)
     points = {site: tuple(int(value * unit) for value in exact(point)) for site, point in sites.items()}
+    others = sorted(points.values(), key=hash)
     for (a, p), (b, q) in combinations(sorted(points.items()), 2):
         normal = (p[1] - q[1], q[0] - p[0])
         low, high = -math.inf, math.inf
-        for r in points.values():
+        for r in others:
             slope, limit = 2 * turn(p, q, r), (r[0] - p[0]) * (r[0] - q[0]) + (r[1] - p[1]) * (r[1] - q[1])
             if slope > 0:
                 high = min(high, Fraction(limit, slope))

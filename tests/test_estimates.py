@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import leg, leg_table
 from tests.compare import assert_same_rows, tuples
-from tripmesh.operators import sketches
+from tripmesh.operators import od, sketches
 from tripmesh.queries import reports, sql
 from tripmesh.schemas import END
 from tripmesh.sources.tables import Dataset
@@ -80,3 +80,9 @@ def test_odd_legs(spark):
     assert_same_rows(sketches.distinct_nodes(legs), [("int_int", day, 2, 0, 1, 1) for day in ("2022-03-09", "all")])
     assert_same_rows(sketches.busiest_nodes(legs), [("start", 0.0, 1.0, 2, 2), ("end", 2.0, 2.0, 2, 2)])
     assert_same_rows(sketches.stratified_sample(legs).select("local_hour", "weight"), [(12, 3.0), (-1, 1.0)])
+
+
+def test_small_quantiles_are_lengths_of_the_group(spark, town_index):
+    rows = [leg(number, (3, 3), (3, 3)) for number in range(9)] + [leg(9, (3, 3), (3, 2)), leg(10, (3, 3), (0, 0))]
+    trips = od.trips(od.tag_legs(leg_table(spark, rows), town_index))
+    assert_same_rows(sketches.length_quantiles(trips), [("int_int", 1, 10, 0.0, 0.0, 6371 * math.pi / 180)])

@@ -174,3 +174,20 @@ def test_models_of_no_trips_are_empty(spark):
     fits = [distribution.gravity(cells, centroids), rhythm.forecast_departures(cells), rhythm.profile_clusters(cells)]
     others = [distribution.balance_matrix(cells), network.flow_rank(cells), network.communities(cells, centroids)]
     assert all(rows.isEmpty() for rows in [*(fit.result for fit in fits), *others])
+
+
+def test_small_communities_ignore_the_map_when_trips_say_otherwise(spark):
+    counts = {(1, 3): 5, (3, 5): 5, (5, 1): 5, (2, 4): 5, (4, 6): 5, (6, 2): 5, (7, 7): 99}
+    centroids = table(spark, [(zone, zone, 0) for zone in range(1, 8)], CENTROIDS)
+    found = network.communities(pair_cells(spark, counts), centroids)
+    assert_same_rows(found, [(zone, 10, 2 - zone % 2, 0.5) for zone in range(1, 7)])
+
+
+def test_small_destination_model_with_unzoned_and_untimed_rows(spark):
+    early, late = "2022-03-09 20:00:00", "2022-03-10 20:00:00"
+    rows = [(1, 5, early)] * 9 + [(2, 6, early)] * 9 + [(1, 6, late), (3, 5, late), (1, 5, "soon")]
+    rows += [(1, None, None), (1, None, late), (None, 5, early)]
+    od_rows = table(spark, rows, "centroidid_o bigint, centroidid_d bigint, start_time string")
+    fit = distribution.destination_choice(od_rows.selectExpr("'int_int' AS flow", "*"), test_days=1)
+    expected = [(1, 5, 9, 0, 0.95, 1.9), (1, 6, 0, 1, 0.05, 0.1), (2, 5, 0, 0, 0.05, 0.0), (2, 6, 9, 0, 0.95, 0.0)]
+    assert_same_rows(fit.result.drop("flow"), expected)

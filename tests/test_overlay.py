@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.builders import box, leg, leg_table, plain, star, stored_rows, table, zone_table
 from tests.compare import assert_same_rows
 from tripmesh import schemas
-from tripmesh.operators import overlay
+from tripmesh.operators import matrix, overlay
 from tripmesh.operators.through_traffic import through_traffic
 from tripmesh.queries import matrices, sql, zones
 
@@ -87,6 +87,21 @@ def test_coverage_adds_up_to_each_study_area(spark, data_dir):
         assert row.gap_area + row.single_area + row.multiple_area == pytest.approx(row.boundary_area, abs=2e-10)
 
 
+def test_small_crosswalk_and_rezoning(spark):
+    # Analysis zone 7 is split over two records, one of them half off the map; one internal record has no id.
+    layers = [("analysis", 7, 0, 2), ("analysis", 7, 3, 5), ("internal", 1, 0, 1), ("internal", 2, 1, 4)]
+    shapes = [(layer, zone, [[box(west, 0, east, 1)]]) for layer, zone, west, east in layers]
+    town = zone_table(spark, [*shapes, ("internal", None, [[box(2, 0, 4, 1)]]), ("analysis", 8, None)])
+    starts = [(0.5, 0.5), (0.5, 0.5), (1, 0.5), (3.5, 0.5), (math.nan, 0.5), (None, None)]
+    legs = leg_table(spark, [leg(number, start, (0.5, 0.5)) for number, start in enumerate(starts)])
+    expected = [(1, 3, 7, 1, 2), (1, 4, 7, 2, 0), (2, 4, 7, 2, 1), (2, 5, 7, None, 1)]
+    assert_same_rows(overlay.crosswalk(town, legs), [(*row[:4], 1.0, 0.5, row[4]) for row in expected])
+
+    pairs = table(spark, [(7, 7, 16), (7, 8, 5)], "centroidid_o bigint, centroidid_d bigint, trips bigint")
+    rezoned = matrix.rezone(pairs, overlay.area_weights(town))
+    assert_same_rows(rezoned, [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 2.0), (2, 2, 4.0)])
+
+
 def test_crosswalk_areas_and_starts(crosswalk, records, duck):
     internal = [record for record in records.values() if record["layer"] == "internal"][::8]
     analysis = [record for record in records.values() if record["layer"] == "analysis"]

@@ -96,6 +96,20 @@ def test_each_fault_of_a_polygon_record(spark, tmp_path):
     assert quarantined(spark, tmp_path / "records").count() == 8
 
 
+def test_small_reprojection_keeps_converts_and_refuses(spark, tmp_path):
+    open_ring = [(0, 0), (math.pi * 6378137, math.asinh(1) * 6378137)]
+    rows = [zone_file(str(srid), [(1, [open_ring]), (2, None)], srid) for srid in (None, 3857, 2227)]
+    report = ingest.reproject_zone_shapefiles(table(spark, rows, schemas.ZONE_SHAPEFILES), str(tmp_path))
+    expected = [
+        ("None", 1, 4326, "kept", 2, 0.0, 0.0, *open_ring[1]),
+        ("3857", 1, 3857, "converted", 2, 0.0, 0.0, 180.0, 45.0),
+        ("2227", 1, 2227, "refused", 2, None, None, None, None),
+    ]
+    assert_same_rows(report, expected)
+    layer = spark.read.parquet(Output(spark, str(tmp_path / "layer")).folder())
+    assert layer.count() == 2 and layer.schema["geometry"].metadata == {"srid": 4326}
+
+
 def test_lots_of_very_different_sizes(spark, tmp_path):
     tiny = box(1, 1, 1.0002, 1.0002)
     rows = [

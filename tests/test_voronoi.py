@@ -215,6 +215,19 @@ def test_centroidal_zones_follow_the_plain_iteration(spark, data_dir, duck):
     assert_same_rows(zoning.centroidal_zones(spark, data_dir), expected, rel=1e-12)
 
 
+def test_small_centroidal_zones_with_a_tie_and_with_few_sites(spark):
+    sites = site_table(spark, [(0, 1), (4, 1), (2, 1)])
+    assert_same_rows(nearest.centroidal_zones(sites, 2, iterations=1), [(1, 1.0, 1.0, 2, 2), (2, 4.0, 1.0, 1, 1)])
+    assert nearest.centroidal_zones(sites, 64, iterations=1).count() == 3
+
+
+def test_small_merge_keeps_zones_from_jumping_an_inlet(spark):
+    points = [(x + 0.5, y + 0.5) for x in range(6) for y in range(6) if y < 2 or x not in (2, 3)]
+    cut = materialize(cut_cells(spark, points, [[U_SHAPE], [box(8, 0, 8.5, 1)]]))
+    zones = merging.merge_cells(cut, 3).zones.select("legs", "area", "n_polygons")
+    assert_same_rows(zones, [(0, 0.5, 1), (14, 14.0, 1), (14, 14.0, 1)])
+
+
 def test_merged_zones_are_contiguous_balanced_and_complete(spark, larger_dir):
     cut = materialize(Study(spark, larger_dir).cells())
     legs, area = clipping.measure_cells(cut).selectExpr("sum(legs)", "sum(area)").first()

@@ -14,6 +14,8 @@ from tripmesh.functions.sql import computed_once, extend, literal, summarize
 
 _DIRECTIONS = 8
 _BINS_ACROSS = 1_024
+# The share of a part's extent, on either side of a cut, over which the length of the cut is estimated.
+_BAND = 0.1
 _CUTS = "map<bigint,struct<direction:int,last_bin:bigint,zones_below:bigint>>"
 
 
@@ -21,7 +23,7 @@ def bisect(points: DataFrame, zones: int, span: float) -> DataFrame:
     """Replace `part` by a zone number from 1. No zone takes points from two of the given parts.
 
     Args:
-        points: Rows with `x`, `y`, `weight` and `part`, of which there are few.
+        points: Rows with `x`, `y`, `weight`, the `area` that each stands for, and one of a few values of `part`.
         zones: The number of zones, shared out among the parts by weight with at least one for each.
         span: The greatest distance between two points.
     """
@@ -29,7 +31,12 @@ def bisect(points: DataFrame, zones: int, span: float) -> DataFrame:
     # A part goes by the first of its zone numbers, and hands the later ones on as it is cut.
     first_zone = dict(zip(shares, accumulate(shares.values(), initial=1)))
     quotas = {first_zone[part]: share for part, share in shares.items()}
-    points = extend(points, part=f"{literal(first_zone, 'map<bigint,bigint>')}[part]", bins=_bins(span))
+    points = extend(
+        points,
+        part=f"{literal(first_zone, 'map<bigint,bigint>')}[part]",
+        bins=_bins(span),
+        square_bins=f"area * {literal((_BINS_ACROSS / span) ** 2)}",
+    )
 
     while cuts := _choose_cuts(points, {part: quota for part, quota in quotas.items() if quota > 1}):
         cut = f"{literal(cuts, _CUTS)}[part]"
@@ -38,7 +45,7 @@ def bisect(points: DataFrame, zones: int, span: float) -> DataFrame:
         for part, chosen in cuts.items():
             quotas[part + chosen.zones_below] = quotas[part] - chosen.zones_below
             quotas[part] = chosen.zones_below
-    return points.drop("bins")
+    return points.drop("bins", "square_bins")
 
 
 def _apportion(points: DataFrame, zones: int) -> dict[int, int]:
@@ -63,30 +70,37 @@ def _choose_cuts(points: DataFrame, quotas: dict[int, int]) -> dict[int, Row]:
     if not quotas:
         return {}
     divisible = points.where(f"array_contains({literal(list(quotas))}, part)")
-    binned = divisible.selectExpr("part", "weight", "posexplode(bins) AS (direction, bin)")
+    binned = divisible.selectExpr("part", "weight", "square_bins", "posexplode(bins) AS (direction, bin)")
     histograms = defaultdict(list)
-    for part, *entry in sorted(summarize(binned, ["part", "direction", "bin"], weight="sum(weight)").collect()):
+    sums = summarize(binned, ["part", "direction", "bin"], weight="sum(weight)", area="sum(square_bins)")
+    for part, *entry in sorted(sums.collect()):
         histograms[part].append(entry)
     cuts = {part: _best_cut(np.array(entries), quotas[part]) for part, entries in histograms.items()}
     return {part: cut for part, cut in cuts.items() if cut}
 
 
 def _best_cut(histogram: np.ndarray, zones: int) -> Row | None:
-    """Choose a cut from rows of (direction, bin, weight).
+    """Choose a cut from rows of (direction, bin, weight, area).
 
-    A good cut gives both sides the same weight per zone, is near the middle and runs across the longer axis.
+    A good cut gives both sides the same weight per zone, is near the middle and is short.
     """
-    views = [histogram[histogram[:, 0] == direction, 1:].T for direction in range(_DIRECTIONS)]
-    longest = max(np.ptp(bins) for bins, _ in views)
     choices = []
-    for direction, (bins, weights) in enumerate(views):
+    for direction in range(_DIRECTIONS):
+        bins, weights, areas = histogram[histogram[:, 0] == direction, 1:].T
         if len(bins) > 1 and weights.any():
             share = np.cumsum(weights)[:-1] / weights.sum()
             below = np.rint(share * zones).clip(1, zones - 1)
             imbalance = zones * np.abs(share / below - (1 - share) / (zones - below))
-            off_centre = np.abs(below / zones - 0.5)
-            cost = np.around(2 * imbalance + off_centre - np.ptp(bins) / longest, 9)
+            off_centre = np.abs(2 * below / zones - 1)
+            cost = np.around(2 * imbalance + off_centre + _cut_lengths(bins, areas), 9)
             best = cost.argmin()
             cut = Row(direction=direction, last_bin=int(bins[best]), zones_below=int(below[best]))
             choices.append((cost[best], cut))
     return min(choices)[1] if choices else None
+
+
+def _cut_lengths(bins: np.ndarray, areas: np.ndarray) -> np.ndarray:
+    """For a cut after each bin but the last, its length on land relative to the side of a square of that land."""
+    cuts, reach = (bins[:-1] + bins[1:]) / 2, _BAND * np.ptp(bins)
+    before, after = (np.interp(cuts + offset, bins, np.cumsum(areas) - areas / 2) for offset in (-reach, reach))
+    return (after - before) / (2 * reach) / math.sqrt(areas.sum())

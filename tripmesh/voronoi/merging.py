@@ -46,7 +46,7 @@ def merge_cells(cells: DataFrame, zones: int = 16) -> MergedZones:
     weight = f"least(legs, {literal(_full_zone(extent.legs or 0, [row.legs for row in busiest], zones))})"
 
     tiled = with_tile(pieces.drop("shape"), extent.pieces // _PIECES_PER_TILE + 1)
-    weighted = materialize(tiled.selectExpr("piece", "tile", "x", "y", f"{weight} AS weight", "0L AS part"))
+    weighted = materialize(tiled.selectExpr("piece", "tile", "x", "y", "area", f"{weight} AS weight", "0L AS part"))
     lands = materialize(_with_patch(weighted, borders).drop("part").withColumnRenamed("patch", "part"))
     divided = materialize(bisect(lands, zones, extent.span or 1.0))
     patches = materialize(_with_patch(divided, borders))
