@@ -5,8 +5,6 @@ Collinear and cocircular sites therefore need no tolerance, and every vertex is
 neighbouring tiles compute the very same coordinates for it.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -33,7 +31,7 @@ def tile_cells(tile: pa.Table) -> pa.Table:
     mesh = _Triangulation(x[first], y[first])
     sites = list(zip(ids.tolist(), x[first].tolist(), y[first].tolist()))
 
-    stars = [list(mesh.ridges(site)) for site in place[: len(tile)].tolist()]
+    stars = [mesh.ridges(site) for site in place[: len(tile)].tolist()]
     ridges = pa.array([(*sites[other], *start, *end) for star in stars for other, start, end in star], RIDGE)
     return tile.drop_columns("ridges").append_column("ridges", nest(ridges, [len(star) for star in stars]))
 
@@ -51,7 +49,9 @@ class _Triangulation:
 
         order = _insertion_order(x, y)
         off_line = (c for c in order[2:] if self._turn(order[0], order[1], self.points[c]))
-        if (c := next(off_line, None)) is None:
+        c = next(off_line, None)
+        self.in_line = c is None
+        if self.in_line:
             self._link_in_line(np.lexsort((y, x)).tolist())
             return
         a, b = order[:2] if self._turn(order[0], order[1], self.points[c]) > 0 else order[1::-1]
@@ -63,19 +63,17 @@ class _Triangulation:
                 self._insert(site, near)
                 near = site
 
-    def ridges(self, site: int) -> Iterator[tuple[int, tuple, tuple]]:
+    def ridges(self, site: int) -> list[tuple[int, tuple, tuple]]:
         """Each neighbour of a site with the start and end of their ridge, counter-clockwise."""
-        around = self.apex[site]
-        other = next(iter(around), None)
-        for _ in around:
-            if other != _GHOST:
-                before, after = self.apex[other][site], around[other]
-                in_line = self.apex[_GHOST] == {}
-                ends = (_NOWHERE if in_line else self._centre(site, other, third) for third in (before, after))
-                yield other, *ends
-            other = around[other]
+        following = self.apex[site]
+        star = list(following)[:1]
+        while len(star) < len(following):
+            star.append(following[star[-1]])
+        corners = [self._centre(site, other, following[other]) for other in star]
+        return [(other, corners[at - 1], corners[at]) for at, other in enumerate(star) if other != _GHOST]
 
     def _link_in_line(self, line: list[int]) -> None:
+        """Without any triangle, a site's neighbours are those next to it on the line."""
         for at, site in enumerate(line):
             beside = line[max(at - 1, 0) : at] + line[at + 1 : at + 2]
             self.apex[site] = dict(zip(beside, reversed(beside)))
@@ -116,6 +114,7 @@ class _Triangulation:
         return (bx - ax) * (point[1] - ay) - (by - ay) * (point[0] - ax)
 
     def _encircles(self, a: int, b: int, c: int, point: Point) -> bool:
+        """Whether a triangle's circle holds a point. That of a hull edge is the edge and the half-plane beyond."""
         if _GHOST in (a, b, c):
             a, b = (a, b) if c == _GHOST else (b, c) if a == _GHOST else (c, a)
             turn = self._turn(a, b, point)
@@ -130,7 +129,8 @@ class _Triangulation:
         ) > 0
 
     def _centre(self, a: int, b: int, c: int) -> tuple:
-        if c == _GHOST:
+        """The centre of the circle through a triangle's corners, which is a vertex of their cells."""
+        if _GHOST in (b, c) or self.in_line:
             return _NOWHERE
         corners = frozenset((a, b, c))
         if corners not in self.centres:

@@ -169,6 +169,8 @@ def _poisson_fit(cells: Summable, size: int) -> Sequence[float | None]:
         return sums[: size * size].reshape(size, size), sums[size * size : -1], sums[-1]
 
     weights = np.zeros(size)
+    trips, pairs = cells.total(lambda y, x: np.array([y.sum(), len(y)]), 2)
+    weights[0] = np.log(trips / pairs) if trips else 0
     curvature, slope, likelihood = assess(weights)
     for _ in range(_NEWTON_STEPS):
         # Dependent terms make the curvature singular at once; a fit that runs off to infinity does so in time.

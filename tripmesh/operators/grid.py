@@ -20,6 +20,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 # In cell widths: far more than the rounding error of an interpolated x.
 _SLACK = "1e-6"
+_EDGES_PER_TASK = 1_000
 _ANYWHERE = ("NULL",) * 4
 
 
@@ -40,6 +41,11 @@ def measure_layers(zones: DataFrame) -> list[Row]:
     ).collect()
 
 
+def tasks_for(zones: DataFrame, layers: Sequence[Row]) -> int:
+    """How many tasks it is worth using on the measured layers, which may be far fewer than the cluster has."""
+    return min(parallelism(zones.sparkSession), sum(layer.edges for layer in layers) // _EDGES_PER_TASK + 1)
+
+
 def box_cells(rows: DataFrame, box: Sequence[str], scale: str) -> DataFrame:
     """Repeat each row for every cell (`cell_x`, `cell_y`) that its box (west, south, east, north) meets."""
     west, south, east, north = (f"floor(({bound}) * {scale})" for bound in box)
@@ -56,13 +62,18 @@ def ring_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def cover_with_cells(
-    shapes: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None, within: Sequence[str] = _ANYWHERE
+    shapes: DataFrame,
+    keys: Sequence[str],
+    tasks: int,
+    spread_by: Sequence[str] | None = None,
+    within: Sequence[str] = _ANYWHERE,
 ) -> DataFrame:
     """One row per shape and grid cell that it meets.
 
     Args:
         shapes: Rows with the `keys`, closed `rings`, and a `scale` in cells per degree.
         keys: Columns that identify a shape.
+        tasks: The number of partitions of the result.
         spread_by: The keys that, with the grid row, partition the work; all of them by default.
         within: Expressions for the lowest `cell_x` and `cell_y` wanted, then the highest; null for no limit.
 
@@ -76,7 +87,7 @@ def cover_with_cells(
     touched = _edges_by_cell(edges).where(f"coalesce(cell_y >= {south} AND cell_y <= {north}, true)")
     # `opened` counts each edge that crosses the southern side of its grid row, in the first cell that it touches.
     outline = summarize(
-        touched.repartition(parallelism(shapes.sparkSession), *(spread_by or keys), "cell_y"),
+        touched.repartition(tasks, *(spread_by or keys), "cell_y"),
         [*shape, "cell_y", "cell_x"],
         edges=f"concat(collect_list(struct(x1, y1, x2, y2)), collect_list({_stub(1)}), collect_list({_stub(2)}))",
         opened="count_if(cell_x = first_x AND cell_y > floor(least(y1, y2) * scale))",

@@ -6,16 +6,15 @@ pair by pair and a large one is shared among many tasks.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tripmesh.functions import rings
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.kernels.faces import cell_faces
-from tripmesh.operators.grid import cover_with_cells, measure_layers, power_of_two_below
+from tripmesh.operators.grid import cover_with_cells, measure_layers, power_of_two_below, tasks_for
 from tripmesh.operators.zone_geometry import BOUNDARY_LAYER, as_zone_layer, member_pairs
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.schemas import START
-from tripmesh.session import parallelism
 
 # In square degrees: records that share no more than this only touch.
 MIN_OVERLAP = 1e-12
@@ -32,14 +31,16 @@ def overlay(records: DataFrame, layers_apart: bool = False) -> DataFrame:
     Args:
         layers_apart: Overlay each layer only with itself.
     """
+    layers = measure_layers(records)
+    tasks = tasks_for(records, layers)
     shapes = records.selectExpr(
         f"struct(feature_id, layer, centroidid, {rings.area('geometry')} AS area) AS member",
         "flatten(geometry) AS rings",
-        f"{literal(_choose_scale(records))} AS scale",
+        f"{literal(_choose_scale(layers))} AS scale",
     )
     cell = ["cell_x", "cell_y", "sheet"]
-    pieces = extend(cover_with_cells(shapes, ["member"]), sheet="member.layer" if layers_apart else "''")
-    faces = pieces.repartition(parallelism(records.sparkSession), *cell).groupBy(*cell).applyInArrow(cell_faces, _FACES)
+    pieces = extend(cover_with_cells(shapes, ["member"], tasks), sheet="member.layer" if layers_apart else "''")
+    faces = pieces.repartition(tasks, *cell).groupBy(*cell).applyInArrow(cell_faces, _FACES)
     return summarize(faces, ["sort_array(members) AS members"], area="sum(area)")
 
 
@@ -117,9 +118,9 @@ def _shared_areas(paired_faces: DataFrame) -> DataFrame:
     return shared.where(f"overlap_area > {literal(MIN_OVERLAP)}")
 
 
-def _choose_scale(records: DataFrame) -> float:
+def _choose_scale(measured: list[Row]) -> float:
     """Fine enough for the densest layer, but never with more cells than there are edges."""
-    layers = [layer for layer in measure_layers(records) if layer.area]
+    layers = [layer for layer in measured if layer.area]
     if not layers:
         return 1.0
     densest = max(layer.edges / layer.area for layer in layers) / _EDGES_PER_CELL

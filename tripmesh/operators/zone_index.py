@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmesh.functions import rings
 from tripmesh.functions.numbers import nan_as_null
 from tripmesh.functions.sql import literal, summarize, totals
-from tripmesh.operators.grid import MAX_BROADCAST_BYTES, cover_with_cells, measure_layers, power_of_two_below
+from tripmesh.operators.grid import MAX_BROADCAST_BYTES, cover_with_cells, measure_layers, power_of_two_below, tasks_for
 from tripmesh.schemas import require_wgs84
 from tripmesh.session import materialize
 
@@ -30,7 +30,7 @@ class Grid:
 
     scales: dict[str, float]
     focus_scale: float | None = None
-    focus: tuple[float, ...] = ()
+    focus: tuple[float | None, ...] = (None,) * 4
 
     @classmethod
     def choose(cls, layers: Sequence[Row]) -> "Grid":
@@ -42,19 +42,26 @@ class Grid:
                 return cls(scales, finer, tuple(layer[bound] for bound in rings.BOX))
         return cls(scales)
 
-    def layer_scale(self, layer: str) -> str:
-        """SQL for a layer's scale outside the focus."""
-        choices = " ".join(f"WHEN {literal(name)} THEN {literal(scale)}" for name, scale in self.scales.items())
-        return f"CASE {layer} {choices} END" if choices else "1D"
-
-    def scale_in_focus(self, layer: str) -> str:
-        """SQL for a layer's scale within the focus."""
-        return f"greatest({self.layer_scale(layer)}, {literal(self.focus_scale)})"
+    def scales_of(self, layer: str) -> str:
+        """SQL for the array of the one or two scales that a layer uses."""
+        return f"array_distinct(array({self._outer_scale(layer)}, {self._inner_scale(layer)}))"
 
     def scale_at(self, layer: str, x: str, y: str) -> str:
         """SQL for a layer's scale at a point."""
-        tests = (f"{test} {literal(at)}" for test, at in zip((f"{x} >=", f"{y} >=", f"{x} <=", f"{y} <="), self.focus))
-        return f"IF({' AND '.join(tests) or 'false'}, {self.scale_in_focus(layer)}, {self.layer_scale(layer)})"
+        west, south, east, north = map(literal, self.focus)
+        in_focus = f"{x} >= {west} AND {x} <= {east} AND {y} >= {south} AND {y} <= {north}"
+        return f"IF({in_focus}, {self._inner_scale(layer)}, {self._outer_scale(layer)})"
+
+    def cell_limits(self, layer: str, scale: str) -> list[str]:
+        """SQL for the outermost cells of the focus at a layer's finer scale; null at its other one."""
+        return [f"IF({scale} > {self._outer_scale(layer)}, floor({literal(at)} * {scale}), NULL)" for at in self.focus]
+
+    def _outer_scale(self, layer: str) -> str:
+        choices = " ".join(f"WHEN {literal(name)} THEN {literal(scale)}" for name, scale in self.scales.items())
+        return f"CASE {layer} {choices} END" if choices else "1D"
+
+    def _inner_scale(self, layer: str) -> str:
+        return f"greatest({self._outer_scale(layer)}, {literal(self.focus_scale)})"
 
 
 @dataclass(frozen=True)
@@ -88,16 +95,17 @@ class ZoneIndex:
         measured = measure_layers(_in_layers(zones, layers and [*layers, FOCUS_LAYER]))
         grid = Grid.choose(measured)
         shapes = _in_layers(zones, layers).selectExpr(
-            "layer",
-            *attributes,
-            "flatten(geometry) AS rings",
-            f"explode(array_distinct(array({grid.layer_scale('layer')}, {grid.scale_in_focus('layer')}))) AS scale",
+            "layer", *attributes, "flatten(geometry) AS rings", f"explode({grid.scales_of('layer')}) AS scale"
         )
-        is_finer = f"scale > {grid.layer_scale('layer')}"
-        within = [f"IF({is_finer}, floor({literal(at)} * scale), NULL)" for at in grid.focus or [None] * 4]
-        # A small index is spread by grid row alone, so that one shuffle also serves the grouping by cell.
         is_small = sum(layer.edges for layer in measured) * _BYTES_PER_ENTRY <= max_broadcast_bytes
-        covered = cover_with_cells(shapes, ["layer", *attributes], ["layer"] if is_small else None, within)
+        covered = cover_with_cells(
+            shapes,
+            ["layer", *attributes],
+            tasks_for(zones, measured),
+            # A small index is spread by grid row alone, so that one shuffle also serves the grouping by cell.
+            spread_by=["layer"] if is_small else None,
+            within=grid.cell_limits("layer", "scale"),
+        )
         zone = f"struct({', '.join(attributes)})"
         cells = summarize(
             covered,

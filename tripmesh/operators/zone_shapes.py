@@ -12,7 +12,7 @@ from tripmesh.operators import od
 from tripmesh.operators.grid import EDGE_BOX, box_cells, cover_with_cells
 from tripmesh.operators.lookup import look_up
 from tripmesh.schemas import WEB_MERCATOR, WGS84
-from tripmesh.session import materialize
+from tripmesh.session import materialize, parallelism
 
 RECORD = ("file_name", "record_no")
 
@@ -113,7 +113,8 @@ def count_leg_ends(lots: DataFrame, legs: DataFrame) -> DataFrame:
         cell_x="floor(x * scale)",
         cell_y="floor(y * scale)",
     )
-    inside = probes.join(cover_with_cells(shapes, RECORD).hint("merge"), ["scale", "cell_x", "cell_y"]).where(
+    cells = cover_with_cells(shapes, RECORD, parallelism(lots.sparkSession))
+    inside = probes.join(cells.hint("merge"), ["scale", "cell_x", "cell_y"]).where(
         rings.enclosed("edges", "x", "y", "crossings")
     )
     totals = summarize(inside, RECORD, starts="sum(starts)", ends="sum(ends)")

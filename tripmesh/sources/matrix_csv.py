@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.numbers import WHOLE_NUMBER, whole_number
-from tripmesh.functions.sql import extend
+from tripmesh.functions.sql import computed_once, extend
 from tripmesh.functions.time import PACIFIC, Clock, label_instant
 from tripmesh.operators import matrix
 from tripmesh.schemas import CELL_KEY
@@ -34,7 +34,7 @@ def read_matrix_csv(spark: SparkSession, path: str, zeros: bool = True) -> DataF
     lines = spark.read.text(path)
     labels = lines.where("startswith(value, 'dt_15,')").selectExpr("posexplode(split(value, ',')) AS (at, dt_15)")
     columns = extend(labels.where("at >= 2"), bucket_utc=label_instant("dt_15"))
-    pairs = lines.where("value RLIKE '^[+-]?[0-9]'").selectExpr("split(value, ',') AS fields")
+    pairs = extend(lines.where("value RLIKE '^[+-]?[0-9]'"), fields=computed_once("split(value, ',')"))
     keyed = extend(pairs, centroidid_o=whole_number("fields[0]"), centroidid_d=whole_number("get(fields, 1)"))
     counts = keyed.selectExpr("centroidid_o", "centroidid_d", "posexplode(fields) AS (at, field)")
     cells = (counts if zeros else counts.where("field NOT IN ('0', '0.0')")).join(columns, "at")

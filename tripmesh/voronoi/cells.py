@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tripmesh.functions import rings
-from tripmesh.functions.sql import extend, literal
+from tripmesh.functions.sql import computed_once, extend, literal
 from tripmesh.schemas import with_srid
 from tripmesh.voronoi.sites import site_extent
 
@@ -54,7 +54,8 @@ def close_cells(diagram: DataFrame, radius: float | None = None) -> DataFrame:
     cornered = extend(diagram.where("exists(ridges, r -> r.x1 IS NOT NULL)"), corners=corners)
     means = {f"mean_{axis}": f"try_divide({rings.total(f'corners.{axis}')}, size(corners))" for axis in "xy"}
     by_angle = "transform(corners, c -> named_struct('angle', atan2(c.y - mean_y, c.x - mean_x), 'corner', c))"
-    return extend(cornered, **means).selectExpr("site_id", f"sort_array({by_angle}).corner AS vertices")
+    ordered = extend(extend(cornered, **means), vertices=computed_once(f"sort_array({by_angle}).corner"))
+    return ordered.select("site_id", "vertices")
 
 
 def cell_vertices(closed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmesh.functions import rings
-from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.functions.sql import computed_once, extend, literal, summarize
 from tripmesh.kernels import arrays
 from tripmesh.kernels.clipping import MIN_PIECE_AREA, clip_cell
 from tripmesh.operators.box_join import box_join
@@ -31,7 +31,7 @@ def clip_cells(diagram: DataFrame, boundary: DataFrame) -> DataFrame:
     cells = extend(index.locate(diagram, "x", "y", literal(BOUNDARY_LAYER), "around"), site_inside="size(around) > 0")
 
     corners = "transform(filter(ridges, r -> r.x1 != r.x2 OR r.y1 != r.y2), r -> named_struct('x', r.x1, 'y', r.y1))"
-    clear = extend(cells.join(crossing, "site_id", "left_anti").where("site_inside"), corners=corners)
+    clear = extend(cells.join(crossing, "site_id", "left_anti").where("site_inside"), corners=computed_once(corners))
     whole = clear.where(f"{rings.signed_area('corners')} > {literal(MIN_PIECE_AREA)}").selectExpr(
         "site_id", "legs", "array(array(concat(corners, slice(corners, 1, 1)))) AS geometry"
     )

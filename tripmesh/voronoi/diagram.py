@@ -59,7 +59,8 @@ def _close_inner_cells(cells: DataFrame, tiles: int, angle: float) -> DataFrame:
 
     turned = extend(cells, u=f"x * {literal(cos)} + y * {literal(sin)}", v=f"y * {literal(cos)} - x * {literal(sin)}")
     tiled = with_tile(turned, tiles, "u", "v").drop("u", "v")
-    return _by_tile(tiled, tiles).applyInArrow(refine, f"{cells.schema.toDDL()}, is_final boolean")
+    grouped = _by_tile(tiled, tiles + math.isqrt(tiles) - 1)
+    return grouped.applyInArrow(refine, f"{cells.schema.toDDL()}, is_final boolean")
 
 
 def _close_all_cells(cells: DataFrame, tiles: int) -> DataFrame:
@@ -82,6 +83,7 @@ def _close_all_cells(cells: DataFrame, tiles: int) -> DataFrame:
 
 
 def _by_tile(cells: DataFrame, tiles: int) -> GroupedData:
+    """One task for each tile number."""
     return cells.repartitionById(tiles, "tile").groupBy("tile")
 
 

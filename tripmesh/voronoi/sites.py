@@ -49,7 +49,8 @@ def site_extent(sites: DataFrame) -> DataFrame:
 def with_tile(sites: DataFrame, tiles: int, across: str = "x", along: str = "y") -> DataFrame:
     """Add `tile`, the number of a rectangle that holds no more than about 1/`tiles` of the sites.
 
-    The plane is cut into strips and the strips into tiles, which are numbered strip by strip.
+    The plane is cut into strips and the strips into tiles, which are numbered strip by strip. There
+    can be one tile more than asked for at each border between strips.
     """
     striped, _ = with_block(sites, across, math.isqrt(tiles), "strip")
     blocked, _ = with_block(extend(striped, place=f"struct(strip, {along}, {across})"), "place", tiles, "block")
