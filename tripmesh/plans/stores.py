@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmesh import schemas
 from tripmesh.functions.sql import extend, summarize, totals
@@ -19,6 +20,8 @@ from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.session import materialize, parallelism
 from tripmesh.sources.outputs import Output, PartitionedTable
 
+MAX_BROADCAST_IDS = 5_000_000
+
 _CELL = ["flow", *schemas.CELL_KEY]
 _CELL_FIELDS = f"flow string, {schemas.ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz"
 _CHANGES = f"{_CELL_FIELDS}, trips_before bigint, trips_after bigint, delta bigint"
@@ -37,6 +40,12 @@ def newer_than(applied: DataFrame, revisions: DataFrame) -> DataFrame:
     return compared.where("applied IS NULL OR struct(revised_at, revision_id) > applied").drop("applied")
 
 
+def _leg_ids(revisions: DataFrame) -> DataFrame:
+    """The ids of materialised revisions. If they are few, picking out their legs needs no shuffle."""
+    ids = revisions.select("leg_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 class OdStore:
     """OD rows by leg id. Each revised leg also has a stamp row, which outlives a withdrawal."""
 
@@ -64,8 +73,9 @@ class OdStore:
         touched = self._table.partitions_of(extend(revisions, arrival_no="bigint(NULL)"))
         stored = self._table.read(touched)
         fresh = materialize(newer_than(stored.where("revised_at IS NOT NULL"), revisions))
-        current = apply_revisions(materialize(legs.join(fresh, "leg_id", "left_semi")), fresh).where(IS_CURRENT)
-        kept = stored.join(fresh, "leg_id", "left_anti")
+        ids = _leg_ids(fresh)
+        current = apply_revisions(materialize(legs.join(ids, "leg_id", "left_semi")), fresh).where(IS_CURRENT)
+        kept = stored.join(ids, "leg_id", "left_anti")
         for added in (self._zone(current), fresh.select("leg_id", "revision_id", "revised_at")):
             kept = kept.unionByName(added, allowMissingColumns=True)
         self._table.replace(touched, kept)
@@ -116,7 +126,7 @@ class MatrixStore:
         applied = self._applied_revisions()
         fresh = materialize(newer_than(applied, revisions))
         if not fresh.isEmpty():
-            revised = materialize(legs.where(self._is_loaded()).join(fresh, "leg_id", "left_semi"))
+            revised = materialize(legs.where(self._is_loaded()).join(_leg_ids(fresh), "leg_id", "left_semi"))
             replaced = materialize(applied.join(fresh, "leg_id", "left_semi"))
             deltas = self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh))
             self._apply(materialize(deltas), applied.join(fresh, "leg_id", "left_anti").unionByName(fresh))
