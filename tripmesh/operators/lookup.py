@@ -2,9 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmesh.session import materialize
+from tripmesh.session import materialize, parallelism
+
+# A key is hot beyond half of an even partition, or beyond this many rows if that is more.
+_MIN_HOT_ROWS = 64
+# How many rows of a key that is just hot the search for hot keys expects to sample.
+_SAMPLED_HOT_ROWS = 32
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", spread: Sequence[str] = ()
+) -> DataFrame:
+    """Join on `keys`, sharing the rows of each hot key among several tasks, with or without adaptive execution.
+
+    Hot keys are found in a sample of `rows`, which should therefore be cheap to read again. There are about two
+    per partition at most, and only their rows of `other` are repeated.
+
+    Args:
+        how: An inner, left, semi or anti join.
+        spread: Columns that tell the rows of a key apart; by default all.
+    """
+    key = F.xxhash64(*keys)
+    share = max(rows.count() // (2 * parallelism(rows.sparkSession)), _MIN_HOT_ROWS)
+    sampled = rows.select(key.alias("_hot_key")).sample(_SAMPLED_HOT_ROWS / share, seed=0).groupBy("_hot_key")
+    hot = sampled.agg(F.ceil(F.count("*") / _SAMPLED_HOT_ROWS).alias("_salts")).where("_salts > 1").toArrow()
+    if not hot.num_rows:
+        return rows.join(other, list(keys), how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    one_salt, every_salt = F.pmod(F.xxhash64(*spread or "*"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt).join(salted(other, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
