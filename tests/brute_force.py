@@ -121,3 +121,15 @@ def voronoi_ridges(sites):
                     for u, v, n in zip(p, q, normal)
                 ]
                 yield a, b, *ends, ends.count(None) // 2
+
+
+def flood(nodes, neighbours):
+    """The connected groups of nodes."""
+    left = set(nodes)
+    while left:
+        group = [left.pop()]
+        for node in group:
+            found = left.intersection(neighbours(node))
+            left -= found
+            group += found
+        yield group

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import product
 from statistics import fmean
 
+from tests.brute_force import flood
 from tests.builders import leg, leg_table, table
 from tests.compare import assert_same_rows
 from tripmesh.operators import density
@@ -13,18 +14,6 @@ from tripmesh.operators.components import connected_components
 from tripmesh.queries import reports, sql
 
 
-def flood(nodes, neighbours):
-    """The connected groups of nodes."""
-    left = set(nodes)
-    while left:
-        group = [left.pop()]
-        for node in group:
-            found = left.intersection(neighbours(node))
-            left -= found
-            group += found
-        yield group
-
-
 def test_components_across_many_tiles(spark):
     rng = random.Random(9)
     places = list(product(range(-20, 20), repeat=2))

@@ -1,46 +1,60 @@
-"""Connected components of a graph whose nodes lie on the map."""
+"""Connected components by repeated contraction."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.sql import extend, summarize
+from tripmesh.operators.lookup import salted_join
 from tripmesh.session import materialize
 
-MAX_LINKS_PER_TASK = 200_000
-
-_LABELS = "node bigint, component bigint, tile bigint"
-_TILES_MERGED = 32
+MAX_LINKS_IN_MEMORY = 1_000_000
 
 
-def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, max_links_in_memory: int = MAX_LINKS_IN_MEMORY) -> DataFrame:
     """Each linked `node` with its `component`, the lowest node that it is connected to.
 
-    Each tile is labelled on its own. Only components that reach into several tiles form the next, far
-    smaller graph on larger tiles, so a chain of any length takes a few passes.
+    Tasks label their links in portions of bounded size. A node that got several labels links them, which gives a
+    smaller graph, and so on until no such seam is left. Each link follows a randomly preferred end, so a chain of any
+    length takes a logarithmic number of passes. No step gathers a component or all links of a node in memory.
 
     Args:
-        links: Node ids `a` and `b`, and the number of the `tile` in which the link lies. Tiles must
-            be of bounded size, and should be numbered strip by strip.
-        max_links_per_task: A graph of at most this many links is labelled as a single tile.
+        links: Node ids `a` and `b`, and optionally a `tile` that is shared by links which lie close together.
     """
-    links = materialize(links)
-    if links.count() <= max_links_per_task:
-        return _label_tiles(extend(links, tile="0L")).select("node", "component")
 
-    labelled = materialize(_label_tiles(links))
-    lowest = summarize(labelled, ["node"], a="min(component)")
-    seams = labelled.join(lowest, "node").where("component != a")
-    contracted = seams.selectExpr("a", "component AS b", f"tile div {_TILES_MERGED} AS tile")
-    merged = connected_components(contracted.distinct(), max_links_per_task).withColumnRenamed("node", "a")
-    return lowest.join(merged, "a", "left").selectExpr("node", "coalesce(component, a) AS component")
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_label_portion, _portions(batches, max_links_in_memory))
+
+    passes = []
+    while not passes or not passes[-1].where("size(labels) > 1").isEmpty():
+        if "tile" not in links.columns:
+            links = extend(links, tile=f"least(xxhash64(a, {len(passes)}), xxhash64(b, {len(passes)}))")
+        grouped = links.hint("rebalance", "tile").sortWithinPartitions("tile").select("a", "b")
+        labelled = grouped.mapInArrow(label, "node bigint, label bigint")
+        passes.append(materialize(summarize(labelled, ["node"], labels="sort_array(collect_set(label))")))
+        links = passes[-1].selectExpr("labels[0] AS a", "explode(slice(labels, 2, size(labels))) AS b").distinct()
+
+    found = passes.pop().selectExpr("node", "labels[0] AS component")
+    for finer in reversed(passes):
+        merged = salted_join(finer.selectExpr("node", "labels[0] AS a"), found.toDF("a", "component"), ["a"], "left")
+        found = merged.selectExpr("node", "coalesce(component, a) AS component")
+    return found
 
 
-def _label_tiles(links: DataFrame) -> DataFrame:
-    return links.groupBy("tile").applyInArrow(_label_tile, _LABELS)
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+    if waiting:
+        yield waiting
 
 
-def _label_tile(links: pa.Table) -> pa.Table:
+def _label_portion(links: pa.Table) -> pa.RecordBatch:
     """Hook each root under the lowest root next to it and flatten the trees, until no link joins two."""
     nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
     root = np.arange(len(nodes))
@@ -50,4 +64,4 @@ def _label_tile(links: pa.Table) -> pa.Table:
         while (root != root[root]).any():
             root = root[root]
         low, high = np.sort([root[low[apart]], root[high[apart]]], axis=0)
-    return pa.table({"node": nodes, "component": nodes[root], "tile": np.full(len(nodes), links["tile"][0].as_py())})
+    return pa.record_batch({"node": nodes, "label": nodes[root]})
