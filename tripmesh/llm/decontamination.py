@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, summarize, totals
-from tripmesh.llm.findings import IDENTITY, MAX_BROADCAST_BYTES, attach_findings, identity
+from tripmesh.llm.findings import IDENTITY, MAX_BROADCAST_BYTES, attach_findings, broadcast_if_small, identity
 from tripmesh.operators.lookup import salted_join
 from tripmesh.session import materialize
 
@@ -48,9 +48,32 @@ def find_contamination(
         max_broadcast_bytes: Windows up to this measured size are broadcast, so that the words of the documents are
             never shuffled. A larger benchmark is joined by a salted shuffle, with the same result.
     """
+    items = items.select(F.col(item_key).alias("item"), _words(item_text))
+    hits = _find_hits(docs.select(*identity(key, text), _words(text)), items, window_words, max_broadcast_bytes)
+    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint"))
+    results = {
+        "n_hit": F.expr("coalesce(n_hit, 0L)"),
+        "item_ids": F.expr("coalesce(item_ids, array())"),
+        "contaminated": F.expr("n_hit IS NOT NULL"),
+    }
+    listed = "octet_length(CAST(item_ids AS string)) + 16 * size(item_ids)"
+    return attach_findings(counted, key, text, hits, listed, results)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_text: str = "text", window_words: int = 10
+) -> DataFrame:
+    """The rows that `find_contamination` finds clean, with their columns unchanged."""
+    items = items.select(F.lit(0).alias("item"), _words(item_text))
+    hits = _find_hits(docs.select(*identity(key, text), _words(text)), items, window_words, MAX_BROADCAST_BYTES)
+    hits = broadcast_if_small(hits.select(*IDENTITY))
+    return docs.join(hits, docs[key].eqNullSafe(hits["id"]) & (F.xxhash64(docs[text]) == hits["text_hash"]), "anti")
+
+
+def _find_hits(docs: DataFrame, items: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows = materialize(_windows(items.select(F.col(item_key).alias("item"), _words(item_text)), window_words))
+    windows = materialize(_windows(items, window_words))
     measured = totals(
         windows,
         size=f"sum(octet_length(array_join(passage, '')) + size(passage) * {_BYTES_PER_WORD})",
@@ -62,18 +85,10 @@ def find_contamination(
             return rows.join(F.broadcast(benchmark), on)
         return salted_join(rows, benchmark, [on], spread=IDENTITY)
 
-    shingles = _shingles(docs.select(*identity(key, text), _words(text)), measured.widths or [_SHINGLE_WORDS])
+    shingles = _shingles(docs, measured.widths or [_SHINGLE_WORDS])
     prefixes = _rarest_shingles(windows, shingles, join_benchmark)
     occurrences = materialize(_occurrences(shingles, prefixes, window_words, join_benchmark))
-
-    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint"))
-    results = {
-        "n_hit": F.expr("coalesce(n_hit, 0L)"),
-        "item_ids": F.expr("coalesce(item_ids, array())"),
-        "contaminated": F.expr("n_hit IS NOT NULL"),
-    }
-    listed = "octet_length(CAST(item_ids AS string)) + 16 * size(item_ids)"
-    return attach_findings(counted, key, text, _hits_per_document(occurrences, windows), listed, results)
+    return _hits_per_document(occurrences, windows)
 
 
 def _words(text: str) -> Column:

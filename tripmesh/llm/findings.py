@@ -1,9 +1,9 @@
-"""Bringing what was found in some of the documents back to all rows."""
+"""Telling documents apart, and bringing what was found in some of them back to all rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.functions.sql import totals
+from tripmesh.functions.sql import summarize, totals
 from tripmesh.session import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -19,21 +19,45 @@ def identity(key: str, text: str) -> list[Column]:
     return [F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")]
 
 
+def one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Leave out rows without a key, and of rows that share one, all but one with the greatest text."""
+    keyed = docs.where(F.col(key).isNotNull())
+    if totals(keyed.select(F.col(key).alias("id")), unique="count(*) = count(DISTINCT id)").unique:
+        return keyed
+    preference = F.struct(text, F.xxhash64(F.struct("*").cast("string")))
+    packed = keyed.select(F.col(key).alias("id"), F.struct("*").alias("row"), preference.alias("preference"))
+    return materialize(summarize(packed, ["id"], row="max_by(row, preference)").select("row.*"))
+
+
+def one_text_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The integer `id` and the `text` of the documents that `one_row_per_key` leaves."""
+    return one_row_per_key(docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")), "id", "text")
+
+
+def broadcast_if_small(rows: DataFrame, size: str = "0") -> DataFrame:
+    """Compute and measure rows that are to be joined to the documents.
+
+    Up to `MAX_BROADCAST_BYTES` they are broadcast, so that the texts stay where they are; beyond that the join
+    shuffles both sides.
+
+    Args:
+        size: The bytes of the variable part of a row, in SQL.
+    """
+    rows = materialize(rows)
+    is_small = (totals(rows, size=f"sum({size} + {_ROW_BYTES}L)").size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
 def attach_findings(
     docs: DataFrame, key: str, text: str, findings: DataFrame, size: str, results: dict[str, Column]
 ) -> DataFrame:
     """Add `results` to all documents. They are computed from `text` and from the findings, which may be null.
 
-    The findings are measured. Up to `MAX_BROADCAST_BYTES` they are broadcast, so that the texts stay where they are;
-    beyond that both sides are shuffled by identity.
-
     Args:
         findings: At most one row per `IDENTITY`.
         size: The bytes of the variable part of such a row, in SQL.
     """
-    findings = materialize(findings.withColumnsRenamed({name: f"found_{name}" for name in IDENTITY}))
-    if (totals(findings, size=f"sum({size} + {_ROW_BYTES}L)").size or 0) <= MAX_BROADCAST_BYTES:
-        findings = F.broadcast(findings)
+    findings = broadcast_if_small(findings.withColumnsRenamed({name: f"found_{name}" for name in IDENTITY}), size)
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), *identity(key, text))
     return unpack_rows(rows.join(findings, F.expr("id <=> found_id AND text_hash = found_text_hash"), "left"), results)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmesh.kernels.arrays import nest
@@ -20,7 +20,7 @@ from tripmesh.llm.sampling import sample_per_label
 from tripmesh.llm.texts import bounded_batches, bounded_ranges, strings
 
 UNDETERMINED = "und"
-SUBWORDS = CharacterNgrams(sizes=(2, 3, 4), bits=19, within_words=True)
+SUBWORDS = CharacterNgrams(sizes=(2, 3, 4), bits=19)
 
 _PREDICTION = "lang_pred string, score double"
 _HELD_BACK_EVERY = 6
@@ -100,8 +100,20 @@ def identify_languages(
     under a model without languages, is `und` with score 0. Ties go to the language that sorts first. Rows are
     judged one by one, without a shuffle.
     """
+    found = _prediction(docs.sparkSession, model, text)
+    return docs.withColumns(
+        {"lang_pred": found["lang_pred"], "score": found["score"], "rejected": found["score"] <= min_confidence}
+    )
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel, text: str = "text", min_confidence: float = 0.5) -> DataFrame:
+    """The rows that `identify_languages` does not reject, with their columns unchanged."""
+    return docs.where(_prediction(docs.sparkSession, model, text)["score"] > min_confidence)
+
+
+def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
     # Averaging commutes with the linear layer, so each bucket's logits are looked up instead of its embedding.
-    bucket_logits = docs.sparkSession.sparkContext.broadcast(model.embeddings @ (model.output / model.temperature))
+    bucket_logits = spark.sparkContext.broadcast(model.embeddings @ (model.output / model.temperature))
     names = np.array([*model.languages, UNDETERMINED], object)
 
     @F.arrow_udf(_PREDICTION)
@@ -111,10 +123,7 @@ def identify_languages(
             best[rows], scores[rows] = _classify(strings(texts[rows]), bucket_logits.value)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), scores], ["lang_pred", "score"])
 
-    found = predict(text)
-    return docs.withColumns(
-        {"lang_pred": found["lang_pred"], "score": found["score"], "rejected": found["score"] <= min_confidence}
-    )
+    return predict(text)
 
 
 def _subword_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

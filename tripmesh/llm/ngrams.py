@@ -14,17 +14,17 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class CharacterNgrams:
-    """The n-grams of lower-cased text, in which both ends and all ASCII non-letters count as word breaks.
+    """The n-grams within the lower-cased words of a text, including the break on either side of a word.
+
+    Both ends of the text and all ASCII characters but letters count as breaks.
 
     Attributes:
         sizes: The numbers of characters, word breaks included.
         bits: N-grams are hashed into `2 ** bits` buckets.
-        within_words: Whether to keep only subwords: n-grams with a break at their ends at most.
     """
 
     sizes: tuple[int, ...]
     bits: int
-    within_words: bool
 
     def occurrences(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every n-gram as the number of its text and its bucket, in runs of bounded length ordered by text."""
@@ -42,8 +42,7 @@ class CharacterNgrams:
                     has_letter = has_letter[:-1] | in_word[size - 1 :]
                     unbroken = unbroken[:-1] & in_word[size - 2 : -1] if size > 2 else unbroken[:-1]
                 if size in self.sizes:
-                    whole = unbroken if self.within_words else owner[: len(hashes)] == owner[size - 1 :]
-                    kept = np.flatnonzero((has_letter & whole)[:_WINDOW])
+                    kept = np.flatnonzero((has_letter & unbroken)[:_WINDOW])
                     yield owner[kept], hashes[kept] >> (32 - self.bits)
 
     def counts(self, texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,9 +27,10 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BY
     return (batch[rows] for batch in batches for rows in bounded_ranges(batch["text"], max_bytes))
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that delimit them. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -41,6 +42,12 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def cut_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of spans of bytes, which may overlap, as a binary array."""
+    source = data.tobytes()
+    return pa.array([source[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. A null text is empty, and bytes that are not UTF-8 become U+FFFD."""
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
