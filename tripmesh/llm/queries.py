@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.functions.sql import extend
 from tripmesh.llm.bpe import decode_documents, encode_documents
 from tripmesh.llm.decontamination import find_contamination
+from tripmesh.llm.jaccard import jaccard_join
 from tripmesh.llm.language import identify_languages, train_language_model
 from tripmesh.llm.pretokens import load_ranks
 from tripmesh.llm.secret_scan import BASE_RULES, RANDOM, scan_secrets
 from tripmesh.llm.sharding import HashRing, assign_shards
+from tripmesh.llm.suffix_dedup import remove_repeats
 from tripmesh.llm.token_counts import count_tokens, zipf_log_probabilities
+from tripmesh.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -27,6 +30,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under links of at least 0.85 Jaccard similarity on four-word shingles."""
+    return jaccard_join(read_corpus_table(spark, folder), shingle_words=4, threshold=0.85).groups
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary, and decoded again."""
     ranks = load_ranks()
@@ -38,6 +46,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the fifth of them that is `held_out`."""
+    docs = extend(read_corpus_table(spark, folder), held_out=_in_fold(0, 5))
+    model = train_toxicity_model(docs, read_corpus_table(spark, folder, "labels").where(f"NOT {_in_fold(0, 5)}"))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document as `kind:start:end`, with counts and a digest of those found by fixed patterns."""
 
@@ -51,6 +66,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier."""
+    return remove_repeats(read_corpus_table(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document consists of ten-word passages of the benchmark, and of which items."""
     found = find_contamination(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "benchmark"))
@@ -81,4 +107,4 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> str:
-    return f"crc32(string(doc_id)) % {folds} = {fold}"
+    return f"(crc32(string(doc_id)) % {folds} = {fold})"
