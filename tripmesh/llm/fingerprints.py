@@ -35,7 +35,7 @@ def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding())
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of samples on which two fingerprints agree: 1 for equal texts, and under 0.1 for unrelated prose."""
+    """The share of samples on which two fingerprints agree: 1 for equal texts, and about 0.1 for unrelated prose."""
     places = F.sequence(F.lit(1), F.length(first))
     return F.size(F.filter(places, lambda at: F.substring(first, at, 1) == F.substring(second, at, 1))) / F.length(first)
 

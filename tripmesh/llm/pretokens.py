@@ -57,10 +57,11 @@ def pre_tokenize(texts: pa.Array) -> PreTokens:
     pattern then runs once per distinct piece.
     """
     data, offsets = utf8_bytes(texts)
-    visible = (data > ord(" ")) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data) - 1] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     is_cut[offsets] = True
+    # The first character of a text is no neighbour of the text before it.
+    visible = (data > ord(" ")) & (data < 0x7F) & ~is_cut[:-1]
+    is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     cuts = np.flatnonzero(is_cut)
     pieces = byte_strings(data, cuts).dictionary_encode()
 
