@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark import SparkContext
 
+from tests.builders import leg, leg_table
 from tripmesh import session
 from tripmesh.operators import explore, matrix, od, quality
-from tripmesh.operators.lookup import look_up
+from tripmesh.operators.lookup import salted_join
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.sources.tables import Dataset
 from tripmesh.voronoi.sites import find_sites
@@ -39,8 +40,18 @@ def test_the_matrix_is_one_scan_and_one_shuffle_without_python(legs, town_index,
 
 
 def test_an_oversized_index_is_not_broadcast(legs, town, plan_of):
-    plan = plan_of(od.tag_legs(legs, ZoneIndex.build(town, max_broadcast_bytes=10_000)))
-    assert count_nodes(plan, "SortMergeJoin") == 2 and "Broadcast" not in plan
+    scattered = legs.selectExpr("rand(1) * 50 AS x", "rand(2) * 50 AS y")
+    plan = plan_of(ZoneIndex.build(town, max_broadcast_bytes=10_000).locate(scattered, "x", "y", "'internal'", "zones"))
+    assert count_nodes(plan, "SortMergeJoin") == 1 and "Broadcast" not in plan
+
+
+def test_a_shuffled_zone_join_spreads_a_busy_node(spark, town, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    busy = leg_table(spark, [leg(number, (3, 3), (5, 1)) for number in range(8_000)])
+    rows = od.tag_legs(busy, ZoneIndex.build(town, max_broadcast_bytes=10_000))
+    tasks = rows.selectExpr("centroidid_o", "centroidid_d", "spark_partition_id()").collect()
+    assert len(tasks) == 8_000 and {row[:2] for row in tasks} == {(1, 4)}
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
 def test_numbering_shuffles_whole_legs_once_and_never_to_one_task(legs, town_index, plan_of):
@@ -55,6 +66,11 @@ def test_filters_and_limits_apply_before_any_shuffle(legs, plan_of):
     assert count_nodes(plan_of(explore.preview(legs)), "WindowGroupLimit") == 2
 
 
+def test_a_map_window_is_pushed_to_the_scan_of_the_legs(legs, town, plan_of):
+    pushed = re.search("PushedFilters: .*", plan_of(explore.features_in_viewport(legs, town, -122.0, 37.46, -121.85, 37.59)))
+    assert "GreaterThanOrEqual(start_node_lng,-122.0)" in pushed[0] and "LessThanOrEqual(end_node_lat,37.59)" in pushed[0]
+
+
 def test_copies_of_one_leg_are_checked_by_many_tasks(spark, legs, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     copies = legs.selectExpr("'int_int' AS flow", "7L AS leg_id", "* EXCEPT (flow, leg_id)")
@@ -65,10 +81,9 @@ def test_copies_of_one_leg_are_checked_by_many_tasks(spark, legs, configure):
 
 
 def test_a_hot_key_is_split_in_a_lookup(spark, configure):
-    sizes = ("adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.advisoryPartitionSizeInBytes")
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", **{f"spark.sql.{size}": "10k" for size in sizes}})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 100_000, 1, 10).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
-    joined = look_up(rows, rows.groupBy("key").count(), ["key"], "left")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left")
     assert joined.rdd.glom().map(len).max() < 25_000
 
 

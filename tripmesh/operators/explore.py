@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tripmesh.functions.rings import BOX, bounding_box
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators import od
-from tripmesh.schemas import LEG_COLUMNS, with_srid
+from tripmesh.schemas import END, LEG_COLUMNS, START, with_srid
 
 # Map layers from bottom to top, with their colours.
 LAYER_COLORS = {"internal": "black", "external": "green", "start": "red", "end": "blue"}
@@ -53,9 +53,15 @@ def map_features(legs: DataFrame, zones: DataFrame) -> DataFrame:
     return with_srid(features)
 
 
-def in_viewport(features: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
-    """The features whose box shares a point with a map window."""
-    return features.where(
-        f"max_x >= {literal(west)} AND min_x <= {literal(east)} "
-        f"AND max_y >= {literal(south)} AND min_y <= {literal(north)}"
-    )
+def features_in_viewport(
+    legs: DataFrame, zones: DataFrame, west: float, south: float, east: float, north: float
+) -> DataFrame:
+    """The `map_features` whose box shares a point with a map window. The window is pushed down to the legs' scan."""
+
+    def meets(min_x: str, min_y: str, max_x: str, max_y: str) -> str:
+        return (
+            f"({max_x} >= {literal(west)} AND {min_x} <= {literal(east)} "
+            f"AND {max_y} >= {literal(south)} AND {min_y} <= {literal(north)})"
+        )
+
+    return map_features(legs.where(f"{meets(*START, *START)} OR {meets(*END, *END)}"), zones).where(meets(*BOX))

@@ -5,12 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.session import materialize, parallelism
+from tripmesh.session import parallelism, store
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A key is hot beyond half of an even partition, or beyond this many rows if that is more.
 _MIN_HOT_ROWS = 64
 # How many rows of a key that is just hot the search for hot keys expects to sample.
 _SAMPLED_HOT_ROWS = 32
+# Salts are hashed to partitions, so each is kept small enough that a few may meet.
+_SAMPLED_ROWS_PER_SALT = 4
+
+
+def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table of a few numbers each, which is counted first: by broadcast if small, else with salts."""
+    other = store(other)
+    if other.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), list(keys), how)
+    return salted_join(rows, other, keys, how)
 
 
 def salted_join(
@@ -28,7 +40,8 @@ def salted_join(
     key = F.xxhash64(*keys)
     share = max(rows.count() // (2 * parallelism(rows.sparkSession)), _MIN_HOT_ROWS)
     sampled = rows.select(key.alias("_hot_key")).sample(_SAMPLED_HOT_ROWS / share, seed=0).groupBy("_hot_key")
-    hot = sampled.agg(F.ceil(F.count("*") / _SAMPLED_HOT_ROWS).alias("_salts")).where("_salts > 1").toArrow()
+    frequent = sampled.count().where(f"count > {_SAMPLED_HOT_ROWS}")
+    hot = frequent.selectExpr("_hot_key", f"count div {_SAMPLED_ROWS_PER_SALT} AS _salts").toArrow()
     if not hot.num_rows:
         return rows.join(other, list(keys), how)
 
@@ -40,12 +53,3 @@ def salted_join(
 
     one_salt, every_salt = F.pmod(F.xxhash64(*spread or "*"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, one_salt).join(salted(other, every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key, in such a way that a hot key can be split.
-
-    Adaptive execution shares a hot key among tasks only if both sides come straight from a shuffle. An
-    aggregate on the join keys sits between its shuffle and the join, so it is materialised first.
-    """
-    return rows.join(materialize(per_key), list(keys), how)

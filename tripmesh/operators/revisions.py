@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tripmesh.functions.numbers import nan_as_null
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.operators import od
+from tripmesh.operators.lookup import salted_join
 
 IS_CURRENT = "NOT withdrawn AND flow IS NOT NULL"
 
@@ -15,8 +16,8 @@ def combine_first(preferred: DataFrame, fallback: DataFrame, keys: Sequence[str]
     """All rows and columns of two tables aligned on keys; the preferred value wins unless null or NaN."""
     shared = [name for name in fallback.columns if name in preferred.columns and name not in keys]
     renamed = preferred.withColumnsRenamed({name: f"_preferred_{name}" for name in shared})
-    # A full outer join in two halves, because Spark can split a hot key only in a one-sided join.
-    aligned = fallback.join(renamed, list(keys), "left").unionByName(
+    # A full outer join in two halves, because a hot key can be split only in a one-sided join.
+    aligned = salted_join(fallback, renamed, keys, "left").unionByName(
         renamed.join(fallback.select(*keys).distinct(), list(keys), "left_anti"), allowMissingColumns=True
     )
     floats = {name for name, kind in aligned.dtypes if kind in ("float", "double")}

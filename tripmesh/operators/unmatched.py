@@ -7,7 +7,7 @@ from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators import od
 from tripmesh.operators.box_join import box_join
 from tripmesh.operators.grid import EDGE_BOX, ring_edges
-from tripmesh.operators.lookup import look_up
+from tripmesh.operators.lookup import salted_join
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.schemas import require_wgs84
 from tripmesh.session import materialize
@@ -64,4 +64,4 @@ def snap_to_nearest_zone(ends: DataFrame, zones: DataFrame, limit: float = 0.005
         f"distance_deg <= {literal(limit)} AND apart <= distance_deg + {tolerance}"
     )
     nearest = summarize(closest, point, centroidid="min(centroidid)", distance_deg="min(distance_deg)")
-    return look_up(ends, nearest, point, "left")
+    return salted_join(ends, nearest, point, "left")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tripmesh.functions import rings
 from tripmesh.functions.numbers import nan_as_null
-from tripmesh.functions.sql import literal, summarize, totals
+from tripmesh.functions.sql import extend, literal, summarize, totals
 from tripmesh.operators.grid import MAX_BROADCAST_BYTES, cover_with_cells, measure_layers, power_of_two_below, tasks_for
+from tripmesh.operators.lookup import salted_join
 from tripmesh.schemas import require_wgs84
 from tripmesh.session import materialize
 
@@ -70,7 +71,7 @@ class ZoneIndex:
 
     Each point falls in one cell, and most cells lie wholly inside a zone and need no edge test. An
     index whose measured size is small enough is broadcast, so the points are never shuffled. A larger
-    one is joined by shuffle, where adaptive execution splits the cells that attract many points.
+    one is joined by shuffle, with the cells that attract many points shared among tasks.
     """
 
     cells: DataFrame
@@ -130,17 +131,23 @@ class ZoneIndex:
             touching: If given, a second new column with the records on whose outline the point lies.
         """
         scale = self.grid.scale_at(layer, x, y)
-        same_cell = (
-            f"_layer = {layer} AND _scale = {scale} AND _cell_x = floor({nan_as_null(x)} * {scale}) "
-            f"AND _cell_y = floor({nan_as_null(y)} * {scale})"
-        )
+        cell = {
+            "_layer": layer,
+            "_scale": scale,
+            "_cell_x": f"floor({nan_as_null(x)} * {scale})",
+            "_cell_y": f"floor({nan_as_null(y)} * {scale})",
+        }
         inside = rings.enclosed("_c.edges", x, y, "_c.crossings")
         tested = f"concat(_covering, filter(_crossing, _c -> {inside}).zone)"
         matches = {into: f"IF(size(_crossing) > 0, {tested}, _covering)"}
         if touching:
             matches[touching] = f"filter(_crossing, _c -> {inside} IS NULL).zone"
         cells = F.broadcast(self.cells) if self.is_broadcast else self.cells.hint("merge")
-        return points.join(cells, F.expr(same_cell), "left").selectExpr(
+        if self.is_broadcast or points.isStreaming:
+            joined = points.join(cells, F.expr(" AND ".join(f"{key} = {value}" for key, value in cell.items())), "left")
+        else:
+            joined = salted_join(materialize(extend(points, **cell)), cells, list(cell), "left")
+        return joined.selectExpr(
             f"* EXCEPT ({', '.join(self.cells.columns)})",
             *(f"coalesce({found}, array()) AS {name}" for name, found in matches.items()),
         )

@@ -30,7 +30,7 @@ def viewport_features(
 ) -> DataFrame:
     """The zones and leg ends in a map window."""
     study = Study(spark, data_dir)
-    return explore.in_viewport(explore.map_features(study["legs"], study["zones"]), *window).drop("geometry")
+    return explore.features_in_viewport(study["legs"], study["zones"], *window).drop("geometry")
 
 
 def merge_leg_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, for results that later steps read again and again.
+
+    A checkpoint keeps its partitions however empty, and its plan's size estimate, which joins square on every pass.
+    A table is read by column, in as many tasks as its true size calls for.
+    """
+    folder = work_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

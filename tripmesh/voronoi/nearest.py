@@ -14,7 +14,7 @@ from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.kernels.nearest import nearest_boxes
 from tripmesh.operators import od
 from tripmesh.operators.lengths import BOTH_ENDS_USABLE
-from tripmesh.operators.lookup import look_up
+from tripmesh.operators.lookup import salted_join
 from tripmesh.schemas import COORDINATES, END, START
 from tripmesh.session import materialize, parallelism, run_together
 from tripmesh.voronoi.sites import find_sites, with_tile
@@ -62,7 +62,7 @@ def site_matrix(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     )
     origins = sites.select("x", "y", "site_id").toDF(*START, "site_o")
     destinations = nearest_site(routes.select(*END).toDF("x", "y").distinct(), sites).toDF(*END, "site_d")
-    zoned = look_up(routes.join(origins, list(START)), destinations, END)
+    zoned = salted_join(materialize(salted_join(routes, origins, START)), destinations, END)
     return summarize(zoned, ["site_o", "site_d", "bucket_utc"], trips="sum(trips)")
 
 
