@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tripmesh.sources.outputs import Output
 from tripmesh.sources.tables import TABLE_SCHEMAS
 
 
@@ -18,6 +20,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def published(spark: SparkSession, path: Path | str) -> DataFrame:
+    """The current version of a Parquet output."""
+    return spark.read.parquet(Output(spark, str(path)).folder())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """Rows of any kind as tuples, sorted so that rounding noise does not affect the order."""
     if isinstance(rows, DataFrame):

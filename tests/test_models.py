@@ -1,4 +1,4 @@
-"""The models meet the conditions that define them, whether their sums run in Spark or on a fetched table."""
+"""The models meet the conditions that define them, and what they save gives their results again."""
 
 from datetime import datetime, timedelta
 
@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.builders import table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, published
 from tripmesh.models import distribution, network, rhythm
+from tripmesh.models.iteration import NotConverged
 from tripmesh.queries import models, sql
 
 CELLS = "flow string, centroidid_o bigint, centroidid_d bigint, bucket_utc timestamp_ntz, trips bigint"
@@ -32,6 +33,13 @@ def analysis_matrix(larger_duck):
     return ids, counts
 
 
+@pytest.fixture
+def saved(spark, monkeypatch, tmp_path):
+    """Reads back the model that an analysis has written under a name."""
+    monkeypatch.setattr(models, "work_folder", lambda spark, name: str(tmp_path / name))
+    return lambda name: published(spark, tmp_path / name).toArrow().to_pandas()
+
+
 def pair_cells(spark, counts, day=0):
     return table(spark, [("int_int", *pair, MONDAY + timedelta(day), n) for pair, n in counts.items()], CELLS)
 
@@ -47,7 +55,7 @@ def test_balanced_matrix_meets_the_recent_totals(spark, larger_dir, trips):
         assert np.linalg.matrix_rank(rows.pivot(index=PAIR[1], columns=PAIR[2], values="factor"), rtol=1e-10) == 1
 
 
-def test_gravity_fit_solves_the_likelihood_equations(spark, larger_dir, trips):
+def test_gravity_fit_solves_the_likelihood_equations(spark, larger_dir, trips, saved):
     found = models.gravity_model(spark, larger_dir).toArrow().to_pandas()
     between = trips.query("flow == 'int_int' and centroidid_o != centroidid_d")
     origins, destinations = set(between.centroidid_o), set(between.centroidid_d)
@@ -58,6 +66,7 @@ def test_gravity_fit_solves_the_likelihood_equations(spark, larger_dir, trips):
     assert terms.T @ found.fitted_trips == pytest.approx(terms.T @ found.trips, rel=1e-10)
     weights, residual, *_ = np.linalg.lstsq(terms, np.log(found.fitted_trips))
     assert residual < 1e-15 and list(found.decay.unique()) == pytest.approx([weights[3]]) and weights[3] < 0
+    assert dict(saved("gravity_coefficients").values) == pytest.approx(dict(zip(distribution.GRAVITY_TERMS, weights)))
 
 
 @pytest.mark.parametrize(
@@ -71,7 +80,7 @@ def test_gravity_without_a_unique_finite_fit(spark, counts):
     assert_same_rows(fitted.select("fitted_trips", "decay").distinct(), [(None, None)])
 
 
-def test_destination_model_beats_overall_shares(spark, larger_dir, larger_duck, trips):
+def test_destination_model_beats_overall_shares(spark, larger_dir, larger_duck, trips, saved):
     found = models.destination_zone_model(spark, larger_dir).toArrow().to_pandas()
     assert found.train_trips.sum() == sum(~trips.recent) and found.probability.min() > 0
     assert np.allclose(found.groupby(PAIR[:2]).probability.sum(), 1)
@@ -82,15 +91,18 @@ def test_destination_model_beats_overall_shares(spark, larger_dir, larger_duck,
     unzoned = rows[rows.centroidid_d.isna()].groupby(PAIR[:2]).size()
     imputed = found.groupby(PAIR[:2]).imputed_trips.sum()
     assert np.allclose(imputed, unzoned.reindex(imputed.index, fill_value=0))
+    assert dict(saved("destination_model").set_index(PAIR).probability) == dict(found.set_index(PAIR).probability)
 
 
-def test_forecast_beats_the_baseline(spark, larger_dir, trips):
+def test_forecast_beats_the_baseline(spark, larger_dir, trips, saved):
     found = models.zone_demand_forecast(spark, larger_dir).toArrow().to_pandas()
     earlier = trips.query("flow != 'ext_int' and not recent")
     baselines = earlier.groupby("centroidid_o").size() / (24 * earlier.local_date.nunique())
     assert len(found) == len(baselines) * 7 * 24 and np.allclose(found.baseline, found.centroidid.map(baselines))
     assert found.forecast.min() >= 0
     assert np.mean((found.forecast - found.trips) ** 2) < 0.8 * np.mean((found.baseline - found.trips) ** 2)
+    found["day_type"] = ["weekend" if day.weekday() > 4 else "weekday" for day in found.local_date]
+    assert len(found.merge(saved("departure_model"))) == len(found)
 
 
 def test_held_out_counts_do_not_affect_the_forecast(spark):
@@ -101,7 +113,7 @@ def test_held_out_counts_do_not_affect_the_forecast(spark):
     assert_same_rows(forecasts(1), forecasts(1_000))
 
 
-def test_every_zone_is_nearest_to_its_own_cluster(spark, larger_dir, trips):
+def test_every_zone_is_nearest_to_its_own_cluster(spark, larger_dir, trips, saved):
     found = models.zone_profile_clusters(spark, larger_dir).toArrow().to_pandas().set_index("centroidid").sort_index()
     weekdays = trips[(trips.flow != "ext_int") & (trips.local_time.dt.weekday < 5)]
     profiles = weekdays.groupby("centroidid_o").local_hour.value_counts(normalize=True).unstack(fill_value=0)
@@ -110,6 +122,8 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, larger_dir, trips):
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert np.allclose(found.distance, distances.min(axis=1))
     assert list(centres.index[distances.argmin(axis=1)]) == list(found.cluster_id)
+    stored = saved("cluster_centres").pivot(index="cluster_id", columns="local_hour", values="share")
+    assert np.allclose(stored[centres.columns], centres)
 
 
 def test_flow_rank_is_the_stationary_distribution(spark, larger_dir, analysis_matrix):
@@ -140,23 +154,28 @@ def test_no_move_or_merge_improves_the_communities(spark, larger_dir, larger_duc
     assert np.trace(between) >= surplus[west[:, None] == west].sum()
 
 
-def test_sums_in_spark_give_the_same_models(spark):
-    counts = {(1, 2): 9, (2, 1): 7, (3, 4): 8, (4, 3): 5, (1, 3): 1, (4, 2): 2, (2, 3): 1}
-    centroids = table(spark, [(1, 0, 0), (3, 0.01, 0.05), (2, 0.02, 0), (4, 0.04, 0.06)], CENTROIDS)
-    cells = pair_cells(spark, counts)
-    later = table(spark, [("int_int", 4, 1, MONDAY + timedelta(hours=5), 7)], CELLS)
-    for fit in (
-        lambda **limit: distribution.gravity(cells, centroids, **limit).result,
-        lambda **limit: network.communities(cells, centroids, **limit),
-        lambda **limit: rhythm.profile_clusters(cells.union(later), **limit).result,
+def test_unconnected_triangles_are_districts_of_their_own(spark):
+    counts = {(3 * triangle + corner, 3 * triangle + (corner + 1) % 3): 1 for triangle in range(64) for corner in range(3)}
+    found = network.communities(pair_cells(spark, counts), table(spark, [(zone, zone, 0) for zone in range(192)], CENTROIDS))
+    assert_same_rows(found, [(zone, 2, zone - zone % 3, 63 / 64) for zone in range(192)])
+
+
+def test_a_solver_that_runs_out_of_passes_gives_no_result(spark):
+    cells = pair_cells(spark, {(1, 2): 9, (2, 1): 7, (2, 3): 1}).union(pair_cells(spark, {(1, 1): 500, (2, 2): 1}, day=1))
+    for solve in (
+        lambda: network.flow_rank(cells, max_passes=1),
+        lambda: network.communities(cells, table(spark, [], CENTROIDS), max_passes=1),
+        lambda: rhythm.profile_clusters(cells, max_passes=1),
+        lambda: distribution.balance_matrix(cells, recent_days=1, floor=0.0, max_passes=2),
     ):
-        assert_same_rows(fit(max_fetched_values=0), fit(), rel=1e-7)
+        with pytest.raises(NotConverged):
+            solve()
 
 
 def test_balancing_a_pair_that_the_base_never_saw(spark):
     cells = pair_cells(spark, {(1, 1): 3, (9, 9): 4}).union(pair_cells(spark, {(1, 1): 5, (1, 2): 2}, day=1))
     expected = [("int_int", 1, 1, 3, 5.0), ("int_int", 1, 2, 0, 2.0)]
-    assert_same_rows(distribution.balance_matrix(cells, recent_days=1, max_fetched_values=0), expected)
+    assert_same_rows(distribution.balance_matrix(cells, recent_days=1), expected)
 
 
 def test_rank_of_a_zone_without_outgoing_trips(spark):

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.points import great_circle_km
-from tripmesh.functions.sql import extend, literal, small_table, summarize
+from tripmesh.functions.sql import extend, literal, small_table, summarize, totals
 from tripmesh.functions.time import PACIFIC, Clock
-from tripmesh.models.sums import MAX_FETCHED_VALUES, Summable
+from tripmesh.models.iteration import passes
 from tripmesh.operators import od
 from tripmesh.operators.demand import observed_dates
 from tripmesh.operators.matrix import pair_totals
@@ -20,7 +19,8 @@ from tripmesh.session import materialize
 GRAVITY_TERMS = ("intercept", "origin_exponent", "destination_exponent", "decay")
 
 _PAIR = ["flow", *ZONE_PAIR]
-_BALANCE_TOLERANCE = 1e-11
+_BALANCE_TOLERANCE = 1e-10
+_SCALINGS_PER_PASS = 5
 _NEWTON_STEPS = 100
 _SINGULAR = 1e-12
 # Prior strengths, in trips, among which destination choice picks.
@@ -35,48 +35,24 @@ class Fit(NamedTuple):
 
 
 def balance_matrix(
-    trips: DataFrame,
-    recent_days: int = 7,
-    floor: float = 0.1,
-    clock: Clock = PACIFIC,
-    max_fetched_values: int = MAX_FETCHED_VALUES,
+    trips: DataFrame, recent_days: int = 7, floor: float = 0.1, clock: Clock = PACIFIC, max_passes: int = 2_000
 ) -> DataFrame:
     """Scale each flow's older matrix, plus `floor` per pair, to the origin and destination totals of the last days.
 
-    This is the Furness method. The solver keeps one factor per origin and per destination.
+    This is the Furness method: rows and columns are scaled in turn. No window is larger than one of them.
     """
     pairs = materialize(_split_by_date(materialize(_daily(trips, clock)), recent_days, "base_trips", "recent_trips"))
-    grid = materialize(_full_matrix(pairs, "recent_trips"))
+    cells = extend(_full_matrix(pairs, "recent_trips"), balanced_trips=f"base_trips + {literal(floor)}")
+    for _ in passes("matrix balancing", max_passes):
+        for end in "od" * _SCALINGS_PER_PASS:
+            factor = f"try_divide(total_{end}, sum(balanced_trips) OVER (PARTITION BY flow, centroidid_{end}))"
+            cells = extend(extend(cells, factor=factor), balanced_trips="balanced_trips * factor")
+        cells = materialize(cells)
+        if cells.where(f"factor IS NULL OR abs(factor - 1) > {literal(_BALANCE_TOLERANCE)}").isEmpty():
+            return cells.select(*_PAIR, "base_trips", "balanced_trips")
 
-    ends = summarize(
-        pairs.where("recent_trips > 0").selectExpr(
-            "flow", "recent_trips", "stack(2, true, centroidid_o, false, centroidid_d) AS (is_origin, centroidid)"
-        ),
-        ["flow", "is_origin", "centroidid"],
-        target="sum(recent_trips)",
-    ).toArrow()
-    n, is_origin, target = len(ends), np.asarray(ends["is_origin"], bool), np.asarray(ends["target"])
-
-    def with_end_values(values: np.ndarray) -> DataFrame:
-        table = trips.sparkSession.createDataFrame(ends.append_column("value", pa.array(values)))
-        origins = table.where("is_origin").selectExpr("flow", "centroidid AS centroidid_o", "value AS value_o")
-        destinations = table.where("NOT is_origin").selectExpr("flow", "centroidid AS centroidid_d", "value AS value_d")
-        return grid.join(origins, ["flow", "centroidid_o"]).join(destinations, ["flow", "centroidid_d"])
-
-    seed = f"(base_trips + {literal(floor)})"
-    numbered = materialize(with_end_values(np.arange(n)).selectExpr("value_o", "value_d", f"{seed} AS seed"))
-    cells = Summable(numbered, lambda *columns: columns, max_fetched_values)
-
-    def margins(o: np.ndarray, d: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        return np.bincount(np.concatenate([o, d]), np.tile(seeds * factor[o] * factor[d], 2), n)
-
-    factor, turn = np.ones(n), is_origin
-    while not np.allclose(shortfall := target / cells.total(margins, n), 1, rtol=0, atol=_BALANCE_TOLERANCE):
-        factor, turn = np.where(turn, factor * shortfall, factor), ~turn
-    return with_end_values(factor).selectExpr(*_PAIR, "base_trips", f"{seed} * value_o * value_d AS balanced_trips")
 
-
-def gravity(trips: DataFrame, centroids: DataFrame, max_fetched_values: int = MAX_FETCHED_VALUES) -> Fit:
+def gravity(trips: DataFrame, centroids: DataFrame) -> Fit:
     """Fit trips between city zones as exp(a + b ln O + c ln D + decay × km) by Poisson maximum likelihood.
 
     O and D are the origin's and destination's totals. The fit is null unless it is unique and finite.
@@ -89,16 +65,13 @@ def gravity(trips: DataFrame, centroids: DataFrame, max_fetched_values: int = MA
     grid = materialize(extend(grid, distance_km=great_circle_km("x_o", "y_o", "x_d", "y_d")))
 
     terms = ["1D", "ln(total_o)", "ln(total_d)", "distance_km"]
-    design = grid.selectExpr("trips", *terms).toDF("trips", *GRAVITY_TERMS)
-    cells = Summable(design, lambda y, *x: (y, np.column_stack(x)), max_fetched_values)
-    coefficients = _poisson_fit(cells, len(terms))
-    predictor = " + ".join(f"{literal(weight)} * {term}" for weight, term in zip(coefficients, terms))
+    coefficients = _poisson_fit(grid, terms)
     return Fit(
         grid.selectExpr(
             *ZONE_PAIR,
             "trips",
             "distance_km",
-            f"exp({predictor}) AS fitted_trips",
+            f"exp({_weighted_sum(coefficients, terms)}) AS fitted_trips",
             f"double({literal(coefficients[-1])}) AS decay",
         ),
         small_table(trips.sparkSession, zip(GRAVITY_TERMS, coefficients), "term string, coefficient double"),
@@ -157,19 +130,26 @@ def _full_matrix(pairs: DataFrame, count: str) -> DataFrame:
     return origins.join(destinations, "flow").join(pairs, _PAIR, "left").na.fill(0)
 
 
-def _poisson_fit(cells: Summable, size: int) -> Sequence[float | None]:
-    """Newton's method with step halving; the first term must be the constant 1."""
+def _weighted_sum(weights: Sequence[float | None], terms: Sequence[str]) -> str:
+    return " + ".join(f"{literal(weight)} * {term}" for weight, term in zip(weights, terms))
 
-    def assess(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        def terms(y: np.ndarray, x: np.ndarray) -> np.ndarray:
-            mean = np.exp((x @ at).clip(max=100))
-            return np.concatenate([(x.T * mean @ x).ravel(), x.T @ (y - mean), [y @ (x @ at) - mean.sum()]])
 
-        sums = cells.total(terms, size * size + size + 1)
-        return sums[: size * size].reshape(size, size), sums[size * size : -1], sums[-1]
+def _poisson_fit(cells: DataFrame, terms: Sequence[str]) -> Sequence[float | None]:
+    """Newton's method with step halving, each step one aggregate over the cells. The first term must be 1."""
+    size = len(terms)
+    sums = [
+        *(f"sum(mean * {row} * {column})" for row in terms for column in terms),
+        *(f"sum((trips - mean) * {term})" for term in terms),
+        "sum(trips * predictor - mean)",
+    ]
+
+    def assess(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        fitted = extend(extend(cells, predictor=_weighted_sum(at.tolist(), terms)), mean="exp(least(predictor, 100))")
+        found = np.array(totals(fitted, sums=f"transform(array({', '.join(sums)}), sum -> coalesce(sum, 0))").sums)
+        return found[: size * size].reshape(size, size), found[size * size : -1], found[-1]
 
     weights = np.zeros(size)
-    trips, pairs = cells.total(lambda y, x: np.array([y.sum(), len(y)]), 2)
+    trips, pairs = totals(cells, trips="sum(trips)", pairs="count(*)")
     weights[0] = np.log(trips / pairs) if trips else 0
     curvature, slope, likelihood = assess(weights)
     for _ in range(_NEWTON_STEPS):

@@ -1,116 +1,144 @@
 """Zones as a network of trips: how central each is, and which belong together."""
 
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmesh.functions.sql import summarize
-from tripmesh.models.sums import MAX_FETCHED_VALUES, Summable
+from tripmesh.functions.sql import extend, literal, summarize, totals
+from tripmesh.models.iteration import passes
 from tripmesh.operators.matrix import pair_totals
-from tripmesh.session import materialize
+from tripmesh.session import store
 
-_RANK_TOLERANCE = 1e-13
+_RANK_TOLERANCE = 1e-10
+_RANK_STEPS_PER_PASS = 6
 _LEAST_GAIN = 1e-7
-# Districts grow from at most 2^5 seeds, which bounds the solver's state at 32 numbers per zone.
-_SEED_SPLITS = 5
+# Zones that start alone mostly pair up, so districts are first merged after only this many moves.
+_FIRST_MOVES = 6
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, max_fetched_values: int = MAX_FETCHED_VALUES) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, max_passes: int = 200) -> DataFrame:
     """The PageRank `score` of every zone in the network of trips between different zones."""
-    pairs = materialize(pair_totals(trips.where("centroidid_o != centroidid_d")))
-    zones = _zone_totals(pairs).toArrow().sort_by("centroidid")
-    links = _links(pairs, zones, max_fetched_values)
-    n, leaving = len(zones), zones["trips_out"].to_numpy()
-
-    score, change = np.ones(n) / n, float(n)
-    while change > _RANK_TOLERANCE:
-        per_trip = damping * score / leaving.clip(1)
-        followed = links.total(lambda o, d, weight: np.bincount(d, per_trip[o] * weight, n), n)
-        score, previous = followed + (1 - followed.sum()) / n, score
-        change = np.abs(score - previous).sum()
-    return trips.sparkSession.createDataFrame(zones.append_column("score", pa.array(score)))
-
-
-def communities(trips: DataFrame, centroids: DataFrame, max_fetched_values: int = MAX_FETCHED_VALUES) -> DataFrame:
+    pairs = store(pair_totals(trips.where("centroidid_o != centroidid_d")))
+    followed = f"{literal(damping)} * trips / sum(trips) OVER (PARTITION BY centroidid_o) AS share"
+    links = store(pairs.selectExpr("centroidid_o AS centroidid", "centroidid_d", followed))
+    ends = pairs.selectExpr("stack(2, centroidid_o, trips, 0L, centroidid_d, 0L, trips) AS (centroidid, sent, got)")
+    zones = summarize(ends, ["centroidid"], trips_out="sum(sent)", trips_in="sum(got)", previous="0D", score="1D")
+
+    for _ in passes("the flow rank", max_passes):
+        zones = store(zones)
+        whole, jump, change = totals(
+            zones,
+            whole="sum(score)",
+            jump=f"avg(score * IF(trips_out > 0, {literal(1 - damping)}, 1))",
+            change="coalesce(sum(abs(score - previous)) / sum(score), 0)",
+        )
+        if change <= _RANK_TOLERANCE:
+            return extend(zones.drop("previous"), score=f"score / {literal(whole, 'double')}")
+        scores, jumps = zones.select("centroidid", "score"), zones.selectExpr("centroidid", f"{literal(jump)} AS score")
+        for _ in range(_RANK_STEPS_PER_PASS):
+            arrivals = links.join(scores, "centroidid").selectExpr("centroidid_d", "score * share")
+            scores = summarize(jumps.union(arrivals), ["centroidid"], score="sum(score)")
+        zones = zones.drop("previous").withColumnRenamed("score", "previous").join(scores, "centroidid")
+
+
+def communities(trips: DataFrame, centroids: DataFrame, max_passes: int = 1_000) -> DataFrame:
     """Districts of zones with high modularity, each named after its lowest zone id.
 
-    Zones are moved and districts merged until neither helps. The search is run from a west-east split
-    and from many compact seeds, and the better outcome is kept.
+    Every zone starts as a district of its own. Zones are moved and districts merged until neither helps, as in the
+    Louvain method. Should a plain split into west and east be better than the outcome, the search goes on from there.
 
     Args:
-        centroids: `centroidid`, `centroid_x` and `centroid_y` of the zones.
+        centroids: `centroidid` and `centroid_x` of the zones.
     """
-    pairs = materialize(pair_totals(trips.where("centroidid_o != centroidid_d")))
-    located = _zone_totals(pairs).join(centroids, "centroidid")
-    zones = located.selectExpr("centroidid", "trips_out + trips_in AS trip_ends", "centroid_x", "centroid_y").toArrow()
-    zones = zones.sort_by("centroidid")
-    ids, degree, x, y = map(np.asarray, zones.columns)
-
-    modularity, district = 0.0, np.empty(0, int)
-    if len(zones):
-        links = _links(pairs, zones, max_fetched_values)
-        outcomes = (_climb(links, degree.astype(float), _seeds(x, y, splits)) for splits in (1, _SEED_SPLITS))
-        modularity, district = max(outcomes, key=lambda outcome: outcome[0])
-    _, first, member = np.unique(district, return_index=True, return_inverse=True)
-    columns = {"community": ids[first][member], "modularity": np.full(len(ids), modularity)}
-    return trips.sparkSession.createDataFrame(pa.table({"centroidid": ids, "trip_ends": degree, **columns}))
-
-
-def _zone_totals(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, centroidid_o, trips, 0L, centroidid_d, 0L, trips) AS (centroidid, sent, got)")
-    return summarize(ends, ["centroidid"], trips_out="sum(sent)", trips_in="sum(got)")
-
-
-def _links(pairs: DataFrame, zones: pa.Table, max_fetched_values: int) -> Summable:
-    ids = zones["centroidid"].to_numpy()
-    return Summable(pairs, lambda o, d, trips: (ids.searchsorted(o), ids.searchsorted(d), trips), max_fetched_values)
-
-
-def _seeds(x: np.ndarray, y: np.ndarray, splits: int) -> np.ndarray:
-    """Halve the zones at their median, by x and y in turn."""
-    district = np.zeros(len(x), int)
-    for split in range(splits):
-        along = y if split % 2 else x
-        medians = {seed: np.median(along[district == seed]) for seed in np.unique(district)}
-        district = 2 * district + (along > np.vectorize(medians.get)(district))
-    return district
-
-
-def _trips_by_district(district: np.ndarray, k: int, o: np.ndarray, d: np.ndarray, trips: np.ndarray) -> np.ndarray:
-    """For each zone and each of k districts, the trips between them in either direction."""
-    size = len(district) * k
-    return np.bincount(o * k + district[d], trips, size) + np.bincount(d * k + district[o], trips, size)
-
-
-def _climb(links: Summable, degree: np.ndarray, district: np.ndarray) -> tuple[float, np.ndarray]:
-    """Improve the districts until no move or merge helps; returns their modularity and each zone's district."""
-    n, k, ends = len(degree), district.max() + 1, degree.sum()
-    zone = np.arange(n)
-
-    def assess(trial: np.ndarray) -> tuple[float, np.ndarray]:
-        """Modularity, and each zone's share of trip ends with each district beyond what chance would give."""
-        weights = links.total(partial(_trips_by_district, trial, k), n, k)
-        surplus = (weights - np.outer(degree, np.bincount(trial, degree, k)) / ends) / ends
-        return surplus[zone, trial].sum(), surplus
-
-    modularity, surplus = assess(district)
-    while True:
-        gains = 2 * (surplus - (surplus[zone, district] + (degree / ends) ** 2)[:, None])
-        best = gains.max(axis=1)
-        movers = np.argsort(-best, kind="stable")[: np.count_nonzero(best > _LEAST_GAIN)]
-        if len(movers):
-            # Simultaneous moves can undo each other, so fewer are tried until they help. One always does.
-            trials = (
-                np.where(np.isin(zone, movers[: len(movers) >> halvings]), gains.argmax(axis=1), district)
-                for halvings in range(len(movers).bit_length())
+    both_ways = trips.where("centroidid_o != centroidid_d").selectExpr(
+        "stack(2, centroidid_o, centroidid_d, centroidid_d, centroidid_o) AS (unit, neighbour)", "trips"
+    )
+    edges = store(summarize(both_ways, ["unit", "neighbour"], trips="sum(trips)"))
+    degrees = summarize(edges, ["unit"], degree="sum(trips)")
+    zones = store(degrees.join(centroids.selectExpr("centroidid AS unit", "centroid_x"), "unit", "left"))
+    ends, middle = totals(zones, ends="double(sum(degree))", middle="median(centroid_x)")
+    search = _Search(ends, max_passes)
+
+    best = search.climb(edges, extend(zones, district="unit"))
+    halves = extend(zones, district=f"IF(centroid_x <= {literal(middle)}, 0L, 1L)")
+    if search.assess(edges, halves).modularity > best.modularity:
+        best = search.climb(edges, halves)
+    names = summarize(best.units, ["district"], community="min(unit)")
+    return best.units.join(names, "district").selectExpr(
+        "unit AS centroidid", "degree AS trip_ends", "community", f"{literal(best.modularity)} AS modularity"
+    )
+
+
+class _Grouping(NamedTuple):
+    """Units (zones, or districts of them) in districts, each with the `gain` of moving it to the `better` district."""
+
+    units: DataFrame
+    modularity: float
+    movers: int
+    keenest: int | None
+
+
+class _Search(NamedTuple):
+    """Local search for high modularity. Only the pairs of unit and district that have trips are ever listed."""
+
+    ends: float | None
+    max_passes: int
+
+    def climb(self, edges: DataFrame, zones: DataFrame) -> _Grouping:
+        """Move zones, then whole districts, until no district moves."""
+        for number in passes("the merging of districts", self.max_passes):
+            fine = self.settle(edges, zones, None if number else _FIRST_MOVES)
+            coarse_edges = edges
+            for end in ("unit", "neighbour"):
+                placed = coarse_edges.join(fine.units.selectExpr(f"unit AS {end}", "district"), end)
+                coarse_edges = extend(placed, **{end: "district"}).drop("district")
+            between = summarize(coarse_edges.where("unit != neighbour"), ["unit", "neighbour"], trips="sum(trips)")
+            districts = summarize(fine.units, ["district", "district AS unit"], degree="sum(degree)")
+            merged = self.settle(store(between), districts).units.selectExpr("unit AS district", "district AS merged")
+            if not fine.movers and merged.where("district != merged").isEmpty():
+                return fine
+            zones = extend(fine.units.join(merged, "district"), district="merged")
+
+    def settle(self, edges: DataFrame, units: DataFrame, moves: int | None = None) -> _Grouping:
+        """Move units until none gains. Moves made together can undo each other, so fewer are tried after a setback."""
+        current, share = self.assess(edges, units), 0.5
+        for number in passes("the moving of zones", self.max_passes):
+            if not current.movers or number == moves:
+                return current
+            drawn = f"pmod(xxhash64(unit, {number}), {current.movers}) < {int(share * current.movers)}"
+            moves_now = f"gain > {literal(_LEAST_GAIN)} AND ({drawn} OR unit = {literal(current.keenest)})"
+            trial = self.assess(edges, extend(current.units, district=f"IF({moves_now}, better, district)"))
+            if trial.modularity > current.modularity + _LEAST_GAIN / 2:
+                current, share = trial, min(1.5 * share, 1.0)
+            else:
+                share /= 3
+
+    def assess(self, edges: DataFrame, units: DataFrame) -> _Grouping:
+        """The modularity of a grouping, without the trips within single units, and each unit's best move."""
+        ends = literal(self.ends, "double")
+        placed = units.selectExpr("unit", "degree", "district", "sum(degree) OVER (PARTITION BY district) AS volume")
+        across = edges.join(placed.selectExpr("unit AS neighbour", "district AS other", "volume AS size"), "neighbour")
+        ties = summarize(across.repartition("unit"), ["unit", "other", "size"], trips="sum(trips)")
+        weighed = summarize(
+            placed.join(ties, "unit", "left"),
+            placed.columns,
+            inside="coalesce(sum(trips) FILTER (WHERE other = district), 0)",
+            best=f"max(struct(trips - degree / {ends} * size AS pull, other)) FILTER (WHERE other != district)",
+        )
+        judged = store(
+            weighed.selectExpr(
+                "unit",
+                "degree",
+                "district",
+                "best.other AS better",
+                f"2 * (best.pull - inside + degree / {ends} * (volume - degree)) / {ends} AS gain",
+                f"(inside - degree / {ends} * volume) / {ends} AS surplus",
             )
-        else:
-            merged = 2 * np.eye(k)[district].T @ surplus * (1 - np.eye(k))
-            if merged.max() <= _LEAST_GAIN:
-                return modularity, district
-            kept, dropped = divmod(merged.argmax(), k)
-            trials = [np.where(district == dropped, kept, district)]
-        assessed = ((trial, *assess(trial)) for trial in trials)
-        district, modularity, surplus = next(outcome for outcome in assessed if outcome[1] > modularity)
+        )
+        summary = totals(
+            judged,
+            modularity="coalesce(round(sum(surplus), 12), 0D)",
+            movers=f"count_if(gain > {literal(_LEAST_GAIN)})",
+            keenest="max(struct(gain, unit)).unit",
+        )
+        return _Grouping(judged, *summary)

@@ -1,13 +1,12 @@
 """When trips leave: hourly forecasts, and clusters of zones with a similar day."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.rings import total
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.functions.time import PACIFIC, Clock, day_type
 from tripmesh.models.distribution import Fit
-from tripmesh.models.sums import MAX_FETCHED_VALUES, Summable
+from tripmesh.models.iteration import passes
 from tripmesh.operators import demand
 from tripmesh.session import materialize
 
@@ -16,7 +15,7 @@ _HOURS = 24
 _SHRINKAGE = 20
 # In Poisson standard deviations: training counts are capped this far above the usual, to keep crowds out.
 _CROWD = 4
-_NO_SPREAD = 1e-24
+_SAME_PROFILE = 1e-12
 
 
 def forecast_departures(trips: DataFrame, test_days: int = 7, clock: Clock = PACIFIC) -> Fit:
@@ -37,26 +36,18 @@ def forecast_departures(trips: DataFrame, test_days: int = 7, clock: Clock = PAC
     return Fit(forecasts.select("centroidid", "local_date", "local_hour", "trips", "baseline", "forecast"), model)
 
 
-def profile_clusters(
-    trips: DataFrame, clusters: int = 3, clock: Clock = PACIFIC, max_fetched_values: int = MAX_FETCHED_VALUES
-) -> Fit:
+def profile_clusters(trips: DataFrame, clusters: int = 3, clock: Clock = PACIFIC, max_passes: int = 1_000) -> Fit:
     """K-means on the zones' shares of weekday departures by local hour. The model is the cluster centres."""
     weekdays = extend(trips.where(demand.STARTS_IN_CITY), local_time=clock.local("bucket_utc"))
-    shares = {f"share_{hour}": f"sum(IF(local_hour = {hour}, trips, 0)) / sum(trips)" for hour in range(_HOURS)}
+    shares = ", ".join(f"sum(IF(local_hour = {hour}, trips, 0)) / sum(trips)" for hour in range(_HOURS))
     by_hour = summarize(
         weekdays.where(f"{day_type('local_time')} = 'weekday'"),
         ["centroidid_o AS centroidid", "hour(local_time) AS local_hour"],
         trips="sum(trips)",
     )
-    zones = materialize(summarize(by_hour, ["centroidid"], **shares, trips="sum(trips)"))
-    profiles = Summable(zones.select(*shares), lambda *hours: (np.column_stack(hours),), max_fetched_values)
-    centres = literal(_k_means(profiles, clusters).tolist(), "array<array<double>>")
-
-    squares = f"zip_with(array({', '.join(shares)}), centre, (a, b) -> (a - b) * (a - b))"
-    measured = extend(zones, apart=f"transform({centres}, centre -> sqrt({total(squares)}))")
-    assigned = measured.selectExpr(
-        "centroidid", "trips", "int(array_position(apart, array_min(apart))) AS cluster", "array_min(apart) AS distance"
-    )
+    zones = materialize(summarize(by_hour, ["centroidid"], profile=f"array({shares})", trips="sum(trips)"))
+    centres = literal(_k_means(zones, clusters, max_passes), "array<array<double>>")
+    assigned = _with_nearest_centre(zones, centres)
     named = materialize(summarize(assigned, ["cluster"], cluster_id="min(centroidid)"))
     return Fit(
         assigned.join(named, "cluster").select("centroidid", "trips", "cluster_id", "distance"),
@@ -82,28 +73,29 @@ def _fit_rates(filled: DataFrame) -> DataFrame:
     return patterned.selectExpr("centroidid", "day_type", "local_hour", f"pattern * {correction} AS forecast")
 
 
-def _k_means(profiles: Summable, clusters: int) -> np.ndarray:
-    """Split the widest cluster along its main axis and let the centres settle, until there are enough."""
-    centres = np.zeros((1, _HOURS))
-
-    def moments(points: np.ndarray) -> np.ndarray:
-        """Per cluster, the products of (1, offset from the centre): its size, drift and scatter."""
-        offsets = points[:, None] - centres
-        nearest = np.linalg.norm(offsets, axis=2).argmin(axis=1)
-        padded = (np.insert(offsets[nearest == at, at], 0, 1, axis=1) for at in range(len(centres)))
-        return np.array([block.T @ block for block in padded])
-
-    while len(centres):
-        sums = profiles.total(moments, len(centres), _HOURS + 1, _HOURS + 1)
-        filled = sums[:, 0, 0] > 0
-        sums = sums[filled]
-        drift = sums[:, 0, 1:] / sums[:, 0, :1]
-        centres = centres[filled] + drift
-        if len(centres) and np.abs(drift).max() < 1e-13:
-            spreads, axes = np.linalg.eigh(sums[:, 1:, 1:])
-            widest = spreads[:, -1].argmax()
-            if len(centres) == clusters or spreads[widest, -1] < _NO_SPREAD:
-                break
-            nudge = 1e-3 * np.sqrt(spreads[widest, -1] / sums[widest, 0, 0]) * axes[widest, :, -1]
-            centres = np.vstack([np.delete(centres, widest, axis=0), centres[widest] - nudge, centres[widest] + nudge])
-    return centres
+def _with_nearest_centre(zones: DataFrame, centres: str) -> DataFrame:
+    """Add the number, from 1, of the nearest centre as `cluster`, and the `distance` to it."""
+    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    measured = extend(zones, apart=f"transform({centres}, centre -> sqrt({total(squares)}))")
+    return extend(measured, cluster="int(array_position(apart, array_min(apart)))", distance="array_min(apart)")
+
+
+def _k_means(zones: DataFrame, clusters: int, max_passes: int) -> list[list[float]]:
+    """Let the centres settle, and add one at the zone whose trips they describe worst, until there are enough."""
+    centres, settled = [[0.0] * _HOURS], None
+    for _ in passes("the clustering of profiles", max_passes):
+        found = summarize(
+            _with_nearest_centre(zones, literal(centres)),
+            ["cluster"],
+            members="struct(count(*), bit_xor(xxhash64(centroidid)))",
+            centre=f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})",
+            misfit=f"max(struct(trips * distance * distance, profile)) FILTER (WHERE distance > {_SAME_PROFILE})",
+        )
+        found = sorted(found.collect())
+        centres, members = [row.centre for row in found], [row.members for row in found]
+        if members == settled or not members:
+            misfits = [row.misfit for row in found if row.misfit]
+            if len(centres) == clusters or not misfits:
+                return centres
+            centres.append(max(misfits).profile)
+        settled = members
