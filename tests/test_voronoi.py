@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.builders import box, plain, star, stored_rows, table, zone_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, published
 from tripmesh.kernels import delaunay
 from tripmesh.kernels.clipping import clip_cell
 from tripmesh.operators.zone_geometry import BOUNDARY_LAYER
@@ -21,6 +21,7 @@ from tripmesh.queries import sql, zoning
 from tripmesh.queries.inputs import Study
 from tripmesh.session import materialize
 from tripmesh.voronoi import cells, clipping, merging, nearest
+from tripmesh.voronoi import diagram as building
 from tripmesh.voronoi.diagram import build_diagram
 
 SQUARE_AND_CENTRE = [(0, 0), (2, 0), (2, 2), (0, 2), (1, 1)]
@@ -71,16 +72,34 @@ def test_one_tile_matches_brute_force_on_degenerate_sites(points):
         (awkward_sites(), 120),
         ([(x, x * x) for x in range(-20, 20)], 15),
         ([(x, 2 * x) for x in range(30)], 15),
+        ([*((x, 2 * x) for x in range(90)), (7, 0)], 15),
+        ([(x, y) for x in range(40) for y in (0, 900)], 10),
         ([(1, 1), (2, 3)], 100),
         ([(1, 1)], 100),
     ],
-    ids=["awkward", "all on the hull", "collinear", "two", "one"],
+    ids=["awkward", "all on the hull", "collinear", "one off a line", "two rails", "two", "one"],
 )
 def test_tiled_diagram_matches_brute_force(spark, points, sites_per_tile):
     found = cells.ridges(build_diagram(site_table(spark, points), sites_per_tile))
     assert_same_rows(found, brute_force.voronoi_ridges(dict(enumerate(points))), rel=0)
 
 
+@pytest.mark.parametrize(
+    "points",
+    [
+        [*((at / 2000, road + math.sin(at) / 1e7) for road in range(3) for at in range(2000)), *box(-1, -1, 2, 3)[:4]],
+        [(math.cos(at / 1000), 2 * math.sin(at / 1000)) for at in range(6000)],
+    ],
+    ids=["three roads", "all on the hull"],
+)
+def test_long_thin_cells_in_many_tiles_take_few_passes(spark, monkeypatch, points):
+    in_one_tile = cells.ridges(build_diagram(site_table(spark, points), len(points))).collect()
+    steps = []
+    monkeypatch.setattr(building, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    assert_same_rows(cells.ridges(build_diagram(site_table(spark, points), 50)), in_one_tile, rel=0)
+    assert len(steps) < 20
+
+
 def test_closing_unbounded_cells(spark):
     diagram = build_diagram(site_table(spark, SQUARE_AND_CENTRE))
     neighbors = cells.neighbors(diagram).where("site_id IN (0, 4)")
@@ -228,6 +247,17 @@ def test_small_merge_keeps_zones_from_jumping_an_inlet(spark):
     assert_same_rows(zones, [(0, 0.5, 1), (14, 14.0, 1), (14, 14.0, 1)])
 
 
+def test_the_merged_layer_and_its_members_as_written(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(zoning, "work_folder", lambda spark, name: str(tmp_path))
+    report = zoning.merge_cells_into_zones(spark, data_dir, 5).collect()
+    layer, members = published(spark, tmp_path / "zones"), published(spark, tmp_path / "members")
+    assert layer.dtypes == zone_table(spark, []).dtypes
+    areas = {row.centroidid: brute_force.area(plain(row.geometry)) for row in layer.collect()}
+    assert areas == pytest.approx({zone.centroidid: zone.area for zone in report})
+    assert {row.centroidid for row in members.collect()} == set(areas)
+    assert members.select("site_id").distinct().count() == sum(zone.cells for zone in report)
+
+
 def test_merged_zones_are_contiguous_balanced_and_complete(spark, larger_dir):
     cut = materialize(Study(spark, larger_dir).cells())
     legs, area = clipping.measure_cells(cut).selectExpr("sum(legs)", "sum(area)").first()

@@ -5,6 +5,8 @@ Collinear and cocircular sites therefore need no tolerance, and every vertex is
 neighbouring tiles compute the very same coordinates for it.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,10 +38,32 @@ def tile_cells(tile: pa.Table) -> pa.Table:
     return tile.drop_columns("ridges").append_column("ridges", nest(ridges, [len(star) for star in stars]))
 
 
+def neighbour_pairs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The positions of every two sites that share a ridge, in both directions."""
+    stars = _Triangulation(x, y).apex[:_GHOST]
+    pairs = [(site, other) for site, star in enumerate(stars) for other in star if other != _GHOST]
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def edge_conflicts(x: np.ndarray, y: np.ndarray, samples: int) -> np.ndarray:
+    """Rows of a site and the ends of an edge in the triangulation of the first `samples` sites; infinity is -1.
+
+    Each edge is listed with its own ends and with the sites in the circle of a triangle next to it. Any two sites that
+    share a ridge are then listed with some edge, since an empty circle through them lies within two such circles.
+    """
+    mesh = _Triangulation(x, y, samples)
+    found = [(site, *edge) for site in range(len(x)) for edge in mesh.edges_near(site)]
+    return np.array(found, np.int64).reshape(-1, 3)
+
+
 class _Triangulation:
-    """`apex[a][b]` is the third corner of the counter-clockwise triangle on the edge from a to b."""
+    """`apex[a][b]` is the third corner of the counter-clockwise triangle on the edge from a to b.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
+    Args:
+        inserted: How many of the sites, from the first on, are triangulated; all by default.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, inserted: int | None = None) -> None:
         ratios = [value.as_integer_ratio() for value in np.column_stack([x, y]).ravel().tolist()]
         self.unit = max(denominator for _, denominator in ratios)
         scaled = [numerator * (self.unit // denominator) for numerator, denominator in ratios]
@@ -47,12 +71,15 @@ class _Triangulation:
         self.apex: list[dict[int, int]] = [{} for _ in range(len(x) + 1)]
         self.centres: dict[frozenset[int], tuple[float, float]] = {}
 
+        x, y = x[:inserted], y[:inserted]
+        self.inserted, self.near = len(x), 0
         order = _insertion_order(x, y)
         off_line = (c for c in order[2:] if self._turn(order[0], order[1], self.points[c]))
         c = next(off_line, None)
         self.in_line = c is None
         if self.in_line:
-            self._link_in_line(np.lexsort((y, x)).tolist())
+            self.line = np.lexsort((y, x)).tolist()
+            self._link_in_line(self.line)
             return
         a, b = order[:2] if self._turn(order[0], order[1], self.points[c]) > 0 else order[1::-1]
         for corners in ((a, b, c), (b, a, _GHOST), (c, b, _GHOST), (a, c, _GHOST)):
@@ -72,6 +99,25 @@ class _Triangulation:
         corners = [self._centre(site, other, following[other]) for other in star]
         return [(other, corners[at - 1], corners[at]) for at, other in enumerate(star) if other != _GHOST]
 
+    def edges_near(self, site: int) -> set[tuple[int, int]]:
+        """The edges of an inserted site, or those of all triangles that inserting another would remove.
+
+        While all inserted sites are in line, the strip around each stands in as an edge from it to itself.
+        """
+        point = self.points[site]
+        if self.in_line:
+            after = bisect_left(self.line, point, key=self.points.__getitem__)
+            strips = self.line if self._turn(*self.line[:2], point) else self.line[max(after - 1, 0) : after + 1]
+            return {(strip, strip) for strip in strips}
+        if site < self.inserted:
+            return {(min(site, other), max(site, other)) for other in self.apex[site]}
+        a, b, c = self._walk(self.near, point)
+        self.near, rim = a, [(a, b), (b, c), (c, a)]
+        for a, b in rim:
+            if self._encircles(b, a, beyond := self.apex[b][a], point):
+                rim += [(a, beyond), (beyond, b)]
+        return {(min(edge), max(edge)) for edge in rim}
+
     def _link_in_line(self, line: list[int]) -> None:
         """Without any triangle, a site's neighbours are those next to it on the line."""
         for at, site in enumerate(line):

@@ -3,6 +3,9 @@
 A cell is final once the empty circles around all its corners lie inside its tile, for then no site of
 another tile can cut it. Only the cells along the seams stay open. They take their neighbours along into
 the next pass, whose tiles are fewer and turned by an angle, so that the seams fall elsewhere.
+
+Tiles close few cells if these are long and thin, as for sites along roads. Such sites are instead divided
+by the triangulation of a random sample (Clarkson and Shor, 1989), which works for any shape of cell.
 """
 
 import math
@@ -13,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from tripmesh.functions.sql import extend, literal
-from tripmesh.kernels.delaunay import tile_cells
+from tripmesh.functions.sql import extend, literal, summarize
+from tripmesh.kernels.delaunay import edge_conflicts, neighbour_pairs, tile_cells
+from tripmesh.operators.lookup import salted_join
 from tripmesh.schemas import require_columns
 from tripmesh.session import materialize, parallelism
 from tripmesh.voronoi.sites import with_tile
@@ -25,6 +29,10 @@ _RIDGES = "array<struct<site_id:bigint,x:double,y:double,x1:double,y1:double,x2:
 _SMALLEST_USEFUL_TILE = 400
 _TURN_PER_PASS = 0.6
 _LEAST_PROGRESS = 0.1
+# A sample of r sites leaves parts of about 3 / r of a group, so this many per tile make most parts fit one.
+_SAMPLES_PER_TILE = 12
+_MOST_SAMPLES = 20_000
+_SMALLEST_GROUP_LIMIT = 24
 
 
 def build_diagram(sites: DataFrame, sites_per_tile: int = SITES_PER_TILE) -> DataFrame:
@@ -47,7 +55,11 @@ def build_diagram(sites: DataFrame, sites_per_tile: int = SITES_PER_TILE) -> Dat
         tiles = math.ceil(count / sites_per_tile)
         if count > before * (1 - _LEAST_PROGRESS):
             break
-    return reduce(DataFrame.unionByName, finished, _close_all_cells(pending, max(tiles, 1)))
+    tiled = with_tile(pending, tiles) if tiles > 1 else extend(pending, tile="0")
+    if tiles > 1:
+        tiled = _with_all_neighbours(tiled, max(sites_per_tile, _SMALLEST_GROUP_LIMIT))
+    closed = _by_tile(tiled, tiles).applyInArrow(lambda tile: tile_cells(tile.drop_columns("tile")), pending.schema.toDDL())
+    return reduce(DataFrame.unionByName, finished, materialize(closed))
 
 
 def _close_inner_cells(cells: DataFrame, tiles: int, angle: float) -> DataFrame:
@@ -59,32 +71,63 @@ def _close_inner_cells(cells: DataFrame, tiles: int, angle: float) -> DataFrame:
 
     turned = extend(cells, u=f"x * {literal(cos)} + y * {literal(sin)}", v=f"y * {literal(cos)} - x * {literal(sin)}")
     tiled = with_tile(turned, tiles, "u", "v").drop("u", "v")
-    grouped = _by_tile(tiled, tiles + math.isqrt(tiles) - 1)
-    return grouped.applyInArrow(refine, f"{cells.schema.toDDL()}, is_final boolean")
+    return _by_tile(tiled, tiles).applyInArrow(refine, f"{cells.schema.toDDL()}, is_final boolean")
 
 
-def _close_all_cells(cells: DataFrame, tiles: int) -> DataFrame:
-    """Finish cells without any test. Normally one tile is left, and this is a single small step.
+def _with_all_neighbours(cells: DataFrame, limit: int) -> DataFrame:
+    """Extend the `ridges` of each cell by candidates that include all its neighbours among the given cells.
 
-    Tiles cannot close cells that are all unbounded, as when very many sites lie on the convex hull.
-    The sites are then dealt into groups that meet two at a time, until each has met every other.
+    A group of more than `limit` sites is divided into overlapping smaller ones, so that any two neighbours stay
+    together in one of them. Each level shrinks the groups by a factor of up to several thousand.
     """
+    members, small_groups = cells.selectExpr("0L AS part", "site_id", "x", "y"), []
+    while True:
+        sizes = materialize(summarize(members, ["part"], size="count(*)").where(f"size > {limit}"))
+        small_groups.append(salted_join(members, sizes, ["part"], "left_anti"))
+        if sizes.isEmpty():
+            break
+        members = materialize(_divide_groups(materialize(salted_join(members, sizes, ["part"])), limit))
+
+    groups = reduce(DataFrame.unionByName, small_groups).repartition(parallelism(cells.sparkSession), "part")
+    pairs = groups.groupBy("part").applyInArrow(_pairs_in_group, "owner bigint, site_id bigint, x double, y double")
+    unknown_ends = ", ".join(f"double(NULL) AS {end}" for end in ("x1", "y1", "x2", "y2"))
+    found = summarize(pairs, ["owner"], found=f"collect_set(struct(site_id, x, y, {unknown_ends}))")
+    extended = cells.join(found.withColumnRenamed("owner", "site_id"), "site_id", "left")
+    return extend(extended, ridges="concat(ridges, coalesce(found, array()))").select(*cells.columns)
+
+
+def _divide_groups(members: DataFrame, limit: int) -> DataFrame:
+    """Each task gets a group's whole sample and a share of its other sites."""
+    shares = f"(size div {limit} + 1)"
+    rate = f"least({_SAMPLES_PER_TILE} * {shares}, {_MOST_SAMPLES})"
+    drawn = extend(members, sampled=f"pmod(xxhash64(part, site_id), size) < {rate}")
+    dealt = extend(drawn, share=f"explode(IF(sampled, sequence(0, {shares} - 1), array(pmod(hash(site_id), {shares}))))")
+    grouped = dealt.repartition(parallelism(members.sparkSession), "part", "share").groupBy("part", "share")
+    divided = grouped.applyInArrow(_divide_share, "part bigint, site_id bigint, x double, y double, a bigint, b bigint")
+    return divided.selectExpr("xxhash64(part, a, b) AS part", "site_id", "x", "y")
+
+
+def _divide_share(sites: pa.Table) -> pa.Table:
+    sites = sites.sort_by([("sampled", "descending"), ("x", "ascending"), ("y", "ascending")])
+    samples = pc.sum(sites["sampled"]).as_py()
+    if samples < 2:
+        # The group stays whole, and draws again under a new name.
+        site, a, b = np.arange(len(sites)), *np.zeros((2, len(sites)), np.int64)
+    else:
+        site, a, b = edge_conflicts(sites["x"].to_numpy(), sites["y"].to_numpy(), samples).T
+    listed = sites.select(["part", "site_id", "x", "y"]).take(site).append_column("a", [a]).append_column("b", [b])
+    return listed.filter((site >= samples) | (sites["share"][0].as_py() == 0))
 
-    def refine(tile: pa.Table) -> pa.Table:
-        return tile_cells(tile.drop_columns("tile"))
 
-    others = 2 * tiles - 1
-    group = f"pmod(hash(site_id), {2 * tiles})"
-    for turn in range(others):
-        seat = f"pmod({group} - {turn}, {others})"
-        paired = extend(cells, tile=f"IF({group} = {others}, 0, least({seat}, {others} - {seat}))")
-        cells = materialize(_by_tile(paired, tiles).applyInArrow(refine, cells.schema.toDDL()))
-    return cells
+def _pairs_in_group(sites: pa.Table) -> pa.Table:
+    sites = sites.select(["site_id", "x", "y"]).sort_by("site_id")
+    owner, other = neighbour_pairs(sites["x"].to_numpy(), sites["y"].to_numpy()).T
+    return sites.take(other).add_column(0, "owner", sites["site_id"].take(owner))
 
 
 def _by_tile(cells: DataFrame, tiles: int) -> GroupedData:
-    """One task for each tile number."""
-    return cells.repartitionById(tiles, "tile").groupBy("tile")
+    """One task for each number that `with_tile` can give."""
+    return cells.repartitionById(max(tiles + math.isqrt(tiles) - 1, 1), "tile").groupBy("tile")
 
 
 def _circles_fit(cells: pa.Table, cos: float, sin: float) -> np.ndarray:
