@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from tests.builders import table
 from tests.compare import assert_same_rows
+from tripmesh.sources import outputs
 from tripmesh.sources.filesystem import write_files
-from tripmesh.sources.outputs import Log, Output, PartitionedTable, publish_table
+from tripmesh.sources.outputs import KeyedTable, Log, Output, PartitionedTable, publish_table
 
 
 def superseded(spark, path):
@@ -39,6 +41,20 @@ def test_partitions_are_replaced_and_emptied_separately(spark, tmp_path):
     assert superseded(spark, str(tmp_path)) == ["v000002"]
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 0])
+def test_deltas_hide_older_rows_and_are_compacted(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(outputs, "MAX_DELTAS", 2)
+    monkeypatch.setattr(outputs, "MAX_BROADCAST_KEYS", broadcast_keys)
+    stored, expected, sizes = KeyedTable(spark, str(tmp_path), "step int, id bigint", "id"), {}, []
+    for step, keys in enumerate([[None, 0, 0, *range(1, 8)], [0], [0, 1, 1], [1, 9], range(3, 11)]):
+        stored.replace(table(spark, [(step, key) for key in keys], stored.schema))
+        expected |= {key: [(step, key)] * keys.count(key) for key in keys}
+        assert_same_rows(stored.read(), [row for rows in expected.values() for row in rows])
+        sizes.append(list(stored.note()["layers"].values()))
+        assert not stored.note()["layers"].keys() & set(superseded(spark, str(tmp_path)))
+    assert sizes == [[10], [10, 1], [10, 1, 3], [10, 3], [12]]
+
+
 def test_files_are_never_written_over_others(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):

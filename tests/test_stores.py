@@ -68,6 +68,15 @@ def test_od_store_equals_zoning_from_scratch(spark, legs, batches, current_rows,
     assert_same_rows(store.rows(), current_rows.select(*store.rows().columns))
 
 
+def test_revisions_write_only_their_legs_and_repeated_ones_nothing(spark, legs, batches, town_index, tmp_path):
+    store = OdStore(spark, str(tmp_path), town_index)
+    store.create(legs)
+    for _ in range(2):
+        store.revise(legs, batches[0])
+    assert sorted(path.name for path in tmp_path.glob("v*.json")) == ["v000001.json", "v000002.json"]
+    assert {row.leg_id for row in spark.read.parquet(str(tmp_path / "v000002")).collect()} == {3, 7, 50, 999}
+
+
 def test_matrix_store_equals_a_recount(spark, legs, batches, current_rows, town_index, tmp_path, stop):
     store = MatrixStore(spark, str(tmp_path / "store"), town_index)
     store.backfill(legs.where("arrival_no < 400"))

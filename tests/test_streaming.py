@@ -63,6 +63,17 @@ def test_first_sightings(spark, feed, tmp_path):
     assert_same_rows(run_with_restarts(records.FirstSightingsStream(spark, str(tmp_path)), feed, tmp_path), expected)
 
 
+def test_first_sightings_keep_one_row_on_disk_per_identified_record(spark, tmp_path):
+    leg_table(spark, LEGS).write.parquet(str(tmp_path / "inbox"))
+    legs = watch_parquet(spark, str(tmp_path / "inbox"), schemas.LEGS)
+    query = records.FirstSightingsStream(spark, str(tmp_path)).start(legs, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == len(set(tuples(od.without_nan(leg_table(spark, LEGS)).drop("arrival_no").dropna(subset="leg_id"))))
+    assert "rocksdbSstFileSize" in state.customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_matrix(spark, town_index, od_rows, feed, tmp_path):
     job = counts.MatrixStream(spark, str(tmp_path), town_index)
     assert_same_rows(run_with_restarts(job, feed, tmp_path), matrix.with_labels(matrix.count_trips(od.trips(od_rows))))
@@ -102,11 +113,21 @@ def test_closed_intervals_are_published_once(spark, town_index, od_rows, feed, t
     assert early and early < set(published) and len({row[:3] for row in published}) == len(published)
 
 
+def test_a_batch_that_goes_back_is_refused(spark, town_index, feed, tmp_path):
+    job = counts.ClosedIntervalsStream(spark, str(tmp_path), town_index)
+    before = tuples(feed(job, LEGS[120:]))
+    with pytest.raises(Exception, match="legs must come in order"):
+        feed(job, LEGS[:120])
+    assert tuples(job.result()) == before
+
+
 def test_latest_revisions(spark, feed, tmp_path):
     job = records.LatestRevisionsStream(spark, str(tmp_path))
     newest = [revision(2, 1, hour=5, withdrawn=True), revision(4, 2, hour=1, time="t")]
     feed(job, [newest[0], revision(3, 2, hour=1, flow="int_int")], schemas.LEG_REVISIONS)
     assert_same_rows(feed(job, [revision(9, 1, hour=4), newest[1], newest[1]], schemas.LEG_REVISIONS), newest)
+    assert_same_rows(feed(job, newest, schemas.LEG_REVISIONS), newest)
+    assert Output(spark, str(tmp_path / "revisions")).note()["layers"] == {"v000001": 2, "v000002": 1}
 
 
 def test_csv_files_are_loaded_once(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Stored OD tables and matrices that take late legs and corrections without being rebuilt.
 
-Each update rewrites only the partitions that it touches, and records its progress in the same step that
+An update writes only the legs or the days that it touches, and records its progress in the same step that
 makes them current. It can therefore be stopped anywhere and run again.
 """
 
@@ -15,35 +15,31 @@ from tripmesh import schemas
 from tripmesh.functions.sql import extend, summarize, totals
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import matrix, od
+from tripmesh.operators.lookup import salted_join
 from tripmesh.operators.revisions import IS_CURRENT, apply_revisions, newest_revisions
 from tripmesh.operators.zone_index import ZoneIndex
-from tripmesh.session import materialize, parallelism
-from tripmesh.sources.outputs import Output, PartitionedTable
-
-MAX_BROADCAST_IDS = 5_000_000
+from tripmesh.session import materialize
+from tripmesh.sources.outputs import MAX_BROADCAST_KEYS, KeyedTable, PartitionedTable
 
 _CELL = ["flow", *schemas.CELL_KEY]
 _CELL_FIELDS = f"flow string, {schemas.ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz"
 _CHANGES = f"{_CELL_FIELDS}, trips_before bigint, trips_after bigint, delta bigint"
 
 
-def bucketed_table(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
-    """A table partitioned by a hash of `key`. Its first write fixes the number of buckets at the parallelism."""
-    buckets = Output(spark, path).note().get("settings", {}).get("buckets", parallelism(spark))
-    return PartitionedTable(spark, path, schema, f"pmod(xxhash64({key}), {buckets})", buckets=buckets)
-
-
 def newer_than(applied: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each leg's newest revision, unless that one or a newer one is among those applied."""
-    stamps = applied.selectExpr("leg_id", "struct(revised_at, revision_id) AS applied")
-    compared = newest_revisions(revisions).join(stamps, "leg_id", "left")
+    newest = materialize(newest_revisions(revisions))
+    stamps = _of_legs_in(newest, applied.selectExpr("leg_id", "struct(revised_at, revision_id) AS applied"))
+    compared = newest.join(stamps, "leg_id", "left")
     return compared.where("applied IS NULL OR struct(revised_at, revision_id) > applied").drop("applied")
 
 
-def _leg_ids(revisions: DataFrame) -> DataFrame:
-    """The ids of materialised revisions. If they are few, picking out their legs needs no shuffle."""
+def _of_legs_in(revisions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose leg is among some materialised revisions. If those are few, this needs no shuffle."""
     ids = revisions.select("leg_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    if ids.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(ids), "leg_id", "left_semi")
+    return salted_join(rows, ids, ["leg_id"], "left_semi")
 
 
 class OdStore:
@@ -56,7 +52,7 @@ class OdStore:
     )
 
     def __init__(self, spark: SparkSession, path: str, index: ZoneIndex) -> None:
-        self._table = bucketed_table(spark, path, self._SCHEMA, "coalesce(leg_id, arrival_no)")
+        self._table = KeyedTable(spark, path, self._SCHEMA, "leg_id")
         self._index = index
 
     def rows(self) -> DataFrame:
@@ -66,19 +62,15 @@ class OdStore:
     def create(self, legs: DataFrame) -> None:
         """Store the OD rows of the legs as delivered, unless that has been done."""
         if not self._table.exists():
-            self._table.replace([], self._zone(extend(legs, revision_id="bigint(NULL)")))
+            self._table.replace(self._zone(extend(legs, revision_id="bigint(NULL)")))
 
     def revise(self, legs: DataFrame, revisions: DataFrame) -> None:
         """Insert, replace and delete the rows of revised legs. `legs` supplies what a revision leaves unchanged."""
-        touched = self._table.partitions_of(extend(revisions, arrival_no="bigint(NULL)"))
-        stored = self._table.read(touched)
-        fresh = materialize(newer_than(stored.where("revised_at IS NOT NULL"), revisions))
-        ids = _leg_ids(fresh)
-        current = apply_revisions(materialize(legs.join(ids, "leg_id", "left_semi")), fresh).where(IS_CURRENT)
-        kept = stored.join(ids, "leg_id", "left_anti")
-        for added in (self._zone(current), fresh.select("leg_id", "revision_id", "revised_at")):
-            kept = kept.unionByName(added, allowMissingColumns=True)
-        self._table.replace(touched, kept)
+        fresh = materialize(newer_than(self._table.read().where("revised_at IS NOT NULL"), revisions))
+        if not fresh.isEmpty():
+            current = apply_revisions(materialize(_of_legs_in(fresh, legs)), fresh).where(IS_CURRENT)
+            stamps = fresh.select("leg_id", "revision_id", "revised_at")
+            self._table.replace(self._zone(current).unionByName(stamps, allowMissingColumns=True).hint("rebalance"))
 
     def _zone(self, legs: DataFrame) -> DataFrame:
         return od.tag_legs(legs, self._index).select(*self._COLUMNS)
@@ -126,7 +118,7 @@ class MatrixStore:
         applied = self._applied_revisions()
         fresh = materialize(newer_than(applied, revisions))
         if not fresh.isEmpty():
-            revised = materialize(legs.where(self._is_loaded()).join(_leg_ids(fresh), "leg_id", "left_semi"))
+            revised = materialize(_of_legs_in(fresh, legs.where(self._is_loaded())))
             replaced = materialize(applied.join(fresh, "leg_id", "left_semi"))
             deltas = self._recount(apply_revisions(revised, replaced), apply_revisions(revised, fresh))
             self._apply(materialize(deltas), applied.join(fresh, "leg_id", "left_anti").unionByName(fresh))

@@ -13,11 +13,16 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmesh.functions.sql import extend, small_table
+from tripmesh.functions.sql import extend, small_table, summarize
+from tripmesh.operators.lookup import salted_join
 from tripmesh.session import run_together
 from tripmesh.sources.filesystem import Folder
 
+MAX_BROADCAST_KEYS = 5_000_000
+MAX_DELTAS = 32
+
 _ENTRY = re.compile(r"v(\d+)(\.json)?")
 _HAS_REASON = "reason IS NOT NULL"
 
@@ -64,7 +69,7 @@ class Output:
         note = self.note()
         if note.get("cumulative"):
             return set(self._finished())
-        return {*note.get("partitions", {}).values(), *note.get("attachments", {}).values()}
+        return {*note.get("partitions", {}).values(), *note.get("attachments", {}).values(), *note.get("layers", {})}
 
     def _entries(self) -> list[re.Match]:
         return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names("v"))), key=lambda entry: int(entry[1]))
@@ -94,6 +99,57 @@ class Log(Output):
         return self._read(self._finished(), self.schema)
 
 
+class KeyedTable(Output):
+    """A table in which an update writes only the keys that it changes, as a delta that hides their older rows.
+
+    The note lists the base and the deltas with their row counts. Many deltas are merged into one, and they are folded
+    into the base once they outweigh it, so that reading stays cheap and writing costs little more than the changes.
+
+    Args:
+        key: An integer column. Any number of rows may share a key, and rows without one are never replaced.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
+        super().__init__(spark, path)
+        self.schema, self.key = schema, key
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        layers = self._layers()
+        return self._newest(list(layers), list(layers)[1:])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the given rows the only ones of their keys, in one step."""
+        self._write(rows, list(self._layers()))
+        (base, base_rows), *deltas = self._layers().items()
+        if sum(count for _, count in deltas) > base_rows:
+            self._write(self.read(), [])
+        elif len(deltas) > MAX_DELTAS:
+            self._write(self._newest(list(dict(deltas)), list(dict(deltas))), [base])
+
+    def _layers(self) -> dict[str, int]:
+        return self.note().get("layers", {})
+
+    def _newest(self, versions: Sequence[str], deltas: Sequence[str]) -> DataFrame:
+        """The rows of some versions that no later one of the deltas hides."""
+        rows, changes = (self._read(chosen, f"{self.schema}, _version int") for chosen in (versions, deltas))
+        if not deltas:
+            return rows.drop("_version")
+        latest, sizes = summarize(changes, [self.key], _latest="max(_version)"), self._layers()
+        if sum(sizes[version] for version in deltas) <= MAX_BROADCAST_KEYS:
+            compared = rows.join(F.broadcast(latest), self.key, "left")
+        else:
+            compared = salted_join(rows, latest, [self.key], "left")
+        return compared.where("_latest IS NULL OR _version = _latest").select(*rows.columns[:-1])
+
+    def _write(self, rows: DataFrame, below: Sequence[str]) -> None:
+        layers = {version: count for version, count in self._layers().items() if version in below}
+        with self.publish({"layers": layers}) as folder:
+            version = folder.rpartition("/")[2]
+            extend(rows, _version=str(int(version[1:]))).write.parquet(folder)
+            layers[version] = self._read([version], self.schema).count()
+
+
 class PartitionedTable(Output):
     """A table whose partitions are replaced separately. The note says which version holds each.
 

@@ -91,8 +91,8 @@ class ClosedIntervalsStream(_ZonedStream):
 
     A flow's interval closes when one of its legs arrives that starts an hour or more after the interval's
     end. Spark's watermark is shared by all flows and moves only between batches, so the mark is kept here
-    per flow and per leg, which makes the result independent of where batches are cut. Batches must come in
-    `arrival_no` order.
+    per flow and per leg, which makes the result independent of where batches are cut. A flow's legs must come
+    in `arrival_no` order: a batch that goes back stops the stream before anything of it is published.
     """
 
     _KEY = ("flow", "centroidid_o", "bucket_utc")
@@ -119,7 +119,7 @@ class ClosedIntervalsStream(_ZonedStream):
         if note.get("step", 1) % 2 == 0:
             ahead = self._closing_delay()
             marks = {flow: str(datetime.fromisoformat(mark) + ahead) for flow, mark in note["marks"].items()}
-            self._close(self._open_counts(), marks, note["step"] + 1)
+            self._close(self._open_counts(), marks, note["arrived"], note["step"] + 1)
         return self.result()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -130,7 +130,7 @@ class ClosedIntervalsStream(_ZonedStream):
         note = self._open().note()
         if step <= note.get("step", -1):
             return
-        marks = note.get("marks", {})
+        marks, arrived = note.get("marks", {}), _last_arrivals(legs, note.get("arrived", {}))
         marked = extend(
             with_latest_start(legs, self.clock).where("start_utc IS NOT NULL"),
             bucket_utc=self.clock.bucket("start_utc"),
@@ -145,12 +145,12 @@ class ClosedIntervalsStream(_ZonedStream):
             summarize(rows, ["flow"], mark="string(max(latest_utc))").collect,
             lambda: self.late_legs().append(rows.where(is_late).drop("latest_utc"), step),
         )
-        self._close(counts, marks | dict(moved), step)
+        self._close(counts, marks | dict(moved), arrived, step)
 
-    def _close(self, counts: DataFrame, marks: dict[str, str], step: int) -> None:
+    def _close(self, counts: DataFrame, marks: dict[str, str], arrived: dict[str, int], step: int) -> None:
         """Publish what the marks close. The open counts are saved last, so a stop repeats the whole step."""
         is_closed = self._is_closed(_mark_of_flow(marks))
-        with self._open().publish({"step": step, "marks": marks}) as folder:
+        with self._open().publish({"step": step, "marks": marks, "arrived": arrived}) as folder:
             run_together(
                 self.spark,
                 lambda: self.published().append(counts.where(is_closed), step),
@@ -171,5 +171,14 @@ class ClosedIntervalsStream(_ZonedStream):
         return read_folders(self.spark, [saved.folder()] if saved.exists() else [], self._COUNTS)
 
 
+def _last_arrivals(legs: DataFrame, before: dict[str, int]) -> dict[str, int]:
+    """The highest `arrival_no` of each flow after a batch, which must lie wholly beyond those before it."""
+    spans = summarize(legs, ["flow"], first="min(arrival_no)", last="max(arrival_no)").collect()
+    for flow, first, _ in spans:
+        if flow in before and first <= before[flow]:
+            raise ValueError(f"{flow}: arrival {first} came after arrival {before[flow]}; legs must come in order")
+    return before | {flow: last for flow, _, last in spans}
+
+
 def _mark_of_flow(marks: dict[str, str]) -> str:
     return f"{literal(marks, 'map<string,timestamp_ntz>')}[flow]"

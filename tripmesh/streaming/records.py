@@ -1,19 +1,24 @@
 """Streams that store records: zoned legs, first sightings, newest revisions and delivered files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmesh import schemas
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.operators import od
-from tripmesh.operators.revisions import newest_revisions
 from tripmesh.operators.zone_index import ZoneIndex
-from tripmesh.plans.stores import bucketed_table
-from tripmesh.sources import leg_csv, text_lines
-from tripmesh.sources.outputs import accepted, publish_table, with_outcome
+from tripmesh.plans.stores import newer_than
+from tripmesh.session import materialize
+from tripmesh.sources import leg_csv
+from tripmesh.sources.delivery import Delivery, file_path
+from tripmesh.sources.outputs import KeyedTable, accepted, publish_table, with_outcome
 from tripmesh.streaming.job import StreamJob
 
-_SALTS = 16
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class OdTableStream(StreamJob):
@@ -35,20 +40,26 @@ class OdTableStream(StreamJob):
 class FirstSightingsStream(StreamJob):
     """Appends to `legs` every record that has no id or was not seen before, however long ago.
 
-    There is no watermark, so the state grows with the legs; use the RocksDB state store on a cluster.
+    Nothing may be forgotten, so there is no watermark. The state has one row per distinct record with an id, and is
+    kept on disk in RocksDB.
     """
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """A query copies the session's settings when it starts, so the state store is chosen for this one alone."""
+        previous = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            self.spark.conf.set(_STATE_STORE, previous)
+
     def result(self) -> DataFrame:
         return self.spark.read.schema(f"flow string, {schemas.LEG_FIELDS}").parquet(f"{self.output}/legs")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        record = ["flow", *schemas.LEG_COLUMNS]
-        # A record without an id is made unique. The salt thins out a flood of copies before they meet in one task.
-        keyed = od.without_nan(stream).selectExpr(
-            *record, "IF(leg_id IS NULL, arrival_no, NULL) AS unidentified", f"pmod(hash(arrival_no), {_SALTS}) AS salt"
-        )
-        first = keyed.dropDuplicates().dropDuplicates([*record, "unidentified"])
-        return _append_to(first.select(*record), f"{self.output}/legs")
+        records = od.without_nan(stream).select("flow", *schemas.LEG_COLUMNS)
+        identified = records.where("leg_id IS NOT NULL").mapInArrow(_distinct_per_batch, records.schema)
+        return _append_to(identified.dropDuplicates().union(records.where("leg_id IS NULL")), f"{self.output}/legs")
 
 
 class LatestRevisionsStream(StreamJob):
@@ -56,7 +67,7 @@ class LatestRevisionsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._table = bucketed_table(spark, f"{output}/revisions", schemas.LEG_REVISIONS, "leg_id")
+        self._table = KeyedTable(spark, f"{output}/revisions", schemas.LEG_REVISIONS, "leg_id")
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -65,9 +76,10 @@ class LatestRevisionsStream(StreamJob):
         return stream.writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        # Taking the newest twice changes nothing, so a replayed batch needs no guard.
-        touched = self._table.partitions_of(batch)
-        self._table.replace(touched, newest_revisions(self._table.read(touched).unionByName(batch)), batch=batch_id)
+        # A replayed batch has nothing newer, so it needs no guard.
+        fresh = materialize(newer_than(self._table.read(), batch))
+        if not fresh.isEmpty():
+            self._table.replace(fresh)
 
 
 class CsvIngestStream(StreamJob):
@@ -75,18 +87,18 @@ class CsvIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, folder: str) -> None:
         super().__init__(spark, output)
-        self._folder = folder
+        self._folder, self._delivery = folder, Delivery.in_folder(spark, folder)
 
     def deliveries(self, files_per_batch: int = 1_000) -> DataFrame:
         """The watched folder as a stream of whole files, each below Spark's limit of 2 GB per value."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         files = reader.text(self._folder, wholetext=True, recursiveFileLookup=True)
-        return files.selectExpr(*text_lines.delivered_file("_metadata.file_path"), "value AS csv_text")
+        return self._delivery.with_names(files.selectExpr(f"{file_path()} AS path", "value AS csv_text"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Also list the `files_without_lines`, since Spark shows a stream nothing of an empty file."""
         summary = super().catch_up(stream)
-        silent = text_lines.list_delivery(self.spark, self._folder).join(
+        silent = self._delivery.files().drop("path").join(
             self._lines().select("file_name", "flow").distinct(), ["file_name", "flow"], "left_anti"
         )
         publish_table(extend(silent, reason="'no_lines'"), f"{self.output}/files_without_lines")
@@ -111,6 +123,12 @@ class CsvIngestStream(StreamJob):
         return _append_to(lines, f"{self.output}/legs").partitionBy("outcome")
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thins out a flood of copies before they meet in one task, without any state."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink, whose log makes each batch appear exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
