@@ -6,11 +6,11 @@ from datetime import datetime
 import pytest
 
 from tests.builders import table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, published
 from tripmesh import schemas
 from tripmesh.plans import comparison, ingest
+from tripmesh.plans.comparison import FlowFiles
 from tripmesh.sources import matrix_csv
-from tripmesh.sources.outputs import Output
 
 HEADERS = ",,count,count\ndt_15,,2021-11-07 01:30:00-07:00,2021-11-07 01:30:00-08:00\nCentroidID_O,CentroidID_D,,\n"
 FIRST, SECOND = datetime(2021, 11, 7, 8, 30), datetime(2021, 11, 7, 9, 30)
@@ -20,10 +20,6 @@ def od_row(run, side, objectid, origin="1", destination="2", lng=-122.0):
     return run, side, objectid, 5, "t", 37.0, lng, math.nan if side == "actual" else None, -122.0, origin, destination
 
 
-def published(spark, path):
-    return spark.read.parquet(Output(spark, str(path)).folder())
-
-
 @pytest.fixture(scope="module")
 def od_archive(spark):
     rows = [
@@ -44,13 +40,17 @@ def test_table_differences_and_verdicts(spark, od_archive, tmp_path):
         (2, 3, 300, "missing", None),
         (3, 1, 1, "extra", None),
     ]
-    assert_same_rows(comparison.compare_archived_tables(od_archive, str(tmp_path)), expected)
-    verdicts = [(1, 1, 1, 9, 9, 0, True), (2, 302, 302, 9, 9, 3, False), (3, 0, 1, 0, 9, 1, False)]
+    assert_same_rows(comparison.compare_archived_tables(od_archive, str(tmp_path)).differences, expected)
+    verdicts = [
+        (1, 1, 1, 9, 9, 0, 0, "equal", True),
+        (2, 302, 302, 9, 9, 3, 1, "rejected_rows", False),
+        (3, 0, 1, 0, 9, 1, 0, "missing_side", False),
+    ]
     assert_same_rows(published(spark, tmp_path / "verdicts"), verdicts)
 
 
 def test_compared_columns_and_tolerances_can_be_chosen(od_archive, tmp_path):
-    found = comparison.compare_archived_tables(od_archive, str(tmp_path), columns=["start_node_lng"], rtol=0.0)
+    found = comparison.compare_archived_tables(od_archive, str(tmp_path), columns=["start_node_lng"], rtol=0.0)[0]
     assert_same_rows(found.where("kind = 'changed'"), [(run, 1, 1, "changed", "start_node_lng") for run in (1, 2)])
 
 
@@ -84,6 +84,9 @@ def test_matrix_differences_and_verdicts(spark, tmp_path):
         ("a", 1, "expected", HEADERS + "1,4,2,0\n1,5,1,1\n1,4,1,0"),
         ("b", 1, "actual", one_interval + "1,4,3\n1,5,2\n2,2,0"),
         ("c", 2, "actual", None),
+        *((f"lost headers {side}", 3, side, f"1,4,{len(side)},0") for side in ("expected", "actual")),
+        *((f"same junk {side}", 4, side, HEADERS + "1,4,2,0\n1,5,?,1") for side in ("expected", "actual")),
+        *((f"sound {side}", 5, side, HEADERS + "1,4,2,0") for side in ("expected", "actual")),
     ]
     expected = [
         (1, 1, 4, SECOND, "missing_interval", 0, None),
@@ -92,5 +95,42 @@ def test_matrix_differences_and_verdicts(spark, tmp_path):
         (1, 2, 2, FIRST, "extra_pair", None, 0),
     ]
     archive = table(spark, rows, schemas.MATRIX_ARCHIVE)
-    assert_same_rows(comparison.compare_archived_matrices(archive, str(tmp_path)), expected)
-    assert_same_rows(published(spark, tmp_path / "verdicts"), [(1, 2, 3, 2, 1, 4, False), (2, 0, 0, 0, 0, 0, True)])
+    assert_same_rows(comparison.compare_archived_matrices(archive, str(tmp_path)).differences, expected)
+    verdicts = [
+        (1, 2, 3, 2, 1, 4, 0, "different", False),
+        (2, 0, 0, 0, 0, 0, 0, "missing_side", False),
+        (3, 0, 0, 0, 0, 0, 0, "unreadable_file", False),
+        (4, 1, 1, 2, 2, 0, 2, "rejected_rows", False),
+        (5, 1, 1, 2, 2, 0, 0, "equal", True),
+    ]
+    assert_same_rows(published(spark, tmp_path / "verdicts"), verdicts)
+
+
+def test_a_faulty_file_fails_its_own_verdict_and_no_other(spark, tmp_path):
+    rows, counts = ",".join(schemas.OD_COLUMNS) + "\n1,5,t,1,2,3,4,7,", HEADERS + "1,2,1,0\n2,1,0,1\n"
+    # Deliberately faulty files, made up for this test.
+    texts = {
+        "junk": (rows + "seven\n2,5", HEADERS + "1,2,1,oops\n2,1,4.5,1\n 3,3,50,50\n"),
+        "half_missing": (rows, None),
+        "headless": ("1,5,t,1,2,3,4,7,", "1,2,1,0\n2,1,0,1\n"),
+        "emptied": ("", counts.replace("\n", "\r\n")),
+        "actual": (rows, counts),
+    }
+    files = {flow: FlowFiles.in_folder(str(tmp_path), flow) for flow in texts}
+    for flow in texts:
+        for path, text in zip(files[flow], texts[flow]):
+            if text is not None:
+                (tmp_path / path).write_text(text)
+    actual = files.pop("actual")
+    verdicts = comparison.compare_flows(spark, files, dict.fromkeys(files, actual), str(tmp_path / "check"))
+    expected = {
+        "junk": [(2, "rejected_rows"), (3, "rejected_rows")],
+        "half_missing": [(0, "equal"), (0, "missing_side")],
+        "headless": [(0, "unreadable_file")] * 2,
+        "emptied": [(0, "unreadable_file"), (0, "equal")],
+    }
+    assert_same_rows(
+        verdicts.select("flow", "artifact", "rejected", "reason", "passed"),
+        [(flow, name, *found, found[1] == "equal") for flow in expected for name, found in zip(actual._fields, expected[flow])],
+    )
+    assert ("1,2,1,oops",) in published(spark, tmp_path / "check/rejected_lines").select("line").collect()

@@ -10,7 +10,7 @@ from tripmesh.functions.sql import literal
 _ISO_TIME = (
     r"^ *((?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)? *\z"
 )
-_LABEL = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
+_LABEL = r"^\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{6})?[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 # Intervals are counted from before any readable time, so integer division always floors.
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
@@ -92,11 +92,17 @@ class Clock:
 PACIFIC = Clock()
 
 
-def label_instant(label: str) -> str:
-    """The UTC time of an interval label, with its offset applied; null if it is not a label."""
-    minutes = f"(int(substr({label}, 21, 2)) * 60 + int(substr({label}, 24, 2)))"
-    offset = f"IF(substr({label}, 20, 1) = '-', -1, 1) * {minutes} * INTERVAL 1 MINUTE"
-    return f"IF({label} RLIKE r'{_LABEL}', try_cast(left({label}, 19) AS timestamp_ntz) - {offset}, NULL)"
+def label_instant(label: str, any_clock: bool = False) -> str:
+    """The UTC time of an interval label, with its offset applied; null if it is not a label.
+
+    Args:
+        any_clock: Also take what only an unusual `Clock` or placeholder date gives: fractions and the year 0.
+    """
+    minutes = f"(int(substr({label}, -5, 2)) * 60 + int(right({label}, 2)))"
+    offset = f"IF(substr({label}, -6, 1) = '-', -1, 1) * {minutes} * INTERVAL 1 MINUTE"
+    usual = "" if any_clock else f" AND length({label}) = 25 AND NOT startswith({label}, '0000')"
+    local = f"try_cast(left({label}, length({label}) - 6) AS timestamp_ntz)"
+    return f"IF({label} RLIKE r'{_LABEL}'{usual}, {local} - {offset}, NULL)"
 
 
 def day_type(local_date: str) -> str:

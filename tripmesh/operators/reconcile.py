@@ -9,11 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.sql import extend, literal, summarize
-from tripmesh.operators.lookup import look_up
 from tripmesh.operators.matrix import matrix_shape
-from tripmesh.operators.ordering import with_running_total
 from tripmesh.schemas import CELL_KEY, COORDINATES, LEG_COLUMNS, OD_COLUMNS, ZONE_PAIR
-from tripmesh.session import materialize
 
 SIDES = ("expected", "actual")
 COMPARED_COLUMNS = (*LEG_COLUMNS, *ZONE_PAIR)
@@ -26,11 +23,6 @@ ABSOLUTE_TOLERANCE = 1e-8
 POOR_GEH = 5
 
 
-def both_sides(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Stack two versions of a table and mark each row's `side`."""
-    return extend(expected, side="'expected'").unionByName(extend(actual, side="'actual'"))
-
-
 def od_differences(
     rows: DataFrame,
     run: Sequence[str],
@@ -48,16 +40,15 @@ def od_differences(
         close = f"abs(expected.{name} - actual.{name}) <= {literal(atol)} + {literal(rtol)} * abs(actual.{name})"
         return f"{same} OR {close}" if name in COORDINATES else same
 
-    key = [*run, "objectid", "match_no"]
-    numbered = materialize(_with_match_no(rows, [*run, "side", "objectid"]))
-    expected, actual = (numbered.where(f"side = '{side}'").selectExpr(*key, f"values AS {side}") for side in SIDES)
     changed = ", ".join(f"IF({agrees(name)}, NULL, '{name}')" for name in COMPARED_COLUMNS if name in columns)
-    compared = expected.join(actual, key, "full").selectExpr(
-        *key,
-        "CASE WHEN actual IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra' ELSE 'changed' END AS kind",
-        f"IF(actual IS NULL OR expected IS NULL, NULL, concat_ws(',', {changed})) AS changed_columns",
+    compared = extend(
+        _paired_stretches(rows, [*run, "objectid"]),
+        kind="CASE WHEN actual IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra' ELSE 'changed' END",
+        changed_columns=f"IF(actual IS NULL OR expected IS NULL, NULL, concat_ws(',', {changed}))",
+    )
+    return compared.where("kind != 'changed' OR changed_columns != ''").selectExpr(
+        *run, "objectid", "explode(sequence(first_no, last_no)) AS match_no", "kind", "changed_columns"
     )
-    return compared.where("kind != 'changed' OR changed_columns != ''")
 
 
 def zoning_differences(rows: DataFrame, run: Sequence[str]) -> DataFrame:
@@ -74,17 +65,17 @@ def pair_cells(cells: DataFrame, run: Sequence[str]) -> DataFrame:
 
 def matrix_differences(cells: DataFrame, run: Sequence[str]) -> DataFrame:
     """Cells that are 'changed', or that one side lacks along with their whole pair or only their interval."""
-    pair = [*run, *ZONE_PAIR]
-    on_both_sides = " AND ".join(f"bool_or(side = '{side}')" for side in SIDES)
-    pairs = summarize(cells, pair, lacking=f"IF({on_both_sides}, 'interval', 'pair')")
-    differing = pair_cells(cells, run).where("NOT expected_trips <=> actual_trips")
+    # The cells are summed first, so a window spans one zone pair's intervals at most.
+    in_pair = f"OVER (PARTITION BY {', '.join([*run, *ZONE_PAIR])})"
+    on_both_sides = " AND ".join(f"count({side}_trips) {in_pair} > 0" for side in SIDES)
+    paired = extend(pair_cells(cells, run), lacking=f"IF({on_both_sides}, 'interval', 'pair')")
     kind = """CASE
         WHEN actual_trips IS NULL THEN 'missing_' || lacking
         WHEN expected_trips IS NULL THEN 'extra_' || lacking
         ELSE 'changed'
     END"""
-    judged = look_up(differing, pairs, pair)
-    return judged.selectExpr(*run, *CELL_KEY, f"{kind} AS kind", "expected_trips", "actual_trips")
+    differing = paired.where("NOT expected_trips <=> actual_trips")
+    return differing.selectExpr(*run, *CELL_KEY, f"{kind} AS kind", "expected_trips", "actual_trips")
 
 
 def matrix_fit(cells: DataFrame, run: Sequence[str]) -> DataFrame:
@@ -116,10 +107,16 @@ def matrix_shapes(cells: DataFrame, run: Sequence[str]) -> DataFrame:
     return matrix_shape(cells, by).selectExpr(*by, "zone_pairs AS n_rows", "intervals AS n_columns")
 
 
-def verdicts(runs: DataFrame, shapes: DataFrame, differences: DataFrame) -> DataFrame:
-    """For each distinct row of `runs`: both shapes, the number of differences, and whether it passed."""
-    run = runs.columns
-    facts = runs.unionByName(shapes, allowMissingColumns=True).unionByName(
+def verdicts(sides: DataFrame, shapes: DataFrame, differences: DataFrame, run: Sequence[str]) -> DataFrame:
+    """For each run both shapes, the counts of `differences` and `rejected` rows, a `reason`, and whether it `passed`.
+
+    Only a run that was compared in full can pass, so equal faults on both sides still fail it.
+
+    Args:
+        sides: For each run and `side` that exists, whether it is `unreadable` and how many rows were `rejected`.
+            A run with neither side is listed with a null `side`.
+    """
+    facts = sides.unionByName(shapes, allowMissingColumns=True).unionByName(
         differences.selectExpr(*run, "true AS differs"), allowMissingColumns=True
     )
     sizes = {
@@ -127,12 +124,31 @@ def verdicts(runs: DataFrame, shapes: DataFrame, differences: DataFrame) -> Data
         for axis in ("rows", "columns")
         for side in SIDES
     }
-    return summarize(facts, run, **sizes, differences="count(differs)", passed="count(differs) = 0")
+    reason = """CASE
+        WHEN min(side) <=> max(side) THEN 'missing_side'
+        WHEN bool_or(unreadable) THEN 'unreadable_file'
+        WHEN sum(rejected) > 0 THEN 'rejected_rows'
+        WHEN count(differs) > 0 THEN 'different'
+        ELSE 'equal'
+    END"""
+    judged = summarize(facts, run, **sizes, differences="count(differs)", rejected="nvl(sum(rejected), 0)", reason=reason)
+    return extend(judged, passed="reason = 'equal'")
+
 
+def _paired_stretches(rows: DataFrame, leg: Sequence[str]) -> DataFrame:
+    """The stretches `first_no` to `last_no` of a leg's rows over which the `expected` and `actual` values stay the same.
 
-def _with_match_no(rows: DataFrame, leg: Sequence[str]) -> DataFrame:
-    """Number each leg's rows by their values. Copies are counted rather than sorted, however many."""
-    values = f"struct({', '.join([*ZONE_PAIR, *LEG_COLUMNS])}) AS values"
-    distinct = summarize(rows, [*leg, *COMPARED_COLUMNS], copies="count(*)").selectExpr(*leg, values, "copies")
-    ranked = with_running_total(materialize(distinct), leg, ["values"], "copies", "last_no")
-    return ranked.selectExpr(*leg, "values", "explode(sequence(last_no - copies + 1, last_no)) AS match_no")
+    Copies are counted before the shuffle rather than sorted, however many they are.
+    """
+    in_leg = f"PARTITION BY {', '.join(leg)}"
+    values = f"struct({', '.join([*ZONE_PAIR, *LEG_COLUMNS])})"
+    distinct = extend(summarize(rows, [*leg, "side", *COMPARED_COLUMNS], copies="count(*)"), values=values)
+    ranked = extend(distinct.repartition(*leg), last_no=f"sum(copies) OVER ({in_leg}, side ORDER BY values)")
+    backwards = f"{in_leg} ORDER BY last_no DESC"
+    stretches = ranked.selectExpr(
+        *leg,
+        f"lead(last_no, 1, 0) OVER ({backwards}) + 1 AS first_no",
+        "last_no",
+        *(f"last(IF(side = '{side}', values, NULL), true) OVER ({backwards}) AS {side}" for side in SIDES),
+    )
+    return stretches.where("first_no <= last_no")

@@ -1,20 +1,26 @@
 """Jobs that compare outputs with expected ones and write the differences and verdicts."""
 
+import logging
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmesh.functions.sql import extend, literal, small_table
+from tripmesh.functions.sql import extend, literal, small_table, summarize
 from tripmesh.operators import reconcile
-from tripmesh.schemas import CELL_KEY, OD_COLUMNS, ZONE_PAIR
+from tripmesh.schemas import CELL_KEY, OD_COLUMNS, OD_TABLE, ZONE_PAIR_FIELDS, SchemaError
 from tripmesh.session import materialize, run_together
-from tripmesh.sources.matrix_csv import parse_matrix_files, read_matrix_csv
+from tripmesh.sources.matrix_csv import UNREADABLE_HEADER, parse_matrix_files, read_matrix_csv
 from tripmesh.sources.od_csv import coerce_zone_ids, read_od_csv
 from tripmesh.sources.outputs import publish_table
 
-_VERDICT = ("expected_rows", "actual_rows", "expected_columns", "actual_columns", "differences", "passed")
+log = logging.getLogger(__name__)
+
+_RUN, _FLOW = ["run_id"], ["flow"]
+_SIDES = "flow string, side string, unreadable boolean, rejected bigint"
 
 
 class FlowFiles(NamedTuple):
@@ -29,36 +35,59 @@ class FlowFiles(NamedTuple):
         return cls(f"{folder}/{flow}_OD.csv", f"{folder}/{flow}_OD_col_15.csv")
 
 
-def compare_archived_tables(archive: DataFrame, output: str, **options) -> DataFrame:
-    """Write `differences` and `verdicts` for every archived run, and return the differences.
+class Comparison(NamedTuple):
+    """What differs between the sides of each run, and the `reconcile.verdicts`, both as written."""
+
+    differences: DataFrame
+    verdicts: DataFrame
+
+
+def compare_archived_tables(archive: DataFrame, output: str, **options) -> Comparison:
+    """Write `differences` and `verdicts` for every archived run. A row with a bad zone id fails its run.
 
     Args:
         options: The compared columns and tolerances of `reconcile.od_differences`.
     """
-    run = ["run_id"]
-    found = publish_table(reconcile.od_differences(coerce_zone_ids(archive), run, **options), f"{output}/differences")
-    shapes = reconcile.od_shapes(archive, run)
-    publish_table(reconcile.verdicts(archive.select(*run), shapes, found), f"{output}/verdicts")
-    return found
+    rows = coerce_zone_ids(archive)
+    measures = {"n_rows": "count(*)", "n_columns": literal(len(OD_COLUMNS)), "rejected": "count(reason)"}
+    found, measured = run_together(
+        archive.sparkSession,
+        lambda: publish_table(reconcile.od_differences(rows, _RUN, **options), f"{output}/differences"),
+        lambda: materialize(summarize(rows, [*_RUN, "side"], **measures)),
+    )
+    sides = measured.selectExpr(*_RUN, "side", "false AS unreadable", "rejected")
+    verdicts = reconcile.verdicts(sides, measured.drop("rejected"), found, _RUN)
+    return Comparison(found, publish_table(verdicts, f"{output}/verdicts"))
 
 
 def archived_cells(archive: DataFrame) -> DataFrame:
     """The readable cells of archived matrix files, zeros included."""
-    cells = parse_matrix_files(archive, ["run_id", "side"]).where("interval_no IS NOT NULL")
-    return cells.select("run_id", "side", *CELL_KEY, "trips")
+    return _parse_archive(archive).where("reason IS NULL").drop("reason")
 
 
-def compare_archived_matrices(archive: DataFrame, output: str) -> DataFrame:
-    """Write `differences` and `verdicts` for every archived run, and return the differences."""
-    run = ["run_id"]
-    cells = publish_table(archived_cells(archive), f"{output}/cells")
+def compare_archived_matrices(archive: DataFrame, output: str) -> Comparison:
+    """Write `differences` and `verdicts` for every archived run. An unreadable file or line fails its run."""
+    parsed = publish_table(_parse_archive(archive), f"{output}/cells")
+    cells = parsed.where("reason IS NULL")
     found, shapes = run_together(
         archive.sparkSession,
-        lambda: publish_table(reconcile.matrix_differences(cells, run), f"{output}/differences"),
-        lambda: materialize(reconcile.matrix_shapes(cells, run)),
+        lambda: publish_table(reconcile.matrix_differences(cells, _RUN), f"{output}/differences"),
+        lambda: materialize(reconcile.matrix_shapes(cells, _RUN)),
+    )
+    unreadable = f"reason = '{UNREADABLE_HEADER}'"
+    faults = parsed.where("reason IS NOT NULL").selectExpr(*_RUN, "side", unreadable, f"bigint(NOT {unreadable})")
+    sides = archive.selectExpr(*_RUN, "side", "false AS unreadable", "0L AS rejected").union(faults)
+    return Comparison(found, publish_table(reconcile.verdicts(sides, shapes, found, _RUN), f"{output}/verdicts"))
+
+
+def judge_archives(od_archive: DataFrame, matrix_archive: DataFrame, output: str) -> DataFrame:
+    """Compare both archives, and return the verdict on each `artifact` and run."""
+    tables, matrices = run_together(
+        od_archive.sparkSession,
+        lambda: compare_archived_tables(od_archive, f"{output}/od_table").verdicts,
+        lambda: compare_archived_matrices(matrix_archive, f"{output}/od_matrix").verdicts,
     )
-    publish_table(reconcile.verdicts(archive.select(*run), shapes, found), f"{output}/verdicts")
-    return found
+    return tables.selectExpr("'od_table' AS artifact", "*").union(matrices.selectExpr("'od_matrix'", "*"))
 
 
 def compare_flows(
@@ -68,38 +97,68 @@ def compare_flows(
     output: str,
     zones_only: bool = False,
 ) -> DataFrame:
-    """One verdict per flow and artifact, with the differing rows and cells written beside them.
+    """One verdict per flow and artifact, with the differing and the rejected rows and cells written beside them.
 
-    A matrix cell that one side lacks counts as 0.
+    A file that is missing, unreadable or partly rejected fails its own verdict and no other. A matrix cell that one
+    side lacks counts as 0.
 
     Args:
         zones_only: Count the legs whose zone pairs differ, instead of the rows that differ in any column.
     """
-    run = ["flow"]
-    flows = small_table(spark, [(flow,) for flow in actual], "flow string")
-
-    def read_all(read: Callable[[FlowFiles], DataFrame]) -> DataFrame:
-        sides = (
-            reduce(DataFrame.union, (extend(read(files[flow]), flow=literal(flow)) for flow in actual))
-            for files in (expected, actual)
-        )
-        return materialize(reconcile.both_sides(*sides))
+    files = {(flow, side): paths[flow] for side, paths in zip(reconcile.SIDES, (expected, actual)) for flow in actual}
 
     def judge_tables() -> DataFrame:
-        columns = ("objectid", *ZONE_PAIR) if zones_only else OD_COLUMNS
-        rows = read_all(lambda files: read_od_csv(spark, files.od_table).select(*columns))
+        fields = f"objectid bigint, {ZONE_PAIR_FIELDS}" if zones_only else OD_TABLE
+        paths = {key: both.od_table for key, both in files.items()}
+        rows, sides = _read_sides(spark, paths, read_od_csv, fields, f"{output}/rejected_rows")
         compare = reconcile.zoning_differences if zones_only else reconcile.od_differences
-        found = publish_table(compare(rows, run), f"{output}/differing_rows")
-        counted = found.select("flow", "objectid").distinct() if zones_only else found
-        widths = {f"{side}_columns": literal(len(OD_COLUMNS)) for side in reconcile.SIDES}
-        verdicts = reconcile.verdicts(flows, reconcile.od_shapes(rows, run), counted)
-        return extend(verdicts, artifact="'od_table'", **widths)
+        found = publish_table(compare(rows, _FLOW), f"{output}/differing_rows")
+        without_rows = sides.where("NOT unreadable").selectExpr("flow", "side", "0L", literal(len(OD_COLUMNS)))
+        shapes = reconcile.od_shapes(rows, _FLOW).union(without_rows)
+        return reconcile.verdicts(sides, shapes, found.select("flow", "objectid").distinct() if zones_only else found, _FLOW)
 
     def judge_matrices() -> DataFrame:
-        cells = read_all(lambda files: read_matrix_csv(spark, files.od_matrix, zeros=False).drop("dt_15"))
-        differing = reconcile.pair_cells(cells, run).where("nvl(expected_trips, 0) != nvl(actual_trips, 0)")
+        fields = f"{ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz, trips bigint, line string"
+        paths = {key: both.od_matrix for key, both in files.items()}
+        rows, sides = _read_sides(spark, paths, partial(read_matrix_csv, zeros=False), fields, f"{output}/rejected_lines")
+        cells = rows.where("reason IS NULL")
+        differing = reconcile.pair_cells(cells, _FLOW).where("nvl(expected_trips, 0) != nvl(actual_trips, 0)")
         found = publish_table(differing, f"{output}/differing_cells")
-        return extend(reconcile.verdicts(flows, reconcile.matrix_shapes(cells, run), found), artifact="'od_matrix'")
+        return reconcile.verdicts(sides, reconcile.matrix_shapes(cells, _FLOW), found, _FLOW)
+
+    tables, matrices = (
+        verdicts.selectExpr("flow", f"'{artifact}' AS artifact", "* EXCEPT (flow)")
+        for artifact, verdicts in zip(FlowFiles._fields, run_together(spark, judge_tables, judge_matrices))
+    )
+    return publish_table(tables.union(matrices), f"{output}/verdicts")
+
 
-    tables, matrices = run_together(spark, judge_tables, judge_matrices)
-    return publish_table(tables.unionByName(matrices).select("flow", "artifact", *_VERDICT), f"{output}/verdicts")
+def _parse_archive(archive: DataFrame) -> DataFrame:
+    return parse_matrix_files(archive, [*_RUN, "side"]).select(*_RUN, "side", *CELL_KEY, "trips", "reason")
+
+
+def _read_sides(
+    spark: SparkSession,
+    paths: Mapping[tuple[str, str], str],
+    read: Callable[[SparkSession, str], DataFrame],
+    fields: str,
+    quarantine: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Read the file of each flow and side on its own. Returns all rows, and the sides for `reconcile.verdicts`."""
+    nothing = small_table(spark, [], f"flow string, side string, {fields}, reason string")
+
+    def attempt(flow: str, side: str, path: str) -> tuple[DataFrame, tuple]:
+        try:
+            rows = extend(read(spark, path), flow=literal(flow), side=literal(side))
+            return materialize(rows.select(*nothing.columns)), (flow, side, False, 0)
+        except (SchemaError, PySparkException, Py4JJavaError) as error:
+            is_missing = "PATH_NOT_FOUND" in str(error)
+            if not (is_missing or isinstance(error, SchemaError) or "FAILED_READ_FILE" in str(error)):
+                raise
+            log.error("%s: the %s files cannot be read: %s", flow, side, str(error).partition("\n")[0])
+            return nothing, (flow, None if is_missing else side, True, 0)
+
+    tables, sides = zip(*run_together(spark, *(partial(attempt, *key, path) for key, path in paths.items())))
+    rows = reduce(DataFrame.union, tables)
+    rejected = publish_table(rows.where("reason IS NOT NULL"), quarantine).selectExpr("flow", "side", "false", "1L")
+    return rows, small_table(spark, sides, _SIDES).union(rejected)

@@ -9,13 +9,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmesh.functions.numbers import WHOLE_NUMBER, whole_number
-from tripmesh.functions.sql import computed_once, extend
+from tripmesh.functions.numbers import WHOLE_NUMBER
+from tripmesh.functions.sql import computed_once, extend, totals
 from tripmesh.functions.time import PACIFIC, Clock, label_instant
 from tripmesh.operators import matrix
-from tripmesh.schemas import CELL_KEY
+from tripmesh.schemas import CELL_KEY, SchemaError
+from tripmesh.session import materialize
 from tripmesh.sources import text_lines
+from tripmesh.sources.filesystem import Folder, glob_literal
+
+UNREADABLE_HEADER = "unreadable_header"
+
+_HEADER_LINE = "^(,(,[A-Za-z_]++)++|dt_15,,.*|CentroidID_O,CentroidID_D,*)$"
 
 
 def write_matrix_csv(cells: DataFrame, folder: str, clock: Clock = PACIFIC) -> None:
@@ -30,15 +37,25 @@ def write_matrix_lines(lines: DataFrame, folder: str) -> None:
 
 
 def read_matrix_csv(spark: SparkSession, path: str, zeros: bool = True) -> DataFrame:
-    """The cells of one wide matrix of any size, given as a file or as part files. Unreadable counts are null."""
-    lines = spark.read.text(path)
-    labels = lines.where("startswith(value, 'dt_15,')").selectExpr("posexplode(split(value, ',')) AS (at, dt_15)")
-    columns = extend(labels.where("at >= 2"), bucket_utc=label_instant("dt_15"))
-    pairs = extend(lines.where("value RLIKE '^[+-]?[0-9]'"), fields=computed_once("split(value, ',')"))
-    keyed = extend(pairs, centroidid_o=whole_number("fields[0]"), centroidid_d=whole_number("get(fields, 1)"))
-    counts = keyed.selectExpr("centroidid_o", "centroidid_d", "posexplode(fields) AS (at, field)")
-    cells = (counts if zeros else counts.where("field NOT IN ('0', '0.0')")).join(columns, "at")
-    return cells.selectExpr(*CELL_KEY, "dt_15", f"{whole_number('field')} AS trips")
+    """The cells of one wide matrix of any size, given as a file or as part files.
+
+    A line is taken whole or not at all. One that is skipped gives a row with its text as `line`, and a `reason`.
+
+    Raises:
+        SchemaError: Unless there is exactly one line of valid labels. Only part files may be empty altogether.
+    """
+    lines = spark.read.text(glob_literal(path)).selectExpr("value AS line").where("line != ''")
+    labels = lines.where("startswith(line, 'dt_15,,')").selectExpr("posexplode(split(substr(line, 8), ',')) AS (at, dt_15)")
+    columns = materialize(extend(labels, bucket_utc=label_instant("dt_15", any_clock=True)))
+    width, is_valid = totals(columns, width="count(*)", valid="count_if(at = 0) = 1 AND count(bucket_utc) = count(*)")
+    if not is_valid and not (Folder(spark, path).names("part-") and lines.isEmpty()):
+        raise SchemaError(f"{path} does not have exactly one line of valid interval labels")
+
+    judged = _judge_lines(lines.where(f"line NOT RLIKE '{_HEADER_LINE}'"), str(width), "true")
+    counts = judged.selectExpr("*", "posexplode_outer(counts) AS (at, trips)")
+    wanted = counts if zeros else counts.where("NOT trips <=> 0")
+    # One line's labels are bounded by the calendar.
+    return wanted.join(F.broadcast(columns), "at", "left").select(*CELL_KEY, "dt_15", "trips", "line", "reason")
 
 
 def parse_matrix_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -49,26 +66,8 @@ def parse_matrix_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         timed, readable="coalesce(startswith(header, 'dt_15,,') AND forall(instants, at -> at IS NOT NULL), false)"
     )
     lines = text_lines.chunk_lines(checked).where("IF(readable, line_no > 3 AND line != '', line_no = 1)")
-
-    all_whole = rf"line RLIKE r'^{WHOLE_NUMBER}(?:,{WHOLE_NUMBER})*+\z'"
-    numbers = r"try_cast(split(regexp_replace(line, r'\.0*', ''), ',') AS array<bigint>)"
-    # Nulls sort first, so the lowest number is null if any overflowed.
-    reason = """CASE
-        WHEN NOT readable THEN 'unreadable_header'
-        WHEN regexp_count(line, ',') != size(labels) + 1 THEN 'field_count'
-        WHEN get(sort_array(numbers), 0) IS NULL THEN 'not_whole_numbers'
-    END"""
-    judged = extend(extend(lines, numbers=f"IF({all_whole}, {numbers}, NULL)"), reason=reason)
-    cells = judged.selectExpr(
-        "file_name",
-        *keep,
-        "line_no",
-        "get(numbers, 0) AS centroidid_o",
-        "get(numbers, 1) AS centroidid_d",
-        "IF(reason IS NULL, NULL, line) AS line",
-        "reason",
-        "IF(reason IS NULL, arrays_zip(instants, labels, slice(numbers, 3, size(labels))), NULL) AS cells",
-    ).selectExpr("*", "posexplode_outer(cells) AS (at, cell)")
+    judged = _judge_lines(lines, "size(labels)", "readable")
+    cells = judged.selectExpr("*", "posexplode_outer(arrays_zip(instants, labels, counts)) AS (at, cell)")
     return cells.selectExpr(
         "file_name",
         *keep,
@@ -78,7 +77,29 @@ def parse_matrix_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         "centroidid_d",
         "cell.instants AS bucket_utc",
         "cell.labels AS dt_15",
-        "cell.`2` AS trips",
+        "cell.counts AS trips",
         "line",
         "reason",
     )
+
+
+def _judge_lines(lines: DataFrame, width: str, readable: str) -> DataFrame:
+    """Add both zone ids and the `counts` of each line that has them all as whole numbers, or else a `reason`.
+
+    Only a line that is skipped keeps its text.
+    """
+    all_whole = rf"line RLIKE r'^{WHOLE_NUMBER}(?:,{WHOLE_NUMBER})*+\z'"
+    numbers = r"try_cast(split(regexp_replace(line, r'\.0*', ''), ',') AS array<bigint>)"
+    # Nulls sort first, so the lowest number is null if any overflowed.
+    reason = f"""CASE
+        WHEN NOT {readable} THEN '{UNREADABLE_HEADER}'
+        WHEN regexp_count(line, ',') != {width} + 1 THEN 'field_count'
+        WHEN get(sort_array(numbers), 0) IS NULL THEN 'not_whole_numbers'
+    END"""
+    return extend(
+        extend(extend(lines, numbers=computed_once(f"IF({all_whole}, {numbers}, NULL)")), reason=reason),
+        centroidid_o="get(numbers, 0)",
+        centroidid_d="get(numbers, 1)",
+        counts=f"IF(reason IS NULL, slice(numbers, 3, {width}), NULL)",
+        line="IF(reason IS NULL, NULL, line)",
+    )

@@ -1,11 +1,14 @@
 """OD tables as nine-column CSV."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.numbers import decimal_number, is_blank, nan_as_null, whole_number
 from tripmesh.functions.sql import extend
 from tripmesh.schemas import COORDINATES, LEG_COLUMNS, OD_COLUMNS, OD_TABLE, ZONE_PAIR, require_columns
-from tripmesh.sources.filesystem import Folder
+from tripmesh.sources.filesystem import Folder, glob_literal
 
 FILE_COLUMNS = ("OBJECTID", *LEG_COLUMNS, "CentroidID_O", "CentroidID_D")
 
@@ -24,18 +27,27 @@ def read_written_od_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, OD_TABLE, mode="FAILFAST", multiLine=True, nullValue=_NONCHARACTER, **_DIALECT)
 
 
+def read_written_flows(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """The written OD tables of some flows as one table with a `flow` column."""
+    flows = (read_written_od_csv(spark, path).selectExpr(f"'{flow}' AS flow", "*") for flow, path in tables.items())
+    return reduce(DataFrame.union, flows)
+
+
 def read_od_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an OD table made by any tool: columns are found by name, and unreadable numbers become null.
+    """Read an OD table made by any tool, finding the columns by name.
 
-    A single file is read in splits, so only part files may have line breaks within a quoted field.
+    An unreadable number becomes null and gives its row a `reason`, as does a wrong number of fields. A single file is
+    read in splits, so only part files may have line breaks within a quoted field.
     """
-    texts = spark.read.csv(path, multiLine=bool(Folder(spark, path).names("part-")), **_DIALECT)
-    require_columns(texts.columns, OD_COLUMNS, path)
-    return texts.selectExpr(
-        *(f"{whole_number(name)} AS {name}" for name in ("objectid", "leg_id")),
-        "start_time",
-        *(f"{decimal_number(name)} AS {name}" for name in COORDINATES),
-        *(f"{whole_number(name)} AS {name}" for name in ZONE_PAIR),
+    options = {"multiLine": bool(Folder(spark, path).names("part-")), "columnNameOfCorruptRecord": "_broken", **_DIALECT}
+    header = spark.read.csv(glob_literal(path), **options).schema
+    require_columns(header.names, OD_COLUMNS, path)
+    numbers = {name: whole_number(name) for name in ("objectid", "leg_id", *ZONE_PAIR)}
+    numbers |= {name: decimal_number(name) for name in COORDINATES}
+    faults = (f"WHEN {value} IS NULL AND trim({name}) NOT IN ('', 'NaN') THEN 'bad_{name}'" for name, value in numbers.items())
+    return spark.read.csv(glob_literal(path), header.add("_broken", "string"), **options).selectExpr(
+        *(f"{numbers.get(name, name)} AS {name}" for name in OD_COLUMNS),
+        f"CASE WHEN _broken IS NOT NULL THEN 'field_count' {' '.join(faults)} END AS reason",
     )
 
 
