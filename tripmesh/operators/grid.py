@@ -84,7 +84,7 @@ def cover_with_cells(
     shape = [*keys, "scale"]
     west, south, east, north = within
     edges = ring_edges(shapes.selectExpr(*shape, "explode(rings) AS ring"), shape)
-    touched = _edges_by_cell(edges).where(f"coalesce(cell_y >= {south} AND cell_y <= {north}, true)")
+    touched = edges_by_cell(edges).where(f"coalesce(cell_y >= {south} AND cell_y <= {north}, true)")
     # `opened` counts each edge that crosses the southern side of its grid row, in the first cell that it touches.
     outline = summarize(
         touched.repartition(tasks, *(spread_by or keys), "cell_y"),
@@ -102,7 +102,7 @@ def cover_with_cells(
     )
 
 
-def _edges_by_cell(edges: DataFrame) -> DataFrame:
+def edges_by_cell(edges: DataFrame) -> DataFrame:
     """Repeat each edge for the cells that it passes through, which in each row run from `first_x` to `last_x`."""
 
     def x_at(row: str, if_level: int) -> str:

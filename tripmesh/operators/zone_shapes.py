@@ -9,8 +9,8 @@ from tripmesh.functions import rings
 from tripmesh.functions.points import from_web_mercator
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators import od
-from tripmesh.operators.grid import EDGE_BOX, box_cells, cover_with_cells
-from tripmesh.operators.lookup import look_up
+from tripmesh.operators.grid import cover_with_cells, edges_by_cell
+from tripmesh.operators.lookup import salted_join
 from tripmesh.schemas import WEB_MERCATOR, WGS84
 from tripmesh.session import materialize, parallelism
 
@@ -23,8 +23,10 @@ _RING_FAULT = """CASE
     WHEN crosses_itself THEN 'self_crossing'
 END"""
 
-# Rings with more edges than this are cut into cells before their edges are compared.
+# Rings and cells with more edges than this are cut into smaller cells before their edges are compared.
 _SMALL_RING = 32
+# A crowded cell is cut into this many parts each way, up to this many times.
+_CUTS, _CUT_DEPTH = 8, 6
 
 
 def is_hole(ring: str) -> str:
@@ -69,29 +71,38 @@ def with_geometry(records: DataFrame) -> DataFrame:
 
 def reproject(records: DataFrame) -> DataFrame:
     """Records with a shape, their rings in EPSG:4326. `status` is 'kept', 'converted' or, without rings, 'refused'."""
-    converted = f"transform(rings, ring -> transform(ring, point -> {from_web_mercator('point')}))"
     return extend(
         records.where("rings IS NOT NULL").withColumnRenamed("srid", "source_srid"),
         status=f"CASE source_srid WHEN {WGS84} THEN 'kept' WHEN {WEB_MERCATOR} THEN 'converted' ELSE 'refused' END",
         n_points="bigint(size(flatten(rings)))",
-        rings=f"CASE source_srid WHEN {WGS84} THEN rings WHEN {WEB_MERCATOR} THEN {converted} END",
+        rings=rings_in_degrees("source_srid"),
     )
 
 
+def rings_in_degrees(srid: str) -> str:
+    """SQL for a record's rings in EPSG:4326; null if they are in a system that cannot be converted."""
+    converted = f"transform(rings, ring -> transform(ring, point -> {from_web_mercator('point')}))"
+    return f"CASE {srid} WHEN {WGS84} THEN rings WHEN {WEB_MERCATOR} THEN {converted} END"
+
+
 def with_status(records: DataFrame) -> DataFrame:
     """Add `status`: the first fault of a record's rings or id, or 'ok'. The records are read several times."""
     ids = summarize(records.where("centroidid IS NOT NULL"), ["file_name", "centroidid"], repeated="count(*) > 1")
     id_fault = "CASE WHEN centroidid IS NULL THEN 'no_id' WHEN repeated THEN 'repeated_id' END"
-    checked = records.join(_self_crossing(records), list(RECORD), "left")
-    return look_up(checked, ids.where("repeated"), ["file_name", "centroidid"], "left").selectExpr(
+    counted = salted_join(records, ids.where("repeated"), ["file_name", "centroidid"], "left", spread=RECORD)
+    return counted.join(_self_crossing(records), list(RECORD), "left").selectExpr(
         *records.columns, f"coalesce({_RING_FAULT}, {id_fault}, 'ok') AS status"
     )
 
 
+def with_ring_fault(records: DataFrame) -> DataFrame:
+    """Add `fault`: the first fault of a record's rings, or null. The records are read twice."""
+    return extend(records.join(_self_crossing(records), list(RECORD), "left"), fault=_RING_FAULT).drop("crosses_itself")
+
+
 def with_sound_rings(records: DataFrame) -> DataFrame:
     """The records whose rings have no fault, whatever their ids."""
-    checked = records.join(_self_crossing(records), list(RECORD), "left")
-    return checked.where(f"{_RING_FAULT} IS NULL").drop("crosses_itself")
+    return with_ring_fault(records).where("fault IS NULL").drop("fault")
 
 
 def count_leg_ends(lots: DataFrame, legs: DataFrame) -> DataFrame:
@@ -135,10 +146,11 @@ def _self_crossing(records: DataFrame) -> DataFrame:
     length = rings.total("transform(edges, e -> hypot(e.x2 - e.x1, e.y2 - e.y1))")
     large = extend(sized.where(f"last_at >= {_SMALL_RING}"), scale=f"size(edges) / (4 * {length})")
     nearby = summarize(
-        box_cells(large.selectExpr(*RECORD, "ring_at", "last_at", "scale", "inline(edges)"), EDGE_BOX, "scale"),
-        [*RECORD, "ring_at", "last_at", "cell_x", "cell_y"],
+        edges_by_cell(large.selectExpr(*RECORD, "ring_at", "last_at", "scale", "inline(edges)")),
+        [*RECORD, "ring_at", "last_at", "scale", "cell_x", "cell_y"],
         edges="collect_list(struct(at, x1, y1, x2, y2))",
     )
+    nearby = nearby.selectExpr(*RECORD, "last_at", f"explode({_uncrowded_edges()}) AS edges")
     columns = [*RECORD, "last_at", "edges"]
     groups = sized.where(f"last_at < {_SMALL_RING}").select(*columns).union(nearby.select(*columns))
 
@@ -150,3 +162,25 @@ def _self_crossing(records: DataFrame) -> DataFrame:
     meet = f"b.at > a.at + 1 AND b.at - a.at < last_at AND {reaches('a', 'b')} AND {reaches('b', 'a')}"
     crossing = extend(extend(groups, a="explode(edges)"), b="explode(edges)").where(meet)
     return crossing.selectExpr(*RECORD, "true AS crosses_itself").distinct()
+
+
+def _uncrowded_edges() -> str:
+    """SQL for the `edges` of a grid cell as several lists, such that any two edges that meet in it share a list.
+
+    A crowded cell is cut up, unless that would double the pairs to compare, as it does for a bundle of long edges.
+    """
+    near = [f"abs((e.{axis}1 + e.{axis}2) / 2 - part.{axis}) <= abs(e.{axis}2 - e.{axis}1) / 2 + part.reach" for axis in "xy"]
+    aside = f"abs({rings.side_of_edge('e', 'part.x', 'part.y')})"
+    touches = f"{' AND '.join(near)} AND {aside} <= part.reach * (abs(e.x2 - e.x1) + abs(e.y2 - e.y1))"
+    step = f"cell.width / {_CUTS}"
+    middles = f"""transform(sequence(0, {_CUTS**2 - 1}), number -> named_struct(
+        'x', cell.x + (number % {_CUTS} - {(_CUTS - 1) / 2}D) * {step},
+        'y', cell.y + (number div {_CUTS} - {(_CUTS - 1) / 2}D) * {step},
+        'reach', 0.501D * {step} + 1e-14 * (abs(cell.x) + abs(cell.y))))"""
+    parts = f"transform({middles}, part -> struct(part.x, part.y, {step} AS width, filter(cell.edges, e -> {touches}) AS edges))"
+    pairs = rings.total("transform(parts, part -> pow(size(part.edges), 2))")
+    cut = f"transform(array({parts}), parts -> IF({pairs} < 2 * pow(size(cell.edges), 2), parts, array(cell)))[0]"
+    whole = "array(struct((cell_x + 0.5D) / scale AS x, (cell_y + 0.5D) / scale AS y, 1 / scale AS width, edges))"
+    finer = f"flatten(transform(cells, cell -> IF(size(cell.edges) > {_SMALL_RING}, {cut}, array(cell))))"
+    refined = f"aggregate(sequence(1, {_CUT_DEPTH}), {whole}, (cells, depth) -> filter({finer}, cell -> size(cell.edges) > 1))"
+    return f"IF(size(edges) > {_SMALL_RING}, {refined}.edges, array(edges))"
