@@ -1,16 +1,17 @@
 """Delivered CSV files, from a table, a folder and a stream."""
 
-import csv
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from tests.builders import stored_rows, table
+from tests.builders import table
 from tests.compare import assert_same_rows, connect
+from tests.readers import stored_csv_legs
 from tripmesh import schemas
 from tripmesh.queries import files, jobs, sql, streams
 from tripmesh.sources import leg_csv
+from tripmesh.sources.delivery import Delivery
 
 HEADER = ",".join(schemas.LEG_COLUMNS)
 SHUFFLED = 'end_node_lng,"leg_id",start_time,start_node_lat,start_node_lng,end_node_lat'
@@ -66,7 +67,7 @@ def parse(request, spark, tmp_path, configure):
     def by_way_of_folder(delivered):
         leg_csv.unpack_files(delivered, str(tmp_path / "delivery"))
         assert [path.name for path in tmp_path.iterdir()] == ["delivery"]
-        return leg_csv.parse_folder(spark, str(tmp_path / "delivery"))
+        return leg_csv.parse_delivery(Delivery.in_folder(spark, str(tmp_path / "delivery")))
 
     return leg_csv.parse_files if request.param == "table" else by_way_of_folder
 
@@ -99,19 +100,7 @@ def test_shapes_of_odd_files(odd_files):
 
 @pytest.fixture(scope="module")
 def delivered_legs(larger_dir):
-    """The accepted lines according to Python's own CSV reader."""
-    legs = []
-    for file in stored_rows(larger_dir, "leg_csv_files"):
-        header, *lines = (file["csv_text"] or "").removeprefix(MARK).replace("\r\n", "\n").split("\n")
-        for line_no, line in enumerate(lines, start=2):
-            try:
-                fields = dict(zip(*csv.reader([header, line], strict=True), strict=True))
-                leg_id, time, *place = (fields[name] or None for name in schemas.LEG_COLUMNS)
-                numbers = [float(text) if text and text != "NaN" else None for text in place]
-                legs.append((file["file_name"], line_no, file["flow"], leg_id and int(leg_id), time, *numbers))
-            except (csv.Error, KeyError, ValueError):
-                continue
-    return sorted(legs)
+    return stored_csv_legs(larger_dir)
 
 
 @pytest.fixture(scope="module")

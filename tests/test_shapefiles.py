@@ -2,8 +2,8 @@
 
 import math
 import struct
+import time
 from collections import Counter
-from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.builders import box, dbf_bytes, leg, leg_table, plain, shp_bytes, stored_rows, table, zone_table
+from tests.builders import box, dbf_bytes, leg, leg_table, plain, shp_bytes, table, zone_table
 from tests.compare import assert_same_rows, connect
+from tests.readers import stored_records
 from tripmesh import schemas
 from tripmesh.kernels import shapefile
 from tripmesh.plans import ingest
 from tripmesh.queries import files, jobs, sql
 from tripmesh.sources import shapefiles
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.outputs import Output
 
 SHELL, HOLE = box(0, 0, 9, 9)[::-1], box(2, 2, 7, 7)
@@ -96,6 +98,18 @@ def test_each_fault_of_a_polygon_record(spark, tmp_path):
     assert quarantined(spark, tmp_path / "records").count() == 8
 
 
+def test_a_dense_arc_between_long_edges_is_checked_in_about_linear_time(spark, tmp_path):
+    def check(points):
+        ring = [(-100, -100), *((math.cos(at / points), math.sin(at / points)) for at in range(points)), (-100, -100)]
+        twisted = [*ring[:700], ring[701], ring[700], *ring[702:]]
+        delivered = table(spark, [zone_file("arc", [(1, [ring]), (2, [twisted])])], schemas.ZONE_SHAPEFILES)
+        started = time.monotonic()
+        assert_same_rows(ingest.screen_zone_shapes(delivered, str(tmp_path)).select("status"), [("ok",), ("self_crossing",)])
+        return time.monotonic() - started
+
+    assert 16 * check(2_000) > check(32_000)
+
+
 def test_small_reprojection_keeps_converts_and_refuses(spark, tmp_path):
     open_ring = [(0, 0), (math.pi * 6378137, math.asinh(1) * 6378137)]
     rows = [zone_file(str(srid), [(1, [open_ring]), (2, None)], srid) for srid in (None, 3857, 2227)]
@@ -137,33 +151,11 @@ def test_written_zones_come_back_from_several_files(spark, town, tmp_path):
         for row in rows.collect():
             yield row.layer, row.centroidid, len(row.geometry), brute_force.area(plain(row.geometry))
 
-    imported = ingest.import_zone_layers(spark, str(tmp_path / "export"), str(tmp_path / "import"))
+    imported = ingest.import_zone_layers(Delivery.in_folder(spark, str(tmp_path / "export")), str(tmp_path / "import")).zones
     assert_same_rows(described(imported), described(zones))
     assert imported.dtypes == zone_table(spark, []).dtypes
 
 
-def stored_records(folder, name):
-    """(file, record number, attributes, shape type, rings) for the undeleted records of whole files."""
-    for file in stored_rows(folder, name):
-        shp, dbf = file["shp"], file["dbf"]
-        if not shp or not dbf:
-            continue
-        count, header, width = struct.unpack("<I2H", dbf[4:12])
-        if len(shp) < 2 * int.from_bytes(shp[24:28]) or len(dbf) < header + count * width:
-            continue
-        fields = {dbf[at : at + 11].strip(b"\0").decode(): dbf[at + 16] for at in range(32, header - 1, 32)}
-        layout, rest = "c" + "".join(f"{size}s" for size in fields.values()), shp[100:]
-        for number, (flag, *values) in enumerate(struct.iter_unpack(layout, dbf[header:][: count * width]), start=1):
-            end = 8 + 2 * int.from_bytes(rest[4:8])
-            content, rest = rest[8:end], rest[end:]
-            parts = int.from_bytes(content[36:40], "little")
-            points = list(struct.iter_unpack("<2d", content[44 + 4 * parts if parts else 4 :]))
-            starts = struct.unpack_from(f"<{parts}i", content, 44) if parts else [0] * len(points)
-            rings = [points[a:b] for a, b in pairwise([*starts, len(points)])]
-            if flag != b"*":
-                yield file, number, dict(zip(fields, (value.decode().strip() for value in values))), content[0], rings
-
-
 def number(text):
     return float(text) if text.strip("*") else None
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 FLOWS = ("int_int", "int_ext", "ext_int")
+LAYERS = ("internal", "external", "analysis", "boundary")
 
 START = ("start_node_lng", "start_node_lat")
 END = ("end_node_lng", "end_node_lat")
@@ -34,6 +35,7 @@ BOUNDARIES = f"boundary_id bigint, area_name string, geometry {GEOMETRY}"
 LEG_CSV_FILES = "file_name string, flow string, csv_text string"
 LEG_SHAPEFILES = "file_name string, flow string, shp binary, shx binary, dbf binary"
 ZONE_SHAPEFILES = "file_name string, srid int, shp binary, shx binary, dbf binary"
+LAYER_SHAPEFILES = "file_name string, layer string, shp binary, shx binary, dbf binary, prj string, cpg string"
 OD_ARCHIVE = f"run_id bigint, side string, objectid bigint, {LEG_FIELDS}, centroidid_o string, centroidid_d string"
 MATRIX_ARCHIVE = "file_name string, run_id bigint, side string, csv_text string"
 

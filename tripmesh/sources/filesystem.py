@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.sql import totals
 
-_MISLEADING = re.compile(r"^[._]|\.(?!(csv|shp|shx|dbf|prj)$)")
+_MISLEADING = re.compile(r"^[._]|\.(?!(csv|shp|shx|dbf|prj|cpg)$)")
 
 
 class Folder:
@@ -34,6 +34,10 @@ class Folder:
         listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:])
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._root)
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._root).toString()
@@ -73,10 +77,9 @@ class Folder:
         self._files.setTimes(self._to_path(self._root, name), epoch_millis, -1)
 
 
-def path_segment(uri: str, position: int) -> str:
-    """SQL for a segment of a file's URI (-1 is its name), undoing Spark's escapes and those of `write_files`."""
-    on_disk = f"url_decode(replace(split_part({uri}, '/', {position}), '+', '%2B'))"
-    return f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})"
+def glob_literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and the like in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def write_files(files: DataFrame, folder: str) -> int:

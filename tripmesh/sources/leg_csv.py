@@ -4,15 +4,15 @@ Spark's CSV reader applies one column order to all files and has no line numbers
 from file to file, so lines are split here and each file's own header says where the columns are.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripmesh.functions.numbers import decimal_number, integer, is_blank
 from tripmesh.functions.sql import extend, literal, summarize
-from tripmesh.operators.lookup import look_up
+from tripmesh.operators.lookup import salted_join
 from tripmesh.schemas import COORDINATES, LEG_COLUMNS, LEG_FIELDS
-from tripmesh.session import materialize, parallelism
+from tripmesh.session import materialize
 from tripmesh.sources import text_lines
-from tripmesh.sources.filesystem import write_files
+from tripmesh.sources.delivery import Delivery, unpack
 
 SCREENED_LINES = f"file_name string, line_no bigint, flow string, {LEG_FIELDS}, line string, reason string"
 
@@ -30,9 +30,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     return _parse_lines(text_lines.chunk_lines(_read_header(text_lines.text_chunks(files, ["flow"]))))
 
 
-def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_files` for the files under `<folder>/<flow>/`, which may be of any size."""
-    return _parse_lines(text_lines.folder_lines(spark, folder, _read_header))
+def parse_delivery(delivery: Delivery) -> DataFrame:
+    """`parse_files` for delivered files, which may be of any size."""
+    return _parse_lines(text_lines.delivered_lines(delivery, _read_header))
 
 
 def screened_lines(parsed: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def file_shapes(files: DataFrame) -> DataFrame:
         rejected_rows="count_if(line_no > 1 AND reason IS NOT NULL)",
     )
     digests = materialize(files.selectExpr("file_name", "sha2(coalesce(csv_text, ''), 256) AS digest"))
-    copies = look_up(digests, summarize(digests, ["digest"], original="min(file_name)"), ["digest"])
+    copies = salted_join(digests, summarize(digests, ["digest"], original="min(file_name)"), ["digest"])
     return shapes.join(copies, "file_name").selectExpr(
         *shapes.columns, "IF(n_rows > 0, nullif(original, file_name), NULL) AS same_as"
     )
@@ -60,8 +60,7 @@ def file_shapes(files: DataFrame) -> DataFrame:
 
 def unpack_files(files: DataFrame, folder: str) -> int:
     """Restore a table of whole files to the delivery folder that it came from; returns their number."""
-    contents = files.selectExpr("flow AS subfolder", "file_name", "binary(coalesce(csv_text, '')) AS content")
-    return write_files(contents.repartition(parallelism(files.sparkSession), "file_name"), folder)
+    return unpack(files, "flow", {"": "coalesce(csv_text, '')"}, folder)
 
 
 def _fields(line: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,8 @@ from tripmesh.kernels import shapefile
 from tripmesh.operators.ordering import with_running_total
 from tripmesh.schemas import RINGS, WEB_MERCATOR, WGS84, require_wgs84
 from tripmesh.session import parallelism
+from tripmesh.sources.delivery import SHAPEFILE_MEMBERS, Delivery, any_case, file_path, unpack
 from tripmesh.sources.filesystem import write_files
-from tripmesh.sources.text_lines import delivered_file
-
-MEMBERS = ("shp", "shx", "dbf")
 
 # Field names are cut to ten characters on export. These are the stored forms of the coordinate columns.
 TRUNCATED_NAMES = {
@@ -33,6 +31,9 @@ WGS84_PRJ = (
     'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433],AUTHORITY["EPSG",4326]]'
 )
 
+# The coordinate systems that can be used, by the first name in a prj member.
+_SYSTEMS = {"GCS_WGS_1984": WGS84, "WGS 84": WGS84, "WGS_1984_Web_Mercator_Auxiliary_Sphere": WEB_MERCATOR}
+
 _SHAPE_NAMES = {
     shapefile.NULL_SHAPE: "none",
     shapefile.POINT: "point",
@@ -43,42 +44,42 @@ _SMALLEST_FILE_BYTES = 256 << 10
 _RECORD_FIELDS = f"record_no bigint, shape_type int, rings {RINGS}, attributes map<string,binary>, reason string"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The shapefiles under a folder as a table. `flow` is the name of a file's own subfolder.
+def read_delivery(delivery: Delivery) -> DataFrame:
+    """Delivered shapefiles as a table. Members belong together if their paths differ in the extension alone.
 
     `srid` comes from the prj member: null without one, and 0 for a system that is not recognised.
     """
-    members = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf,prj}")
-    files = summarize(
-        members.selectExpr(*delivered_file("_metadata.file_path"), "content"),
-        ["left(file_name, length(file_name) - 4) AS file_name", "flow"],
-        **{kind: f"first(content) FILTER (WHERE endswith(file_name, '{kind}'))" for kind in (*MEMBERS, "prj")},
+    contents = delivery.spark.read.load(
+        delivery.patterns(), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{any_case(SHAPEFILE_MEMBERS)}"
     )
-    srid = rf"""coalesce(
-        try_cast(regexp_extract(string(prj), r'"EPSG", *"?(\d+)"?]]\s*\z', 1) AS int),
-        CASE
-            WHEN string(prj) RLIKE 'Web_Mercator|Pseudo-Mercator' THEN {WEB_MERCATOR}
-            WHEN string(prj) RLIKE r'^GEOGCS\["(GCS_WGS_1984|WGS 84)"' THEN {WGS84}
-            WHEN prj IS NOT NULL THEN 0
-        END)"""
-    return extend(files, srid=srid).drop("prj")
-
-
-def unpack_files(files: DataFrame, folder: str, subfolder: str = "flow", members: Sequence[str] = MEMBERS) -> int:
-    """Write a table of shapefiles out as `<folder>/<subfolder>/<file_name>.<member>`."""
-    stacked = ", ".join(f"file_name || '.{member}', {member}" for member in members)
-    contents = files.repartition(parallelism(files.sparkSession), "file_name").selectExpr(
-        f"{subfolder} AS subfolder", f"stack({len(members)}, {stacked}) AS (file_name, content)"
+    listed = extend(delivery.files(), member="lower(substring_index(path, '.', -1))").where(f"member IN {SHAPEFILE_MEMBERS}")
+    members = listed.join(contents.selectExpr(f"{file_path()} AS path", "content"), "path", "left")
+    files = summarize(
+        members,
+        ["left(path, length(path) - 4) AS stem", "left(file_name, length(file_name) - 4) AS file_name", "flow"],
+        **{kind: f"max(coalesce(content, X'')) FILTER (WHERE member = '{kind}')" for kind in SHAPEFILE_MEMBERS},
     )
-    return write_files(contents.where("content IS NOT NULL"), folder)
+    system = """regexp_extract(string(prj), '"([^"]*)"', 1)"""
+    srid = f"IF(prj IS NULL, NULL, int(coalesce({literal(_SYSTEMS)}[{system}], 0)))"
+    return extend(files, srid=srid, cpg="string(cpg)").drop("stem", "prj")
+
+
+def unpack_files(files: DataFrame, folder: str, subfolder: str = "flow") -> int:
+    """Restore a table of shapefiles to a delivery folder. A file without any member is kept as an empty index."""
+    contents = {f".{member}": member for member in SHAPEFILE_MEMBERS if member in files.columns}
+    return unpack(files, subfolder, contents | {".shx": "coalesce(shx, X'')"}, folder)
 
 
 def read_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per undeleted record with its `rings` and trimmed `attributes`, or one with a `reason` per damaged file.
 
     A task only frames the records of a file. They are then spread, so that many tasks share a large file.
+
+    If the table has a `cpg` column, text is UTF-8 where that says so, and else ISO-8859-1; what cannot be decoded is
+    null. Without the column, text is UTF-8 wherever it is valid as such.
     """
-    carried = files.select("file_name", *keep).schema
+    declared = ["cpg"] if "cpg" in files.columns else []
+    carried = files.select("file_name", *keep, *declared).schema
     fields = f"{carried.toDDL()}, {_RECORD_FIELDS}"
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
@@ -88,7 +89,8 @@ def read_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
                 yield from _frame_file(batch.slice(row, 1).to_pylist()[0], schema)
 
     framed = files.select(*carried.names, "shp", "dbf").mapInArrow(frame, fields)
-    text = "IF(is_valid_utf8(string(raw)), string(raw), decode(raw, 'ISO-8859-1'))"
+    is_utf8 = "cpg = 'UTF-8'" if declared else "is_valid_utf8(string(raw))"
+    text = f"IF({is_utf8}, try_validate_utf8(string(raw)), decode(raw, 'ISO-8859-1'))"
     return extend(
         framed.repartition(parallelism(files.sparkSession), "file_name", "record_no"),
         attributes=rf"transform_values(attributes, (name, raw) -> nullif(btrim({text}, ' \u0000'), ''))",
@@ -150,7 +152,9 @@ def write_zones(zones: DataFrame, attributes: dict[str, str], folder: str, file_
     files = placed.repartitionById(tasks, "file_no").groupBy("layer", "file_no").applyInArrow(
         _encode_file, "layer string, file_name string, shp binary, shx binary, dbf binary"
     )
-    unpack_files(extend(files, prj=f"binary({literal(WGS84_PRJ)})"), folder, "layer", (*MEMBERS, "prj"))
+    contents = {"shp": "shp", "shx": "shx", "dbf": "dbf", "prj": f"binary({literal(WGS84_PRJ)})"}
+    stacked = ", ".join(f"file_name || '.{member}', {content}" for member, content in contents.items())
+    write_files(files.selectExpr("layer AS subfolder", f"stack(4, {stacked}) AS (file_name, content)"), folder)
 
 
 def _attribute(name: str) -> str:

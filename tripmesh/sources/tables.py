@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "leg_csv_files": schemas.LEG_CSV_FILES,
     "leg_shapefiles": schemas.LEG_SHAPEFILES,
     "zone_shapefiles": schemas.ZONE_SHAPEFILES,
+    "layer_shapefiles": schemas.LAYER_SHAPEFILES,
     "od_archive": schemas.OD_ARCHIVE,
     "matrix_archive": schemas.MATRIX_ARCHIVE,
 }

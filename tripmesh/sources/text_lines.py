@@ -1,14 +1,13 @@
-"""Numbered lines of text files, from a table of whole files or from a folder."""
+"""Numbered lines of text files, from a table of whole files or from a delivery."""
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.session import materialize, parallelism
-from tripmesh.sources.filesystem import path_segment
+from tripmesh.sources.delivery import Delivery, file_path
 
 LINES_PER_CHUNK = 1_000
 MAX_BROADCAST_SPLITS = 500_000
@@ -39,8 +38,8 @@ def chunk_lines(chunks: DataFrame) -> DataFrame:
     return extend(lines, line_no=f"chunk_no * {LINES_PER_CHUNK}L + line_no + 1").drop("lines", "chunk_no")
 
 
-def folder_lines(spark: SparkSession, folder: str, read_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The `file_name`, `flow`, `line_no` and `line` of every line under `<folder>/<flow>/`.
+def delivered_lines(delivery: Delivery, read_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `file_name`, `flow`, `line_no` and `line` of every line in a delivery.
 
     Files of any size are read in splits. An empty file gives one empty line and has a null header.
 
@@ -48,7 +47,7 @@ def folder_lines(spark: SparkSession, folder: str, read_header: Callable[[DataFr
         read_header: Derives further columns from `header`. It runs once per split, not once per line.
     """
     split = ["file_path", "file_block_start"]
-    lines = _read_lines(spark, folder).selectExpr(
+    lines = delivery.spark.read.text(delivery.patterns(), lineSep="\n", recursiveFileLookup=True).selectExpr(
         *(f"_metadata.{name}" for name in split),
         "monotonically_increasing_id() AS position",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
@@ -58,27 +57,12 @@ def folder_lines(spark: SparkSession, folder: str, read_header: Callable[[DataFr
     in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
     filled = measured.selectExpr(
         *split,
-        *delivered_file("file_path"),
+        f"{file_path('file_path')} AS path",
         f"first(first_line) {in_file} AS header",
         f"sum(size) {in_file} - size + 1 - start AS shift",
     )
-    splits = materialize(read_header(list_delivery(spark, folder).join(filled, ["file_name", "flow"], "full")))
+    splits = materialize(read_header(delivery.files().join(filled, "path", "left").drop("path")))
     lookup = F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits.hint("merge")
     numbered = extend(lines.join(lookup, split), line_no="position + shift")
     empty = extend(splits.where("file_path IS NULL"), line_no="1L", line="''")
     return numbered.unionByName(empty, allowMissingColumns=True).drop(*split, "position", "shift")
-
-
-def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `flow` of all files in a delivery folder, even the empty ones that scans skip."""
-    paths = pa.table({"path": pa.array(_read_lines(spark, folder).inputFiles(), pa.string())})
-    return spark.createDataFrame(paths).selectExpr(*delivered_file("path"))
-
-
-def delivered_file(path: str) -> list[str]:
-    """SQL for the `file_name` and `flow` of a file that lies at `<folder>/<flow>/<file_name>`."""
-    return [f"{path_segment(path, -1)} AS file_name", f"{path_segment(path, -2)} AS flow"]
-
-
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
