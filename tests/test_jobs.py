@@ -2,18 +2,21 @@
 
 import csv
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import NOON, arrow_table, box, leg
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, published
 from tripmesh import cli, schemas
+from tripmesh.operators import ordering
 from tripmesh.operators.matrix import wide_lines
 from tripmesh.plans import od_job
-from tripmesh.plans.comparison import FlowFiles
+from tripmesh.plans.comparison import FlowFiles, compare_flows
 from tripmesh.plans.od_job import OdJob
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.matrix_csv import write_matrix_lines
 from tripmesh.sources.outputs import Output
 
@@ -97,6 +100,20 @@ def test_a_stopped_run_resumes_and_a_finished_one_is_replaced(spark, inputs, tmp
     assert "".join(parts(job.files("int_int").od_matrix)) == MATRIX
 
 
+def test_placeholder_dates_keep_their_buckets_and_all_flows_are_cut_once(spark, inputs, tmp_path, monkeypatch):
+    old = [leg(no, (3, 3), (3, 3), f"{year:04d}-01-01 00:00:00") for no, year in enumerate((1, 1753))]
+    pq.write_table(arrow_table(old, schemas.LEGS), tmp_path / "legs")
+    cuts, cut_points = [], ordering.cut_points
+    monkeypatch.setattr(ordering, "cut_points", lambda *arguments: cuts.append(arguments) or cut_points(*arguments))
+    job = OdJob(spark, str(tmp_path / "output"))
+    job.run_on_table(str(tmp_path / "legs"), inputs[1])
+    assert len(cuts) == 1
+    assert_same_rows(job.written_matrix("int_int").select("bucket_utc"), [(datetime(year, 1, 1),) for year in (1, 1753)])
+
+    own = {flow: job.files(flow) for flow in ("int_int", "int_ext")}
+    assert_same_rows(compare_flows(spark, own, own, str(tmp_path / "check")).select("reason"), [("equal",)] * 4)
+
+
 def test_wrong_inputs_are_refused_before_any_write(spark, inputs, town, tmp_path):
     pq.write_table(pq.read_table(inputs[0]).drop_columns("end_node_lat"), tmp_path / "narrow")
     schemas.with_srid(town, 3857).write.parquet(str(tmp_path / "metres"))
@@ -119,7 +136,9 @@ def test_expected_files_give_verdicts_without_stopping_the_job(spark, inputs, fi
     with caplog.at_level(logging.INFO, "tripmesh"):
         cli.main([*arguments.split(), "--flows", "int_int", "ext_int"])
     verdicts = spark.read.parquet(Output(spark, f"{output}/int_int_check/verdicts").folder())
-    assert_same_rows(verdicts.drop("flow"), [("od_table", 1, 6, 9, 9, 5, False), ("od_matrix", 3, 3, 2, 2, 0, True)])
+    judged = [("od_table", 1, 6, 9, 9, 5, 0, "different", False), ("od_matrix", 3, 3, 2, 2, 0, 0, "equal", True)]
+    assert_same_rows(verdicts.drop("flow"), judged)
+    assert_same_rows(published(spark, output / "ext_int_check/verdicts").select("reason"), [("missing_side",)] * 2)
     assert "ext_int: the expected files cannot be read" in caplog.text
     assert Output(spark, f"{output}/summary").exists()
 
@@ -129,7 +148,8 @@ def test_a_misnamed_flow_folder_is_reported(spark, inputs, tmp_path, caplog):
         (tmp_path / "legs" / flow).mkdir(parents=True)
         (tmp_path / "legs" / flow / "a.csv").write_text(",".join(schemas.LEG_COLUMNS) + f"\n1,{NOON},3,3,3,3")
     job = OdJob(spark, str(tmp_path / "output"), ["int_int"])
-    assert_same_rows(job.run_on_csv_folder(str(tmp_path / "legs"), inputs[1]).select("legs", "trips"), [(1, 1)])
+    summary = job.run_on_csv_files(Delivery.in_folder(spark, str(tmp_path / "legs")), inputs[1])
+    assert_same_rows(summary.select("legs", "trips"), [(1, 1)])
     assert "1 legs are in the unknown flow internal" in caplog.text
 
 

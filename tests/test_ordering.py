@@ -34,6 +34,12 @@ def test_positions_are_gapless_ordered_and_spread(rows, groups):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 5
 
 
+def test_more_rows_get_more_blocks(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 25)
+    blocks = ordering.Blocks.cut(rows, ["g"], ["key"])
+    assert blocks.count == 41 and blocks.spans.where("last_position - first_position >= 26").isEmpty()
+
+
 def test_unwanted_blocks_are_skipped(rows):
     numbered = ordering.with_position(rows, ["g"], ["key"], "n", max_groups=2, wanted="last_position = group_size")
     kept = [row.n for row in numbered.where("g = 'big'").collect()]

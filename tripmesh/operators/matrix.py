@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import od
-from tripmesh.operators.ordering import with_position
-from tripmesh.schemas import CELL_KEY, FLOWS, ZONE_PAIR
+from tripmesh.schemas import CELL_KEY, ZONE_PAIR
 from tripmesh.session import materialize
 
 # The text of a `wide_rows` row. Zeros are written as runs, so the cost follows the non-zero cells.
@@ -82,9 +81,50 @@ def wide_rows(cells: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 
 def wide_lines(cells: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Each flow's wide matrix as numbered lines of CSV text: three headers, then a line per zone pair."""
-    rows = materialize(wide_rows(cells, clock))
-    numbered = materialize(with_position(rows, ["flow"], LINE_ORDER, "line_no", max_groups=len(FLOWS)))
-    return numbered.selectExpr("flow", "line_no", f"{LINE_TEXT} AS line_text")
+    origins = summarize(cells, ["flow", "centroidid_o"], pairs="count(DISTINCT centroidid_d)")
+    offsets = extend(origins, above="3 + sum(pairs) OVER (PARTITION BY flow ORDER BY centroidid_o) - pairs")
+    rows = wide_rows(cells, clock).join(offsets, ["flow", "centroidid_o"], "left").repartitionByRange("flow", "centroidid_o")
+    place = "row_number() OVER (PARTITION BY flow, centroidid_o ORDER BY centroidid_d, header_no)"
+    return materialize(rows.selectExpr("flow", f"coalesce(above, 0) + {place} AS line_no", f"{LINE_TEXT} AS line_text"))
+
+
+def dated_table(cells: DataFrame, flow: str, clock: Clock = PACIFIC) -> DataFrame:
+    """One flow's matrix with a row per zone pair, and a zero-filled column per interval in which the flow has a trip.
+
+    Columns are named by their labels and ordered by instant. The cells are read twice, so they should be stored or
+    materialised. Only the labels are fetched, and the zeros are filled in after the shuffle.
+    """
+    cells = cells.where(f"flow = {literal(flow)}")
+    intervals = cells.select("bucket_utc").distinct().selectExpr("bucket_utc", clock.label("bucket_utc")).collect()
+    fields = ", ".join(f"`{name}` bigint" for name in (*ZONE_PAIR, *(label for _, label in sorted(intervals))))
+    lines = wide_rows(cells, clock).where("header_no IS NULL")
+    return lines.selectExpr(f"inline(array(from_csv({LINE_TEXT}, '{fields}', map('maxColumns', '{len(intervals) + 3}'))))")
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """For each interval column of a `dated_table` its place, name, cells, zeros and sum, and its busiest zone pair."""
+    labels = table.columns[len(ZONE_PAIR) :]
+    counts = f"CAST(array({', '.join(f'`{label}`' for label in labels)}) AS array<bigint>)"
+    cells = table.selectExpr(*ZONE_PAIR, f"posexplode({counts}) AS (at, trips)")
+    # Most cells are zeros, which are counted first so that they need not be sorted.
+    unless_zero = [f"IF(trips = 0, NULL, {name}) AS {name}" for name in ZONE_PAIR]
+    columns = summarize(
+        summarize(cells, ["at", "trips", *unless_zero], cells="count(*)"),
+        ["at"],
+        zone_pairs="sum(cells)",
+        zero_cells="sum(IF(trips = 0, cells, 0))",
+        trips="sum(trips)",
+        top="min(struct(-trips AS ranking, centroidid_o, centroidid_d))",
+    )
+    return columns.selectExpr(
+        "at + 1L AS column_no",
+        f"split({literal(','.join(labels))}, ',')[at] AS dt_15",
+        "zone_pairs",
+        "zero_cells",
+        "trips",
+        "-top.ranking AS max_trips",
+        *(f"top.{name} AS top_{name}" for name in ZONE_PAIR),
+    )
 
 
 def pivot_intervals(cells: DataFrame, labels: Sequence[str], clock: Clock = PACIFIC) -> DataFrame:

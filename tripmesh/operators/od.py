@@ -7,13 +7,17 @@ as one match with a null id. A trip is an OD row with both ids and a readable st
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmesh.functions.numbers import nan_as_null
-from tripmesh.functions.sql import computed_once, extend, literal
+from tripmesh.functions.sql import computed_once, extend, literal, totals
 from tripmesh.functions.time import PACIFIC, Clock
-from tripmesh.operators.ordering import with_position
+from tripmesh.operators.grid import MAX_BROADCAST_BYTES
+from tripmesh.operators.lookup import salted_join
+from tripmesh.operators.ordering import Blocks
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.schemas import COORDINATES, END, FLOWS, OD_COLUMNS, START
+from tripmesh.session import materialize
 
 ORIGIN_LAYER = "IF(flow = 'ext_int', 'external', 'internal')"
 DESTINATION_LAYER = "IF(flow = 'int_ext', 'external', 'internal')"
@@ -42,10 +46,14 @@ def leg_ends(legs: DataFrame, *keep: str) -> DataFrame:
 
 def number_legs(legs: DataFrame, wanted: str | None = None) -> DataFrame:
     """Add `objectid`, a leg's position from 1 within its flow by `arrival_no`, replacing any stored one."""
-    numbered = with_position(
-        legs.drop("objectid"), ["flow"], ["arrival_no"], "objectid", max_groups=len(FLOWS), wanted=wanted
-    )
-    return numbered.drop("group_size")
+    return _cut_legs(legs).numbered("objectid", len(FLOWS), wanted).drop("group_size")
+
+
+def number_and_count_legs(legs: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """`number_legs` for several jobs that each take one flow, and the size of each flow, from a single pass."""
+    blocks = _cut_legs(legs).measured()
+    sizes = blocks.spans.where("first_position = 1").select("flow", "group_size")
+    return blocks.numbered("objectid", len(FLOWS)).drop("group_size"), dict(sizes.collect())
 
 
 def locate_legs(legs: DataFrame, index: ZoneIndex, layer: str | None = None) -> DataFrame:
@@ -72,11 +80,39 @@ def tag_legs(legs: DataFrame, index: ZoneIndex, layer: str | None = None) -> Dat
 
 def od_table(legs: DataFrame, index: ZoneIndex) -> DataFrame:
     """The flow and the nine OD columns. Each flow's rows come in `objectid` order."""
-    rows = tag_legs(number_legs(legs), index).select("flow", *OD_COLUMNS)
-    # Numbering leaves the legs in order, and only a shuffled zone join disturbs that.
+    return od_rows_in_order(number_legs(legs), index)
+
+
+def od_rows_in_order(numbered: DataFrame, index: ZoneIndex) -> DataFrame:
+    """`od_table` for legs that have their `objectid` and come in its order."""
+    rows = tag_legs(numbered, index).select("flow", *OD_COLUMNS)
+    # Only a shuffled zone join disturbs the order.
     return rows if index.is_broadcast else rows.orderBy("flow", "objectid")
 
 
+def with_zone_attributes(
+    located: DataFrame, records: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Like `pair_matches`, but with all columns of the matched `records`, as `<name>_o` and `<name>_d`.
+
+    The suffixes keep a zone's own columns, such as its OBJECTID, apart from the leg's. An unmatched end has nulls.
+
+    Args:
+        records: One row per `feature_id`, with any attributes.
+    """
+    size = totals(records, size="sum(octet_length(CAST(struct(*) AS string)))", rows="count(*)")
+    is_small = (size.size or 0) + 16 * size.rows * (len(records.columns) + 4) <= max_broadcast_bytes
+    rows = located
+    for end, matches in (("o", "origins"), ("d", "destinations")):
+        key, described = f"feature_id_{end}", records.toDF(*(f"{name}_{end}" for name in records.columns))
+        rows = extend(rows, **{key: f"explode_outer({matches}.feature_id)"}).drop(matches)
+        if is_small:
+            rows = rows.join(F.broadcast(described), key, "left")
+        else:
+            rows = salted_join(materialize(rows), described, [key], "left", spread=["arrival_no"])
+    return rows
+
+
 def with_bucket(legs: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Add `bucket_utc`, the interval in which a leg starts; null if its time is unreadable."""
     return extend(legs, bucket_utc=computed_once(clock.start_bucket()))
@@ -130,3 +166,7 @@ def lookup_rows(legs: DataFrame, index: ZoneIndex, labels: Sequence[int]) -> Dat
     numbered = number_legs(legs, wanted=f"exists({positions}, p -> first_position <= p AND p <= last_position)")
     found = tag_legs(numbered.where(f"array_contains({positions}, objectid)"), index)
     return found.selectExpr("flow", "objectid - 1 AS row_label", *OD_COLUMNS)
+
+
+def _cut_legs(legs: DataFrame) -> Blocks:
+    return Blocks.cut(legs.drop("objectid"), ["flow"], ["arrival_no"])

@@ -8,14 +8,16 @@ Blocks are cut on the first order column. If that has many ties, order by a stru
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, literal, summarize
-from tripmesh.session import parallelism
+from tripmesh.session import materialize, parallelism
 
+ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 65_536
 MAX_BROADCAST_SUMMARIES = 1_000_000
 
@@ -23,20 +25,23 @@ _SAMPLES_PER_BLOCK = 100
 _MOST_SAMPLES = 1_000_000
 
 
-def cut_points(rows: DataFrame, column: str, blocks: int) -> list:
+def cut_points(rows: DataFrame, column: str, blocks: int, count: int | None = None) -> list:
     """Up to `blocks - 1` ascending values that cut a column into ranges of similar row counts.
 
     They come from a sample of bounded size. Which values it holds affects the balance and nothing else.
+
+    Args:
+        count: The number of rows, if it is known.
     """
     wanted = min(_SAMPLES_PER_BLOCK * blocks, _MOST_SAMPLES)
-    sampled = rows.select(column).sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    sampled = rows.select(column).sample(min(wanted / max(count or rows.count(), 1), 1.0), seed=0)
     values = sorted((row[0] for row in sampled.collect() if row[0] is not None), key=_sort_key)
     return list(dict.fromkeys(values[len(values) * block // blocks] for block in range(blocks if values else 0)))[1:]
 
 
-def with_block(rows: DataFrame, column: str, blocks: int, into: str) -> tuple[DataFrame, int]:
+def with_block(rows: DataFrame, column: str, blocks: int, into: str, count: int | None = None) -> tuple[DataFrame, int]:
     """Add the number, from 0, of the range that holds each value. Also returns how many ranges there are."""
-    cuts = cut_points(rows, column, blocks) if blocks > 1 else []
+    cuts = cut_points(rows, column, blocks, count) if blocks > 1 else []
     blocked = extend(rows, **{into: "0", "_cuts": literal(cuts, f"array<{dict(rows.dtypes)[column]}>")})
     # A binary search with one projection per step, which unlike a lambda is compiled with the rest of the stage.
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
@@ -44,6 +49,42 @@ def with_block(rows: DataFrame, column: str, blocks: int, into: str) -> tuple[Da
     return blocked.drop("_cuts"), len(cuts) + 1
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Rows cut into `count` blocks, and the `spans` of positions that each block holds of each group."""
+
+    rows: DataFrame
+    count: int
+    spans: DataFrame
+    groups: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def cut(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> "Blocks":
+        """Cut rows by columns that together are unique within a group."""
+        blocked, count = _in_blocks(rows, order)
+        spans = extend(
+            summarize(blocked, [*groups, "_block"], _size="count(*)"),
+            first_position=f"sum(_size) {_over(groups, '_block')} - _size + 1",
+            last_position=f"sum(_size) {_over(groups, '_block')}",
+            group_size=f"sum(_size) {_over(groups)}",
+        )
+        return cls(blocked, count, spans, groups, order)
+
+    def measured(self) -> "Blocks":
+        """The same blocks with their spans computed, so that several jobs can share them."""
+        return replace(self, spans=materialize(self.spans))
+
+    def numbered(self, into: str, max_groups: int, wanted: str | None = None) -> DataFrame:
+        """See `with_position`."""
+        keys, spans = [*self.groups, "_block"], self.spans.where(wanted or "true")
+        if max_groups * self.count <= MAX_BROADCAST_SUMMARIES:
+            spans = F.broadcast(spans)
+        ranged = self.rows.join(spans, keys).repartitionById(self.count, "_block")
+        position = f"first_position - 1 + row_number() {_over(keys, *self.order)} AS {into}"
+        return ranged.selectExpr(*self.rows.drop("_block").columns, position, "group_size")
+
+
 def with_position(
     rows: DataFrame,
     groups: Sequence[str],
@@ -62,21 +103,7 @@ def with_position(
         wanted: A condition on `first_position`, `last_position` and `group_size`. Blocks that fail it
             are skipped before the shuffle, for callers that will keep only some positions.
     """
-    blocked, blocks = _in_blocks(rows, order)
-    keys = [*groups, "_block"]
-    spans = extend(
-        summarize(blocked, keys, _size="count(*)"),
-        first_position=f"sum(_size) {_over(groups, '_block')} - _size + 1",
-        last_position=f"sum(_size) {_over(groups, '_block')}",
-        group_size=f"sum(_size) {_over(groups)}",
-    )
-    if wanted:
-        spans = spans.where(wanted)
-    if max_groups * blocks <= MAX_BROADCAST_SUMMARIES:
-        spans = F.broadcast(spans)
-    ranged = blocked.join(spans, keys).repartitionById(blocks, "_block")
-    position = f"first_position - 1 + row_number() {_over(keys, *order)} AS {into}"
-    return ranged.selectExpr(*rows.columns, position, "group_size")
+    return Blocks.cut(rows, groups, order).numbered(into, max_groups, wanted)
 
 
 def with_running_total(
@@ -109,7 +136,10 @@ def _sort_key(value: Any) -> Any:
 
 
 def _in_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    return with_block(rows, order[0], min(parallelism(rows.sparkSession), MAX_BLOCKS), "_block")
+    """Enough blocks to keep each small, and at least one per task."""
+    count = rows.count()
+    blocks = max(parallelism(rows.sparkSession), count // ROWS_PER_BLOCK + 1)
+    return with_block(rows, order[0], min(blocks, MAX_BLOCKS), "_block", count)
 
 
 def _over(keys: Sequence[str], *order: str, until: str = "CURRENT ROW") -> str:

@@ -18,7 +18,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripmesh import schemas
@@ -28,11 +27,12 @@ from tripmesh.operators import matrix, od
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.plans import ingest
 from tripmesh.plans.comparison import FlowFiles, compare_flows
-from tripmesh.session import run_together
+from tripmesh.session import materialize, run_together
 from tripmesh.sources import leg_csv, shapefiles
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.filesystem import Folder
-from tripmesh.sources.matrix_csv import read_matrix_csv, write_matrix_csv
-from tripmesh.sources.od_csv import read_written_od_csv, write_od_csv
+from tripmesh.sources.matrix_csv import write_matrix_csv
+from tripmesh.sources.od_csv import read_written_flows, write_od_csv
 from tripmesh.sources.outputs import Output, publish_table
 from tripmesh.sources.tables import read_checked_table
 
@@ -48,12 +48,18 @@ _SUMMARY = (
 )
 _IS_CELL = f"{od.IS_ZONED} AND bucket_utc IS NOT NULL"
 
+# Legs in the order of their `objectid`, and how many each flow has.
+_NumberedLegs = tuple[DataFrame, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class OdJob:
     """Runs chosen flows into one output folder, and reads the results back.
 
+    Each way to run it takes the `zones` as the path of a zone table or as delivered shapefiles, and returns the summary.
+
     Attributes:
+        output: Also takes what is quarantined from delivered files, and the zones imported from shapefiles.
         expected: For any of the flows, files to compare its outputs with. A mismatch is only reported.
     """
 
@@ -67,63 +73,79 @@ class OdJob:
         if not self.flows or not set(self.flows) <= set(schemas.FLOWS):
             raise ValueError(f"flows must be among {', '.join(schemas.FLOWS)}")
 
-    def run_on_table(self, legs_path: str, zones_path: str) -> DataFrame:
-        """Run on a Parquet table of legs and return the summary."""
-        return self._run(legs_path, zones_path, lambda: read_checked_table(self.spark, legs_path, schemas.LEGS))
+    def run_on_table(self, legs_path: str, zones: str | Delivery) -> DataFrame:
+        """Run on a Parquet table of legs."""
+        legs = read_checked_table(self.spark, legs_path, schemas.LEGS)
+        return self._run([legs_path], zones, lambda: od.number_and_count_legs(legs))
+
+    def run_on_csv_files(self, delivery: Delivery, zones: str | Delivery) -> DataFrame:
+        """Run on CSV files, numbering legs by file name and line."""
+
+        def read_legs() -> _NumberedLegs:
+            legs = ingest.load_leg_csv(leg_csv.parse_delivery(delivery), self.output)
+            return od.number_and_count_legs(extend(legs, arrival_no="struct(file_name, line_no)"))
+
+        return self._run([delivery], zones, read_legs)
 
-    def run_on_csv_folder(self, folder: str, zones_path: str) -> DataFrame:
-        """Run on the CSV files under `<folder>/<flow>/`, numbering legs by file name and line."""
+    def run_on_shapefiles(self, delivery: Delivery, zones: str | Delivery) -> DataFrame:
+        """Run on leg shapefiles, numbering legs by file name and record."""
 
-        def read_legs() -> DataFrame:
-            legs = ingest.load_leg_csv(leg_csv.parse_folder(self.spark, folder), self.output)
-            return extend(legs, arrival_no="struct(file_name, line_no)")
+        def read_legs() -> _NumberedLegs:
+            legs = ingest.load_leg_shapefiles(shapefiles.read_delivery(delivery), self.output)
+            return od.number_and_count_legs(extend(legs, arrival_no="struct(file_name, record_no)"))
 
-        return self._run(folder, zones_path, read_legs)
+        return self._run([delivery], zones, read_legs)
 
-    def run_on_shapefile_folder(self, folder: str, zones_path: str) -> DataFrame:
-        """Run on the shapefiles under `<folder>/<flow>/`, numbering legs by file name and record."""
+    def run_on_od_tables(self, tables: Mapping[str, str], zones: str | Delivery) -> DataFrame:
+        """Run on the OD tables that another run wrote for each flow. Every leg is matched once and keeps its number."""
 
-        def read_legs() -> DataFrame:
-            legs = ingest.load_leg_shapefiles(shapefiles.read_folder(self.spark, folder), self.output)
-            return extend(legs, arrival_no="struct(file_name, record_no)")
+        def read_legs() -> _NumberedLegs:
+            rows = read_written_flows(self.spark, tables).drop(*schemas.ZONE_PAIR)
+            legs = materialize(rows.repartitionByRange("flow", "objectid").distinct().sortWithinPartitions("objectid"))
+            return legs, dict(summarize(legs, ["flow"], legs="count(*)").collect())
 
-        return self._run(folder, zones_path, read_legs)
+        return self._run(list(tables.values()), zones, read_legs)
 
     def files(self, flow: str) -> FlowFiles:
         """The current CSV outputs of a flow."""
         return FlowFiles(self._output(f"{flow}_OD").folder(), self._output(f"{flow}_OD_col_15").folder())
 
     def written_matrix(self, flow: str) -> DataFrame:
-        """The non-zero cells of a flow's wide matrix file."""
-        return read_matrix_csv(self.spark, self.files(flow).od_matrix, zeros=False)
+        """The non-zero cells of a flow's wide matrix, from the stored counts that it was written from."""
+        return matrix.with_labels(self._counts(flow).where(_IS_CELL).select(*schemas.CELL_KEY, "trips"), self.clock)
 
     def written_tables(self) -> DataFrame:
         """The written OD tables of all the job's flows."""
-        return reduce(DataFrame.union, map(self._table, self.flows))
+        return self._tables(self.flows)
 
     def written_cells(self) -> DataFrame:
         """The matrix cells of all the job's flows, each with the `first_objectid` counted in it."""
         cells = reduce(DataFrame.union, map(self._counts, self.flows)).where(_IS_CELL)
         return matrix.with_labels(cells.select("flow", *schemas.CELL_KEY, "trips", "first_objectid"), self.clock)
 
-    def _run(self, legs_path: str, zones_path: str, read_legs: Callable[[], DataFrame]) -> DataFrame:
+    def _run(
+        self, sources: Sequence[str | Delivery], zones: str | Delivery, read_legs: Callable[[], _NumberedLegs]
+    ) -> DataFrame:
         started = time.monotonic()
-        zones = read_checked_table(self.spark, zones_path, schemas.ZONES)
-        legs, index = run_together(self.spark, read_legs, lambda: od.index_flow_zones(zones))
+        inputs = (Folder(self.spark, source) if isinstance(source, str) else source for source in (*sources, zones))
         run = {
             "run": self._output("summary").note().get("run", 0) + 1,
-            "inputs": [Folder(self.spark, path).fingerprint() for path in (legs_path, zones_path)],
+            "inputs": [source.fingerprint() for source in inputs],
             "clock": asdict(self.clock),
         }
-        sizes, *accounts = run_together(
-            self.spark,
-            partial(_count_legs, legs),
-            *(partial(self._run_flow, flow, legs, index, run) for flow in self.flows),
-        )
+        (legs, sizes), index = run_together(self.spark, read_legs, lambda: od.index_flow_zones(self._zones(zones)))
+        for flow in sizes.keys() - set(schemas.FLOWS):
+            log.warning("%d legs are in the unknown flow %s, and in no output", sizes[flow], flow)
+        accounts = run_together(self.spark, *(partial(self._run_flow, flow, legs, index, run) for flow in self.flows))
         elapsed = time.monotonic() - started
         rows = [(flow, sizes.get(flow, 0), *account, elapsed) for flow, account in zip(self.flows, accounts)]
         return publish_table(small_table(self.spark, rows, _SUMMARY), f"{self.output}/summary", note=run)
 
+    def _zones(self, zones: str | Delivery) -> DataFrame:
+        if isinstance(zones, Delivery):
+            return ingest.import_zone_layers(zones, self.output).zones
+        return read_checked_table(self.spark, zones, schemas.ZONES)
+
     def _run_flow(self, flow: str, all_legs: DataFrame, index: ZoneIndex, run: dict) -> Row:
         """Make those of a flow's outputs that this run has not finished yet, and account for its rows."""
 
@@ -134,8 +156,8 @@ class OdJob:
                     write(folder)
 
         legs = all_legs.where(f"flow = '{flow}'")
-        step("OD", lambda folder: write_od_csv(od.od_table(legs, index), folder))
-        step("OD_counts", self._count_rows(self._table(flow)).write.parquet)
+        step("OD", lambda folder: write_od_csv(od.od_rows_in_order(legs, index), folder))
+        step("OD_counts", self._count_rows(self._tables([flow])).write.parquet)
 
         counts = self._counts(flow)
         untimed = counts.where("bucket_utc IS NULL").selectExpr(
@@ -162,11 +184,7 @@ class OdJob:
         return summarize(od.with_bucket(od_rows, self.clock), keys, trips="count(*)", first_objectid="min(objectid)")
 
     def _check(self, flow: str) -> None:
-        try:
-            verdicts = compare_flows(self.spark, self.expected, {flow: self.files(flow)}, f"{self.output}/{flow}_check")
-        except (AnalysisException, schemas.SchemaError) as error:
-            log.error("%s: the expected files cannot be read: %s", flow, error)
-            return
+        verdicts = compare_flows(self.spark, self.expected, {flow: self.files(flow)}, f"{self.output}/{flow}_check")
         for verdict in verdicts.collect():
             log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict.asDict())
 
@@ -176,8 +194,8 @@ class OdJob:
     def _counts(self, flow: str) -> DataFrame:
         return self.spark.read.schema(_COUNTS).parquet(self._output(f"{flow}_OD_counts").folder())
 
-    def _table(self, flow: str) -> DataFrame:
-        return read_written_od_csv(self.spark, self._output(f"{flow}_OD").folder()).selectExpr(f"'{flow}' AS flow", "*")
+    def _tables(self, flows: Sequence[str]) -> DataFrame:
+        return read_written_flows(self.spark, {flow: self._output(f"{flow}_OD").folder() for flow in flows})
 
 
 def acceptance_check(
@@ -190,13 +208,6 @@ def acceptance_check(
     return compare_flows(spark, expected, actual, f"{output}/acceptance", zones_only=True)
 
 
-def _count_legs(legs: DataFrame) -> dict[str, int]:
-    sizes = dict(summarize(legs, ["flow"], legs="count(*)").collect())
-    for flow in sizes.keys() - set(schemas.FLOWS):
-        log.warning("%d legs are in the unknown flow %s, and in no output", sizes[flow], flow)
-    return sizes
-
-
 def _account_for_rows(counts: DataFrame) -> Row:
     kinds = {
         "od_rows": "true",
