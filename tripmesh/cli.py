@@ -11,15 +11,18 @@ from tripmesh.functions.time import PACIFIC, Clock
 from tripmesh.operators import od
 from tripmesh.plans import ingest, zoning_job
 from tripmesh.plans.comparison import FlowFiles
+from tripmesh.plans.migration import change_zoning
 from tripmesh.plans.od_job import OdJob
 from tripmesh.plans.stores import MatrixStore
 from tripmesh.queries.catalog import analyses
 from tripmesh.session import build_session
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.outputs import publish_table
 from tripmesh.sources.tables import read_checked_table
 from tripmesh.streaming import counts, records
 from tripmesh.streaming.job import watch_parquet
 
+_LAYERS = ("internal", "external")
 _COUNTING_STREAMS = {
     "matrix": counts.MatrixStream,
     "rolling-demand": counts.RollingDemandStream,
@@ -29,7 +32,13 @@ _COUNTING_STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of what it returns."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    given = {name for name, value in vars(options).items() if value}
+    for alternatives in options.one_of:
+        if sum(bool(given & set(names)) for names in alternatives) != 1:
+            choices = (" ".join(f"--{name.replace('_', '-')}" for name in names) for names in alternatives)
+            parser.error(f"give either {' or '.join(choices)}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tripmesh").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
@@ -38,10 +47,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _od(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write each flow's OD table and demand matrix."""
-    expected = options.expected and {flow: FlowFiles.in_folder(options.expected, flow) for flow in options.flows}
-    job = OdJob(spark, options.output, options.flows, _clock(options), expected)
-    run = {"parquet": job.run_on_table, "csv": job.run_on_csv_folder, "shapefile": job.run_on_shapefile_folder}
-    return run[options.format](options.legs, options.zones)
+    files = Delivery.in_folder(spark, options.legs) if options.legs else _named(spark, options, schemas.FLOWS)
+    flows = options.flows or (schemas.FLOWS if options.legs else tuple(files.paths))
+    expected = options.expected and {flow: FlowFiles.in_folder(options.expected, flow) for flow in flows}
+    job = OdJob(spark, options.output, flows, _clock(options), expected)
+    zones, stored_as = options.zones or _named(spark, options, _LAYERS), options.format
+    if options.legs and stored_as in (None, "parquet"):
+        return job.run_on_table(options.legs, zones)
+    return job.run_on_shapefiles(files, zones) if stored_as == "shapefile" else job.run_on_csv_files(files, zones)
+
+
+def _rezone(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the OD tables and matrices of an earlier run to other zones."""
+    earlier = OdJob(spark, options.earlier, options.flows or schemas.FLOWS)
+    tables = {flow: earlier.files(flow).od_table for flow in earlier.flows}
+    moves = change_zoning(spark, tables, options.zones or _named(spark, options, _LAYERS), options.output, _clock(options))
+    return publish_table(moves, f"{options.output}/zone_moves")
 
 
 def _update_matrix(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,12 +92,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _import_zones(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Make a zone table from polygon shapefiles."""
-    return ingest.import_zone_layers(spark, options.shapefiles, options.output).groupBy("layer").count()
+    files = Delivery.in_folder(spark, options.shapefiles) if options.shapefiles else _named(spark, options, _LAYERS)
+    return ingest.import_zone_layers(files, options.output).zones.groupBy("layer").count()
 
 
 def _zoning(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Make a zone table from the Voronoi cells of the start points."""
-    return zoning_job.run_zoning(spark, options.legs, options.boundaries, options.output)
+    if options.legs:
+        return zoning_job.run_zoning(spark, options.legs, options.boundaries, options.output)
+    files = (_named(spark, options, [name]) for name in ("int_int", "boundary"))
+    return zoning_job.run_zoning_on_files(*files, options.output)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,6 +109,11 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_table(analyses()[options.name](spark, options.data), f"{options.output}/{options.name}")
 
 
+def _named(spark: SparkSession, options: argparse.Namespace, names: Sequence[str]) -> Delivery:
+    """The files that were given for some flows or layers."""
+    return Delivery(spark, {name: paths for name in names if (paths := getattr(options, name))})
+
+
 def _clock(options: argparse.Namespace) -> Clock:
     return Clock(options.minutes, options.time_zone, options.time_pattern)
 
@@ -93,38 +123,54 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], DataFrame]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., DataFrame], *one_of: Sequence[Sequence[str]]) -> argparse.ArgumentParser:
+        """Each of `one_of` lists groups of options, exactly one of which must be used."""
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("--output", required=True, help="folder for the results")
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, one_of=one_of)
         return added
 
-    od_command, update_command = command("od", _od), command("update-matrix", _update_matrix)
-    stream_command = command("stream", _stream)
-    for counting in (od_command, update_command, stream_command):
-        counting.add_argument("--legs", required=True, help="table of legs")
-        counting.add_argument("--zones", required=True, help="table with the internal and external zones")
+    def add_files(to: argparse.ArgumentParser, names: Sequence[str], what: str) -> None:
+        for name in names:
+            to.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="PATH", help=f"{what}, or folders of them")
+
+    zones_or_layers = (["zones"], _LAYERS)
+    od_command = command("od", _od, (["legs"], schemas.FLOWS), zones_or_layers)
+    rezone_command = command("rezone", _rezone, zones_or_layers)
+    update_command, stream_command = command("update-matrix", _update_matrix), command("stream", _stream)
+    for counting in (od_command, rezone_command, update_command, stream_command):
+        takes_files = counting in (od_command, rezone_command)
+        if counting is not rezone_command:
+            counting.add_argument("--legs", required=not takes_files, help="table of legs")
+        counting.add_argument("--zones", required=not takes_files, help="table with the internal and external zones")
+        if takes_files:
+            add_files(counting, _LAYERS, "instead of --zones: this layer's .shp files")
+            counting.add_argument("--flows", nargs="+", choices=schemas.FLOWS)
         counting.add_argument("--minutes", type=int, default=PACIFIC.minutes, help="length of an interval")
         counting.add_argument("--time-zone", default=PACIFIC.zone, help="time zone of labels and dates")
         counting.add_argument("--time-pattern", help="Spark datetime pattern, if start times are not ISO text")
-    od_command.add_argument("--flows", nargs="+", choices=schemas.FLOWS, default=schemas.FLOWS)
+    add_files(od_command, schemas.FLOWS, "instead of --legs: this flow's files")
     od_command.add_argument("--expected", help="folder with <flow>_OD.csv and <flow>_OD_col_15.csv to compare with")
     od_command.add_argument(
         "--format",
         choices=("parquet", "csv", "shapefile"),
-        default="parquet",
-        help="with csv or shapefile, --legs is a folder that has one subfolder per flow",
+        help="by default --legs is Parquet and a flow's files are CSV; otherwise --legs has one subfolder per flow",
     )
+    rezone_command.add_argument("--earlier", required=True, help="output folder of the earlier od command")
     update_command.add_argument("--revisions", help="table of corrections")
     stream_command.add_argument("table", choices=("od-table", *_COUNTING_STREAMS))
     stream_command.add_argument("--every", help="keep running at a pace like '1 minute'; by default, catch up once")
 
-    import_command = command("import-zones", _import_zones)
-    import_command.add_argument("--shapefiles", required=True, help="folder with one subfolder per layer")
+    import_command = command("import-zones", _import_zones, (["shapefiles"], _LAYERS))
+    import_command.add_argument("--shapefiles", help="folder with one subfolder per layer")
+    add_files(import_command, _LAYERS, "instead of --shapefiles: this layer's .shp files")
 
-    zoning_command = command("zoning", _zoning)
-    zoning_command.add_argument("--legs", required=True, help="table of legs")
-    zoning_command.add_argument("--boundaries", required=True, help="table whose lowest id is the city limits")
+    tables_or_files = (["legs", "boundaries"], ["int_int", "boundary"])
+    zoning_command = command("zoning", _zoning, tables_or_files, (["legs"], ["int_int"]), (["boundaries"], ["boundary"]))
+    zoning_command.add_argument("--legs", help="table of legs")
+    zoning_command.add_argument("--boundaries", help="table whose lowest id is the city limits")
+    add_files(zoning_command, ["int_int"], "instead of --legs: CSV files of legs within the city")
+    add_files(zoning_command, ["boundary"], "instead of --boundaries: .shp files that begin with the city limits")
 
     analyse_command = command("analyse", _analyse)
     analyse_command.add_argument("name", choices=sorted(analyses()), metavar="name", help="one of: %(choices)s")

@@ -44,6 +44,20 @@ def summarize_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+def measure_records(records: DataFrame) -> DataFrame:
+    """Replace `geometry` by its counts, area and area centroid. Without one, counts are 0 and measures null."""
+    area, x, y = (rings.total(f"moments.{name}") for name in ("area", "x", "y"))
+    return extend(records, moments=rings.ring_moments("geometry")).selectExpr(
+        *records.drop("geometry").columns,
+        "coalesce(array_size(geometry), 0L) AS n_polygons",
+        "coalesce(array_size(moments) - array_size(geometry), 0L) AS n_holes",
+        "coalesce(array_size(flatten(flatten(geometry))), 0L) AS n_points",
+        f"{area} AS area",
+        f"try_divide({x}, {area}) AS centroid_x",
+        f"try_divide({y}, {area}) AS centroid_y",
+    )
+
+
 def member_pairs(groups: DataFrame) -> DataFrame:
     """One row per pair `a`, `b` of the `members` that share a piece of ground or of border."""
     first = groups.selectExpr("*", "posexplode(members) AS (position, a)")

@@ -1,7 +1,10 @@
 """Loading of deliveries and archives. What cannot be used is quarantined beside what can, with a reason."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from tripmesh.functions.numbers import whole_number
 from tripmesh.functions.rings import BOX, bounding_box
 from tripmesh.functions.sql import extend
 from tripmesh.operators import quality, zone_shapes
@@ -9,11 +12,19 @@ from tripmesh.operators.ordering import with_position
 from tripmesh.schemas import CELL_KEY, WEB_MERCATOR, WGS84, with_srid
 from tripmesh.session import materialize, run_together
 from tripmesh.sources import leg_csv, matrix_csv, od_csv, shapefiles
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.outputs import accepted, publish_screened, publish_table
 
 
+class ZoneLayers(NamedTuple):
+    """A table of `zones`, and the `records` that they came from: file, number and all `attributes`, by `feature_id`."""
+
+    zones: DataFrame
+    records: DataFrame
+
+
 def load_leg_csv(parsed: DataFrame, output: str) -> DataFrame:
-    """Write the lines of `leg_csv.parse_files` or `parse_folder` to `legs`, and return the accepted ones."""
+    """Write the lines of `leg_csv.parse_files` or `parse_delivery` to `legs`, and return the accepted ones."""
     return accepted(publish_screened(leg_csv.screened_lines(parsed), f"{output}/legs")).drop("line")
 
 
@@ -64,21 +75,34 @@ def reproject_zone_shapefiles(files: DataFrame, output: str) -> DataFrame:
     return boxed.select(*zone_shapes.RECORD, "source_srid", "status", "n_points", *BOX)
 
 
-def import_zone_layers(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Turn the shapefiles under `<folder>/<layer>/` into the `zones` table that the OD job takes.
+def import_zone_layers(delivery: Delivery, output: str) -> ZoneLayers:
+    """Turn the polygon shapefiles of each layer into `zones` in EPSG:4326, and keep the rest as `zone_records`.
 
-    Damaged files, unknown coordinate systems and records with broken rings are listed in `left_out`.
+    Records are numbered by file name and position. Damaged files, records in an unknown coordinate system and records
+    with broken rings go to `zones_left_out` with a reason. Records without a shape or an id stay.
     """
-    files = extend(shapefiles.read_folder(spark, folder), file_name="flow || '/' || file_name")
-    records = materialize(shapefiles.read_zones(files))
-    converted = zone_shapes.reproject(zone_shapes.with_sound_rings(records)).where("status != 'refused'")
-    usable = materialize(extend(zone_shapes.with_geometry(converted), place="struct(file_name, record_no)"))
-    left_out = records.join(usable, list(zone_shapes.RECORD), "left_anti").drop("rings")
-    publish_table(left_out, f"{output}/left_out")
-    zones = with_position(usable, [], ["place"], "feature_id", max_groups=1).selectExpr(
-        "feature_id", "split_part(file_name, '/', 1) AS layer", "centroidid", "record_no AS objectid", "geometry"
+    # Two layers may use the same file name, so it carries the layer while records are checked.
+    files = extend(shapefiles.read_delivery(delivery), file_name="flow || '/' || file_name")
+    checked = zone_shapes.with_ring_fault(materialize(shapefiles.read_zones(files)))
+    unknown_system = f"IF(srid IN ({WGS84}, {WEB_MERCATOR}), NULL, 'unknown_coordinate_system')"
+    judged = extend(
+        checked,
+        layer="substring_index(file_name, '/', 1)",
+        file_name="substr(file_name, instr(file_name, '/') + 1)",
+        rings=zone_shapes.rings_in_degrees("srid"),
+        reason=f"coalesce(reason, {unknown_system}, nullif(fault, 'null_shape'))",
+    )
+    judged = materialize(judged.drop("fault"))
+    usable = extend(judged.where("reason IS NULL"), place="struct(file_name, record_no, layer)")
+    numbered = materialize(with_position(usable, [], ["place"], "feature_id", max_groups=1))
+    zones = extend(zone_shapes.with_geometry(numbered), objectid=whole_number("attributes['OBJECTID']"))
+    records, _ = run_together(
+        delivery.spark,
+        lambda: publish_table(numbered.select("feature_id", *zone_shapes.RECORD, "attributes"), f"{output}/zone_records"),
+        lambda: publish_table(judged.where("reason IS NOT NULL").drop("rings"), f"{output}/zones_left_out"),
     )
-    return publish_table(with_srid(zones), f"{output}/zones")
+    zones = with_srid(zones.select("feature_id", "layer", "centroidid", "objectid", "geometry"))
+    return ZoneLayers(publish_table(zones, f"{output}/zones"), records)
 
 
 def count_lot_trip_ends(files: DataFrame, legs: DataFrame, output: str) -> DataFrame:

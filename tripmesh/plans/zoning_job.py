@@ -1,14 +1,19 @@
 """Zoning jobs: Voronoi cells of the start points, cut to the city limits and delivered as zone layers."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh import schemas
 from tripmesh.functions import rings
 from tripmesh.functions.numbers import whole_number
 from tripmesh.functions.sql import extend
+from tripmesh.operators import od
 from tripmesh.operators.zone_geometry import city_limits
+from tripmesh.plans import ingest
 from tripmesh.session import materialize, run_together
-from tripmesh.sources import shapefiles
+from tripmesh.sources import leg_csv, shapefiles
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.outputs import Output, publish_table
 from tripmesh.sources.tables import read_checked_table
 from tripmesh.voronoi.clipping import clip_cells, measure_cells
@@ -16,6 +21,8 @@ from tripmesh.voronoi.diagram import build_diagram
 from tripmesh.voronoi.merging import merge_cells
 from tripmesh.voronoi.sites import find_sites, legs_without_site
 
+log = logging.getLogger(__name__)
+
 
 def city_cells(legs: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The cells of all sites, cut to the city limits."""
@@ -25,14 +32,28 @@ def city_cells(legs: DataFrame, boundaries: DataFrame) -> DataFrame:
 def run_zoning(spark: SparkSession, legs_path: str, boundaries_path: str, output: str) -> DataFrame:
     """Publish the cut cells as `zones` and the `legs_without_site`; return each cell's area and centroid."""
     legs = read_checked_table(spark, legs_path, schemas.LEGS)
-    boundaries = read_checked_table(spark, boundaries_path, schemas.BOUNDARIES)
-    cells, _ = run_together(
-        spark,
-        lambda: materialize(city_cells(legs, boundaries)),
-        lambda: publish_table(legs_without_site(legs), f"{output}/legs_without_site"),
+    return _publish_cells(legs, read_checked_table(spark, boundaries_path, schemas.BOUNDARIES), output)
+
+
+def run_zoning_on_files(leg_files: Delivery, boundary_files: Delivery, output: str) -> DataFrame:
+    """`run_zoning` on leg CSV files and boundary shapefiles. The result also has each site's `x` and `y`.
+
+    Legs are numbered by file name and line. The city limits are the first sound record with a shape, by file name
+    and position; `boundary_used` says which that is, and is empty if there is none.
+    """
+    lines, areas = run_together(
+        leg_files.spark,
+        lambda: ingest.load_leg_csv(leg_csv.parse_delivery(leg_files), output),
+        lambda: ingest.import_zone_layers(boundary_files, f"{output}/boundaries"),
     )
-    _publish_layer(cells, "site_id", output)
-    return measure_cells(cells)
+    numbered = od.number_legs(extend(lines, arrival_no="struct(file_name, line_no)"))
+    legs = materialize(extend(numbered, arrival_no="objectid").drop("objectid"))
+    boundaries = areas.zones.where("geometry IS NOT NULL").withColumnRenamed("feature_id", "boundary_id")
+    used = areas.records.join(city_limits(boundaries), "feature_id", "left_semi")
+    if publish_table(used, f"{output}/boundary_used").isEmpty():
+        log.warning("no boundary record can be used, so there are no zones")
+    cells = _publish_cells(legs, boundaries, output)
+    return find_sites(legs).join(cells.drop("legs"), "site_id")
 
 
 def export_shapefiles(cells: DataFrame, output: str) -> DataFrame:
@@ -40,7 +61,7 @@ def export_shapefiles(cells: DataFrame, output: str) -> DataFrame:
     layer = materialize(extend(cells, layer="'voronoi_zones'", feature_id="site_id"))
     with Output(cells.sparkSession, f"{output}/shapefiles").publish() as folder:
         shapefiles.write_zones(layer, {"CentroidID": "site_id", "legs": "legs"}, folder)
-    records = shapefiles.read_zones(shapefiles.read_folder(cells.sparkSession, folder))
+    records = shapefiles.read_zones(shapefiles.read_delivery(Delivery.in_folder(cells.sparkSession, folder)))
     return extend(records, areas=f"transform(rings, ring -> -{rings.signed_area('ring')})").selectExpr(
         "centroidid",
         f"{whole_number('attributes.legs')} AS legs",
@@ -63,6 +84,16 @@ def publish_merged_zones(cells: DataFrame, output: str, zones: int = 16) -> Data
     return measured.drop("geometry")
 
 
+def _publish_cells(legs: DataFrame, boundaries: DataFrame, output: str) -> DataFrame:
+    cells, _ = run_together(
+        legs.sparkSession,
+        lambda: materialize(city_cells(legs, boundaries)),
+        lambda: publish_table(legs_without_site(legs), f"{output}/legs_without_site"),
+    )
+    _publish_layer(cells, "site_id", output)
+    return measure_cells(cells)
+
+
 def _publish_layer(shapes: DataFrame, key: str, output: str) -> None:
     """Write shapes as an internal zone layer, which the OD job can take in place of the delivered one."""
     layer = shapes.selectExpr(

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.operators import reconcile, zone_shapes
+from tripmesh.operators.zone_geometry import measure_records
 from tripmesh.plans import comparison, ingest
+from tripmesh.queries.inputs import Study
 from tripmesh.session import work_folder
 from tripmesh.sources import leg_csv
 from tripmesh.sources.tables import Dataset
@@ -38,6 +40,13 @@ def reproject_zone_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reproject_zone_shapefiles(files, work_folder(spark, "reprojected_zones"))
 
 
+def import_zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the delivered internal and external shapefiles into a zone table, and measure each record as written."""
+    layers = ingest.import_zone_layers(Study(spark, data_dir).layer_delivery(), work_folder(spark, "zone_layers"))
+    described = layers.zones.join(layers.records, "feature_id")
+    return measure_records(described.select("feature_id", "layer", *zone_shapes.RECORD, "centroidid", "objectid", "geometry"))
+
+
 def validate_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered polygon for broken rings and bad ids, and quarantine the faulty ones."""
     files = Dataset(spark, data_dir).spread("zone_shapefiles")
@@ -64,13 +73,19 @@ def read_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_od_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every difference between the actual and the expected OD table of each archived run."""
     archive = Dataset(spark, data_dir)["od_archive"]
-    return comparison.compare_archived_tables(archive, work_folder(spark, "table_comparison"))
+    return comparison.compare_archived_tables(archive, work_folder(spark, "table_comparison")).differences
 
 
 def reconcile_od_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every differing cell between the actual and the expected matrix of each archived run."""
     archive = Dataset(spark, data_dir)["matrix_archive"]
-    return comparison.compare_archived_matrices(archive, work_folder(spark, "matrix_comparison"))
+    return comparison.compare_archived_matrices(archive, work_folder(spark, "matrix_comparison")).differences
+
+
+def archived_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived run's two shapes and its verdict. A run that could not be compared in full fails."""
+    data = Dataset(spark, data_dir)
+    return comparison.judge_archives(data["od_archive"], data["matrix_archive"], work_folder(spark, "comparisons"))
 
 
 def matrix_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """The starting points that several analyses share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tripmesh.operators import od
 from tripmesh.operators.zone_geometry import summarize_zones
 from tripmesh.operators.zone_index import ZoneIndex
 from tripmesh.plans.zoning_job import city_cells
+from tripmesh.schemas import FLOWS
+from tripmesh.session import work_folder
+from tripmesh.sources import leg_csv, shapefiles
+from tripmesh.sources.delivery import Delivery
 from tripmesh.sources.tables import Dataset
 from tripmesh.voronoi.diagram import build_diagram
 from tripmesh.voronoi.sites import find_sites
@@ -39,6 +45,18 @@ class Study(Dataset):
         """The measures of one layer's zones."""
         return summarize_zones(self.layer(layer))
 
+    def csv_delivery(self, flows: Sequence[str] = FLOWS) -> Delivery:
+        """The leg CSV files of some flows, restored to files in a work folder."""
+        folder, files = work_folder(self.spark, "delivery"), self["leg_csv_files"]
+        leg_csv.unpack_files(files.where(files.flow.isin(*flows)), folder)
+        return Delivery.in_subfolders(self.spark, folder, flows)
+
+    def layer_delivery(self, layers: Sequence[str] = ("internal", "external")) -> Delivery:
+        """The shapefiles of some layers of the redrawn zoning, restored to files in a work folder."""
+        folder, files = work_folder(self.spark, "delivery"), self["layer_shapefiles"]
+        shapefiles.unpack_files(files.where(files.layer.isin(*layers)), folder, "layer")
+        return Delivery.in_subfolders(self.spark, folder, layers)
+
     def sites(self) -> DataFrame:
         """The distinct start points of legs within the city."""
         return find_sites(self["legs"])

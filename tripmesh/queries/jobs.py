@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.operators.ordering import cut_points
+from tripmesh.plans.migration import change_zoning
 from tripmesh.plans.od_job import OdJob
 from tripmesh.plans.stores import MatrixStore, OdStore
 from tripmesh.queries.inputs import Study
-from tripmesh.session import work_folder
-from tripmesh.sources import leg_csv, shapefiles
+from tripmesh.session import run_together, work_folder
+from tripmesh.sources import shapefiles
+from tripmesh.sources.delivery import Delivery
 
 
 def od_job_int_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +36,14 @@ def od_job_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def od_job_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all flows on the delivered CSV files; return the matrix cells with the first row counted in each."""
     study, job = Study(spark, data_dir), OdJob(spark, work_folder(spark, "od_job"))
-    delivery = work_folder(spark, "delivery")
-    leg_csv.unpack_files(study["leg_csv_files"], delivery)
-    job.run_on_csv_folder(delivery, study.path("zones"))
+    job.run_on_csv_files(study.csv_delivery(), study.path("zones"))
+    return job.written_cells()
+
+
+def od_job_from_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all flows on delivered files alone, leg CSV files and zone shapefiles; return the matrix cells."""
+    study, job = Study(spark, data_dir), OdJob(spark, work_folder(spark, "od_job"))
+    job.run_on_csv_files(*run_together(spark, study.csv_delivery, study.layer_delivery))
     return job.written_cells()
 
 
@@ -45,10 +52,18 @@ def od_job_from_leg_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     study, job = Study(spark, data_dir), OdJob(spark, work_folder(spark, "od_job"))
     delivery = work_folder(spark, "delivery")
     shapefiles.unpack_files(study["leg_shapefiles"], delivery)
-    job.run_on_shapefile_folder(delivery, study.path("zones"))
+    job.run_on_shapefiles(Delivery.in_folder(spark, delivery), study.path("zones"))
     return job.written_tables()
 
 
+def od_job_zoning_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the OD tables, move them to the redrawn zoning, and show where each old zone's trip ends went."""
+    study, old = Study(spark, data_dir), OdJob(spark, work_folder(spark, "od_job"))
+    _, zones = run_together(spark, lambda: old.run_on_table(study.path("legs"), study.path("zones")), study.layer_delivery)
+    tables = {flow: old.files(flow).od_table for flow in old.flows}
+    return change_zoning(spark, tables, zones, work_folder(spark, "rezoned_od_job"))
+
+
 def od_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the OD rows of all legs, apply corrections, new legs and withdrawals, and return the stored table."""
     study = Study(spark, data_dir)

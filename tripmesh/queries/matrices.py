@@ -1,14 +1,18 @@
 """OD tables and matrices."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmesh.functions.numbers import whole_number
 from tripmesh.operators import matrix, od, overlay
+from tripmesh.plans import ingest
 from tripmesh.queries.inputs import Study
+from tripmesh.schemas import FLOWS
 from tripmesh.session import materialize, run_together, work_folder
 from tripmesh.sources.matrix_csv import write_matrix_lines
-from tripmesh.sources.outputs import Output
+from tripmesh.sources.outputs import Output, publish_table
 
 # Row labels, counted from 0, that are looked up when none are given.
 DEFAULT_LABELS = (28, 56705, 56706, 56707, 56708, 56709, 56710)
@@ -20,6 +24,23 @@ def od_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.od_table(study["legs"], study.index())
 
 
+def od_table_zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OD rows on the redrawn zoning, with the name, district and households of the origin and destination records."""
+    study = Study(spark, data_dir)
+    layers = ingest.import_zone_layers(study.layer_delivery(), work_folder(spark, "zone_layers"))
+    records = layers.zones.join(layers.records, "feature_id").selectExpr(
+        "feature_id",
+        "feature_id AS feature",
+        "centroidid",
+        "attributes.ZoneName AS zone_name",
+        "attributes.District AS district",
+        f"{whole_number('attributes.Households')} AS households",
+    )
+    located = od.locate_legs(od.number_legs(study["legs"]), od.index_flow_zones(layers.zones))
+    described = (f"{name}_{end}" for end in "od" for name in records.columns[1:])
+    return od.with_zone_attributes(located, records).select("flow", "objectid", "leg_id", *described)
+
+
 def leg_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leg's start time, quarter hour and Pacific label."""
     return od.time_buckets(Study(spark, data_dir).spread("legs"))
@@ -38,6 +59,17 @@ def od_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def od_matrix_dated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each flow's matrix as a table with one typed column per dated quarter hour, and describe those columns."""
+    cells, output = materialize(matrix.count_trips(Study(spark, data_dir).trips())), work_folder(spark, "dated_tables")
+
+    def write_and_describe(flow: str) -> DataFrame:
+        written = publish_table(matrix.dated_table(cells, flow), f"{output}/{flow}")
+        return matrix.describe_columns(written).selectExpr(f"'{flow}' AS flow", "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(write_and_describe, flow) for flow in FLOWS)))
+
+
 def od_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily matrices as one table with 96 quarter-hour columns, whose shape stays the same as days are added."""
     return matrix.pivot_days(Study(spark, data_dir).trips())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.operators import density
 from tripmesh.plans import zoning_job
 from tripmesh.queries.inputs import Study
-from tripmesh.session import work_folder
+from tripmesh.session import run_together, work_folder
 from tripmesh.sources.outputs import publish_table
 from tripmesh.voronoi import cells, clipping, nearest, sites
 
@@ -47,6 +47,13 @@ def voronoi_zoning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning_job.run_zoning(spark, study.path("legs"), study.path("boundaries"), work_folder(spark, "zoning"))
 
 
+def voronoi_zoning_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zoning job on delivered files: start points from leg CSV files, and city limits from a shapefile."""
+    study = Study(spark, data_dir)
+    deliveries = run_together(spark, lambda: study.csv_delivery(["int_int"]), lambda: study.layer_delivery(["boundary"]))
+    return zoning_job.run_zoning_on_files(*deliveries, work_folder(spark, "zoning"))
+
+
 def voronoi_cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outer rings of the cells after cutting them to the city limits."""
     return clipping.cell_outlines(Study(spark, data_dir).cells())
