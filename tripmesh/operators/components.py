@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmesh.functions.sql import extend, summarize
-from tripmesh.operators.lookup import salted_join
-from tripmesh.session import materialize
+from tripmesh.operators.lookup import look_up
+from tripmesh.session import store
 
 MAX_LINKS_IN_MEMORY = 1_000_000
 
@@ -27,18 +27,21 @@ def connected_components(links: DataFrame, max_links_in_memory: int = MAX_LINKS_
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_label_portion, _portions(batches, max_links_in_memory))
 
-    passes = []
-    while not passes or not passes[-1].where("size(labels) > 1").isEmpty():
+    links, passes = store(links), []
+    while (count := links.count()) or not passes:
         if "tile" not in links.columns:
             links = extend(links, tile=f"least(xxhash64(a, {len(passes)}), xxhash64(b, {len(passes)}))")
-        grouped = links.hint("rebalance", "tile").sortWithinPartitions("tile").select("a", "b")
+        # Larger portions leave fewer seams, so there are no more tasks than it takes to keep all cores busy.
+        tasks = max(count // max_links_in_memory + 1, links.sparkSession.sparkContext.defaultParallelism)
+        grouped = links.hint("rebalance", "tile").sortWithinPartitions("tile").select("a", "b").coalesce(tasks)
         labelled = grouped.mapInArrow(label, "node bigint, label bigint")
-        passes.append(materialize(summarize(labelled, ["node"], labels="sort_array(collect_set(label))")))
-        links = passes[-1].selectExpr("labels[0] AS a", "explode(slice(labels, 2, size(labels))) AS b").distinct()
+        passes.append(store(summarize(labelled, ["node"], labels="sort_array(collect_set(label))").coalesce(tasks)))
+        seams = passes[-1].selectExpr("labels[0] AS a", "explode(slice(labels, 2, size(labels))) AS b")
+        links = store(seams.distinct().coalesce(tasks))
 
     found = passes.pop().selectExpr("node", "labels[0] AS component")
     for finer in reversed(passes):
-        merged = salted_join(finer.selectExpr("node", "labels[0] AS a"), found.toDF("a", "component"), ["a"], "left")
+        merged = look_up(finer.selectExpr("node", "labels[0] AS a"), found.toDF("a", "component"), ["a"], "left")
         found = merged.selectExpr("node", "coalesce(component, a) AS component")
     return found
 
