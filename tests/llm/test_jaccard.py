@@ -75,7 +75,7 @@ def test_groups_around_the_threshold_match_all_pairs(spark, monkeypatch, size, t
     texts = [" ".join(text) for text in made] + ODD_TEXTS + ["A  b", "a\tB", "É", "é"]
     texts = dict(zip(rng.sample(range(-999, 999), len(texts)), texts))
 
-    result = jaccard_join(documents(spark, list(texts.items())), "doc_id", "text", size, threshold, shingles_per_search=2000)
+    result = jaccard_join(documents(spark, list(texts.items())), "doc_id", "text", size, threshold, documents_per_search=16)
     assert found_groups(result.groups) == all_pairs_groups(texts, size, threshold)
     links = result.links.collect()
     assert len(links) < 2 * len(texts)

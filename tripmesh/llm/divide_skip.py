@@ -31,8 +31,8 @@ class InvertedIndex:
         Args:
             wanted: 1 for each set of interest. The caller may clear flags between results.
         """
-        lists = np.minimum(np.searchsorted(self.elements, query), len(self.elements) - 1)
-        lists = lists[self.elements[lists] == query]
+        lists = np.searchsorted(self.elements, query)
+        lists = lists[np.searchsorted(self.elements, query, "right") > lists]
         if len(lists) < needed:
             return
         lengths = self.bounds[lists + 1] - self.bounds[lists]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import summarize, totals
-from tripmesh.session import materialize
+from tripmesh.session import store
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -26,7 +26,7 @@ def one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
         return keyed
     preference = F.struct(text, F.xxhash64(F.struct("*").cast("string")))
     packed = keyed.select(F.col(key).alias("id"), F.struct("*").alias("row"), preference.alias("preference"))
-    return materialize(summarize(packed, ["id"], row="max_by(row, preference)").select("row.*"))
+    return store(summarize(packed, ["id"], row="max_by(row, preference)").select("row.*"))
 
 
 def one_text_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -43,7 +43,7 @@ def broadcast_if_small(rows: DataFrame, size: str = "0") -> DataFrame:
     Args:
         size: The bytes of the variable part of a row, in SQL.
     """
-    rows = materialize(rows)
+    rows = store(rows)
     is_small = (totals(rows, size=f"sum({size} + {_ROW_BYTES}L)").size or 0) <= MAX_BROADCAST_BYTES
     return F.broadcast(rows) if is_small else rows
 

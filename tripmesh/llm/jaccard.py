@@ -26,10 +26,10 @@ from tripmesh.llm.findings import broadcast_if_small, one_row_per_key, one_text_
 from tripmesh.llm.shingles import shingle_sets
 from tripmesh.llm.texts import bounded_batches
 from tripmesh.operators.components import connected_components
-from tripmesh.operators.lookup import salted_join
-from tripmesh.session import materialize
+from tripmesh.operators.lookup import look_up, salted_join
+from tripmesh.session import store
 
-SHINGLES_PER_SEARCH = 500_000
+DOCUMENTS_PER_SEARCH = 64
 
 # Screening looks at this fraction more of a set than a plain prefix filter would, and so can ask for many matches.
 _EXTRA_PREFIX = Fraction(1, 10)
@@ -56,7 +56,7 @@ def jaccard_join(
     text: str = "text",
     shingle_words: int = 5,
     threshold: float = 0.8,
-    shingles_per_search: int = SHINGLES_PER_SEARCH,
+    documents_per_search: int = DOCUMENTS_PER_SEARCH,
 ) -> NearDuplicates:
     """Link documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
 
@@ -65,7 +65,7 @@ def jaccard_join(
     by 64-bit hashes, and the threshold in exact arithmetic.
 
     Args:
-        shingles_per_search: About how many shingles a task indexes at a time. It does not affect the groups.
+        documents_per_search: About how many documents a task indexes at a time. It does not affect the groups.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -75,17 +75,17 @@ def jaccard_join(
     members = _representatives(_sets(texts, shingle_words))
     copies = broadcast_if_small(members.where("id != representative").select("id"))
     suspects = _screen(_sets(texts.join(copies, "id", "anti"), shingle_words), members, least)
-    sets = materialize(_sets(texts.join(broadcast_if_small(suspects), "id", "semi"), shingle_words))
+    sets = store(_sets(texts.join(broadcast_if_small(suspects), "id", "semi"), shingle_words))
     prefixes = _rarest_shingles(sets, least)
 
-    links = _search(_seats_by_leader(prefixes, shingles_per_search), sets, least)
-    components = materialize(connected_components(links).toDF("id", "component"))
-    seats = _seats_across_components(prefixes, components, shingles_per_search)
+    links = _search(_seats_by_leader(prefixes, documents_per_search), sets, least)
+    components = connected_components(links).toDF("id", "component")
+    seats = _seats_across_components(prefixes, components, documents_per_search)
     links = links.unionByName(late := _search(seats, sets, least))
     if not late.isEmpty():
         components = connected_components(links)
 
-    grouped = salted_join(members, components.toDF("representative", "component"), ["representative"], "left")
+    grouped = look_up(members, components.toDF("representative", "component"), ["representative"], "left")
     groups = grouped.selectExpr(
         "id", "n AS n_shingles", "representative AS representative_id", "coalesce(component, representative) AS component_id"
     )
@@ -118,10 +118,10 @@ def _share_of(count: str, share: Fraction) -> str:
 
 
 def _representatives(sets: DataFrame) -> DataFrame:
-    digests = materialize(sets.selectExpr("id", "n", "xxhash64(shingles) AS low", "xxhash64(n, shingles) AS high"))
+    digests = store(sets.selectExpr("id", "n", "xxhash64(shingles) AS low", "xxhash64(n, shingles) AS high"))
     lowest = summarize(digests.where("n > 0"), ["low", "high"], lowest="min(id)", copies="count(*)").where("copies > 1")
-    members = salted_join(digests, lowest, ["low", "high"], "left")
-    return materialize(members.selectExpr("id", "n", "coalesce(lowest, id) AS representative"))
+    members = look_up(digests, lowest, ["low", "high"], "left")
+    return store(members.selectExpr("id", "n", "coalesce(lowest, id) AS representative"))
 
 
 def _screen(sets: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
@@ -156,7 +156,7 @@ def _rarest_shingles(sets: DataFrame, least: Fraction) -> DataFrame:
     spare = f"int(size(ranked) - {_share_of('n', least)})"
     prefixes = extend(shared.where(f"{spare} >= 0"), shingle=f"slice(ranked, 1, {spare} + 1)")
     reach = f"(size(ranked) - place) * {least.numerator + least.denominator}L div {least.numerator} - n"
-    return materialize(extend(prefixes, reach=f"transform(shingle, (_, place) -> {reach})").drop("ranked"))
+    return store(extend(prefixes, reach=f"transform(shingle, (_, place) -> {reach})").drop("ranked"))
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -164,25 +164,25 @@ def _entries(prefixes: DataFrame) -> DataFrame:
     return prefixes.selectExpr("* EXCEPT (shingle, reach)", "inline(arrays_zip(shingle, reach))")
 
 
-def _seats_by_leader(prefixes: DataFrame, shingles_per_search: int) -> DataFrame:
+def _seats_by_leader(prefixes: DataFrame, documents_per_search: int) -> DataFrame:
     """Searches among the followers of each leader. Many followers form several, and the leader is in each."""
     entries = _entries(prefixes)
     leaders = summarize(entries, ["shingle"], leader="max(struct(centrality, id))", holders="count(*)")
-    offers = salted_join(entries, leaders.where("holders > 1"), ["shingle"])
-    followers = materialize(summarize(offers, ["id", "n"], hub="max(leader).id").where("id != hub"))
-    hubs = summarize(followers, ["hub"], parts=f"ceil(sum(n) / {shingles_per_search})")
-    seats = salted_join(followers, hubs, ["hub"]).selectExpr("id", "hub", "pmod(xxhash64(id), parts) AS part")
+    offers = look_up(entries, leaders.where("holders > 1"), ["shingle"])
+    followers = store(summarize(offers, ["id"], hub="max(leader).id").where("id != hub"))
+    hubs = summarize(followers, ["hub"], parts=f"ceil(count(*) / {documents_per_search})")
+    seats = look_up(followers, hubs, ["hub"]).selectExpr("id", "hub", "pmod(xxhash64(id), parts) AS part")
     seats = seats.union(hubs.selectExpr("hub", "hub", "explode(sequence(0, parts - 1))"))
     return extend(seats, component="id", indexed="true", asks="true")
 
 
-def _seats_across_components(prefixes: DataFrame, components: DataFrame, shingles_per_search: int) -> DataFrame:
+def _seats_across_components(prefixes: DataFrame, components: DataFrame, documents_per_search: int) -> DataFrame:
     """Searches for every link that could still join two components. The smaller set of a pair is the indexed one.
 
     Each component's holders of a shingle are summed up before components are matched, so that the members of a
     component never meet each other here.
     """
-    entries = _entries(materialize(extend(prefixes.join(components, "id", "left"), component="coalesce(component, id)")))
+    entries = _entries(extend(look_up(prefixes, components, ["id"], "left"), component="coalesce(component, id)"))
     holders = summarize(
         entries, ["shingle", "component"], smallest="min(n)", reach="max(reach)", indexable="bool_or(reach >= n)"
     )
@@ -197,18 +197,18 @@ def _seats_across_components(prefixes: DataFrame, components: DataFrame, shingle
             AS (component, indexed, other_n, other_reach)""",
     )
     calls = summarize(sides, ["shingle", "component", "hub", "indexed"], other_n="min(other_n)", other_reach="max(other_reach)")
-    called = salted_join(entries, calls, ["shingle", "component"]).where("n <= other_reach AND other_n <= reach")
-    guests = materialize(called.select("id", "n", "component", "hub", "indexed").distinct())
+    called = look_up(entries, calls, ["shingle", "component"]).where("n <= other_reach AND other_n <= reach")
+    guests = store(called.select("id", "component", "hub", "indexed").distinct())
 
     grids = summarize(
         guests,
         ["hub"],
-        height=f"ceil(sum(n) FILTER (WHERE indexed) / {shingles_per_search})",
-        width=f"ceil(sum(n) FILTER (WHERE NOT indexed) / {shingles_per_search})",
+        height=f"ceil(count_if(indexed) / {documents_per_search})",
+        width=f"ceil(count_if(NOT indexed) / {documents_per_search})",
     )
     row = "transform(sequence(0, width - 1), column -> pmod(xxhash64(id), height) * width + column)"
     column = "transform(sequence(0, height - 1), row -> row * width + pmod(xxhash64(id), width))"
-    seats = salted_join(guests, grids.dropna(), ["hub"])
+    seats = look_up(guests, grids.dropna(), ["hub"])
     return extend(seats, part=f"explode(IF(indexed, {row}, {column}))", asks="NOT indexed")
 
 
@@ -219,23 +219,31 @@ def _search(seats: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         return _find_links(seated.sort_by("id"), least)
 
     seated = seats.select("id", "hub", "part", "component", "indexed", "asks").join(sets, "id")
-    return materialize(seated.groupBy("hub", "part").applyInArrow(search, _LINKS))
+    return store(seated.groupBy("hub", "part").applyInArrow(search, _LINKS))
 
 
 def _find_links(seated: pa.Table, least: Fraction) -> pa.Table:
     ids, sizes, indexed, asks = (seated[name].to_numpy() for name in ("id", "n", "indexed", "asks"))
     components, sets = seated["component"].to_numpy().copy(), seated["shingles"].combine_chunks()
     owners = sets.value_parent_indices().to_numpy()
-    index = InvertedIndex(sets.flatten().to_numpy()[indexed[owners]], owners[indexed[owners]], len(ids))
+    _, shingles, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # What no other document here has is left out of the index and the queries, and bounds every overlap.
+    owners, shingles = owners[holders[shingles] > 1], shingles[holders[shingles] > 1]
+    shared = np.bincount(owners, minlength=len(ids))
+    queries = np.split(shingles, np.cumsum(shared))
+    index = InvertedIndex(shingles[indexed[owners]], owners[indexed[owners]], len(ids))
 
     (part, whole), links = least.as_integer_ratio(), []
     for asking in np.flatnonzero(asks):
         size = int(sizes[asking])
-        comparable = indexed & (sizes * whole >= size * part) & (sizes * part <= size * whole)
-        wanted = bytearray(comparable & (components != components[asking]))
-        if 1 not in wanted:
+        needed = -(-(sizes + size) * part // (part + whole))
+        comparable = indexed & (np.minimum(shared, shared[asking]) >= needed)
+        # A pair that has been looked at from one side is not looked at from the other.
+        comparable[:asking] &= ~(asks[:asking] & indexed[asking])
+        wanted = bytearray(open_to := comparable & (components != components[asking]))
+        if not open_to.any():
             continue
-        for found, overlap in index.search(sets[asking].values.to_numpy(), -(-size * part // whole), wanted):
+        for found, overlap in index.search(queries[asking], int(needed[open_to].min()), wanted):
             union = size + int(sizes[found]) - overlap
             if overlap * whole >= union * part:
                 links.append((*sorted((ids[asking], ids[found])), overlap / union))
