@@ -28,18 +28,18 @@ from tripmesh.llm.suffix_sort import anchored_runs, multikey_quicksort
 from tripmesh.llm.texts import bounded_batches, byte_strings, cut_spans, mix, offsets_of, utf8_bytes
 from tripmesh.session import materialize, parallelism
 
-SUFFIXES_PER_SORT = 1_000_000
+SUFFIXES_PER_SORT = 500_000
 MAX_SPLITTERS = 1 << 15
 
 _SAMPLES_PER_SPLITTER = 16
 _SUFFIXES_PER_ANCHOR = 16
-_SCREENED_BYTES = 8 << 20
-_ROUTED_BYTES = 2 << 20
+_BATCH_BYTES = 6 << 20
+_DIVIDED_RUNS = 4096
 # Stands for an anchor that is already known to repeat.
 _REPEATED = 0
 _ANCHORS = "bucket bigint, anchor array<int>, id array<bigint>, start array<int>, count array<tinyint>"
 # A run without text is already known to be a repeat.
-_RUNS = "bucket bigint, anchor bigint, id bigint, start bigint, size bigint, text binary"
+_RUNS = "bucket int, anchor bigint, id bigint, start bigint, size bigint, text binary"
 # A span of bytes as one number: its start in the high half and its size in the low half.
 _SPANS = "id bigint, span bigint"
 _SPAN_START, _SPAN_SIZE = "shiftright(span, 32)", f"(span & {(1 << 32) - 1})"
@@ -73,17 +73,18 @@ def remove_repeats(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         boundaries = shared_splitters.value["anchor"].to_numpy(), _sort_keys(shared_splitters.value, min_bytes)
-        for batch in bounded_batches(batches, _ROUTED_BYTES):
+        for batch in bounded_batches(batches, _BATCH_BYTES):
             yield from _route(_suspect_runs(batch, min_bytes), *boundaries, min_bytes)
 
     def compare(bucket: pa.Table) -> pa.Table:
         return _repeats_in_bucket(bucket, min_bytes)
 
-    across_boundaries = splitters.add_column(0, "bucket", pa.array(np.arange(len(splitters)) + 1))
+    across_boundaries = splitters.add_column(0, "bucket", pa.array(np.arange(len(splitters)) + 1, pa.int32()))
     runs = texts.join(suspects, "id").mapInArrow(route, _RUNS)
     runs = runs.unionByName(docs.sparkSession.createDataFrame(pa.table(across_boundaries), _RUNS))
     # Equal suffixes have equal anchors, so a bucket that is too large can be sorted in parts by anchor.
-    parts = runs.groupBy("bucket", F.expr(f"pmod(anchor, {sorts // MAX_SPLITTERS + 1})"))
+    dealt = runs.repartitionById(parallelism(docs.sparkSession), "bucket")
+    parts = dealt.groupBy("bucket", F.expr(f"pmod(anchor, {sorts // MAX_SPLITTERS + 1})"))
     repeats = summarize(parts.applyInArrow(compare, _SPANS).repartition("id"), ["id"], spans="collect_list(span)")
 
     schema = "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -100,7 +101,7 @@ def _suspect_spans(texts: DataFrame, length: int, suffixes_per_sort: int) -> Dat
     buckets = max(size // (suffixes_per_sort * _SUFFIXES_PER_ANCHOR) + 1, 2 * parallelism(texts.sparkSession))
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_anchors_by_bucket(batch, length, buckets) for batch in bounded_batches(batches, _SCREENED_BYTES))
+        return (_anchors_by_bucket(batch, length, buckets) for batch in bounded_batches(batches, _BATCH_BYTES))
 
     repeated = texts.mapInArrow(list_anchors, _ANCHORS).groupBy("bucket")
     repeated = repeated.applyInArrow(lambda bucket: _repeated_anchors(bucket, length), _SPANS)
@@ -179,28 +180,42 @@ def _suspect_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _route(runs: pa.RecordBatch, anchors: np.ndarray, splitters: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """Give runs their buckets. Only one that shares its anchor with a splitter is divided into its suffixes.
+    """Give runs their buckets. A run that equals an earlier one at hand is settled here, and travels without text.
 
-    A run that equals an earlier one at hand is settled here, so a common passage travels once per batch.
+    A splitter that is alone with its anchor is taken to lie after all suffixes with that anchor. So only the runs of
+    an anchor that fills more than a bucket are divided into their suffixes.
     """
 
     def addressed(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-        return rows.add_column(0, "bucket", pa.array(buckets, pa.int64()))
+        return rows.add_column(0, "bucket", pa.array(buckets, pa.int32()))
 
     is_copy = _copied_runs(runs)
-    copies, runs = runs.filter(is_copy), runs.filter(~is_copy)
-    copies = copies.drop_columns("text").append_column("text", pa.nulls(len(copies), pa.binary()))
+    copies, runs = _united(runs.filter(is_copy)), runs.filter(~is_copy)
     yield addressed(copies, mix(copies["id"].to_numpy().view(np.uint64)) % (len(splitters) + 1))
 
     first, last = (np.searchsorted(anchors, runs["anchor"].to_numpy(), side) for side in ("left", "right"))
-    yield addressed(runs, first).filter(first == last)
-
-    divided = runs.filter(first != last)
-    data, offsets = utf8_bytes(divided["text"])
-    run, skip = expand_ranges(np.zeros(len(divided), np.int64), np.diff(offsets) - length + 1)
-    anchor, document, start = (divided[name].to_numpy()[run] for name in ("anchor", "id", "start"))
-    suffixes = _run_batch(anchor, document, start + skip, cut_spans(data, offsets[run] + skip, np.full(len(run), length)))
-    yield addressed(suffixes, np.searchsorted(splitters, _sort_keys(suffixes, length)))
+    yield addressed(runs, first).filter(last - first < 2)
+
+    crowded = runs.filter(last - first >= 2)
+    for at in range(0, len(crowded), _DIVIDED_RUNS):
+        suffixes = _single_suffixes(crowded[at : at + _DIVIDED_RUNS], length)
+        yield addressed(suffixes, np.searchsorted(splitters, _sort_keys(suffixes, length)))
+
+
+def _united(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs that come in order, joined where they overlap and stripped of their text."""
+    ids, starts, sizes = (runs[name].to_numpy() for name in ("id", "start", "size"))
+    ids, owner = np.unique(ids, return_inverse=True)
+    owner, starts, ends = _merge(owner, starts, starts + sizes)
+    columns = [np.zeros_like(starts), ids[owner], starts, ends - starts, pa.nulls(len(starts), pa.binary())]
+    return pa.record_batch(columns, runs.column_names)
+
+
+def _single_suffixes(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, offsets = utf8_bytes(runs["text"])
+    run, skip = expand_ranges(np.zeros(len(runs), np.int64), np.diff(offsets) - length + 1)
+    anchors, ids, starts = (runs[name].to_numpy()[run] for name in ("anchor", "id", "start"))
+    return _run_batch(anchors, ids, starts + skip, cut_spans(data, offsets[run] + skip, np.full(len(run), length)))
 
 
 def _repeats_in_bucket(bucket: pa.Table, length: int) -> pa.Table:
