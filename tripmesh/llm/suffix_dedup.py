@@ -80,7 +80,7 @@ def remove_repeats(
         return _repeats_in_bucket(bucket, min_bytes)
 
     across_boundaries = splitters.add_column(0, "bucket", pa.array(np.arange(len(splitters)) + 1, pa.int32()))
-    runs = texts.join(suspects, "id").mapInArrow(route, _RUNS)
+    runs = texts.join(suspects, "id").sortWithinPartitions("id").mapInArrow(route, _RUNS)
     runs = runs.unionByName(docs.sparkSession.createDataFrame(pa.table(across_boundaries), _RUNS))
     # Equal suffixes have equal anchors, so a bucket that is too large can be sorted in parts by anchor.
     dealt = runs.repartitionById(parallelism(docs.sparkSession), "bucket")
@@ -103,7 +103,8 @@ def _suspect_spans(texts: DataFrame, length: int, suffixes_per_sort: int) -> Dat
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_anchors_by_bucket(batch, length, buckets) for batch in bounded_batches(batches, _BATCH_BYTES))
 
-    repeated = texts.mapInArrow(list_anchors, _ANCHORS).groupBy("bucket")
+    # What is sent where depends on the batches, so the order must be the same when a task is repeated.
+    repeated = texts.sortWithinPartitions("id").mapInArrow(list_anchors, _ANCHORS).groupBy("bucket")
     repeated = repeated.applyInArrow(lambda bucket: _repeated_anchors(bucket, length), _SPANS)
     return materialize(summarize(repeated.repartition("id"), ["id"], spans="collect_list(span)"))
 
