@@ -112,15 +112,16 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, text: str = "text", min
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
-    # Averaging commutes with the linear layer, so each bucket's logits are looked up instead of its embedding.
-    bucket_logits = spark.sparkContext.broadcast(model.embeddings @ (model.output / model.temperature))
+    # Only the directions that the linear layer sees need averaging, and with few languages those are few.
+    directions, output = np.linalg.qr(model.output / model.temperature)
+    embeddings = spark.sparkContext.broadcast(model.embeddings @ directions)
     names = np.array([*model.languages, UNDETERMINED], object)
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
         for rows in bounded_ranges(texts) if len(names) > 1 else ():
-            best[rows], scores[rows] = _classify(strings(texts[rows]), bucket_logits.value)
+            best[rows], scores[rows] = _classify(strings(texts[rows]), embeddings.value, output)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), scores], ["lang_pred", "score"])
 
     return predict(text)
@@ -164,13 +165,13 @@ def _fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
-def _classify(texts: list[str], bucket_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _classify(texts: list[str], embeddings: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of the likeliest language of each text, or -1 without a letter, and its probability."""
-    sums, counts = np.zeros((len(texts), bucket_logits.shape[1])), np.zeros(len(texts))
+    sums, counts = np.zeros((len(texts), embeddings.shape[1])), np.zeros(len(texts))
     for owner, buckets in SUBWORDS.occurrences(texts):
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        sums[owner[starts]] += np.add.reduceat(bucket_logits.take(buckets, axis=0), starts, dtype=np.float64)
+        sums[owner[starts]] += np.add.reduceat(embeddings.take(buckets, axis=0), starts, dtype=np.float64)
         counts[owner[starts]] += np.diff(starts, append=len(owner))
-    likelihoods = _probabilities(sums / np.maximum(counts, 1)[:, None])[:, :-1]
+    likelihoods = _probabilities(sums / np.maximum(counts, 1)[:, None] @ output)[:, :-1]
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
     return np.where(has_letter, likelihoods.argmax(axis=1), -1), np.where(has_letter, likelihoods.max(axis=1), 0.0)
