@@ -21,7 +21,7 @@ def shingles(text, size):
     return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, 1))} if found else set()
 
 
-def all_pairs_groups(texts, size, threshold):
+def all_pairs(texts, size, threshold):
     sets, linked = {key: shingles(text, size) for key, text in texts.items()}, defaultdict(set)
     part, whole = Fraction(str(threshold)).as_integer_ratio()
     for (a, ours), (b, theirs) in combinations(sets.items(), 2):
@@ -29,6 +29,11 @@ def all_pairs_groups(texts, size, threshold):
             if (shared := len(ours & theirs)) * whole >= part * (len(ours) + len(theirs) - shared):
                 linked[a].add(b)
                 linked[b].add(a)
+    return sets, linked
+
+
+def all_pairs_groups(texts, size, threshold):
+    sets, linked = all_pairs(texts, size, threshold)
     lowest = {key: min(group) for group in flood(linked, linked.get) for key in group}
     return {key: (len(sets[key]), lowest.get(key, key)) for key in texts}
 
@@ -84,6 +89,18 @@ def test_groups_around_the_threshold_match_all_pairs(spark, monkeypatch, size, t
         assert similarity == len(ours & theirs) / len(ours | theirs) >= threshold
 
 
+def test_all_links_on_request(spark):
+    rng = random.Random(5)
+    originals = [words(rng, 90) for _ in range(3)]
+    made = [edited(rng, rng.choice(originals), rng.randrange(4), lambda: "edit") for _ in range(150)]
+    texts = dict(enumerate([*map(" ".join, made), *ODD_TEXTS]))
+    result = jaccard_join(documents(spark, list(texts.items())), all_links=True, documents_per_search=16)
+    groups, (_, linked) = by_id(result.groups), all_pairs(texts, 5, 0.8)
+    assert {key: row["n_links"] for key, row in groups.items()} == {key: len(linked[key]) for key in texts}
+    kept = {row["representative_id"] for row in groups.values()}
+    assert sorted(link[:2] for link in result.links.collect()) == sorted((a, b) for a in kept for b in linked[a] & kept if a < b)
+
+
 def test_dropping_keeps_one_row_per_group(spark):
     rng = random.Random(0)
     long, twenty = words(rng, 200_000), words(rng, 20)

@@ -9,7 +9,7 @@ in such a search, in steps that lose no link:
    shingles. This connects almost all of a group of near copies, in work proportional to its size.
 4. Wherever documents that are not yet connected still pass the prefix and position filters, they are searched too.
 
-A search skips documents that are already connected, so a group never yields all its pairs.
+A search skips documents that are already connected, so a group yields all its pairs only if they are asked for.
 """
 
 from collections.abc import Iterator
@@ -42,8 +42,8 @@ class NearDuplicates:
 
     Attributes:
         groups: Each document's key, `n_shingles`, the lowest key with the same set as `representative_id`, and the
-            lowest key that links lead to as `component_id`.
-        links: Representatives `a` and `b` with their `similarity`: enough of the links to connect every component.
+            lowest key that links lead to as `component_id`. With `all_links`, also its `n_links` to other documents.
+        links: Representatives `a` and `b` with their `similarity`: enough to connect every component, or all.
     """
 
     groups: DataFrame
@@ -56,6 +56,7 @@ def jaccard_join(
     text: str = "text",
     shingle_words: int = 5,
     threshold: float = 0.8,
+    all_links: bool = False,
     documents_per_search: int = DOCUMENTS_PER_SEARCH,
 ) -> NearDuplicates:
     """Link documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
@@ -65,6 +66,7 @@ def jaccard_join(
     by 64-bit hashes, and the threshold in exact arithmetic.
 
     Args:
+        all_links: Also search each component for its other links, whose number can be the square of its size.
         documents_per_search: About how many documents a task indexes at a time. It does not affect the groups.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -85,10 +87,14 @@ def jaccard_join(
     if not late.isEmpty():
         components = connected_components(links)
 
-    grouped = look_up(members, components.toDF("representative", "component"), ["representative"], "left")
-    groups = grouped.selectExpr(
-        "id", "n AS n_shingles", "representative AS representative_id", "coalesce(component, representative) AS component_id"
-    )
+    components = components.toDF("representative", "component")
+    columns = ["n AS n_shingles", "representative AS representative_id", "nvl(component, representative) AS component_id"]
+    if all_links:
+        guests = components.selectExpr("representative AS id", "component AS hub", "explode(array(true, false)) AS indexed")
+        seats = _seats_in_grids(store(extend(guests, component="id")), documents_per_search)
+        links = _search(seats, sets, least, skip_connected=False).distinct()
+        members, columns = _with_link_counts(members, links), [*columns, "n_links"]
+    groups = look_up(members, components, ["representative"], "left").selectExpr("id", *columns)
     return NearDuplicates(groups.withColumnRenamed("id", key), links)
 
 
@@ -168,7 +174,7 @@ def _seats_by_leader(prefixes: DataFrame, documents_per_search: int) -> DataFram
     """Searches among the followers of each leader. Many followers form several, and the leader is in each."""
     entries = _entries(prefixes)
     leaders = summarize(entries, ["shingle"], leader="max(struct(centrality, id))", holders="count(*)")
-    offers = look_up(entries, leaders.where("holders > 1"), ["shingle"])
+    offers = salted_join(entries, leaders.where("holders > 1"), ["shingle"])
     followers = store(summarize(offers, ["id"], hub="max(leader).id").where("id != hub"))
     hubs = summarize(followers, ["hub"], parts=f"ceil(count(*) / {documents_per_search})")
     seats = look_up(followers, hubs, ["hub"]).selectExpr("id", "hub", "pmod(xxhash64(id), parts) AS part")
@@ -198,8 +204,11 @@ def _seats_across_components(prefixes: DataFrame, components: DataFrame, documen
     )
     calls = summarize(sides, ["shingle", "component", "hub", "indexed"], other_n="min(other_n)", other_reach="max(other_reach)")
     called = look_up(entries, calls, ["shingle", "component"]).where("n <= other_reach AND other_n <= reach")
-    guests = store(called.select("id", "component", "hub", "indexed").distinct())
+    return _seats_in_grids(store(called.select("id", "component", "hub", "indexed").distinct()), documents_per_search)
+
 
+def _seats_in_grids(guests: DataFrame, documents_per_search: int) -> DataFrame:
+    """Searches of bounded size in which each `indexed` guest of a `hub` meets each of its other guests."""
     grids = summarize(
         guests,
         ["hub"],
@@ -212,17 +221,25 @@ def _seats_across_components(prefixes: DataFrame, components: DataFrame, documen
     return extend(seats, part=f"explode(IF(indexed, {row}, {column}))", asks="NOT indexed")
 
 
-def _search(seats: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _search(seats: DataFrame, sets: DataFrame, least: Fraction, skip_connected: bool = True) -> DataFrame:
     """Run one search per `hub` and `part`: each document that `asks` is looked up among those that are `indexed`."""
 
     def search(seated: pa.Table) -> pa.Table:
-        return _find_links(seated.sort_by("id"), least)
+        return _find_links(seated.sort_by("id"), least, skip_connected)
 
     seated = seats.select("id", "hub", "part", "component", "indexed", "asks").join(sets, "id")
     return store(seated.groupBy("hub", "part").applyInArrow(search, _LINKS))
 
 
-def _find_links(seated: pa.Table, least: Fraction) -> pa.Table:
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """A document links to its copies, and to all copies of the representatives that its own links to."""
+    copies = summarize(members, ["representative AS b"], copies="count(*)")
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").union(copies.select("b", "b"))
+    counts = summarize(look_up(both_ways, copies, ["b"]), ["a AS representative"], n_links="sum(copies) - 1")
+    return look_up(members, counts, ["representative"])
+
+
+def _find_links(seated: pa.Table, least: Fraction, skip_connected: bool) -> pa.Table:
     ids, sizes, indexed, asks = (seated[name].to_numpy() for name in ("id", "n", "indexed", "asks"))
     components, sets = seated["component"].to_numpy().copy(), seated["shingles"].combine_chunks()
     owners = sets.value_parent_indices().to_numpy()
@@ -245,8 +262,10 @@ def _find_links(seated: pa.Table, least: Fraction) -> pa.Table:
             continue
         for found, overlap in index.search(queries[asking], int(needed[open_to].min()), wanted):
             union = size + int(sizes[found]) - overlap
-            if overlap * whole >= union * part:
-                links.append((*sorted((ids[asking], ids[found])), overlap / union))
+            if overlap * whole < union * part:
+                continue
+            links.append((*sorted((ids[asking], ids[found])), overlap / union))
+            if skip_connected:
                 components[components == components[found]] = components[asking]
                 wanted[:] = (comparable & (components != components[asking])).tobytes()
     fields = [("a", pa.int64()), ("b", pa.int64()), ("similarity", pa.float64())]
