@@ -1,4 +1,8 @@
-"""From raw documents to token ids: each stage reads what the stage before it kept."""
+"""From raw documents to token ids: each stage reads what the stage before it kept.
+
+Every stage works on whole texts of any length, and gives an empty table for an empty one. All but the last keep the
+columns that they are given, whatever those are called; only `doc_id`, `text` and, for training, `lang` are read.
+"""
 
 from collections.abc import Callable
 
@@ -16,27 +20,36 @@ from tripmesh.session import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the corpus's own language labels rejects."""
+    """Drop the documents that a model trained on the corpus's own language labels rejects.
+
+    Texts that are null or have no letter go. A document without a label is judged like any other, and so is a repeat.
+    """
     return drop_rejected(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates: five-word shingles, similarity 0.8 or more."""
+    """Keep the lowest id of each group of near duplicates: five-word shingles, similarity 0.8 or more.
+
+    Texts without a word all stay. Of rows that share an id one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Each row is judged by its own text, so null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. The documents stay."""
+    """Replace every secret by a placeholder. All rows stay, and `n_chars` becomes the length of the new text."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and a digest of the text that they decode to."""
+    """Each document's token ids, and a digest of the text that they decode to. A null text is empty."""
     ranks = load_ranks()
     return decode_documents(encode_documents(docs, ranks), ranks).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
