@@ -6,17 +6,19 @@ neighbouring tiles compute the very same coordinates for it.
 """
 
 from bisect import bisect_left
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from tripmesh.kernels.arrays import nest
+from tripmesh.kernels.arrays import expand_ranges, nest
 
 RIDGE = pa.struct([("site_id", pa.int64()), *((name, pa.float64()) for name in ("x", "y", "x1", "y1", "x2", "y2"))])
 
 # The vertex at infinity, which closes the triangulation around the convex hull.
 _GHOST = -1
-_NOWHERE = (None, None)
+# Generous bounds on the relative and the absolute error of a few floating-point operations.
+_ROUNDING, _UNDERFLOW = 2e-15, 1e-300
 
 Point = tuple[int, int]
 
@@ -30,12 +32,23 @@ def tile_cells(tile: pa.Table) -> pa.Table:
     known = pa.Table.from_struct_array(tile["ridges"].combine_chunks().flatten())
     ids, x, y = (np.concatenate([tile[name].to_numpy(), known[name].to_numpy()]) for name in ("site_id", "x", "y"))
     ids, first, place = np.unique(ids, return_index=True, return_inverse=True)
-    mesh = _Triangulation(x[first], y[first])
-    sites = list(zip(ids.tolist(), x[first].tolist(), y[first].tolist()))
+    x, y = x[first], y[first]
+    mesh = _Triangulation(x, y)
 
-    stars = [mesh.ridges(site) for site in place[: len(tile)].tolist()]
-    ridges = pa.array([(*sites[other], *start, *end) for star in stars for other, start, end in star], RIDGE)
-    return tile.drop_columns("ridges").append_column("ridges", nest(ridges, [len(star) for star in stars]))
+    stars = [mesh.star(site) for site in place[: len(tile)].tolist()]
+    sizes = np.array([len(star) for star in stars])
+    others = np.fromiter(chain.from_iterable(stars), np.int64)
+    row, step = expand_ranges(np.zeros_like(sizes), sizes)
+    following, preceding = (np.arange(len(row)) - step + (step + turn) % sizes[row] for turn in (1, -1))
+
+    ends = np.full((2, len(row)), np.nan)
+    if not mesh.in_line:
+        finite = (others != _GHOST) & (others[following] != _GHOST)
+        ends[:, finite] = _centres(mesh, x, y, np.stack([place[row], others, others[following]])[:, finite])
+    kept = others != _GHOST
+    columns = ids[others], x[others], y[others], *ends[:, preceding], *ends
+    ridges = pa.StructArray.from_arrays([pa.array(column[kept], from_pandas=True) for column in columns], type=RIDGE)
+    return tile.drop_columns("ridges").append_column("ridges", nest(ridges, np.bincount(row[kept], minlength=len(tile))))
 
 
 def neighbour_pairs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -56,6 +69,22 @@ def edge_conflicts(x: np.ndarray, y: np.ndarray, samples: int) -> np.ndarray:
     return np.array(found, np.int64).reshape(-1, 3)
 
 
+def _centres(mesh: "_Triangulation", x: np.ndarray, y: np.ndarray, triangles: np.ndarray) -> np.ndarray:
+    """The correctly rounded centres of the triangles' circles. Floats settle all but those near a rounding boundary."""
+    a, b, c = triangles
+    bx, by, cx, cy = x[b] - x[a], y[b] - y[a], x[c] - x[a], y[c] - y[a]
+    with np.errstate(all="ignore"):
+        b2, c2 = bx * bx + by * by, cx * cx + cy * cy
+        plus, minus = np.stack([cy * b2, bx * c2, 2 * bx * cy]), np.stack([by * c2, cx * b2, 2 * by * cx])
+        values, errors = plus - minus, _ROUNDING * (np.abs(plus) + np.abs(minus)) + _UNDERFLOW
+        offsets = values[:2] / values[2]
+        doubt = (errors[:2] + np.abs(offsets) * errors[2]) / np.maximum(np.abs(values[2]) - errors[2], 0)
+        low, high = (np.stack([x[a], y[a]]) + (offsets + side * doubt) for side in (-1, 1))
+    for at in np.flatnonzero((low != high).any(axis=0)).tolist():
+        low[:, at] = mesh.centre(*triangles[:, at].tolist())
+    return low
+
+
 class _Triangulation:
     """`apex[a][b]` is the third corner of the counter-clockwise triangle on the edge from a to b.
 
@@ -90,14 +119,13 @@ class _Triangulation:
                 self._insert(site, near)
                 near = site
 
-    def ridges(self, site: int) -> list[tuple[int, tuple, tuple]]:
-        """Each neighbour of a site with the start and end of their ridge, counter-clockwise."""
+    def star(self, site: int) -> list[int]:
+        """The neighbours of a site, counter-clockwise."""
         following = self.apex[site]
-        star = list(following)[:1]
-        while len(star) < len(following):
-            star.append(following[star[-1]])
-        corners = [self._centre(site, other, following[other]) for other in star]
-        return [(other, corners[at - 1], corners[at]) for at, other in enumerate(star) if other != _GHOST]
+        star = list(following)
+        for at in range(1, len(star)):
+            star[at] = following[star[at - 1]]
+        return star
 
     def edges_near(self, site: int) -> set[tuple[int, int]]:
         """The edges of an inserted site, or those of all triangles that inserting another would remove.
@@ -174,10 +202,8 @@ class _Triangulation:
             + (cx * cx + cy * cy) * (ax * by - ay * bx)
         ) > 0
 
-    def _centre(self, a: int, b: int, c: int) -> tuple:
+    def centre(self, a: int, b: int, c: int) -> tuple[float, float]:
         """The centre of the circle through a triangle's corners, which is a vertex of their cells."""
-        if _GHOST in (b, c) or self.in_line:
-            return _NOWHERE
         corners = frozenset((a, b, c))
         if corners not in self.centres:
             (ax, ay), (bx, by), (cx, cy) = self.points[a], self.points[b], self.points[c]
