@@ -3,7 +3,7 @@
 import math
 from datetime import date, datetime
 
-from tests.builders import NOON, box, leg, leg_table, table, zone_table
+from tests.builders import box, leg, leg_table, table, zone_table
 from tests.compare import assert_same_rows
 from tripmesh.operators import demand, explore, lengths, matrix, quality, reconcile, zone_geometry
 
@@ -76,6 +76,12 @@ def test_rollup_counts_a_leg_and_a_day_once(spark):
     assert_same_rows(totals.drop("flow"), [("pair", 1, 2, 1, 1, 1), ("pair", 1, 3, 2, 1, 2), ("all", None, None, 3, 1, 2)])
 
 
+def test_distances_of_a_zone_pair(spark):
+    legs = leg_table(spark, [leg(no, (5, 1), (5, 1 + degrees)) for no, degrees in enumerate((1, 1, 2, 8))])
+    skim = lengths.distance_skim(legs.selectExpr("*", "1L AS centroidid_o", "2L AS centroidid_d", "1L AS trips"))
+    assert_same_rows(skim, [("int_int", 1, 2, 4, *(6371 * math.radians(degrees) for degrees in (12, 3, 1.5, 8)))])
+
+
 def test_fit_of_two_matrices(spark):
     counts = [("expected", 1, 10), ("actual", 1, 40), ("expected", 2, 8), ("expected", 3, 0), ("actual", 3, 0)]
     cells = table(spark, [("f", 1, to, utc("03-09 20:00"), n, side) for side, to, n in counts], f"{CELLS}, side string")

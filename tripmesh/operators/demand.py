@@ -43,21 +43,27 @@ def trip_ends(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 
 
 def rollup(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
-    """Whole-period totals per pair, origin, destination and flow, and in all. Needs single trips."""
-    return trips.sparkSession.sql(
+    """Whole-period totals per pair, origin, destination and flow, and in all. Needs single trips.
+
+    Trips and days are rolled up from daily totals, so only the leg ids are repeated for each level.
+    """
+    pair = ["flow", *ZONE_PAIR]
+    facts = trips.selectExpr(
+        *pair, f"stack(2, {clock.local_date('bucket_utc')}, NULL, trips, NULL, leg_id, 0L) AS (local_date, leg_id, trips)"
+    )
+    levels = trips.sparkSession.sql(
         """
-        SELECT CASE grouping_id(flow, centroidid_o, centroidid_d)
-                   WHEN 0 THEN 'pair' WHEN 1 THEN 'origin' WHEN 2 THEN 'destination' WHEN 3 THEN 'flow' ELSE 'all'
-               END AS grain,
-               flow, centroidid_o, centroidid_d,
-               sum(trips) AS trips,
-               count(DISTINCT leg_id) AS distinct_legs,
-               count(DISTINCT local_date) AS active_days
-        FROM {dated}
-        GROUP BY GROUPING SETS (
+        SELECT elt(2 * grouping(centroidid_o) + grouping(centroidid_d) + grouping(flow) + 1,
+                   'pair', 'origin', 'destination', 'flow', 'all') AS grain,
+               flow, centroidid_o, centroidid_d, local_date, leg_id, sum(trips) AS trips
+        FROM {facts}
+        GROUP BY local_date, leg_id, GROUPING SETS (
             (flow, centroidid_o, centroidid_d), (flow, centroidid_o), (flow, centroidid_d), (flow), ())
         """,
-        dated=extend(trips, local_date=clock.local_date("bucket_utc")),
+        facts=summarize(facts, [*pair, "local_date", "leg_id"], trips="sum(trips)"),
+    )
+    return summarize(
+        levels, ["grain", *pair], trips="sum(trips)", distinct_legs="count(leg_id)", active_days="count(local_date)"
     )
 
 
