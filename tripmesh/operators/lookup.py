@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmesh.functions.sql import small_table
 from tripmesh.session import parallelism, store
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -41,11 +42,11 @@ def salted_join(
     share = max(rows.count() // (2 * parallelism(rows.sparkSession)), _MIN_HOT_ROWS)
     sampled = rows.select(key.alias("_hot_key")).sample(_SAMPLED_HOT_ROWS / share, seed=0).groupBy("_hot_key")
     frequent = sampled.count().where(f"count > {_SAMPLED_HOT_ROWS}")
-    hot = frequent.selectExpr("_hot_key", f"count div {_SAMPLED_ROWS_PER_SALT} AS _salts").toArrow()
-    if not hot.num_rows:
+    hot = frequent.selectExpr("_hot_key", f"count div {_SAMPLED_ROWS_PER_SALT} AS _salts").collect()
+    if not hot:
         return rows.join(other, list(keys), how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    hot = F.broadcast(small_table(rows.sparkSession, hot, "_hot_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
