@@ -19,6 +19,8 @@ from tripmesh.llm.texts import bounded_ranges
 
 _COUNTS = {"n_pre_tokens": "bigint", "n_tokens": "bigint", "expected_tokens": "double", "log_likelihood": "double"}
 _TRIE_TEXT_BYTES = 12 << 20
+# Deeper nodes are freed as soon as no piece starts at them, so a word of any length needs little memory.
+_SHARED_DEPTH = 256
 # Best paths are compared in whole multiples of this, so that their ties do not depend on rounding.
 _SCORE_UNIT = 2.0**-32
 
@@ -80,7 +82,7 @@ def terminal_counts(words: Iterable[bytes], index: PieceIndex) -> Iterator[tuple
     path, previous = [((0, 0), 0.0, 0.0, [0])], b""
     for word in words:
         shared = 0
-        for ours, theirs in zip(word, previous):
+        for ours, theirs in zip(word, previous[:_SHARED_DEPTH]):
             if ours != theirs:
                 break
             shared += 1
@@ -91,6 +93,8 @@ def terminal_counts(words: Iterable[bytes], index: PieceIndex) -> Iterator[tuple
             for start in path[-1][3]:
                 piece = index.get(word[start:depth])
                 if piece is None:
+                    if start > _SHARED_DEPTH:
+                        path[start] = None
                     continue
                 reading.append(start)
                 if not piece:
