@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import stored_rows, table
 
-ODD_TEXTS = [None, "", " \t\n", "12 34 !?", "x", "İstanbul'da ΟΔΟΣ naïve 日本語 🙂🙂    \x00\x1c end", "x"]
+# Missing, blank, letterless and repeated texts, and one that is deliberately full of awkward characters.
+ODD_TEXTS = [None, "", " \t\n", "12 34 !?", "x", "İstanbul'da ΟΔΟΣ naïve 日本語 🙂🙂 \u00a0\u2028 \x00\x1c end", "x"]
 
 # Names that the operators use inside.
-CLASHING = ["id", "row", "label", "words", "spans", "shingle", "bucket", "block", "cell", "rank", "n", "text_hash", "a.b"]
+CLASHING = [
+    "id", "row", "label", "words", "spans", "shingle", "bucket", "block", "cell", "rank", "n", "text_hash", "a.b"
+]
 
 
 def documents(spark, rows, partitions=3):
@@ -38,7 +41,9 @@ def words(rng: random.Random, count, vocabulary=100_000):
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
 
-def prose(rng: random.Random, count, syllables=("ka", "lo", "mi", "ter", "san", "du", "e", "ri", "po", "ven", "u", "ba")):
+def prose(
+    rng: random.Random, count, syllables=("ka", "lo", "mi", "ter", "san", "du", "e", "ri", "po", "ven", "u", "ba")
+):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(count))
 
 

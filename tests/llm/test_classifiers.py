@@ -78,14 +78,18 @@ def test_held_out_toxicity(spark, larger_dir):
     assert all(row["held_out"] == (zlib.crc32(str(key).encode()) % 5 == 0) for key, row in found.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found.values())
     labelled = [(row["toxic"], found[row["doc_id"]]) for row in stored_rows(folder, "labels")]
-    flagged = [np.mean([row["predicted"] for toxic, row in labelled if row["held_out"] and toxic == side]) for side in (0, 1)]
+    flagged = [
+        np.mean([row["predicted"] for toxic, row in labelled if row["held_out"] and toxic == side]) for side in (0, 1)
+    ]
     assert flagged[0] < 0.02 and flagged[1] > 0.9
 
 
 def test_toxicity_of_odd_rows(spark):
     rng = random.Random(3)
     texts = [prose(rng, rng.randint(10, 90)) + f" {INSULT}" * (key % 4 == 0) for key in range(200)]
-    labels = [(key, int(key % 4 == 0)) for key in range(200)] + [(0, 1), (1, None), (None, 1), (2, 7), (200, 1), (999, 1)]
+    labels = [(key, int(key % 4 == 0)) for key in range(200)] + [
+        (0, 1), (1, None), (None, 1), (2, 7), (200, 1), (999, 1)
+    ]
     texts += [*ODD_TEXTS, prose(rng, 200_000), prose(rng, 20_000) + f" {INSULT.upper()}!" * 600]
     docs = documents(spark, texts)
     found = by_id(score_toxicity(docs, train_toxicity_model(docs, table(spark, labels, "doc_id bigint, toxic int"))))

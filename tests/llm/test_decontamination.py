@@ -40,18 +40,24 @@ def test_stored_documents_match_brute_force(spark, larger_dir, plans):
     found, judge = by_id(result), judge_by(row.values() for row in stored_rows(larger_dir, "benchmark"))
     for key, text in stored_texts(larger_dir).items():
         size, hit, items, dirty = judge(text)
-        assert list(found[key].values()) == [key, size, hit, len(items), sha256(",".join(sorted(map(str, items)))), dirty]
+        assert list(found[key].values()) == [
+            key, size, hit, len(items), sha256(",".join(sorted(map(str, items)))), dirty
+        ]
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_short_items_overlaps_and_odd_rows(spark, max_broadcast_bytes):
     rng = random.Random(0)
     items = [(key, " ".join(words(rng, rng.randint(5, 16), vocabulary=3))) for key in range(40)]
-    items += [(50, "ΟΔΟΣ"), (51, "οδος"), (52, "12,34"), (53, None), (54, "?!"), (None, "X"), items[0], (55, items[1][1])]
+    items += [
+        (50, "ΟΔΟΣ"), (51, "οδος"), (52, "12,34"), (53, None), (54, "?!"), (None, "X"), items[0], (55, items[1][1])
+    ]
     texts = [*ODD_TEXTS, "12", " ".join(words(rng, 60_000, vocabulary=3)), items[2][1].upper(), items[3][1][3:]]
     texts += [rng.choice(" ,_").join(words(rng, rng.randrange(60), vocabulary=3)) for _ in range(200)]
     rows = [*enumerate(texts), (9, texts[9]), (9, "clean"), (None, "x")]
-    result = find_contamination(documents(spark, rows), table(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes)
+    result = find_contamination(
+        documents(spark, rows), table(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes
+    )
     found, judge = result.toArrow().to_pylist(), judge_by(items)
     assert len(found) == len(rows)
     assert_columns_kept(found)

@@ -44,7 +44,9 @@ def test_likeness_falls_with_edit_distance():
     rng = random.Random(1)
     texts = [prose(rng, 400) for _ in range(40)]
     versions = [[retyped(rng, text, edits) for text in texts] for edits in (0, 2, 10, 60)] + [texts[::-1]]
-    agreement = [np.mean(EditEmbedding().fingerprints(other) == EditEmbedding().fingerprints(texts)) for other in versions]
+    agreement = [
+        np.mean(EditEmbedding().fingerprints(other) == EditEmbedding().fingerprints(texts)) for other in versions
+    ]
     assert agreement == sorted(agreement, reverse=True)
     assert agreement[0] == 1 and agreement[1] > 0.9
     # Unrelated walks that meet on a character also leave it together, which makes them agree half as often again.
@@ -55,7 +57,13 @@ def test_likeness_falls_with_edit_distance():
 def test_comparing_two_texts_of_a_row(spark):
     rng = random.Random(2)
     long, other = prose(rng, 30_000), prose(rng, 30_000)
-    pairs = [(None, ""), (long, long[:-1]), (long, long[: len(long) // 2] + other[: len(long) // 2]), (long, other), ("", "a")]
+    pairs = [
+        (None, ""),
+        (long, long[:-1]),
+        (long, long[: len(long) // 2] + other[: len(long) // 2]),
+        (long, other),
+        ("", "a"),
+    ]
     rows = table(spark, [(key, *pair) for key, pair in enumerate(pairs)], "doc_id bigint, a string, b string")
     rows = rows.select("doc_id", compare_texts("a", "b").alias("pair"), fingerprint("a").alias("alone"))
     found = by_id(rows.select("*", "pair.*", likeness(F.col("pair.first"), F.col("pair.second")).alias("in_sql")))

@@ -43,7 +43,9 @@ def found_groups(groups):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 40), min_size=1), min_size=1), st.sets(st.integers(-2, 45), min_size=1), st.data())
+@given(
+    st.lists(st.sets(st.integers(0, 40), min_size=1), min_size=1), st.sets(st.integers(-2, 45), min_size=1), st.data()
+)
 def test_divide_skip_finds_every_set_that_reaches_the_overlap(sets, query, data):
     needed = data.draw(st.integers(1, len(query)))
     wanted = bytearray(data.draw(st.lists(st.booleans(), min_size=len(sets), max_size=len(sets))))
@@ -73,14 +75,18 @@ def test_groups_around_the_threshold_match_all_pairs(spark, monkeypatch, size, t
     common, chain, made = words(rng, 40), words(rng, 120), []
     for copies in (250, 30, 5, 2, 2):
         original = words(rng, rng.randint(60, 140))
-        made += [edited(rng, original, rng.randrange(48 // size**2 + 2), lambda: words(rng, 1, 5)[0]) for _ in range(copies)]
+        made += [
+            edited(rng, original, rng.randrange(48 // size**2 + 2), lambda: words(rng, 1, 5)[0]) for _ in range(copies)
+        ]
     for _ in range(40):
         made += [chain := edited(rng, chain, 1, lambda: words(rng, 1)[0]), common + words(rng, rng.randrange(30))]
     made += [words(rng, rng.randrange(1, 12), vocabulary=2) for _ in range(80)]
     texts = [" ".join(text) for text in made] + ODD_TEXTS + ["A  b", "a\tB", "É", "é"]
     texts = dict(zip(rng.sample(range(-999, 999), len(texts)), texts))
 
-    result = jaccard_join(documents(spark, list(texts.items())), "doc_id", "text", size, threshold, documents_per_search=16)
+    result = jaccard_join(
+        documents(spark, list(texts.items())), "doc_id", "text", size, threshold, documents_per_search=16
+    )
     assert found_groups(result.groups) == all_pairs_groups(texts, size, threshold)
     links = result.links.collect()
     assert len(links) < 2 * len(texts)
@@ -98,7 +104,9 @@ def test_all_links_on_request(spark):
     groups, (_, linked) = by_id(result.groups), all_pairs(texts, 5, 0.8)
     assert {key: row["n_links"] for key, row in groups.items()} == {key: len(linked[key]) for key in texts}
     kept = {row["representative_id"] for row in groups.values()}
-    assert sorted(link[:2] for link in result.links.collect()) == sorted((a, b) for a in kept for b in linked[a] & kept if a < b)
+    assert sorted(link[:2] for link in result.links.collect()) == sorted(
+        (a, b) for a in kept for b in linked[a] & kept if a < b
+    )
 
 
 def test_dropping_keeps_one_row_per_group(spark):

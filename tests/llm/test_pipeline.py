@@ -13,16 +13,22 @@ OTHER_LANGUAGE = ("zu", "gro", "ül", "wy", "sch")
 
 def write_tables(spark, folder, rows, items):
     docs = table(spark, [(key, text, lang, None, text and len(text) or None) for key, text, lang in rows], DOCUMENTS)
-    docs.withColumns({name: F.lit("theirs") for name in [*CLASHING, "score"]}).write.parquet(f"{folder}/documents.parquet")
+    docs.withColumns({name: F.lit("theirs") for name in [*CLASHING, "score"]}).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     table(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
     rng = random.Random(0)
     item, long = prose(rng, 30), prose(rng, 150_000)
-    clean = [(key, prose(rng, 80, OTHER_LANGUAGE), "bb") if key % 2 else (key, prose(rng, 80), "aa") for key in range(60)]
+    clean = [
+        (key, prose(rng, 80, OTHER_LANGUAGE), "bb") if key % 2 else (key, prose(rng, 80), "aa") for key in range(60)
+    ]
     # The password is made up for this test.
-    clean += [(60, prose(rng, 80), None), (61, long, "aa"), (62, f"{item[:20]} password=hunter2hunter2 {long[:200]}", "aa")]
+    clean += [
+        (60, prose(rng, 80), None), (61, long, "aa"), (62, f"{item[:20]} password=hunter2hunter2 {long[:200]}", "aa")
+    ]
     rejected = [(70, None, "aa"), (71, "", "aa"), (72, "1 2 3", "bb"), (73, "Это совсем другой язык", None)]
     copies = [clean[0], (80, clean[0][1].upper(), "aa"), (81, clean[1][1] + " zu", "bb"), (None, prose(rng, 80), "aa")]
     leaked = [(90, f"{prose(rng, 50)} {item}", "aa")]
@@ -32,13 +38,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
     outputs = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     for output, kept in zip(outputs, (clean + copies + leaked, clean + leaked, clean, clean)):
         assert output.dtypes == spark.read.parquet(str(tmp_path / "documents.parquet")).dtypes
-        assert sorted(str(row.doc_id) for row in output.select("doc_id").collect()) == sorted(str(row[0]) for row in kept)
+        assert sorted(str(row.doc_id) for row in output.select("doc_id").collect()) == sorted(
+            str(row[0]) for row in kept
+        )
 
     final, tokens = by_id(outputs[-1]), {rank: token for token, rank in ranks.items()}
     assert_columns_kept(final.values())
     for key, text, _ in clean:
         text = text.replace("hunter2hunter2", "[REDACTED]")
-        assert (final[key]["text"], final[key]["n_chars"], result[key]["decoded_sha256"]) == (text, len(text), sha256(text))
+        assert (final[key]["text"], final[key]["n_chars"], result[key]["decoded_sha256"]) == (
+            text, len(text), sha256(text)
+        )
         assert b"".join(map(tokens.get, result[key]["token_ids"])) == text.encode()
 
 

@@ -53,7 +53,9 @@ def test_stored_documents_match_the_patterns(spark, larger_dir, plans):
 
 def test_offsets_in_odd_texts(spark):
     rng = random.Random(0)
-    parts = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "🙂", "\n", "AKIA", "QW3RTY", "0123456789abcdef"]
+    parts = [
+        "Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "🙂", "\n", "AKIA", "QW3RTY", "0123456789abcdef"
+    ]
     texts = [*ODD_TEXTS, f"🙂 passwd=hunter2hunter2 {prose(rng, 9)} " * 5000]
     texts += ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     rows = [*enumerate(texts), (9, texts[9]), (9, "token=abcdefgh"), (None, "token=12345678")]
@@ -69,13 +71,17 @@ def test_random_keys_are_found_and_identifiers_are_not(spark):
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 90))) for alphabet in ENCODINGS.values() for _ in range(50)]
     found = by_id(scan_secrets(documents(spark, [f"é {token} end" for token in HARMLESS + keys])))
     assert [token for key, token in enumerate(HARMLESS) if found[key]["secrets"]] == []
-    spans = [[(span["start"], span["end"]) for span in found[len(HARMLESS) + key]["secrets"]] for key in range(len(keys))]
+    spans = [
+        [(span["start"], span["end"]) for span in found[len(HARMLESS) + key]["secrets"]] for key in range(len(keys))
+    ]
     assert np.mean([span == [(2, 2 + len(token))] for span, token in zip(spans, keys)]) > 0.97
 
 
 def test_p_values_of_random_strings_are_about_uniform(spark):
     rng = random.Random(2)
-    tokens = [("".join(rng.choices(ENCODINGS[name], k=64)),) for name in ("hex", "base32", "base62") for _ in range(700)]
+    tokens = [
+        ("".join(rng.choices(ENCODINGS[name], k=64)),) for name in ("hex", "base32", "base62") for _ in range(700)
+    ]
     p_values = score_randomness(table(spark, tokens, "token string")).toArrow()["p_value"].to_numpy()
     assert all(abs(np.mean(p_values < level) - level) < 0.1 * level**0.5 + 0.01 for level in (0.01, 0.1, 0.5, 0.9))
 
@@ -85,7 +91,9 @@ def test_cutoffs_are_those_of_benjamini_and_hochberg(spark):
     levels = {length: np.sort(rng.integers(0, 70, 300))[::-1] for length in (25, 50, 100)}
     rows = [(length, 10 ** (-(level + 0.5) / 20)) for length, found in levels.items() for level in found.tolist()]
     kept = without_discoveries(table(spark, rows, "length int, p_value double"), 0.1, 20).groupBy("length").count()
-    passing = [10 ** (-found / 20) <= 0.1 / 2**band * np.arange(1, 301) / 300 for band, found in enumerate(levels.values())]
+    passing = [
+        10 ** (-found / 20) <= 0.1 / 2**band * np.arange(1, 301) / 300 for band, found in enumerate(levels.values())
+    ]
     assert dict(kept.collect()) == {length: 299 - np.flatnonzero(ok)[-1] for length, ok in zip(levels, passing)}
 
 

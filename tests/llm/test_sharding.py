@@ -15,7 +15,9 @@ def loads(rows, shards):
     slots = defaultdict(list)
     for row in rows:
         slots[row["shard"]].append(row["slot"])
-    assert set(slots) <= set(range(shards)) and all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    assert set(slots) <= set(range(shards)) and all(
+        sorted(taken) == list(range(len(taken))) for taken in slots.values()
+    )
     return [len(slots[shard]) for shard in range(shards)]
 
 
@@ -48,7 +50,12 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_hot_and_missing_keys_stay_balanced(spark):
-    rows = [*enumerate(ODD_TEXTS), (8, "x" * 2_000_000), *[(7, "same")] * 300, *((None, str(number)) for number in range(300))]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (8, "x" * 2_000_000),
+        *[(7, "same")] * 300,
+        *((None, str(number)) for number in range(300)),
+    ]
     found = assign_shards(documents(spark, rows), HashRing(7)).toArrow().to_pylist()
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     assert set(loads(found, 7)) == {86, 87}
@@ -57,7 +64,8 @@ def test_hot_and_missing_keys_stay_balanced(spark):
 
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
-    assert sorted(loads(by_id(assign_shards(documents(spark, ["a"] * count), HashRing(5))).values(), 5))[5 - count :] == [1] * count
+    found = by_id(assign_shards(documents(spark, ["a"] * count), HashRing(5)))
+    assert sorted(loads(found.values(), 5)) == [0] * (5 - count) + [1] * count
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):

@@ -16,7 +16,7 @@ from tripmesh.llm.bpe import decode_documents, encode_documents
 from tripmesh.llm.pretokens import SPLIT_PATTERN, pre_tokenize
 from tripmesh.llm.token_counts import count_tokens, index_pieces, terminal_counts, zipf_log_probabilities
 
-TRICKY = " \n\t 　\x1f'stlre9٣é日🙂.́"
+TRICKY = " \n\t\u00a0\u3000\x1f'stlre9٣é日🙂.\u0301"
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,8 @@ def test_odd_rows_in_many_blocks_round_trip(spark, ranks, library):
 def test_tables_without_words(spark, ranks, texts):
     result = decode_documents(encode_documents(documents(spark, texts), ranks), ranks).collect()
     assert [(ids, decoded) for _, ids, decoded in result] == [([], b"")] * len(texts)
-    assert count_tokens(documents(spark, texts), zipf_log_probabilities(ranks)).where("n_tokens = 0").count() == len(texts)
+    counted = count_tokens(documents(spark, texts), zipf_log_probabilities(ranks))
+    assert [row.n_tokens for row in counted.collect()] == [0] * len(texts)
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
@@ -74,7 +75,9 @@ def segmentations(word, model):
     if not word:
         return [(0.0, 0)]
     heads = [end for end in range(1, len(word) + 1) if word[:end] in model]
-    return [(model[word[:end]] + score, count + 1) for end in heads for score, count in segmentations(word[end:], model)]
+    return [
+        (model[word[:end]] + score, count + 1) for end in heads for score, count in segmentations(word[end:], model)
+    ]
 
 
 def enumerated_counts(text, model):
@@ -105,4 +108,6 @@ def test_equally_likely_segmentations_count_as_the_shortest():
 
 def test_unigram_counts_are_close_to_those_of_bpe(spark, data_dir, library):
     counted = sum(row["n_tokens"] for row in by_id(queries.token_counts(spark, data_dir)).values())
-    assert counted == pytest.approx(sum(len(library.encode_ordinary(text)) for text in stored_texts(data_dir).values()), 0.05)
+    assert counted == pytest.approx(
+        sum(len(library.encode_ordinary(text)) for text in stored_texts(data_dir).values()), 0.05
+    )

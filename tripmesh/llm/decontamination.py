@@ -61,7 +61,12 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_text: str = "text", window_words: int = 10
+    docs: DataFrame,
+    items: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    item_text: str = "text",
+    window_words: int = 10,
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with their columns unchanged."""
     items = items.select(F.lit(0).alias("item"), _words(item_text))
@@ -103,11 +108,13 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
         "item", "words", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS start"
     )
     windows = starts.selectExpr("item", f"slice(words, start, {window_words}) AS passage").distinct()
-    return extend(windows, window="unhex(md5(array_join(passage, ' ')))", width=f"least(size(passage), {_SHINGLE_WORDS})")
+    return extend(
+        windows, window="unhex(md5(array_join(passage, ' ')))", width=f"least(size(passage), {_SHINGLE_WORDS})"
+    )
 
 
 def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each `position` in `words`, from 0, and each width, with the hash of the `shingle` that starts there."""
+    """A row for each `position` in `words`, from 0, and each width, with the `shingle` that starts there."""
     hashes = [f"xxhash64({', '.join(f'get(words, position + {step})' for step in range(width))})" for width in widths]
     positions = rows.where("size(words) > 0").selectExpr("*", "explode(sequence(0, size(words) - 1)) AS position")
     return extend(positions, shingle=hashes[0] if len(hashes) == 1 else f"explode(array({', '.join(hashes)}))")
@@ -144,7 +151,9 @@ def _occurrences(
     fitting = join_benchmark(probes, prefixes, "shingle").where(
         "position >= offset AND position - offset + size(passage) <= length"
     )
-    verified = fitting.where(f"slice(nearby, greatest(least(position, {reach}) - offset, 0) + 1, size(passage)) = passage")
+    verified = fitting.where(
+        f"slice(nearby, greatest(least(position, {reach}) - offset, 0) + 1, size(passage)) = passage"
+    )
     span = "struct(position - offset AS start, position - offset + size(passage) AS end)"
     return summarize(verified, [*IDENTITY, "window"], spans=f"collect_set({span})")
 

@@ -48,7 +48,9 @@ class InvertedIndex:
     def _merge_skip(self, lists: np.ndarray, needed: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """The wanted sets that are on at least `needed` of the lists. Lists jump over sets that cannot be."""
         postings = self.postings
-        heap = [(postings[at], at, end) for at, end in zip(self.bounds[lists].tolist(), self.bounds[lists + 1].tolist())]
+        heap = [
+            (postings[at], at, end) for at, end in zip(self.bounds[lists].tolist(), self.bounds[lists + 1].tolist())
+        ]
         heapq.heapify(heap)
         while len(heap) >= needed and (target := wanted.find(1, heap[0][0])) >= 0:
             lowest, popped = heap[0][0], []

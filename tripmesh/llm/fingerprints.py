@@ -37,7 +37,8 @@ def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding())
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples on which two fingerprints agree: 1 for equal texts, and about 0.1 for unrelated prose."""
     places = F.sequence(F.lit(1), F.length(first))
-    return F.size(F.filter(places, lambda at: F.substring(first, at, 1) == F.substring(second, at, 1))) / F.length(first)
+    agreeing = F.filter(places, lambda at: F.substring(first, at, 1) == F.substring(second, at, 1))
+    return F.size(agreeing) / F.length(first)
 
 
 def compare_texts(
@@ -91,12 +92,13 @@ def near_copy_groups(
         links = _verified(materialize(pairs.selectExpr("id AS a", "b").distinct()), texts, max_edits)
         linked = connected_components(links.union(groups.where("id != group_id"))).toDF("id", "component")
         groups = materialize(prints.join(linked, "id", "left").selectExpr("id", "coalesce(component, id) AS group_id"))
-        waiting, pivots_per_bucket = members.where("NOT is_pivot").select("id", "bucket"), pivots_per_bucket * _PIVOT_GROWTH
+        waiting = members.where("NOT is_pivot").select("id", "bucket")
+        pivots_per_bucket *= _PIVOT_GROWTH
     return prints.join(groups, "id").withColumnRenamed("id", key)
 
 
 def _choose_pivots(members: DataFrame, count: int) -> DataFrame:
-    """The members of buckets with several groups. Every pair has an end outside the largest, so pivots come from there."""
+    """The members of buckets with several groups. The largest group needs no pivot, as its pairs are settled."""
     members = materialize(members)
     sizes = summarize(members, ["bucket", "group_id"], size="count(*)")
     mixed = summarize(sizes, ["bucket"], largest="max(struct(size, group_id)).group_id", others="sum(size) - max(size)")

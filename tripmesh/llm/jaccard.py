@@ -88,9 +88,13 @@ def jaccard_join(
         components = connected_components(links)
 
     components = components.toDF("representative", "component")
-    columns = ["n AS n_shingles", "representative AS representative_id", "nvl(component, representative) AS component_id"]
+    columns = [
+        "n AS n_shingles", "representative AS representative_id", "nvl(component, representative) AS component_id"
+    ]
     if all_links:
-        guests = components.selectExpr("representative AS id", "component AS hub", "explode(array(true, false)) AS indexed")
+        guests = components.selectExpr(
+            "representative AS id", "component AS hub", "explode(array(true, false)) AS indexed"
+        )
         seats = _seats_in_grids(store(extend(guests, component="id")), documents_per_search)
         links = _search(seats, sets, least, skip_connected=False).distinct()
         members, columns = _with_link_counts(members, links), [*columns, "n_links"]
@@ -202,7 +206,9 @@ def _seats_across_components(prefixes: DataFrame, components: DataFrame, documen
         """stack(2, component, false, target.smallest, target.reach, target.component, true, smallest, reach)
             AS (component, indexed, other_n, other_reach)""",
     )
-    calls = summarize(sides, ["shingle", "component", "hub", "indexed"], other_n="min(other_n)", other_reach="max(other_reach)")
+    calls = summarize(
+        sides, ["shingle", "component", "hub", "indexed"], other_n="min(other_n)", other_reach="max(other_reach)"
+    )
     called = look_up(entries, calls, ["shingle", "component"]).where("n <= other_reach AND other_n <= reach")
     return _seats_in_grids(store(called.select("id", "component", "hub", "indexed").distinct()), documents_per_search)
 

@@ -59,7 +59,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    counts = [f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in BASE_RULES]
+    counts = [
+        f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in BASE_RULES
+    ]
     by_pattern = f"filter(secrets, span -> span.kind != '{RANDOM}')"
     return scan_secrets(read_corpus_table(spark, folder)).selectExpr(
         "doc_id", *counts, f"sha2({listed(by_pattern)}, 256) AS base_sha256", f"{listed('secrets')} AS spans"

@@ -40,7 +40,9 @@ def score_randomness(candidates: DataFrame) -> DataFrame:
     )
     rows = extend(candidates, code=computed_once(f"CASE {choices} END")).where("code IS NOT NULL")
     rows = extend(rows, encoding="code.name", n="double(length(token))", k="double(length(code.alphabet))")
-    rows = extend(rows, symbols=computed_once("transform(split(token, ''), symbol -> instr(code.alphabet, symbol) - 1)"))
+    rows = extend(
+        rows, symbols=computed_once("transform(split(token, ''), symbol -> instr(code.alphabet, symbol) - 1)")
+    )
     rows = extend(rows, sums=computed_once(_SUMS))
     tests = [_symbol_uniformity(), _class_uniformity(), _runs(), _serial_correlation()]
     rows = extend(rows, x=computed_once(" + ".join(f"-ln(greatest({test}, {_SMALLEST_P}))" for test in tests)))
@@ -93,7 +95,8 @@ def _symbol_uniformity() -> str:
 def _class_uniformity() -> str:
     sizes = [f"regexp_count(code.alphabet, '{symbols}')" for symbols in _SYMBOL_CLASSES]
     terms = [
-        f"pow(regexp_count(token, '{symbols}'), 2) / greatest({size}, 1)" for symbols, size in zip(_SYMBOL_CLASSES, sizes)
+        f"pow(regexp_count(token, '{symbols}'), 2) / greatest({size}, 1)"
+        for symbols, size in zip(_SYMBOL_CLASSES, sizes)
     ]
     cells = " + ".join(f"sign({size})" for size in sizes)
     return _chi_squared_tail(f"(({' + '.join(terms)}) * k / n - n)", f"({cells} - 1)")

@@ -45,7 +45,9 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def cut_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Copies of spans of bytes, which may overlap, as a binary array."""
     source = data.tobytes()
-    return pa.array([source[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    return pa.array(
+        [source[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary()
+    )
 
 
 def strings(texts: pa.Array) -> list[str]:
