@@ -52,16 +52,19 @@ def read_delivery(delivery: Delivery) -> DataFrame:
     contents = delivery.spark.read.load(
         delivery.patterns(), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{any_case(SHAPEFILE_MEMBERS)}"
     )
-    listed = extend(delivery.files(), member="lower(substring_index(path, '.', -1))").where(f"member IN {SHAPEFILE_MEMBERS}")
-    members = listed.join(contents.selectExpr(f"{file_path()} AS path", "content"), "path", "left")
+    # The listing supplies the names, and the empty members that the scan skips.
+    listed = delivery.files().selectExpr("path", "struct(left(file_name, length(file_name) - 4), flow) AS name")
+    both = listed.unionByName(contents.selectExpr(f"{file_path()} AS path", "content"), allowMissingColumns=True)
+    members = extend(both, member="lower(substring_index(path, '.', -1))").where(f"member IN {SHAPEFILE_MEMBERS}")
     files = summarize(
         members,
-        ["left(path, length(path) - 4) AS stem", "left(file_name, length(file_name) - 4) AS file_name", "flow"],
+        ["left(path, length(path) - 4) AS stem"],
+        names="collect_set(name)",
         **{kind: f"max(coalesce(content, X'')) FILTER (WHERE member = '{kind}')" for kind in SHAPEFILE_MEMBERS},
-    )
+    ).selectExpr("inline(names) AS (file_name, flow)", *SHAPEFILE_MEMBERS)
     system = """regexp_extract(string(prj), '"([^"]*)"', 1)"""
     srid = f"IF(prj IS NULL, NULL, int(coalesce({literal(_SYSTEMS)}[{system}], 0)))"
-    return extend(files, srid=srid, cpg="string(cpg)").drop("stem", "prj")
+    return extend(files, srid=srid, cpg="string(cpg)").drop("prj")
 
 
 def unpack_files(files: DataFrame, folder: str, subfolder: str = "flow") -> int:
