@@ -131,6 +131,10 @@ def test_a_faulty_file_fails_its_own_verdict_and_no_other(spark, tmp_path):
     }
     assert_same_rows(
         verdicts.select("flow", "artifact", "rejected", "reason", "passed"),
-        [(flow, name, *found, found[1] == "equal") for flow in expected for name, found in zip(actual._fields, expected[flow])],
+        [
+            (flow, name, *found, found[1] == "equal")
+            for flow in expected
+            for name, found in zip(actual._fields, expected[flow])
+        ],
     )
     assert ("1,2,1,oops",) in published(spark, tmp_path / "check/rejected_lines").select("line").collect()

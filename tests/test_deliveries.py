@@ -34,7 +34,9 @@ def put_legs(path, *legs):
 
 
 def put_shapefile(path, shape_type, field, records):
-    put(path.with_suffix(".DBF" if path.suffix.isupper() else ".dbf"), dbf_bytes([field], [[key] for key, _ in records]))
+    put(
+        path.with_suffix(".DBF" if path.suffix.isupper() else ".dbf"), dbf_bytes([field], [[key] for key, _ in records])
+    )
     return put(path, shp_bytes(shape_type, [rings for _, rings in records]))
 
 
@@ -72,14 +74,18 @@ def test_long_names_and_files_without_members_survive_unpacking(spark, tmp_path)
     leg_csv.unpack_files(delivered, str(tmp_path / "csv"))
     assert_same_rows(accepted_legs(Delivery.in_folder(spark, str(tmp_path / "csv"))), [(LONG_NAME, "int_int", 7)])
 
-    shapefiles.unpack_files(table(spark, [(LONG_NAME, "int_ext", *[None] * 3)], schemas.LEG_SHAPEFILES), str(tmp_path / "shp"))
+    shapefiles.unpack_files(
+        table(spark, [(LONG_NAME, "int_ext", *[None] * 3)], schemas.LEG_SHAPEFILES), str(tmp_path / "shp")
+    )
     found = shapefiles.read_legs(shapefiles.read_delivery(Delivery.in_folder(spark, str(tmp_path / "shp"))))
     assert_same_rows(found.select("file_name", "flow", "reason"), [(LONG_NAME, "int_ext", "shp_missing")])
 
 
 def test_one_command_runs_on_plain_files_and_another_changes_the_zoning(spark, tmp_path):
     legs = put_legs(tmp_path / "leaving.txt", (1, 1, 11), (2, 3, 11), (3, 3, 30))
-    city = put_shapefile(tmp_path / "City.SHP", 5, "CentroidID", [(1, strip(0, 2)), (2, strip(2, 4)), (3, [strip(0, 4)[0][:-1]])])
+    city = put_shapefile(
+        tmp_path / "City.SHP", 5, "CentroidID", [(1, strip(0, 2)), (2, strip(2, 4)), (3, [strip(0, 4)[0][:-1]])]
+    )
     around = put_shapefile(tmp_path / "around [v2].shp", 5, "CentroidID", [(9, strip(10, 12)), (8, strip(9, 13))])
     cli.main(["od", "--int-ext", legs, "--internal", city, "--external", around, "--output", str(tmp_path / "old")])
 
@@ -88,11 +94,20 @@ def test_one_command_runs_on_plain_files_and_another_changes_the_zoning(spark, t
         return "".join(part.read_text() for part in parts).splitlines()[3:]
 
     assert matrix_lines("old") == ["1,8,1", "1,9,1", "2,8,1", "2,9,1"]
-    assert_same_rows(published(spark, tmp_path / "old/zones_left_out").select("record_no", "reason"), [(3, "open_ring")])
+    assert_same_rows(
+        published(spark, tmp_path / "old/zones_left_out").select("record_no", "reason"), [(3, "open_ring")]
+    )
 
     redrawn = put_shapefile(tmp_path / "redrawn.shp", 5, "CentroidID", [(5, strip(0, 40))])
-    cli.main(f"rezone --earlier {tmp_path}/old --flows int_ext --internal {redrawn} --external {redrawn} --output {tmp_path}/new".split())
-    moves = [("start", 1, 5, 1, 1.0), ("start", 2, 5, 2, 2.0), ("end", 8, 5, 2, 1.0), ("end", 9, 5, 2, 1.0), ("end", None, 5, 1, 1.0)]
+    layers = f"--internal {redrawn} --external {redrawn}"
+    cli.main(f"rezone --earlier {tmp_path}/old --flows int_ext {layers} --output {tmp_path}/new".split())
+    moves = [
+        ("start", 1, 5, 1, 1.0),
+        ("start", 2, 5, 2, 2.0),
+        ("end", 8, 5, 2, 1.0),
+        ("end", 9, 5, 2, 1.0),
+        ("end", None, 5, 1, 1.0),
+    ]
     assert_same_rows(published(spark, tmp_path / "new/zone_moves").drop("flow"), moves)
     assert matrix_lines("new") == ["5,5,3"] and len(matrix_lines("old")) == 4
 
@@ -122,13 +137,18 @@ def imported_records(folder, layers):
         system = (file["prj"] or '"WGS 84"').split('"')[1]
         sound = all(len(ring) > 3 and ring[0] == ring[-1] and not brute_force.crosses_itself(ring) for ring in rings)
         if system == "WGS_1984_Web_Mercator_Auxiliary_Sphere":
-            rings = [[(math.degrees(x / 6378137), math.degrees(math.atan(math.sinh(y / 6378137)))) for x, y in ring] for ring in rings]
+            rings = [
+                [(math.degrees(x / 6378137), math.degrees(math.atan(math.sinh(y / 6378137)))) for x, y in ring]
+                for ring in rings
+            ]
         elif system not in ("GCS_WGS_1984", "WGS 84"):
             continue
         if sound and file["layer"] in layers:
             holes = [ring for ring in rings if brute_force.ring_area(ring) > 0]
             shells = [ring for ring in rings if ring not in holes]
-            geometry = [[shell, *(hole for hole in holes if brute_force.strictly_inside([shell], hole[0]))] for shell in shells]
+            geometry = [
+                [shell, *(hole for hole in holes if brute_force.strictly_inside([shell], hole[0]))] for shell in shells
+            ]
             records.append((file["file_name"], record_no, file["layer"], fields, geometry or None))
     return [(at, layer, name, no, *rest) for at, (name, no, layer, *rest) in enumerate(sorted(records), start=1)]
 
@@ -142,7 +162,9 @@ def redrawn(data_dir):
 def redrawn_duck(data_dir, redrawn):
     """DuckDB with the redrawn zoning as `zones`."""
     connection = connect(data_dir)
-    zones = [(at, layer, whole(fields.get("CentroidID")), None, geometry) for at, layer, _, _, fields, geometry in redrawn]
+    zones = [
+        (at, layer, whole(fields.get("CentroidID")), None, geometry) for at, layer, _, _, fields, geometry in redrawn
+    ]
     connection.register("zones", arrow_table(zones, schemas.ZONES))
     return connection
 
@@ -166,17 +188,23 @@ def test_imported_layers(spark, data_dir, redrawn):
 
 def test_job_on_delivered_files_alone(spark, data_dir, redrawn_duck):
     expected = with_csv_legs(redrawn_duck, data_dir).sql(f"""{sql.with_clause("trip_rows")}
-        SELECT flow, centroidid_o, centroidid_d, bucket_utc, dt_15, count(*), min(objectid) FROM trip_rows GROUP BY ALL""")
+        SELECT flow, centroidid_o, centroidid_d, bucket_utc, dt_15, count(*), min(objectid)
+        FROM trip_rows GROUP BY ALL""")
     assert_same_rows(jobs.od_job_from_plain_files(spark, data_dir), expected.fetchall())
 
 
 def test_zone_attributes_on_od_rows(spark, data_dir, redrawn):
     connection, described = connect(data_dir), {None: [None] * 5}
-    connection.register("zones", arrow_table([(at, layer, at, None, rest[-1]) for at, layer, *rest in redrawn], schemas.ZONES))
+    connection.register(
+        "zones", arrow_table([(at, layer, at, None, rest[-1]) for at, layer, *rest in redrawn], schemas.ZONES)
+    )
     for at, *_, fields, _ in redrawn:
         names = (fields.get(name) or None for name in ("ZoneName", "District"))
         described[at] = [at, whole(fields.get("CentroidID")), *names, whole(fields.get("Households"))]
-    expected = [(*row[:3], *described[row[-2]], *described[row[-1]]) for row in connection.sql(sql.statement("od_table")).fetchall()]
+    expected = [
+        (*row[:3], *described[row[-2]], *described[row[-1]])
+        for row in connection.sql(sql.statement("od_table")).fetchall()
+    ]
     assert_same_rows(matrices.od_table_zone_attributes(spark, data_dir), expected)
 
 

@@ -108,7 +108,9 @@ def test_placeholder_dates_keep_their_buckets_and_all_flows_are_cut_once(spark,
     job = OdJob(spark, str(tmp_path / "output"))
     job.run_on_table(str(tmp_path / "legs"), inputs[1])
     assert len(cuts) == 1
-    assert_same_rows(job.written_matrix("int_int").select("bucket_utc"), [(datetime(year, 1, 1),) for year in (1, 1753)])
+    assert_same_rows(
+        job.written_matrix("int_int").select("bucket_utc"), [(datetime(year, 1, 1),) for year in (1, 1753)]
+    )
 
     own = {flow: job.files(flow) for flow in ("int_int", "int_ext")}
     assert_same_rows(compare_flows(spark, own, own, str(tmp_path / "check")).select("reason"), [("equal",)] * 4)

@@ -155,13 +155,19 @@ def test_no_move_or_merge_improves_the_communities(spark, larger_dir, larger_duc
 
 
 def test_unconnected_triangles_are_districts_of_their_own(spark):
-    counts = {(3 * triangle + corner, 3 * triangle + (corner + 1) % 3): 1 for triangle in range(64) for corner in range(3)}
-    found = network.communities(pair_cells(spark, counts), table(spark, [(zone, zone, 0) for zone in range(192)], CENTROIDS))
+    counts = {
+        (3 * triangle + corner, 3 * triangle + (corner + 1) % 3): 1 for triangle in range(64) for corner in range(3)
+    }
+    found = network.communities(
+        pair_cells(spark, counts), table(spark, [(zone, zone, 0) for zone in range(192)], CENTROIDS)
+    )
     assert_same_rows(found, [(zone, 2, zone - zone % 3, 63 / 64) for zone in range(192)])
 
 
 def test_a_solver_that_runs_out_of_passes_gives_no_result(spark):
-    cells = pair_cells(spark, {(1, 2): 9, (2, 1): 7, (2, 3): 1}).union(pair_cells(spark, {(1, 1): 500, (2, 2): 1}, day=1))
+    cells = pair_cells(spark, {(1, 2): 9, (2, 1): 7, (2, 3): 1}).union(
+        pair_cells(spark, {(1, 1): 500, (2, 2): 1}, day=1)
+    )
     for solve in (
         lambda: network.flow_rank(cells, max_passes=1),
         lambda: network.communities(cells, table(spark, [], CENTROIDS), max_passes=1),

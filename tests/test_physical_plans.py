@@ -67,8 +67,11 @@ def test_filters_and_limits_apply_before_any_shuffle(legs, plan_of):
 
 
 def test_a_map_window_is_pushed_to_the_scan_of_the_legs(legs, town, plan_of):
-    pushed = re.search("PushedFilters: .*", plan_of(explore.features_in_viewport(legs, town, -122.0, 37.46, -121.85, 37.59)))
-    assert "GreaterThanOrEqual(start_node_lng,-122.0)" in pushed[0] and "LessThanOrEqual(end_node_lat,37.59)" in pushed[0]
+    pushed = re.search(
+        "PushedFilters: .*", plan_of(explore.features_in_viewport(legs, town, -122.0, 37.46, -121.85, 37.59))
+    )
+    assert "GreaterThanOrEqual(start_node_lng,-122.0)" in pushed[0]
+    assert "LessThanOrEqual(end_node_lat,37.59)" in pushed[0]
 
 
 def test_copies_of_one_leg_are_checked_by_many_tasks(spark, legs, configure):

@@ -41,19 +41,24 @@ def test_a_typical_day_folds_the_repeated_hour_and_counts_quiet_days(spark):
 
 
 def test_the_balance_of_trip_ends_starts_again_at_local_midnight(spark):
-    ends = demand.trip_ends(over_time(spark, {"11-06 07:00": 1, "11-07 07:45": 2, "11-07 08:00": 4})).where("centroidid = 1")
+    cells = over_time(spark, {"11-06 07:00": 1, "11-07 07:45": 2, "11-07 08:00": 4})
+    ends = demand.trip_ends(cells).where("centroidid = 1")
     expected = [(AUTUMN, 1, -1), (AUTUMN, 2, -3), (date(2022, 11, 7), 4, -4)]
     assert_same_rows(ends.select("local_date", "productions", "net_so_far"), expected)
 
 
 def test_an_anomaly_is_judged_by_other_days_of_its_kind(spark):
     trips = {"10-24 19:00": 3, "10-25 19:15": 3, "10-26 19:30": 11, "10-29 19:00": 90}
-    found = demand.anomalies(over_time(spark, trips)).select("local_date", "local_hour", "trips", "expected_trips", "score")
+    found = demand.anomalies(over_time(spark, trips)).select(
+        "local_date", "local_hour", "trips", "expected_trips", "score"
+    )
     assert_same_rows(found, [(date(2022, 10, 26), 12, 11, 3.0, 4.0)])
 
 
 def test_a_dated_table_keeps_both_passes_through_the_autumn_hour_apart(spark):
-    cells = over_time(spark, {"11-06 08:45": 2, "11-06 09:30": 3}).union(table(spark, [("int_int", 0, 9, utc("11-06 09:30"), 3)], CELLS))
+    cells = over_time(spark, {"11-06 08:45": 2, "11-06 09:30": 3}).union(
+        table(spark, [("int_int", 0, 9, utc("11-06 09:30"), 3)], CELLS)
+    )
     wide = matrix.dated_table(cells, "int_int")
     assert wide.dtypes[2:] == [("2022-11-06 01:45:00-07:00", "bigint"), ("2022-11-06 01:30:00-08:00", "bigint")]
     assert_same_rows(wide, [(1, 2, 2, 3), (0, 9, 0, 3)])
@@ -65,15 +70,24 @@ def test_imbalance_and_desire_lines(spark):
     cells = at_noon(spark, {("int_int", 2, 1): 3, ("int_int", 1, 2): 1, ("int_int", 1, 1): 9, ("ext_int", 7, 1): 2})
     expected = [("internal", 1, 2, "pm", 1, 3, -0.5), ("cordon", 1, 7, "pm", 0, 2, -1.0)]
     assert_same_rows(demand.directional_imbalance(cells), expected)
-    records = [("internal", 1, [[box(0, 0, 2, 2)]]), ("internal", 2, [[box(2, 0, 6, 2)]]), ("external", 7, [[box(0, 2, 2, 8)]])]
+    records = [
+        ("internal", 1, [[box(0, 0, 2, 2)]]), ("internal", 2, [[box(2, 0, 6, 2)]]), ("external", 7, [[box(0, 2, 2, 8)]])
+    ]
     lines = demand.desire_lines(cells, zone_geometry.summarize_zones(zone_table(spark, records)), top=1)
-    assert_same_rows(lines, [("int_int", 1, 2, 1, 3, 0.75, 4.0, 1.0, 1.0, 1.0), ("ext_int", 1, 7, 1, 2, 1.0, 1.0, 5.0, 1.0, 1.0)])
+    assert_same_rows(
+        lines, [("int_int", 1, 2, 1, 3, 0.75, 4.0, 1.0, 1.0, 1.0), ("ext_int", 1, 7, 1, 2, 1.0, 1.0, 5.0, 1.0, 1.0)]
+    )
 
 
 def test_rollup_counts_a_leg_and_a_day_once(spark):
-    rows = [("int_int", 1, destination, utc(time), 1, leg_id) for destination, time, leg_id in ((2, "11-06 07:00", 5), (3, "11-07 07:45", 5), (3, "11-07 08:00", None))]
+    rows = [
+        ("int_int", 1, destination, utc(time), 1, leg_id)
+        for destination, time, leg_id in ((2, "11-06 07:00", 5), (3, "11-07 07:45", 5), (3, "11-07 08:00", None))
+    ]
     totals = demand.rollup(table(spark, rows, f"{CELLS}, leg_id bigint")).where("grain IN ('pair', 'all')")
-    assert_same_rows(totals.drop("flow"), [("pair", 1, 2, 1, 1, 1), ("pair", 1, 3, 2, 1, 2), ("all", None, None, 3, 1, 2)])
+    assert_same_rows(
+        totals.drop("flow"), [("pair", 1, 2, 1, 1, 1), ("pair", 1, 3, 2, 1, 2), ("all", None, None, 3, 1, 2)]
+    )
 
 
 def test_distances_of_a_zone_pair(spark):
@@ -90,8 +104,12 @@ def test_fit_of_two_matrices(spark):
 
 def test_the_skipped_spring_hour_is_no_gap_but_a_silent_autumn_hour_is(spark):
     times = ["03-13 09:59:59", "03-13 10:00:00", "11-06 08:10:00", "11-06 08:14:00", "11-06 09:20:00"]
-    legs = [leg(no, (1, 1), (1, 1), f"2022-{time}", "int_int" if no < 2 else "int_ext") for no, time in enumerate(times)]
-    assert_same_rows(quality.feed_gaps(leg_table(spark, legs)), [("int_ext", utc("11-06 08:15"), utc("11-06 09:15"), 4, 2, 1)])
+    legs = [
+        leg(no, (1, 1), (1, 1), f"2022-{time}", "int_int" if no < 2 else "int_ext") for no, time in enumerate(times)
+    ]
+    assert_same_rows(
+        quality.feed_gaps(leg_table(spark, legs)), [("int_ext", utc("11-06 08:15"), utc("11-06 09:15"), 4, 2, 1)]
+    )
 
 
 def test_lateness_is_measured_from_the_latest_start_so_far(spark):
@@ -102,7 +120,11 @@ def test_lateness_is_measured_from_the_latest_start_so_far(spark):
 
 
 def test_the_latest_record_of_a_leg_wins(spark):
-    rows = [leg(1, (1, 1), (None, 2), leg_id=7), leg(5, (1, 1), (math.nan, 2), leg_id=7), leg(3, (1, 1), (2, 2), flow="int_ext", leg_id=7)]
+    rows = [
+        leg(1, (1, 1), (None, 2), leg_id=7),
+        leg(5, (1, 1), (math.nan, 2), leg_id=7),
+        leg(3, (1, 1), (2, 2), flow="int_ext", leg_id=7),
+    ]
     rows += [leg(no, (1, 1), (1, 1), leg_id=None) for no in (2, 4)]
     found = quality.latest_records(leg_table(spark, rows)).select("arrival_no", "flow", "copies", "versions")
     assert_same_rows(found, [(5, "int_int", 3, 2), (2, "int_int", 1, 1), (4, "int_int", 1, 1)])

@@ -104,7 +104,9 @@ def test_a_dense_arc_between_long_edges_is_checked_in_about_linear_time(spark, t
         twisted = [*ring[:700], ring[701], ring[700], *ring[702:]]
         delivered = table(spark, [zone_file("arc", [(1, [ring]), (2, [twisted])])], schemas.ZONE_SHAPEFILES)
         started = time.monotonic()
-        assert_same_rows(ingest.screen_zone_shapes(delivered, str(tmp_path)).select("status"), [("ok",), ("self_crossing",)])
+        assert_same_rows(
+            ingest.screen_zone_shapes(delivered, str(tmp_path)).select("status"), [("ok",), ("self_crossing",)]
+        )
         return time.monotonic() - started
 
     assert 16 * check(2_000) > check(32_000)
@@ -151,7 +153,8 @@ def test_written_zones_come_back_from_several_files(spark, town, tmp_path):
         for row in rows.collect():
             yield row.layer, row.centroidid, len(row.geometry), brute_force.area(plain(row.geometry))
 
-    imported = ingest.import_zone_layers(Delivery.in_folder(spark, str(tmp_path / "export")), str(tmp_path / "import")).zones
+    export = Delivery.in_folder(spark, str(tmp_path / "export"))
+    imported = ingest.import_zone_layers(export, str(tmp_path / "import")).zones
     assert_same_rows(described(imported), described(zones))
     assert imported.dtypes == zone_table(spark, []).dtypes
 

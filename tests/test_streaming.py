@@ -69,7 +69,9 @@ def test_first_sightings_keep_one_row_on_disk_per_identified_record(spark, tmp_p
     query = records.FirstSightingsStream(spark, str(tmp_path)).start(legs, availableNow=True)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal == len(set(tuples(od.without_nan(leg_table(spark, LEGS)).drop("arrival_no").dropna(subset="leg_id"))))
+    assert state.numRowsTotal == len(
+        set(tuples(od.without_nan(leg_table(spark, LEGS)).drop("arrival_no").dropna(subset="leg_id")))
+    )
     assert "rocksdbSstFileSize" in state.customMetrics
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 

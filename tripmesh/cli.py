@@ -61,7 +61,9 @@ def _rezone(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Move the OD tables and matrices of an earlier run to other zones."""
     earlier = OdJob(spark, options.earlier, options.flows or schemas.FLOWS)
     tables = {flow: earlier.files(flow).od_table for flow in earlier.flows}
-    moves = change_zoning(spark, tables, options.zones or _named(spark, options, _LAYERS), options.output, _clock(options))
+    moves = change_zoning(
+        spark, tables, options.zones or _named(spark, options, _LAYERS), options.output, _clock(options)
+    )
     return publish_table(moves, f"{options.output}/zone_moves")
 
 
@@ -132,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_files(to: argparse.ArgumentParser, names: Sequence[str], what: str) -> None:
         for name in names:
-            to.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="PATH", help=f"{what}, or folders of them")
+            to.add_argument(
+                f"--{name.replace('_', '-')}", nargs="+", metavar="PATH", help=f"{what}, or folders of them"
+            )
 
     zones_or_layers = (["zones"], _LAYERS)
     od_command = command("od", _od, (["legs"], schemas.FLOWS), zones_or_layers)
@@ -166,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     add_files(import_command, _LAYERS, "instead of --shapefiles: this layer's .shp files")
 
     tables_or_files = (["legs", "boundaries"], ["int_int", "boundary"])
-    zoning_command = command("zoning", _zoning, tables_or_files, (["legs"], ["int_int"]), (["boundaries"], ["boundary"]))
+    zoning_command = command(
+        "zoning", _zoning, tables_or_files, (["legs"], ["int_int"]), (["boundaries"], ["boundary"])
+    )
     zoning_command.add_argument("--legs", help="table of legs")
     zoning_command.add_argument("--boundaries", help="table whose lowest id is the city limits")
     add_files(zoning_command, ["int_int"], "instead of --legs: CSV files of legs within the city")

@@ -48,7 +48,9 @@ def tile_cells(tile: pa.Table) -> pa.Table:
     kept = others != _GHOST
     columns = ids[others], x[others], y[others], *ends[:, preceding], *ends
     ridges = pa.StructArray.from_arrays([pa.array(column[kept], from_pandas=True) for column in columns], type=RIDGE)
-    return tile.drop_columns("ridges").append_column("ridges", nest(ridges, np.bincount(row[kept], minlength=len(tile))))
+    return tile.drop_columns("ridges").append_column(
+        "ridges", nest(ridges, np.bincount(row[kept], minlength=len(tile)))
+    )
 
 
 def neighbour_pairs(x: np.ndarray, y: np.ndarray) -> np.ndarray:

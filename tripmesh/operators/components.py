@@ -34,8 +34,8 @@ def connected_components(links: DataFrame, max_links_in_memory: int = MAX_LINKS_
         # Larger portions leave fewer seams, so there are no more tasks than it takes to keep all cores busy.
         tasks = max(count // max_links_in_memory + 1, links.sparkSession.sparkContext.defaultParallelism)
         # The full order makes a repeated task cut the same portions.
-        grouped = links.hint("rebalance", "tile").sortWithinPartitions("tile", "a", "b").select("a", "b").coalesce(tasks)
-        labelled = grouped.mapInArrow(label, "node bigint, label bigint")
+        grouped = links.hint("rebalance", "tile").sortWithinPartitions("tile", "a", "b").select("a", "b")
+        labelled = grouped.coalesce(tasks).mapInArrow(label, "node bigint, label bigint")
         passes.append(store(summarize(labelled, ["node"], labels="sort_array(collect_set(label))").coalesce(tasks)))
         seams = passes[-1].selectExpr("labels[0] AS a", "explode(slice(labels, 2, size(labels))) AS b")
         links = store(seams.distinct().coalesce(tasks))

@@ -48,9 +48,8 @@ def rollup(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     Trips and days are rolled up from daily totals, so only the leg ids are repeated for each level.
     """
     pair = ["flow", *ZONE_PAIR]
-    facts = trips.selectExpr(
-        *pair, f"stack(2, {clock.local_date('bucket_utc')}, NULL, trips, NULL, leg_id, 0L) AS (local_date, leg_id, trips)"
-    )
+    day_and_leg = f"stack(2, {clock.local_date('bucket_utc')}, NULL, trips, NULL, leg_id, 0L)"
+    facts = trips.selectExpr(*pair, f"{day_and_leg} AS (local_date, leg_id, trips)")
     levels = trips.sparkSession.sql(
         """
         SELECT elt(2 * grouping(centroidid_o) + grouping(centroidid_d) + grouping(flow) + 1,

@@ -83,7 +83,8 @@ def wide_lines(cells: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Each flow's wide matrix as numbered lines of CSV text: three headers, then a line per zone pair."""
     origins = summarize(cells, ["flow", "centroidid_o"], pairs="count(DISTINCT centroidid_d)")
     offsets = extend(origins, above="3 + sum(pairs) OVER (PARTITION BY flow ORDER BY centroidid_o) - pairs")
-    rows = wide_rows(cells, clock).join(offsets, ["flow", "centroidid_o"], "left").repartitionByRange("flow", "centroidid_o")
+    rows = wide_rows(cells, clock).join(offsets, ["flow", "centroidid_o"], "left")
+    rows = rows.repartitionByRange("flow", "centroidid_o")
     place = "row_number() OVER (PARTITION BY flow, centroidid_o ORDER BY centroidid_d, header_no)"
     return materialize(rows.selectExpr("flow", f"coalesce(above, 0) + {place} AS line_no", f"{LINE_TEXT} AS line_text"))
 
@@ -98,7 +99,9 @@ def dated_table(cells: DataFrame, flow: str, clock: Clock = PACIFIC) -> DataFram
     intervals = cells.select("bucket_utc").distinct().selectExpr("bucket_utc", clock.label("bucket_utc")).collect()
     fields = ", ".join(f"`{name}` bigint" for name in (*ZONE_PAIR, *(label for _, label in sorted(intervals))))
     lines = wide_rows(cells, clock).where("header_no IS NULL")
-    return lines.selectExpr(f"inline(array(from_csv({LINE_TEXT}, '{fields}', map('maxColumns', '{len(intervals) + 3}'))))")
+    return lines.selectExpr(
+        f"inline(array(from_csv({LINE_TEXT}, '{fields}', map('maxColumns', '{len(intervals) + 3}'))))"
+    )
 
 
 def describe_columns(table: DataFrame) -> DataFrame:

@@ -131,12 +131,14 @@ def verdicts(sides: DataFrame, shapes: DataFrame, differences: DataFrame, run: S
         WHEN count(differs) > 0 THEN 'different'
         ELSE 'equal'
     END"""
-    judged = summarize(facts, run, **sizes, differences="count(differs)", rejected="nvl(sum(rejected), 0)", reason=reason)
+    judged = summarize(
+        facts, run, **sizes, differences="count(differs)", rejected="nvl(sum(rejected), 0)", reason=reason
+    )
     return extend(judged, passed="reason = 'equal'")
 
 
 def _paired_stretches(rows: DataFrame, leg: Sequence[str]) -> DataFrame:
-    """The stretches `first_no` to `last_no` of a leg's rows over which the `expected` and `actual` values stay the same.
+    """The stretches `first_no` to `last_no` of a leg's rows over which `expected` and `actual` stay the same.
 
     Copies are counted before the shuffle rather than sorted, however many they are.
     """

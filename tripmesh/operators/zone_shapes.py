@@ -169,7 +169,10 @@ def _uncrowded_edges() -> str:
 
     A crowded cell is cut up, unless that would double the pairs to compare, as it does for a bundle of long edges.
     """
-    near = [f"abs((e.{axis}1 + e.{axis}2) / 2 - part.{axis}) <= abs(e.{axis}2 - e.{axis}1) / 2 + part.reach" for axis in "xy"]
+    near = [
+        f"abs((e.{axis}1 + e.{axis}2) / 2 - part.{axis}) <= abs(e.{axis}2 - e.{axis}1) / 2 + part.reach"
+        for axis in "xy"
+    ]
     aside = f"abs({rings.side_of_edge('e', 'part.x', 'part.y')})"
     touches = f"{' AND '.join(near)} AND {aside} <= part.reach * (abs(e.x2 - e.x1) + abs(e.y2 - e.y1))"
     step = f"cell.width / {_CUTS}"
@@ -177,10 +180,12 @@ def _uncrowded_edges() -> str:
         'x', cell.x + (number % {_CUTS} - {(_CUTS - 1) / 2}D) * {step},
         'y', cell.y + (number div {_CUTS} - {(_CUTS - 1) / 2}D) * {step},
         'reach', 0.501D * {step} + 1e-14 * (abs(cell.x) + abs(cell.y))))"""
-    parts = f"transform({middles}, part -> struct(part.x, part.y, {step} AS width, filter(cell.edges, e -> {touches}) AS edges))"
+    part = f"struct(part.x, part.y, {step} AS width, filter(cell.edges, e -> {touches}) AS edges)"
+    parts = f"transform({middles}, part -> {part})"
     pairs = rings.total("transform(parts, part -> pow(size(part.edges), 2))")
     cut = f"transform(array({parts}), parts -> IF({pairs} < 2 * pow(size(cell.edges), 2), parts, array(cell)))[0]"
     whole = "array(struct((cell_x + 0.5D) / scale AS x, (cell_y + 0.5D) / scale AS y, 1 / scale AS width, edges))"
     finer = f"flatten(transform(cells, cell -> IF(size(cell.edges) > {_SMALL_RING}, {cut}, array(cell))))"
-    refined = f"aggregate(sequence(1, {_CUT_DEPTH}), {whole}, (cells, depth) -> filter({finer}, cell -> size(cell.edges) > 1))"
+    with_pairs = f"filter({finer}, cell -> size(cell.edges) > 1)"
+    refined = f"aggregate(sequence(1, {_CUT_DEPTH}), {whole}, (cells, depth) -> {with_pairs})"
     return f"IF(size(edges) > {_SMALL_RING}, {refined}.edges, array(edges))"

@@ -115,12 +115,16 @@ def compare_flows(
         found = publish_table(compare(rows, _FLOW), f"{output}/differing_rows")
         without_rows = sides.where("NOT unreadable").selectExpr("flow", "side", "0L", literal(len(OD_COLUMNS)))
         shapes = reconcile.od_shapes(rows, _FLOW).union(without_rows)
-        return reconcile.verdicts(sides, shapes, found.select("flow", "objectid").distinct() if zones_only else found, _FLOW)
+        return reconcile.verdicts(
+            sides, shapes, found.select("flow", "objectid").distinct() if zones_only else found, _FLOW
+        )
 
     def judge_matrices() -> DataFrame:
         fields = f"{ZONE_PAIR_FIELDS}, bucket_utc timestamp_ntz, trips bigint, line string"
         paths = {key: both.od_matrix for key, both in files.items()}
-        rows, sides = _read_sides(spark, paths, partial(read_matrix_csv, zeros=False), fields, f"{output}/rejected_lines")
+        rows, sides = _read_sides(
+            spark, paths, partial(read_matrix_csv, zeros=False), fields, f"{output}/rejected_lines"
+        )
         cells = rows.where("reason IS NULL")
         differing = reconcile.pair_cells(cells, _FLOW).where("nvl(expected_trips, 0) != nvl(actual_trips, 0)")
         found = publish_table(differing, f"{output}/differing_cells")

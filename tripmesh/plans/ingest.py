@@ -98,7 +98,9 @@ def import_zone_layers(delivery: Delivery, output: str) -> ZoneLayers:
     zones = extend(zone_shapes.with_geometry(numbered), objectid=whole_number("attributes['OBJECTID']"))
     records, _ = run_together(
         delivery.spark,
-        lambda: publish_table(numbered.select("feature_id", *zone_shapes.RECORD, "attributes"), f"{output}/zone_records"),
+        lambda: publish_table(
+            numbered.select("feature_id", *zone_shapes.RECORD, "attributes"), f"{output}/zone_records"
+        ),
         lambda: publish_table(judged.where("reason IS NOT NULL").drop("rings"), f"{output}/zones_left_out"),
     )
     zones = with_srid(zones.select("feature_id", "layer", "centroidid", "objectid", "geometry"))

@@ -56,7 +56,7 @@ _NumberedLegs = tuple[DataFrame, dict[str, int]]
 class OdJob:
     """Runs chosen flows into one output folder, and reads the results back.
 
-    Each way to run it takes the `zones` as the path of a zone table or as delivered shapefiles, and returns the summary.
+    Each way to run it takes the `zones` as the path of a table or as delivered shapefiles, and returns the summary.
 
     Attributes:
         output: Also takes what is quarantined from delivered files, and the zones imported from shapefiles.

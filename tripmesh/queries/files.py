@@ -44,7 +44,9 @@ def import_zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered internal and external shapefiles into a zone table, and measure each record as written."""
     layers = ingest.import_zone_layers(Study(spark, data_dir).layer_delivery(), work_folder(spark, "zone_layers"))
     described = layers.zones.join(layers.records, "feature_id")
-    return measure_records(described.select("feature_id", "layer", *zone_shapes.RECORD, "centroidid", "objectid", "geometry"))
+    return measure_records(
+        described.select("feature_id", "layer", *zone_shapes.RECORD, "centroidid", "objectid", "geometry")
+    )
 
 
 def validate_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def od_job_from_leg_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def od_job_zoning_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the OD tables, move them to the redrawn zoning, and show where each old zone's trip ends went."""
     study, old = Study(spark, data_dir), OdJob(spark, work_folder(spark, "od_job"))
-    _, zones = run_together(spark, lambda: old.run_on_table(study.path("legs"), study.path("zones")), study.layer_delivery)
+    _, zones = run_together(
+        spark, lambda: old.run_on_table(study.path("legs"), study.path("zones")), study.layer_delivery
+    )
     tables = {flow: old.files(flow).od_table for flow in old.flows}
     return change_zoning(spark, tables, zones, work_folder(spark, "rezoned_od_job"))
 

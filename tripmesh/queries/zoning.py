@@ -50,7 +50,9 @@ def voronoi_zoning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def voronoi_zoning_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zoning job on delivered files: start points from leg CSV files, and city limits from a shapefile."""
     study = Study(spark, data_dir)
-    deliveries = run_together(spark, lambda: study.csv_delivery(["int_int"]), lambda: study.layer_delivery(["boundary"]))
+    deliveries = run_together(
+        spark, lambda: study.csv_delivery(["int_int"]), lambda: study.layer_delivery(["boundary"])
+    )
     return zoning_job.run_zoning_on_files(*deliveries, work_folder(spark, "zoning"))
 
 

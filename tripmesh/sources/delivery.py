@@ -75,7 +75,9 @@ class Delivery:
             below = f"coalesce(nullif(substr(path, {len(root) + 2}), ''), split_part(path, '/', -1))"
             known = f"nullif(regexp_extract({below}, '(?:^|/)({'|'.join((*FLOWS, *LAYERS))})/', 1), '')"
             placed = extend(files, flow=f"coalesce({known}, split_part(path, '/', -2))")
-            named = extend(placed, file_name=f"substr({below}, IF(startswith({below}, flow || '/'), length(flow) + 2, 1))")
+            named = extend(
+                placed, file_name=f"substr({below}, IF(startswith({below}, flow || '/'), length(flow) + 2, 1))"
+            )
 
         folders = {path.rstrip("/") for paths in self.paths.values() for path in paths}
         lists = {f"{folder}/{_NAMES}" for path in folders for folder in (path, path.rpartition("/")[0] or ".")}
@@ -95,7 +97,9 @@ class Delivery:
             return glob_literal(path)
         if path.rpartition("/")[2].startswith(("_", ".")):
             raise ValueError(f"Spark cannot read {path}, as its name marks it as hidden")
-        return glob_literal(path[:-3]) + any_case(SHAPEFILE_MEMBERS) if path.lower().endswith(".shp") else glob_literal(path)
+        if path.lower().endswith(".shp"):
+            return glob_literal(path[:-3]) + any_case(SHAPEFILE_MEMBERS)
+        return glob_literal(path)
 
 
 def unpack(files: DataFrame, subfolder: str, contents: Mapping[str, str], folder: str) -> int:

@@ -45,7 +45,9 @@ def read_matrix_csv(spark: SparkSession, path: str, zeros: bool = True) -> DataF
         SchemaError: Unless there is exactly one line of valid labels. Only part files may be empty altogether.
     """
     lines = spark.read.text(glob_literal(path)).selectExpr("value AS line").where("line != ''")
-    labels = lines.where("startswith(line, 'dt_15,,')").selectExpr("posexplode(split(substr(line, 8), ',')) AS (at, dt_15)")
+    labels = lines.where("startswith(line, 'dt_15,,')").selectExpr(
+        "posexplode(split(substr(line, 8), ',')) AS (at, dt_15)"
+    )
     columns = materialize(extend(labels, bucket_utc=label_instant("dt_15", any_clock=True)))
     width, is_valid = totals(columns, width="count(*)", valid="count_if(at = 0) = 1 AND count(bucket_utc) = count(*)")
     if not is_valid and not (Folder(spark, path).names("part-") and lines.isEmpty()):

@@ -39,12 +39,16 @@ def read_od_csv(spark: SparkSession, path: str) -> DataFrame:
     An unreadable number becomes null and gives its row a `reason`, as does a wrong number of fields. A single file is
     read in splits, so only part files may have line breaks within a quoted field.
     """
-    options = {"multiLine": bool(Folder(spark, path).names("part-")), "columnNameOfCorruptRecord": "_broken", **_DIALECT}
+    options = {
+        "multiLine": bool(Folder(spark, path).names("part-")), "columnNameOfCorruptRecord": "_broken", **_DIALECT
+    }
     header = spark.read.csv(glob_literal(path), **options).schema
     require_columns(header.names, OD_COLUMNS, path)
     numbers = {name: whole_number(name) for name in ("objectid", "leg_id", *ZONE_PAIR)}
     numbers |= {name: decimal_number(name) for name in COORDINATES}
-    faults = (f"WHEN {value} IS NULL AND trim({name}) NOT IN ('', 'NaN') THEN 'bad_{name}'" for name, value in numbers.items())
+    faults = (
+        f"WHEN {value} IS NULL AND trim({name}) NOT IN ('', 'NaN') THEN 'bad_{name}'" for name, value in numbers.items()
+    )
     return spark.read.csv(glob_literal(path), header.add("_broken", "string"), **options).selectExpr(
         *(f"{numbers.get(name, name)} AS {name}" for name in OD_COLUMNS),
         f"CASE WHEN _broken IS NOT NULL THEN 'field_count' {' '.join(faults)} END AS reason",

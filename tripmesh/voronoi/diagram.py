@@ -58,7 +58,9 @@ def build_diagram(sites: DataFrame, sites_per_tile: int = SITES_PER_TILE) -> Dat
     tiled = with_tile(pending, tiles) if tiles > 1 else extend(pending, tile="0")
     if tiles > 1:
         tiled = _with_all_neighbours(tiled, max(sites_per_tile, _SMALLEST_GROUP_LIMIT))
-    closed = _by_tile(tiled, tiles).applyInArrow(lambda tile: tile_cells(tile.drop_columns("tile")), pending.schema.toDDL())
+    closed = _by_tile(tiled, tiles).applyInArrow(
+        lambda tile: tile_cells(tile.drop_columns("tile")), pending.schema.toDDL()
+    )
     return reduce(DataFrame.unionByName, finished, materialize(closed))
 
 
@@ -101,7 +103,9 @@ def _divide_groups(members: DataFrame, limit: int) -> DataFrame:
     shares = f"(size div {limit} + 1)"
     rate = f"least({_SAMPLES_PER_TILE} * {shares}, {_MOST_SAMPLES})"
     drawn = extend(members, sampled=f"pmod(xxhash64(part, site_id), size) < {rate}")
-    dealt = extend(drawn, share=f"explode(IF(sampled, sequence(0, {shares} - 1), array(pmod(hash(site_id), {shares}))))")
+    dealt = extend(
+        drawn, share=f"explode(IF(sampled, sequence(0, {shares} - 1), array(pmod(hash(site_id), {shares}))))"
+    )
     grouped = dealt.repartition(parallelism(members.sparkSession), "part", "share").groupBy("part", "share")
     divided = grouped.applyInArrow(_divide_share, "part bigint, site_id bigint, x double, y double, a bigint, b bigint")
     return divided.selectExpr("xxhash64(part, a, b) AS part", "site_id", "x", "y")
