@@ -24,6 +24,8 @@ NGRAMS = CharacterNgrams(sizes=(4, 5, 6, 7), bits=24)
 
 # The G statistic beyond which an n-gram depends on the label with p < 0.001.
 _MIN_EVIDENCE = 10.83
+# Large samples also show slight dependences of common n-grams, which scaling would all but erase.
+_MIN_LOG_RATIO = 1.0
 # Frequencies are per this many characters, and a text counts as a tenth of that longer than it is.
 _TYPICAL_CHARACTERS = 1500
 # The value of the constant feature. It is large so that its weight is hardly regularised.
@@ -123,11 +125,14 @@ def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, max_features: i
         for observed, share in ((name, "share"), (f"({size} - {name})", "(1 - share)"))
     ]
     terms = " + ".join(f"IF({seen} > 0, {seen} * ln({seen} / ({expected})), 0)" for seen, expected in cells)
-    tested = extend(extend(counts, share=f"(toxic + clean) / {toxic + clean}"), evidence=f"2 * ({terms})")
-    telling = tested.where(f"evidence > {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "bucket").limit(max_features)
     smoothing = f"1 / {toxic + clean}"
-    ratio = f"ln((toxic / {toxic} + {smoothing}) / (clean / {clean} + {smoothing})) AS ratio"
-    table = telling.selectExpr("bucket", ratio).toArrow().sort_by("bucket")
+    tested = extend(
+        extend(counts, share=f"(toxic + clean) / {toxic + clean}"),
+        evidence=f"2 * ({terms})",
+        ratio=f"ln((toxic / {toxic} + {smoothing}) / (clean / {clean} + {smoothing}))",
+    )
+    telling = tested.where(f"evidence > {_MIN_EVIDENCE} AND abs(ratio) > {_MIN_LOG_RATIO}")
+    table = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
