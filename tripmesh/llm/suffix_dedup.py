@@ -29,7 +29,7 @@ from tripmesh.llm.texts import bounded_batches, byte_strings, cut_spans, mix, of
 from tripmesh.session import materialize, parallelism
 
 SUFFIXES_PER_SORT = 500_000
-MAX_SPLITTERS = 1 << 15
+MAX_SPLITTERS = 1 << 14
 
 _SAMPLES_PER_SPLITTER = 16
 _SUFFIXES_PER_ANCHOR = 16
@@ -139,7 +139,10 @@ def _repeated_anchors(bucket: pa.Table, length: int) -> pa.Table:
 
 
 def _sample_splitters(texts: DataFrame, suspects: DataFrame, suffixes: int, count: int, length: int) -> pa.RecordBatch:
-    """At most `count` suffixes, in order, that divide the suspect ones about evenly."""
+    """Suffixes, in order, that divide the suspect ones into `count` about even ranges.
+
+    The suffixes of an anchor with several splitters travel singly, so there the whole sample serves as splitters.
+    """
     stride = max(suffixes // (count * _SAMPLES_PER_SPLITTER), 1)
     drawn = extend(_each_span(suspects), skip=f"pmod(xxhash64(id, span), {stride})")
     drawn = drawn.where(f"skip <= {_SPAN_SIZE} - {length}").selectExpr("id", f"{_SPAN_START} + skip AS start")
@@ -149,8 +152,10 @@ def _sample_splitters(texts: DataFrame, suspects: DataFrame, suffixes: int, coun
 
     ids, starts, strings = (sample[name].combine_chunks() for name in sample.column_names)
     sample = _run_batch(anchored_runs(*utf8_bytes(strings), length).anchors, ids, starts, strings)
-    step = max(-(-len(sample) // count), 1)
-    return sample.take(np.argsort(_sort_keys(sample, length))[step - 1 :: step])
+    sample, step = sample.take(np.argsort(_sort_keys(sample, length))), max(-(-len(sample) // count), 1)
+    chosen = np.arange(len(sample)) % step == step - 1
+    _, anchor = np.unique(sample["anchor"].to_numpy(), return_inverse=True)
+    return sample.filter(chosen | (np.bincount(anchor, chosen)[anchor] > 1))
 
 
 def _run_batch(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, strings: pa.Array) -> pa.RecordBatch:
