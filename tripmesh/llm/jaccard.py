@@ -193,11 +193,10 @@ def _seats_across_components(prefixes: DataFrame, components: DataFrame, documen
     component never meet each other here.
     """
     entries = _entries(extend(look_up(prefixes, components, ["id"], "left"), component="coalesce(component, id)"))
-    holders = summarize(
-        entries, ["shingle", "component"], smallest="min(n)", reach="max(reach)", indexable="bool_or(reach >= n)"
-    )
+    bounds = {"smallest": "min(n)", "reach": "max(reach)", "indexable": "bool_or(reach >= n)"}
+    holders = store(summarize(entries, ["shingle", "component"], **bounds))
     targets = holders.where("indexable").selectExpr("shingle", "struct(component, smallest, reach) AS target")
-    meetings = holders.join(targets, "shingle").where(
+    meetings = salted_join(holders, targets, ["shingle"]).where(
         "component != target.component AND smallest <= target.reach AND target.smallest <= reach"
     )
     sides = meetings.selectExpr(
@@ -233,7 +232,7 @@ def _search(seats: DataFrame, sets: DataFrame, least: Fraction, skip_connected:
     def search(seated: pa.Table) -> pa.Table:
         return _find_links(seated.sort_by("id"), least, skip_connected)
 
-    seated = seats.select("id", "hub", "part", "component", "indexed", "asks").join(sets, "id")
+    seated = salted_join(store(seats.select("id", "hub", "part", "component", "indexed", "asks")), sets, ["id"])
     return store(seated.groupBy("hub", "part").applyInArrow(search, _LINKS))
 
 
