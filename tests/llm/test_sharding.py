@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, by_id, documents, stored_texts
-from tripmesh.llm import queries
+from tripmesh.llm import queries, sharding
 from tripmesh.llm.sharding import HashRing, assign_shards, write_shards
 
 
@@ -49,7 +49,8 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(after[key]["shard"] != row["shard"] for key, row in before.items()) < 0.08 * 20_000
 
 
-def test_hot_and_missing_keys_stay_balanced(spark):
+def test_hot_and_missing_keys_stay_balanced(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MIN_CELL_ROWS", 20)
     rows = [
         *enumerate(ODD_TEXTS),
         (8, "x" * 2_000_000),

@@ -17,8 +17,9 @@ from tripmesh.functions.sql import extend, summarize
 from tripmesh.llm.findings import unpack_rows
 from tripmesh.llm.texts import mix
 
-# The rows before a node are ranked in this many separate cells, which spreads the rows of a repeated key.
-_CELLS_PER_NODE = 16
+# The rows of a node are ranked in cells of at least this size, and of at most this share of all rows beyond that.
+MIN_CELL_ROWS = 10_000
+_CELL_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def assign_shards(rows: DataFrame, ring: HashRing, key: str = "doc_id", slack: f
     """Add each row's `shard`, its `slot` there (from 0, without gaps), and the `home_shard` that its key leads to.
 
     The result depends on the rows' values alone. A null key is a key like any other, and the rows of a repeated key
-    overflow like any others, so the bound always holds. The rows are read twice and must be the same both times.
+    overflow like any others, so the bound always holds. The rows are read several times and must stay the same.
 
     Args:
         slack: How far a shard's row count may exceed the mean, as a share of it. With 0, counts are at most one
@@ -62,16 +63,20 @@ def assign_shards(rows: DataFrame, ring: HashRing, key: str = "doc_id", slack: f
     """
     if slack < 0:
         raise ValueError("slack cannot be negative")
-    placed = rows.select(F.struct("*").alias("row"), ring.next_node(F.xxhash64(key)).alias("node"))
-    placed = extend(placed, draw="xxhash64(CAST(row AS string))")
-    placed = extend(placed, cell=f"node * {_CELLS_PER_NODE} + pmod(draw, {_CELLS_PER_NODE})")
-
-    cells = summarize(placed, ["cell"], size="count(*)").toArrow().sort_by("cell")
-    sizes = cells["size"].to_numpy()
-    admissions = _admit(ring, cells["cell"].to_numpy(), sizes, _capacities(int(sizes.sum()), ring.shards, slack))
-
-    ranked = extend(placed, rank="row_number() OVER (PARTITION BY cell ORDER BY draw) - 1")
-    admitted = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(admissions)), "cell")
+    spark, node = rows.sparkSession, ring.next_node(F.xxhash64(key)).alias("node")
+    nodes = summarize(rows.select(node), ["node"], size="count(*)").toArrow()
+    total = int(nodes["size"].to_numpy().sum())
+    # The rows of a repeated key all lie before one node, which therefore gets as many cells as it needs.
+    widths = spark.createDataFrame(nodes).selectExpr(
+        "node", f"size div {max(MIN_CELL_ROWS, int(total * _CELL_SHARE))} + 1 AS cells"
+    )
+    placed = extend(rows.select(F.struct("*").alias("row"), node), draw="xxhash64(CAST(row AS string))")
+    placed = extend(placed.join(F.broadcast(widths), "node"), cell="pmod(draw, cells)")
+
+    cells = sorted(summarize(placed, ["node", "cell"], size="count(*)").collect())
+    admissions = spark.createDataFrame(_admit(ring, cells, _capacities(total, ring.shards, slack)))
+    ranked = extend(placed, rank="row_number() OVER (PARTITION BY node, cell ORDER BY draw) - 1")
+    admitted = ranked.join(F.broadcast(admissions), ["node", "cell"])
     admitted = admitted.where("rank >= first_rank AND rank < first_rank + size")
     results = {"shard": "int(shard)", "slot": "first_slot + rank - first_rank", "home_shard": "int(home)"}
     return unpack_rows(admitted, {name: F.expr(value) for name, value in results.items()})
@@ -90,24 +95,23 @@ def _capacities(total: int, shards: int, slack: float) -> list[int]:
     return [max(even + (shard < spare), math.floor(total / shards * (1 + slack))) for shard in range(shards)]
 
 
-def _admit(ring: HashRing, cells: np.ndarray, sizes: np.ndarray, capacities: list[int]) -> pa.Table:
-    """Which ranks of each cell go to which slots of which shard.
+def _admit(ring: HashRing, cells: list[tuple[int, int, int]], capacities: list[int]) -> pa.Table:
+    """Which ranks of each cell, given by its node, number and size, go to which slots of which shard.
 
     All cells step clockwise together, so no row is turned away from its home shard for the sake of a visitor.
     """
     owners = ring.nodes()[1].tolist()
     loads, admissions, steps = [0] * ring.shards, [], 0
-    waiting = [(cell, 0, size) for cell, size in zip(cells.tolist(), sizes.tolist())]
+    waiting = [(*cell, 0) for cell in cells]
     while waiting:
         overflow = []
-        for cell, rank, size in waiting:
-            node = cell // _CELLS_PER_NODE
+        for node, cell, size, rank in waiting:
             shard = owners[(node + steps) % len(owners)]
             if taken := min(size - rank, capacities[shard] - loads[shard]):
-                admissions.append((cell, rank, taken, shard, loads[shard], owners[node]))
+                admissions.append((node, cell, rank, taken, shard, loads[shard], owners[node]))
                 loads[shard] += taken
             if rank + taken < size:
-                overflow.append((cell, rank + taken, size))
+                overflow.append((node, cell, size, rank + taken))
         waiting, steps = overflow, steps + 1
-    names = ["cell", "first_rank", "size", "shard", "first_slot", "home"]
+    names = ["node", "cell", "first_rank", "size", "shard", "first_slot", "home"]
     return pa.table(list(np.array(admissions, np.int64).reshape(-1, len(names)).T), names)
