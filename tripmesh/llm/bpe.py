@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from tripmesh.functions.sql import extend, totals
 from tripmesh.kernels.arrays import nest
 from tripmesh.llm.pretokens import PreTokens, pre_tokenize, require_every_byte
-from tripmesh.llm.texts import bounded_batches, bounded_ranges, byte_strings, hash_spans, offsets_of, utf8_bytes
+from tripmesh.llm.texts import (
+    bounded_batches,
+    bounded_ranges,
+    byte_strings,
+    byte_values,
+    hash_spans,
+    offsets_of,
+    utf8_bytes,
+)
 
 BLOCK_BYTES = 8 << 20
 
@@ -108,7 +116,7 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts are most of what is shuffled, and the shuffle's default codec saves only a third of their size."""
     for batch in bounded_batches(batches):
-        yield batch.set_column(1, "text", _compress(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()))
+        yield batch.set_column(1, "text", _compress(byte_values(batch["text"])))
 
 
 def _compress(values: Iterable[bytes]) -> pa.Array:
@@ -116,7 +124,7 @@ def _compress(values: Iterable[bytes]) -> pa.Array:
 
 
 def _decompress(values: pa.ChunkedArray) -> list[bytes]:
-    return [*map(zstandard.ZstdDecompressor().decompress, values.to_pylist())]
+    return [*map(zstandard.ZstdDecompressor().decompress, byte_values(values))]
 
 
 def _explode_block(block: pa.Table, bucket_count: int) -> tuple[PreTokens, np.ndarray, np.ndarray]:
@@ -134,7 +142,7 @@ def _explode_block(block: pa.Table, bucket_count: int) -> tuple[PreTokens, np.nd
 
 def _ask_for_words(block: pa.Table, bucket_count: int) -> pa.Table:
     found, order, buckets = _explode_block(block, bucket_count)
-    words = found.words.take(order).to_pylist()
+    words = byte_values(found.words.take(order))
     buckets, starts = np.unique(buckets, return_index=True)
     parcels = _compress(_SEPARATOR.join(words[start:end]) for start, end in pairwise([*starts, len(words)]))
     return pa.table({"sender": np.full(len(buckets), block["block"][0].as_py()), "bucket": buckets, "words": parcels})
@@ -143,7 +151,7 @@ def _ask_for_words(block: pa.Table, bucket_count: int) -> pa.Table:
 def _encode_bucket(requests: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
     asked = pc.split_pattern(pa.array(_decompress(requests["words"]), pa.binary()), _SEPARATOR)
     words = asked.flatten().dictionary_encode()
-    encoded = pa.array([merge_bytes(word, ranks) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
+    encoded = pa.array([merge_bytes(word, ranks) for word in byte_values(words.dictionary)], pa.list_(pa.int32()))
     answered = encoded.take(words.indices)
     ids, offsets = answered.flatten().to_numpy(), answered.offsets.to_numpy()
     parcels = [offsets[first : last + 1] for first, last in pairwise(asked.offsets.to_numpy())]

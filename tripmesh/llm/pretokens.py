@@ -7,11 +7,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
-from tripmesh.kernels.arrays import expand_ranges
-from tripmesh.llm.texts import bounded_ranges, byte_strings, offsets_of, strings, utf8_bytes
+from tripmesh.llm.texts import bounded_ranges, byte_strings, strings, utf8_bytes
 
 # Contractions, words, numbers and punctuation, each with one leading space, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,7 +68,6 @@ def pre_tokenize(texts: pa.Array) -> PreTokens:
     matches = pa.chunked_array(found, pa.list_(pa.string())).combine_chunks()
     words = matches.flatten().cast(pa.binary()).dictionary_encode()
 
-    sizes, piece = pc.list_value_length(matches).to_numpy(), pieces.indices.to_numpy()
-    _, places = expand_ranges(offsets_of(sizes)[piece], sizes[piece])
-    positions = offsets_of(sizes[piece])[np.searchsorted(cuts, offsets)]
-    return PreTokens(words.dictionary, words.indices.to_numpy()[places], positions)
+    placed = pa.ListArray.from_arrays(matches.offsets, words.indices).take(pieces.indices)
+    positions = placed.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    return PreTokens(words.dictionary, placed.flatten().to_numpy(), positions)

@@ -50,9 +50,14 @@ def cut_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     )
 
 
+def byte_values(values: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Texts or binary values as Python bytes, several times faster than by `to_pylist`. A null is empty."""
+    return values.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. A null text is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text.decode("utf-8", "replace") for text in byte_values(texts)]
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

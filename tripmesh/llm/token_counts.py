@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.llm.pretokens import pre_tokenize, require_every_byte
-from tripmesh.llm.texts import bounded_ranges
+from tripmesh.llm.texts import bounded_ranges, byte_values
 
 _COUNTS = {"n_pre_tokens": "bigint", "n_tokens": "bigint", "expected_tokens": "double", "log_likelihood": "double"}
 _TRIE_TEXT_BYTES = 12 << 20
@@ -119,7 +119,7 @@ def _count_texts(texts: pa.Array, index: PieceIndex) -> list[np.ndarray]:
     found = pre_tokenize(texts)
     order = pc.sort_indices(found.words).to_numpy()
     terminals = np.empty((len(order), 3))
-    terminals[order] = np.fromiter(terminal_counts(found.words.take(order).to_pylist(), index), (float, 3), len(order))
+    terminals[order] = np.fromiter(terminal_counts(byte_values(found.words.take(order)), index), (float, 3), len(order))
     sizes = np.diff(found.offsets)
     owner = np.repeat(np.arange(len(texts)), sizes)
     return [sizes, *(np.bincount(owner, measure[found.slots], len(texts)) for measure in terminals.T)]
