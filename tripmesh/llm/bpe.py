@@ -39,7 +39,12 @@ _DECODED_ROWS = 256
 
 
 def encode_documents(
-    docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    key: str = "doc_id",
+    text: str = "text",
+    round_trip: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per input row, with its `key` and the `token_ids` of its whole text.
 
@@ -48,13 +53,15 @@ def encode_documents(
 
     Args:
         ranks: The bytes of each token and its rank, which is also its id. Every single byte must be a token.
+        round_trip: Also add `decoded`, as `decode_documents` would, but without a second Python process per task.
         block_bytes: How much text a task holds at a time. It does not affect the result.
     """
     require_every_byte(ranks)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     size = totals(rows, size=f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").size or 0
     count = size // block_bytes + 1
-    id_type, shared_ranks = rows.dtypes[0][1], docs.sparkSession.sparkContext.broadcast(ranks)
+    id_field, broadcast = f"id {rows.dtypes[0][1]}", docs.sparkSession.sparkContext.broadcast
+    shared_ranks, token_bytes = broadcast(ranks), broadcast(_token_table(ranks))
 
     def ask(block: pa.Table) -> pa.Table:
         return _ask_for_words(block, count)
@@ -63,14 +70,17 @@ def encode_documents(
         return _encode_bucket(bucket, shared_ranks.value)
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _reassemble(block, answers, count)
+        encoded = _reassemble(block, answers, count)
+        if round_trip:
+            return encoded.append_column("decoded", _decode(encoded["token_ids"].combine_chunks(), token_bytes.value))
+        return encoded
 
     blocks = extend(rows, block=f"pmod(xxhash64(id, text), {count})")
-    blocks = blocks.mapInArrow(_compress_texts, f"id {id_type}, text binary, block bigint").groupBy("block")
+    blocks = blocks.mapInArrow(_compress_texts, f"{id_field}, text binary, block bigint").groupBy("block")
     requests = blocks.applyInArrow(ask, "sender bigint, bucket bigint, words binary")
     answers = requests.groupBy("bucket").applyInArrow(answer, "sender bigint, bucket bigint, sizes binary, ids binary")
-    encoded = blocks.cogroup(answers.groupBy("sender")).applyInArrow(assemble, f"id {id_type}, token_ids array<int>")
-    return encoded.withColumnRenamed("id", key)
+    schema = f"{id_field}, token_ids array<int>" + (", decoded binary" if round_trip else "")
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(assemble, schema).withColumnRenamed("id", key)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
@@ -79,14 +89,11 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "to
     The ids are joined to the broadcast table of token bytes, so nothing is shuffled. The result is null if the
     list is null or holds an id that is null or not in the table.
     """
-    tokens = {rank: token for token, rank in ranks.items()}
-    table = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(_token_table(ranks))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = (lists[start : start + _DECODED_ROWS] for start in range(0, len(lists), _DECODED_ROWS))
-        return pa.chunked_array([_join_bytes(part, token_bytes.value) for part in parts], pa.binary()).combine_chunks()
+        return _decode(lists, token_bytes.value).combine_chunks()
 
     return encoded.withColumn("decoded", decode(ids))
 
@@ -188,8 +195,18 @@ def _integers(parcels: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(np.hstack([np.empty((4, 0), np.uint8), *planes]).T.tobytes(), "<i4")
 
 
+def _token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id in turn, and a final null for all ids beyond those."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
+
+
+def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.ChunkedArray:
+    parts = (lists[start : start + _DECODED_ROWS] for start in range(0, len(lists), _DECODED_ROWS))
+    return pa.chunked_array([_join_bytes(part, token_bytes) for part in parts], pa.binary())
+
+
 def _join_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
-    """The table has a row for each id in turn, and ends in a null for all ids beyond it."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     tokens = token_bytes.take(np.where((ids >= 0) & (ids < len(token_bytes)), ids, len(token_bytes) - 1))
     bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

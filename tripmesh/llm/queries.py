@@ -6,7 +6,7 @@ Bulky results, such as token ids and rewritten texts, are reported as counts and
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.sql import extend
-from tripmesh.llm.bpe import decode_documents, encode_documents
+from tripmesh.llm.bpe import encode_documents
 from tripmesh.llm.decontamination import find_contamination
 from tripmesh.llm.jaccard import jaccard_join
 from tripmesh.llm.language import identify_languages, train_language_model
@@ -37,8 +37,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary, and decoded again."""
-    ranks = load_ranks()
-    return decode_documents(encode_documents(read_corpus_table(spark, folder), ranks), ranks).selectExpr(
+    return encode_documents(read_corpus_table(spark, folder), load_ranks(), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
