@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmesh.llm.bpe import decode_documents, encode_documents
+from tripmesh.llm.bpe import encode_documents
 from tripmesh.llm.decontamination import drop_contaminated
 from tripmesh.llm.jaccard import drop_near_duplicates
 from tripmesh.llm.language import drop_rejected, train_language_model
@@ -50,8 +50,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and a digest of the text that they decode to. A null text is empty."""
-    ranks = load_ranks()
-    return decode_documents(encode_documents(docs, ranks), ranks).selectExpr(
+    return encode_documents(docs, load_ranks(), round_trip=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
