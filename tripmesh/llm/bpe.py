@@ -7,28 +7,19 @@ often it occurs, so frequent words make no hot key. All words from one block to
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, totals
 from tripmesh.kernels.arrays import nest
+from tripmesh.llm.compression import compress, compress_texts, decompress
 from tripmesh.llm.pretokens import PreTokens, pre_tokenize, require_every_byte
-from tripmesh.llm.texts import (
-    bounded_batches,
-    bounded_ranges,
-    byte_strings,
-    byte_values,
-    hash_spans,
-    offsets_of,
-    utf8_bytes,
-)
+from tripmesh.llm.texts import bounded_ranges, byte_strings, byte_values, hash_spans, offsets_of, utf8_bytes
 
 BLOCK_BYTES = 8 << 20
 
@@ -76,7 +67,7 @@ def encode_documents(
         return encoded
 
     blocks = extend(rows, block=f"pmod(xxhash64(id, text), {count})")
-    blocks = blocks.mapInArrow(_compress_texts, f"{id_field}, text binary, block bigint").groupBy("block")
+    blocks = blocks.mapInArrow(compress_texts, f"{id_field}, text binary, block bigint").groupBy("block")
     requests = blocks.applyInArrow(ask, "sender bigint, bucket bigint, words binary")
     answers = requests.groupBy("bucket").applyInArrow(answer, "sender bigint, bucket bigint, sizes binary, ids binary")
     schema = f"{id_field}, token_ids array<int>" + (", decoded binary" if round_trip else "")
@@ -120,26 +111,12 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts are most of what is shuffled, and the shuffle's default codec saves only a third of their size."""
-    for batch in bounded_batches(batches):
-        yield batch.set_column(1, "text", _compress(byte_values(batch["text"])))
-
-
-def _compress(values: Iterable[bytes]) -> pa.Array:
-    return pa.array([*map(zstandard.ZstdCompressor().compress, values)], pa.binary())
-
-
-def _decompress(values: pa.ChunkedArray) -> list[bytes]:
-    return [*map(zstandard.ZstdDecompressor().decompress, byte_values(values))]
-
-
 def _explode_block(block: pa.Table, bucket_count: int) -> tuple[PreTokens, np.ndarray, np.ndarray]:
     """A block's pre-tokens, the order of its words by bucket and bytes, and their buckets in that order.
 
     The order does not depend on the order of the rows, so an answer needs no word and no position in it.
     """
-    found = pre_tokenize(pa.array(_decompress(block["text"]), pa.binary()))
+    found = pre_tokenize(pa.array(decompress(block["text"]), pa.binary()))
     data, offsets = utf8_bytes(found.words)
     buckets = (hash_spans(data, offsets[:-1], np.diff(offsets)) % bucket_count).astype(np.int64)
     words = pa.table({"bucket": buckets, "word": found.words})
@@ -151,12 +128,12 @@ def _ask_for_words(block: pa.Table, bucket_count: int) -> pa.Table:
     found, order, buckets = _explode_block(block, bucket_count)
     words = byte_values(found.words.take(order))
     buckets, starts = np.unique(buckets, return_index=True)
-    parcels = _compress(_SEPARATOR.join(words[start:end]) for start, end in pairwise([*starts, len(words)]))
+    parcels = compress(_SEPARATOR.join(words[start:end]) for start, end in pairwise([*starts, len(words)]))
     return pa.table({"sender": np.full(len(buckets), block["block"][0].as_py()), "bucket": buckets, "words": parcels})
 
 
 def _encode_bucket(requests: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
-    asked = pc.split_pattern(pa.array(_decompress(requests["words"]), pa.binary()), _SEPARATOR)
+    asked = pc.split_pattern(pa.array(decompress(requests["words"]), pa.binary()), _SEPARATOR)
     words = asked.flatten().dictionary_encode()
     encoded = pa.array([merge_bytes(word, ranks) for word in byte_values(words.dictionary)], pa.list_(pa.int32()))
     answered = encoded.take(words.indices)
@@ -166,8 +143,8 @@ def _encode_bucket(requests: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
         {
             "sender": requests["sender"],
             "bucket": requests["bucket"],
-            "sizes": _compress(_byte_planes(np.diff(parcel)) for parcel in parcels),
-            "ids": _compress(_byte_planes(ids[parcel[0] : parcel[-1]]) for parcel in parcels),
+            "sizes": compress(_byte_planes(np.diff(parcel)) for parcel in parcels),
+            "ids": compress(_byte_planes(ids[parcel[0] : parcel[-1]]) for parcel in parcels),
         }
     )
 
@@ -191,7 +168,7 @@ def _byte_planes(values: np.ndarray) -> bytes:
 
 def _integers(parcels: pa.ChunkedArray) -> np.ndarray:
     """The integers of all parcels in turn."""
-    planes = [np.frombuffer(parcel, np.uint8).reshape(4, -1) for parcel in _decompress(parcels)]
+    planes = [np.frombuffer(parcel, np.uint8).reshape(4, -1) for parcel in decompress(parcels)]
     return np.frombuffer(np.hstack([np.empty((4, 0), np.uint8), *planes]).T.tobytes(), "<i4")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, summarize, totals
 from tripmesh.kernels.arrays import expand_ranges, nest
+from tripmesh.llm.compression import compress_texts, decompress_texts
 from tripmesh.llm.findings import one_text_per_key
 from tripmesh.llm.suffix_sort import anchored_runs, multikey_quicksort
 from tripmesh.llm.texts import bounded_batches, byte_strings, cut_spans, mix, offsets_of, utf8_bytes
@@ -73,14 +74,16 @@ def remove_repeats(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         boundaries = shared_splitters.value["anchor"].to_numpy(), _sort_keys(shared_splitters.value, min_bytes)
-        for batch in bounded_batches(batches, _BATCH_BYTES):
+        for batch in bounded_batches(decompress_texts(batches), _BATCH_BYTES):
             yield from _route(_suspect_runs(batch, min_bytes), *boundaries, min_bytes)
 
     def compare(bucket: pa.Table) -> pa.Table:
         return _repeats_in_bucket(bucket, min_bytes)
 
     across_boundaries = splitters.add_column(0, "bucket", pa.array(np.arange(len(splitters)) + 1, pa.int32()))
-    runs = texts.join(suspects, "id").sortWithinPartitions("id").mapInArrow(route, _RUNS)
+    # Both joins read one shuffle of the texts, provided that the inner one has no filter to add.
+    packed = texts.mapInArrow(compress_texts, "id bigint, text binary").where("id IS NOT NULL")
+    runs = packed.join(suspects, "id").sortWithinPartitions("id").mapInArrow(route, _RUNS)
     runs = runs.unionByName(docs.sparkSession.createDataFrame(pa.table(across_boundaries), _RUNS))
     # Equal suffixes have equal anchors, so a bucket that is too large can be sorted in parts by anchor.
     dealt = runs.repartitionById(parallelism(docs.sparkSession), "bucket")
@@ -88,7 +91,7 @@ def remove_repeats(
     repeats = summarize(parts.applyInArrow(compare, _SPANS).repartition("id"), ["id"], spans="collect_list(span)")
 
     schema = "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(repeats, "id", "left").mapInArrow(_cut_out, schema).withColumnRenamed("id", key)
+    return packed.join(repeats, "id", "left").mapInArrow(_cut_out, schema).withColumnRenamed("id", key)
 
 
 def _each_span(documents: DataFrame) -> DataFrame:
@@ -128,7 +131,9 @@ def _anchors_by_bucket(batch: pa.RecordBatch, length: int, bucket_count: int) ->
     }
     order = np.argsort(buckets, kind="stable")
     buckets, sizes = np.unique(buckets, return_counts=True)
-    return pa.record_batch({"bucket": buckets} | {name: nest(pa.array(part[order]), sizes) for name, part in columns.items()})
+    return pa.record_batch(
+        {"bucket": buckets} | {name: nest(pa.array(part[order]), sizes) for name, part in columns.items()}
+    )
 
 
 def _repeated_anchors(bucket: pa.Table, length: int) -> pa.Table:
@@ -182,7 +187,9 @@ def _suspect_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     runs = anchored_runs(data, bounds, length)
     span = np.searchsorted(bounds, runs.starts, "right") - 1
     strings = cut_spans(data, runs.starts, runs.counts + length - 1)
-    return _run_batch(runs.anchors, batch["id"].to_numpy()[owner[span]], starts[span] + runs.starts - bounds[span], strings)
+    return _run_batch(
+        runs.anchors, batch["id"].to_numpy()[owner[span]], starts[span] + runs.starts - bounds[span], strings
+    )
 
 
 def _route(runs: pa.RecordBatch, anchors: np.ndarray, splitters: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
@@ -275,7 +282,7 @@ def _merge(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
+    for batch in bounded_batches(decompress_texts(batches)):
         data, offsets = utf8_bytes(batch["text"])
         owner, starts, ends = _merged_spans(batch["spans"])
         edges = np.column_stack([offsets[owner] + starts, offsets[owner] + ends]).ravel()
