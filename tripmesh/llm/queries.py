@@ -18,8 +18,19 @@ from tripmesh.llm.token_counts import count_tokens, zipf_log_probabilities
 from tripmesh.llm.toxicity import score_toxicity, train_toxicity_model
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size itself.
+
+    Spark's default suits narrow rows. With whole texts it takes several hundred MB outside an executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """`documents`, `labels` or `benchmark`, from the folder that holds it as `<name>.parquet`."""
+    """`documents`, `labels` or `benchmark`, from `<folder>/<name>.parquet`. Also applies `limit_arrow_batches`."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
