@@ -14,7 +14,7 @@ from tripmesh.llm.decontamination import drop_contaminated
 from tripmesh.llm.jaccard import drop_near_duplicates
 from tripmesh.llm.language import drop_rejected, train_language_model
 from tripmesh.llm.pretokens import load_ranks
-from tripmesh.llm.queries import read_corpus_table
+from tripmesh.llm.queries import limit_arrow_batches, read_corpus_table
 from tripmesh.llm.secret_scan import redact_secrets
 from tripmesh.session import work_folder
 
@@ -24,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letter go. A document without a label is judged like any other, and so is a repeat.
     """
+    limit_arrow_batches(spark)
     return drop_rejected(docs, train_language_model(docs))
 
 
@@ -32,6 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without a word all stay. Of rows that share an id one stays, and rows without an id go.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -50,6 +52,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and a digest of the text that they decode to. A null text is empty."""
+    limit_arrow_batches(spark)
     return encode_documents(docs, load_ranks(), round_trip=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
