@@ -39,7 +39,9 @@ def outcome(result):
 @given(st.lists(st.tuples(st.integers(-1, 1), st.lists(st.sampled_from([b"\0", b"\xff", b"abcdefg"])).map(b"".join))))
 def test_multikey_quicksort_is_a_stable_sort(items):
     data, offsets = utf8_bytes(pa.array([string for _, string in items], pa.binary()))
-    order, differs = multikey_quicksort(data, offsets[:-1], np.diff(offsets), np.array([lead for lead, _ in items], int))
+    order, differs = multikey_quicksort(
+        data, offsets[:-1], np.diff(offsets), np.array([lead for lead, _ in items], int)
+    )
     assert order.tolist() == sorted(range(len(items)), key=items.__getitem__)
     assert differs.tolist() == [not at or items[order[at]] != items[order[at - 1]] for at in range(len(items))]
 
@@ -47,7 +49,9 @@ def test_multikey_quicksort_is_a_stable_sort(items):
 def test_stored_documents_match_brute_force(spark, larger_dir):
     found = {key: tuple(row.values())[1:] for key, row in by_id(queries.repeated_passages(spark, larger_dir)).items()}
     expected = by_every_window(stored_texts(larger_dir), 100)
-    assert found == {key: (size, size - len(kept), len(spans), sha256(kept)) for key, (size, spans, kept) in expected.items()}
+    assert found == {
+        key: (size, size - len(kept), len(spans), sha256(kept)) for key, (size, spans, kept) in expected.items()
+    }
 
 
 @pytest.mark.parametrize(("length", "max_splitters"), [(100, 500), (100, 7), (13, 500), (300, 500)])
@@ -55,8 +59,20 @@ def test_repeats_across_many_bucket_boundaries(spark, monkeypatch, length, max_s
     monkeypatch.setattr(suffix_dedup, "MAX_SPLITTERS", max_splitters)
     rng = random.Random(length)
     passage, page, long = prose(rng, 70), prose(rng, 200), prose(rng, 40_000)
-    texts = [*ODD_TEXTS, "a" * 3000, "ab" * 900, "é" * 400, "日本語" * 150, long + long[65_000:66_000], long[-5000:], *[page] * 30]
-    texts += [f"{prose(rng, 9)}<{passage[: length + rng.randint(-2, 1)]}>{number}"[: rng.choice([None, -3])] for number in range(60)]
+    texts = [
+        *ODD_TEXTS,
+        "a" * 3000,
+        "ab" * 900,
+        "é" * 400,
+        "日本語" * 150,
+        long + long[65_000:66_000],
+        long[-5000:],
+        *[page] * 30,
+    ]
+    texts += [
+        f"{prose(rng, 9)}<{passage[: length + rng.randint(-2, 1)]}>{number}"[: rng.choice([None, -3])]
+        for number in range(60)
+    ]
     texts += ["".join(edited(rng, page, rng.randrange(9), lambda: "ü")) for _ in range(60)]
     texts += ["".join(rng.choices(["a" * 45, "b"], k=40)) for _ in range(10)]
     texts = dict(zip(rng.sample(range(-999, 999), len(texts)), texts))
