@@ -54,6 +54,18 @@ def pre_tokenize(texts: pa.Array) -> PreTokens:
     A match always starts at a space that is next to a visible character. Texts are first cut there, and the
     pattern then runs once per distinct piece.
     """
+    pieces, first_pieces = _cut_at_spaces(texts)
+    find = regex.compile(SPLIT_PATTERN).findall
+    found = ([*map(find, strings(pieces.dictionary[rows]))] for rows in bounded_ranges(pieces.dictionary))
+    matches = pa.chunked_array(found, pa.list_(pa.string())).combine_chunks()
+    words = matches.flatten().cast(pa.binary()).dictionary_encode()
+
+    placed = pa.ListArray.from_arrays(matches.offsets, words.indices).take(pieces.indices)
+    return PreTokens(words.dictionary, placed.flatten().to_numpy(), placed.offsets.to_numpy()[first_pieces])
+
+
+def _cut_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in turn, and the piece numbers that delimit the texts."""
     data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
@@ -61,13 +73,4 @@ def pre_tokenize(texts: pa.Array) -> PreTokens:
     visible = (data > ord(" ")) & (data < 0x7F) & ~is_cut[:-1]
     is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     cuts = np.flatnonzero(is_cut)
-    pieces = byte_strings(data, cuts).dictionary_encode()
-
-    find = regex.compile(SPLIT_PATTERN).findall
-    found = ([*map(find, strings(pieces.dictionary[rows]))] for rows in bounded_ranges(pieces.dictionary))
-    matches = pa.chunked_array(found, pa.list_(pa.string())).combine_chunks()
-    words = matches.flatten().cast(pa.binary()).dictionary_encode()
-
-    placed = pa.ListArray.from_arrays(matches.offsets, words.indices).take(pieces.indices)
-    positions = placed.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-    return PreTokens(words.dictionary, placed.flatten().to_numpy(), positions)
+    return byte_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)

@@ -15,8 +15,15 @@ _ROW_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def release_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_ranges(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with about `max_bytes` of text each. No text is cut."""
+    release_freed_memory()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
     return (slice(*ends) for ends in pairwise([*cuts.tolist(), len(texts)]))
