@@ -1,24 +1,27 @@
 """The part of one Voronoi cell that lies inside a boundary.
 
 Only cells that the boundary passes through come here, each with just the edges around it. Arithmetic is
-exact, so corners that touch the boundary need no tolerance and adjacent cells share identical points.
+exact, so corners that touch the boundary need no tolerance and adjacent cells share identical points. Points are
+kept as integers over a common denominator, so that a cut needs only integer products and one reduction.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-Point = tuple[Fraction, Fraction]
+# x, y and their positive denominator, in lowest terms, so that equal points are equal tuples.
+Point = tuple[int, int, int]
 Segment = tuple[Point, Point]
 Loop = list[Point]
-HalfPlane = tuple[Fraction, Fraction, Fraction]
+HalfPlane = tuple[int, int, int]
 Polygons = list[list[list[tuple[float, float]]]]
 
 # In square degrees: smaller pieces are dropped.
 MIN_PIECE_AREA = 1e-14
 
 # Unbounded cells are closed by a square that is far larger than the globe.
-_FRAME = [(Fraction(x * 4096), Fraction(y * 4096)) for x, y in ((-1, -1), (1, -1), (1, 1), (-1, 1))]
+_FRAME = [(x * 4096, y * 4096, 1) for x, y in ((-1, -1), (1, -1), (1, 1), (-1, 1))]
 
 
 def clip_cell(cell: dict) -> Polygons:
@@ -26,9 +29,8 @@ def clip_cell(cell: dict) -> Polygons:
 
     `site_inside` settles the matter if no edge turns out to enter the cell.
     """
-    sx, sy = _point(cell)
-    others = map(_point, cell["ridges"])
-    planes = [(2 * (x - sx), 2 * (y - sy), x * x + y * y - sx * sx - sy * sy) for x, y in others]
+    site = _point(cell)
+    planes = [_nearer_half(site, _point(other)) for other in cell["ridges"]]
     corners = _FRAME
     for plane in planes:
         kept = (_cut(side, [plane]) for side in _sides(corners))
@@ -40,7 +42,7 @@ def clip_cell(cell: dict) -> Polygons:
         on_outline.update(point for point, sides in zip((start, end), touched) if sides)
         if start != end and not touched[0] & touched[1]:
             inner.append((start, end))
-    outline = sorted(on_outline, key=lambda point: _bearing((sx, sy), point))
+    outline = sorted(on_outline, key=lambda point: _bearing(site, point))
 
     loops = list(_trace(inner, _sides(outline)))
     if not any(start in on_outline for start, _ in inner):
@@ -56,7 +58,20 @@ def join_edges(edges: Iterable[dict]) -> Polygons:
 
 
 def _point(record: dict, suffix: str = "") -> Point:
-    return Fraction(record[f"x{suffix}"]), Fraction(record[f"y{suffix}"])
+    (x, x_unit), (y, y_unit) = record[f"x{suffix}"].as_integer_ratio(), record[f"y{suffix}"].as_integer_ratio()
+    return _in_lowest_terms(x * y_unit, y * x_unit, x_unit * y_unit)
+
+
+def _in_lowest_terms(*numbers: int) -> tuple[int, ...]:
+    divisor = math.gcd(*numbers)
+    return tuple([number // divisor for number in numbers])
+
+
+def _nearer_half(site: Point, other: Point) -> HalfPlane:
+    """The points that are at least as near to a site as to another."""
+    unit = math.lcm(site[2], other[2])
+    sx, sy, x, y = (point[axis] * (unit // point[2]) for point in (site, other) for axis in (0, 1))
+    return 2 * (x - sx) * unit, 2 * (y - sy) * unit, x * x + y * y - sx * sx - sy * sy
 
 
 def _segment(edge: dict) -> Segment:
@@ -68,19 +83,19 @@ def _sides(loop: list) -> list[tuple]:
 
 
 def _area(loop: Loop) -> Fraction:
-    return sum(p[0] * q[1] - q[0] * p[1] for p, q in _sides(loop)) / 2
+    return sum(Fraction(p[0] * q[1] - q[0] * p[1], 2 * p[2] * q[2]) for p, q in _sides(loop))
 
 
-def _excess(plane: HalfPlane, point: Point) -> Fraction:
+def _excess(plane: HalfPlane, point: Point) -> int:
     """Negative inside the half-plane a x + b y <= c, and zero on its border."""
-    return plane[0] * point[0] + plane[1] * point[1] - plane[2]
+    return plane[0] * point[0] + plane[1] * point[1] - plane[2] * point[2]
 
 
 def _bearing(origin: Point, target: Point) -> Fraction:
     """A rational stand-in for the angle of a direction: it grows from 0 to 4 in one counter-clockwise turn."""
-    dx, dy = target[0] - origin[0], target[1] - origin[1]
-    eastward = dx / (abs(dx) + abs(dy))
-    return 1 - eastward if dy >= 0 else 3 + eastward
+    dx, dy = (target[axis] * origin[2] - origin[axis] * target[2] for axis in (0, 1))
+    length = abs(dx) + abs(dy)
+    return Fraction(length - dx if dy >= 0 else 3 * length + dx, length)
 
 
 def _cut(segment: Segment, planes: list[HalfPlane]) -> Segment | None:
@@ -91,7 +106,7 @@ def _cut(segment: Segment, planes: list[HalfPlane]) -> Segment | None:
         if a > 0 and b > 0:
             return None
         if a > 0 or b > 0:
-            crossing = tuple((a * q - b * p) / (a - b) for p, q in zip(start, end))
+            crossing = _in_lowest_terms(*(abs(a) * q + abs(b) * p for p, q in zip(start, end)))
             start, end = (crossing, end) if a > 0 else (start, crossing)
     return start, end
 
@@ -122,7 +137,8 @@ def _sharpest_left(previous: Point, here: Point, choices: list[Point]) -> Point:
 
 
 def _surrounds(shell: Loop, hole: Loop) -> bool:
-    x, y = ((a + b) / 2 for a, b in zip(*hole[:2]))
+    shell, side = ([(Fraction(x, unit), Fraction(y, unit)) for x, y, unit in loop] for loop in (shell, hole[:2]))
+    x, y = ((a + b) / 2 for a, b in zip(*side))
     straddling = ((p, q) for p, q in _sides(shell) if (p[1] > y) != (q[1] > y))
     return sum(x < p[0] + (q[0] - p[0]) * (y - p[1]) / (q[1] - p[1]) for p, q in straddling) % 2 == 1
 
@@ -139,5 +155,5 @@ def _polygons(loops: list[Loop]) -> Polygons:
 
 
 def _closed_ring(loop: Loop) -> list[tuple[float, float]]:
-    ring = [p for p, q in _sides([(float(x), float(y)) for x, y in loop]) if p != q]
+    ring = [p for p, q in _sides([(x / unit, y / unit) for x, y, unit in loop]) if p != q]
     return ring + ring[:1]
