@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -114,9 +114,16 @@ def test_dropping_keeps_one_row_per_group(spark):
     long, twenty = words(rng, 200_000), words(rng, 20)
     rows = [(1, " ".join(long)), (2, " ".join(long[9:])), (3, None), (4, None), (5, "a"), (5, "b"), (5, "b"), (6, "B")]
     rows += [(None, "no key"), (7, " ".join(twenty)), (8, " ".join(twenty[:17])), (9, " ".join(twenty[4:]))]
-    kept = by_id(drop_near_duplicates(documents(spark, rows), shingle_words=1, threshold=0.85))
-    assert sorted(kept) == [1, 3, 4, 5, 7, 9] and kept[5]["text"] == "b"
-    assert_columns_kept(kept.values())
+    rows += [(None, "A")]
+    kept = drop_near_duplicates(documents(spark, rows), shingle_words=1, threshold=0.85).toArrow().to_pylist()
+    expected = [row for row in rows if row[0] in (1, 3, 4, 7, 9)] + [(5, "a"), (5, "b"), (None, "no key")]
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)
+    assert_columns_kept(kept)
+
+
+def test_a_key_stands_for_the_greatest_of_its_texts(spark):
+    rows = [(5, "a"), (5, "b"), (5, None), (6, None), (6, None), (None, "no key")]
+    assert dict(findings.one_text_per_key(documents(spark, rows), "doc_id", "text").collect()) == {5: "b", 6: None}
 
 
 def test_empty_table(spark):

@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
         (60, prose(rng, 80), None), (61, long, "aa"), (62, f"{item[:20]} password=hunter2hunter2 {long[:200]}", "aa")
     ]
     rejected = [(70, None, "aa"), (71, "", "aa"), (72, "1 2 3", "bb"), (73, "Это совсем другой язык", None)]
-    copies = [clean[0], (80, clean[0][1].upper(), "aa"), (81, clean[1][1] + " zu", "bb"), (None, prose(rng, 80), "aa")]
+    copies = [clean[0], (80, clean[0][1].upper(), "aa"), (81, clean[1][1] + " zu", "bb"), (None, *clean[2][1:])]
+    clean += [(None, prose(rng, 80), "aa")]
     leaked = [(90, f"{prose(rng, 50)} {item}", "aa")]
     write_tables(spark, tmp_path, clean + rejected + copies + leaked, [(1, item), (None, None)])
 

@@ -19,19 +19,15 @@ def identity(key: str, text: str) -> list[Column]:
     return [F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")]
 
 
-def one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Leave out rows without a key, and of rows that share one, all but one with the greatest text."""
-    keyed = docs.where(F.col(key).isNotNull())
-    if totals(keyed.select(F.col(key).alias("id")), unique="count(*) = count(DISTINCT id)").unique:
-        return keyed
-    preference = F.struct(text, F.xxhash64(F.struct("*").cast("string")))
-    packed = keyed.select(F.col(key).alias("id"), F.struct("*").alias("row"), preference.alias("preference"))
-    return store(summarize(packed, ["id"], row="max_by(row, preference)").select("row.*"))
+def has_unique_keys(docs: DataFrame, key: str) -> bool:
+    """Whether every row has a key that no other has."""
+    return totals(docs.select(F.col(key).alias("id")), unique="count(*) = count(DISTINCT id)").unique
 
 
 def one_text_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The integer `id` and the `text` of the documents that `one_row_per_key` leaves."""
-    return one_row_per_key(docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")), "id", "text")
+    """Each integer key as `id`, with the greatest `text` of its rows. Rows without a key are left out."""
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
+    return texts if has_unique_keys(texts, "id") else store(summarize(texts, ["id"], text="max(text)"))
 
 
 def broadcast_if_small(rows: DataFrame, size: str = "0") -> DataFrame:

@@ -19,10 +19,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.llm.divide_skip import InvertedIndex
-from tripmesh.llm.findings import broadcast_if_small, one_row_per_key, one_text_per_key
+from tripmesh.llm.findings import broadcast_if_small, has_unique_keys, one_text_per_key
 from tripmesh.llm.shingles import shingle_sets
 from tripmesh.llm.texts import bounded_batches
 from tripmesh.operators.components import connected_components
@@ -105,13 +106,29 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep one row of each group of `jaccard_join`, that with the lowest key, with its columns unchanged."""
-    docs = one_row_per_key(docs, key, text)
+    """Keep one row of each group of near duplicates, that with the lowest key, with its columns unchanged.
+
+    Rows link as in `jaccard_join`, and none goes unless it links to another: one that shares its key or has none is
+    judged by its own text. A null key counts as the highest, and ties are settled by a hash of the row.
+    """
+    if not has_unique_keys(docs, key):
+        return _drop_by_row(docs, key, text, shingle_words, threshold)
     groups = jaccard_join(docs, key, text, shingle_words, threshold).groups.toDF("id", "n", "representative", "lowest")
     surplus = broadcast_if_small(groups.where("id != lowest").select("id"))
     return docs.join(surplus, docs[key] == surplus["id"], "anti")
 
 
+def _drop_by_row(docs: DataFrame, key: str, text: str, shingle_words: int, threshold: float) -> DataFrame:
+    """Rows get numbers of their own, and are stored with them so that a repeated task cannot number them otherwise."""
+    precedence = F.struct(F.isnull(key), F.col(key).alias("key"), F.xxhash64(F.struct("*").cast("string")))
+    packed = docs.select(F.struct("*").alias("row"), precedence.alias("precedence"))
+    rows = store(extend(packed, id="monotonically_increasing_id()"))
+    texts = rows.select("id", F.col("row")[text].alias("text"))
+    groups = jaccard_join(texts, "id", "text", shingle_words, threshold).groups
+    kept = summarize(groups.join(rows.drop("row"), "id"), ["component_id"], id="min_by(id, precedence)")
+    return rows.join(broadcast_if_small(kept.select("id")), "id", "semi").select("row.*")
+
+
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's `shingles` in the order of their hashes, and their number `n`."""
 
