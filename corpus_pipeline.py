@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates: five-word shingles, similarity 0.8 or more.
 
-    Texts without a word all stay. Of rows that share an id one stays, and rows without an id go.
+    Texts without a word all stay. A row that shares its id or has none is judged by its own text.
     """
     limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
