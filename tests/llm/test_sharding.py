@@ -63,6 +63,22 @@ def test_hot_and_missing_keys_stay_balanced(spark, monkeypatch):
     assert_columns_kept(found)
 
 
+def test_copies_of_one_row_are_ranked_in_many_cells(spark, monkeypatch):
+    admit, sizes = sharding._admit, []
+
+    def recording(ring, cells, capacities):
+        sizes.extend(size for *_, size in cells)
+        return admit(ring, cells, capacities)
+
+    monkeypatch.setattr(sharding, "MIN_CELL_ROWS", 100)
+    monkeypatch.setattr(sharding, "_admit", recording)
+    rows = spark.range(6000).selectExpr("IF(id < 2000, 7, id) AS doc_id")
+    first, second = (sorted(assign_shards(rows.repartition(count), HashRing(6)).collect()) for count in (1, 5))
+    assert max(sizes) <= 200
+    assert loads(first, 6) == [1000] * 6
+    assert first == second
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
     found = by_id(assign_shards(documents(spark, ["a"] * count), HashRing(5)))

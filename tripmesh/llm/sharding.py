@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.llm.findings import unpack_rows
 from tripmesh.llm.texts import mix
+from tripmesh.session import materialize
 
 # The rows of a node are ranked in cells of at least this size, and of at most this share of all rows beyond that.
 MIN_CELL_ROWS = 10_000
@@ -67,13 +68,15 @@ def assign_shards(rows: DataFrame, ring: HashRing, key: str = "doc_id", slack: f
     nodes = summarize(rows.select(node), ["node"], size="count(*)").toArrow()
     total = int(nodes["size"].to_numpy().sum())
     # The rows of a repeated key all lie before one node, which therefore gets as many cells as it needs.
-    widths = spark.createDataFrame(nodes).selectExpr(
-        "node", f"size div {max(MIN_CELL_ROWS, int(total * _CELL_SHARE))} + 1 AS cells"
-    )
+    cell_rows = max(MIN_CELL_ROWS, int(total * _CELL_SHARE))
+    widths = spark.createDataFrame(nodes).selectExpr("node", f"size div {cell_rows} + 1 AS cells")
     placed = extend(rows.select(F.struct("*").alias("row"), node), draw="xxhash64(CAST(row AS string))")
     placed = extend(placed.join(F.broadcast(widths), "node"), cell="pmod(draw, cells)")
 
-    cells = sorted(summarize(placed, ["node", "cell"], size="count(*)").collect())
+    cells = _count_cells(placed)
+    if any(size > 2 * cell_rows for *_, size in cells):
+        placed = _spread_copies(placed, cell_rows)
+        cells = _count_cells(placed)
     admissions = spark.createDataFrame(_admit(ring, cells, _capacities(total, ring.shards, slack)))
     ranked = extend(placed, rank="row_number() OVER (PARTITION BY node, cell ORDER BY draw) - 1")
     admitted = ranked.join(F.broadcast(admissions), ["node", "cell"])
@@ -90,6 +93,22 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _count_cells(placed: DataFrame) -> list[tuple[int, int, int]]:
+    return sorted(summarize(placed, ["node", "cell"], size="count(*)").collect())
+
+
+def _spread_copies(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """Deal the copies of each row that fills a cell by itself over new cells, which have negative numbers.
+
+    No value tells copies apart, so they are dealt by position, and stored so that a repeated task finds them there.
+    At most one row in `cell_rows` can have that many copies, which bounds the broadcast.
+    """
+    crowds = summarize(placed, ["draw"], parts=f"count(*) div {cell_rows} + 1").where("parts > 1")
+    part = "pmod(xxhash64(monotonically_increasing_id()), parts)"
+    own_cell = f"-1 - shiftleft(shiftrightunsigned(draw, 22), 20) - {part}"
+    return materialize(extend(placed.join(F.broadcast(crowds), "draw", "left"), cell=f"coalesce({own_cell}, cell)"))
+
+
 def _capacities(total: int, shards: int, slack: float) -> list[int]:
     even, spare = divmod(total, shards)
     return [max(even + (shard < spare), math.floor(total / shards * (1 + slack))) for shard in range(shards)]
