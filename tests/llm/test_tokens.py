@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, by_id, documents, prose, sha256, stored_texts
-from tripmesh.llm import queries
+from tripmesh.llm import bpe, queries
 from tripmesh.llm.bpe import decode_documents, encode_documents
 from tripmesh.llm.pretokens import SPLIT_PATTERN, pre_tokenize
 from tripmesh.llm.token_counts import count_tokens, index_pieces, terminal_counts, zipf_log_probabilities
@@ -51,6 +51,19 @@ def test_odd_rows_in_many_blocks_round_trip(spark, ranks, library):
     )
 
 
+def test_copies_of_one_row_fill_many_blocks_that_are_served_in_shifts(spark, monkeypatch, ranks, library):
+    monkeypatch.setattr(bpe, "BLOCKS_PER_SHIFT", 4)
+    rng = random.Random(1)
+    rows = [(None, prose(rng, 30))] * 400 + [(key, prose(rng, 30)) for key in range(600)]
+    docs = documents(spark, rows)
+    blocks, count = bpe._deal_into_blocks(docs.selectExpr("doc_id AS id", "text"), 20_000)
+    assert count > 8 and max(size for _, size in blocks.groupBy("block").count().collect()) < 2 * len(rows) / count
+    result = encode_documents(docs, ranks, block_bytes=20_000).collect()
+    assert Counter((key, tuple(ids)) for key, ids in result) == Counter(
+        (key, tuple(library.encode_ordinary(text))) for key, text in rows
+    )
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, ranks, texts):
     result = decode_documents(encode_documents(documents(spark, texts), ranks), ranks).collect()

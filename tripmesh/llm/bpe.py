@@ -4,6 +4,9 @@ Documents are dealt into blocks of bounded size. A block explodes its texts into
 its distinct words to hash buckets. A bucket encodes each of its words once and answers the blocks that asked, which
 put the ids back in place by position. Positions never leave their block, and a word travels once per block however
 often it occurs, so frequent words make no hot key. All words from one block to one bucket share a row.
+
+Every block asks for the commonest words. So that their buckets stay bounded too, the blocks of a very large corpus
+are served in shifts of `BLOCKS_PER_SHIFT`, about half a terabyte of text, and a word is encoded once per shift.
 """
 
 import heapq
@@ -15,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmesh.functions.sql import extend, totals
+from tripmesh.functions.sql import extend, summarize, totals
 from tripmesh.kernels.arrays import nest
 from tripmesh.llm.compression import compress, compress_texts, decompress
 from tripmesh.llm.pretokens import PreTokens, pre_tokenize, require_every_byte
 from tripmesh.llm.texts import bounded_ranges, byte_strings, byte_values, hash_spans, offsets_of, utf8_bytes
+from tripmesh.session import materialize
 
 BLOCK_BYTES = 8 << 20
+BLOCKS_PER_SHIFT = 1 << 16
 
 # UTF-8 never holds this byte, so it can separate words.
 _SEPARATOR = b"\xff"
@@ -40,7 +45,7 @@ def encode_documents(
     """One row per input row, with its `key` and the `token_ids` of its whole text.
 
     A null or empty text has no ids. Special tokens are ordinary text. Keys are only carried along, so they may be
-    null or repeated.
+    null or repeated. Many copies of one row are spread over all blocks.
 
     Args:
         ranks: The bytes of each token and its rank, which is also its id. Every single byte must be a token.
@@ -49,8 +54,7 @@ def encode_documents(
     """
     require_every_byte(ranks)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    size = totals(rows, size=f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").size or 0
-    count = size // block_bytes + 1
+    blocks, count = _deal_into_blocks(rows, block_bytes)
     id_field, broadcast = f"id {rows.dtypes[0][1]}", docs.sparkSession.sparkContext.broadcast
     shared_ranks, token_bytes = broadcast(ranks), broadcast(_token_table(ranks))
 
@@ -66,10 +70,10 @@ def encode_documents(
             return encoded.append_column("decoded", _decode(encoded["token_ids"].combine_chunks(), token_bytes.value))
         return encoded
 
-    blocks = extend(rows, block=f"pmod(xxhash64(id, text), {count})")
-    blocks = blocks.mapInArrow(compress_texts, f"{id_field}, text binary, block bigint").groupBy("block")
+    blocks = blocks.groupBy("block")
     requests = blocks.applyInArrow(ask, "sender bigint, bucket bigint, words binary")
-    answers = requests.groupBy("bucket").applyInArrow(answer, "sender bigint, bucket bigint, sizes binary, ids binary")
+    buckets = extend(requests, shift=f"sender div {BLOCKS_PER_SHIFT}").groupBy("bucket", "shift")
+    answers = buckets.applyInArrow(answer, "sender bigint, bucket bigint, sizes binary, ids binary")
     schema = f"{id_field}, token_ids array<int>" + (", decoded binary" if round_trip else "")
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(assemble, schema).withColumnRenamed("id", key)
 
@@ -111,6 +115,21 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
+def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with `text` compressed and with the number of their `block`, and how many blocks there are.
+
+    A hash of the row deals alike when a task is repeated, but keeps copies together. If those of one row would
+    overfill a block, rows are dealt by position instead, and stored so that they stay where they were put.
+    """
+    draw, size = "xxhash64(id, text)", f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)"
+    distinct = summarize(rows, [draw], size=size, copies="count(*)")
+    total, crowded = totals(distinct, total="sum(size)", crowded=f"bool_or(copies > 1 AND size > {block_bytes})")
+    count = (total or 0) // block_bytes + 1
+    blocks = extend(rows, block=f"pmod({'xxhash64(monotonically_increasing_id())' if crowded else draw}, {count})")
+    blocks = blocks.mapInArrow(compress_texts, f"id {rows.dtypes[0][1]}, text binary, block bigint")
+    return materialize(blocks) if crowded else blocks, count
+
+
 def _explode_block(block: pa.Table, bucket_count: int) -> tuple[PreTokens, np.ndarray, np.ndarray]:
     """A block's pre-tokens, the order of its words by bucket and bytes, and their buckets in that order.
 
