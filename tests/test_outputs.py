@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests.builders import table
 from tests.compare import assert_same_rows
 from tripmesh.sources import outputs
-from tripmesh.sources.filesystem import write_files
+from tripmesh.sources.filesystem import Folder, write_files
 from tripmesh.sources.outputs import KeyedTable, Log, Output, PartitionedTable, publish_table
 
 
@@ -32,6 +32,20 @@ def test_a_log_takes_each_step_once_and_needs_all_versions(spark, tmp_path):
     assert superseded(spark, str(tmp_path)) == []
 
 
+def test_a_writer_lists_its_versions_only_when_another_has_added_one(spark, tmp_path, monkeypatch):
+    names, listings = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder, prefix: listings.append(prefix) or names(folder, prefix))
+    output = Output(spark, str(tmp_path))
+    for step in range(20):
+        with output.publish({"step": step}):
+            pass
+        assert output.note() == {"step": step}
+    assert len(listings) == 1
+    with Output(spark, str(tmp_path)).publish({"step": "elsewhere"}):
+        pass
+    assert output.note() == {"step": "elsewhere"} and output.folder().endswith("v000021")
+
+
 def test_partitions_are_replaced_and_emptied_separately(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path), "id bigint", "id % 2")
     stored.replace([], spark.range(4))

@@ -38,6 +38,10 @@ class Folder:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name lies in the folder. Unlike a listing, this takes constant time."""
+        return self._files.exists(self._to_path(self._root, name))
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._root).toString()

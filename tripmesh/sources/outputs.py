@@ -27,40 +27,45 @@ _ENTRY = re.compile(r"v(\d+)(\.json)?")
 _HAS_REASON = "reason IS NOT NULL"
 
 
+def _version(number: int) -> str:
+    return f"v{number:06d}"
+
+
 class Output:
     """A result that each run replaces as a whole."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
+        self._last_seen = 0
 
     @contextmanager
     def publish(self, note: dict | None = None) -> Iterator[str]:
         """Yield a new folder to fill. It becomes current, along with the note, if the block succeeds."""
-        numbers = [int(entry[1]) for entry in self._entries()]
-        version = f"v{max(numbers, default=0) + 1:06d}"
-        yield f"{self._root.path}/{version}"
-        self._root.create_text(f"{version}.json", json.dumps(note or {}))
+        begun = [self._last_seen] if self._is_unchanged() else [int(entry[1]) for entry in self._entries()]
+        number = max(begun, default=0) + 1
+        yield f"{self._root.path}/{_version(number)}"
+        self._root.create_text(f"{_version(number)}.json", json.dumps(note or {}))
+        self._last_seen = number
 
     def folder(self) -> str:
         """The folder of the current version."""
-        finished = self._finished()
-        if not finished:
+        if not (current := self._current()):
             raise FileNotFoundError(f"{self._root.path} has no finished version")
-        return f"{self._root.path}/{finished[-1]}"
+        return f"{self._root.path}/{_version(current)}"
 
     def exists(self) -> bool:
         """Whether any version was finished."""
-        return bool(self._finished())
+        return self._current() > 0
 
     def note(self) -> dict:
         """What the current version was published with; empty if there is none."""
-        finished = self._finished()
-        return json.loads(self._root.read_text(f"{finished[-1]}.json")) if finished else {}
+        current = self._current()
+        return json.loads(self._root.read_text(f"{_version(current)}.json")) if current else {}
 
     def superseded(self) -> list[str]:
         """The folders, finished or abandoned, that are older than the current version and that it does not use."""
-        current = max((int(name[1:]) for name in self._finished()), default=0)
+        current = self._current()
         older = {entry[0] for entry in self._entries() if not entry[2] and int(entry[1]) < current}
         return [f"{self._root.path}/{name}" for name in sorted(older - self._in_use())]
 
@@ -71,6 +76,17 @@ class Output:
             return set(self._finished())
         return {*note.get("partitions", {}).values(), *note.get("attachments", {}).values(), *note.get("layers", {})}
 
+    def _current(self) -> int:
+        """The number of the current version, or 0. The folder is listed again only if it has changed."""
+        if not self._is_unchanged():
+            self._last_seen = max((int(entry[1]) for entry in self._entries() if entry[2]), default=0)
+        return self._last_seen
+
+    def _is_unchanged(self) -> bool:
+        """Whether no version was begun after the finished one last seen. Versions are numbered without gaps."""
+        following = _version(self._last_seen + 1)
+        return self._last_seen > 0 and not (self._root.has(following) or self._root.has(f"{following}.json"))
+
     def _entries(self) -> list[re.Match]:
         return sorted(filter(None, map(_ENTRY.fullmatch, self._root.names("v"))), key=lambda entry: int(entry[1]))
 
