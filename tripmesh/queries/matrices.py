@@ -21,7 +21,8 @@ DEFAULT_LABELS = (28, 56705, 56706, 56707, 56708, 56709, 56710)
 def od_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's legs, numbered and tagged with the zones that hold their start and end."""
     study = Study(spark, data_dir)
-    return od.od_table(study["legs"], study.index())
+    numbered, index = run_together(spark, partial(od.number_legs, study["legs"]), study.index)
+    return od.od_rows_in_order(numbered, index)
 
 
 def od_table_zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
