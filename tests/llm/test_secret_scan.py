@@ -32,7 +32,7 @@ HARMLESS = [
 
 def by_pattern(text):
     spans = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -66,6 +66,11 @@ def test_offsets_in_odd_texts(spark):
         assert [tuple(span.values()) for span in row["secrets"] if span["kind"] != "random"] == by_pattern(row["text"])
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark):
+    found = by_id(scan_secrets(documents(spark, [f'🙂 Token = "{"0a" * 16}" passwd: short'])))
+    assert [tuple(span.values()) for span in found[0]["secrets"]] == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_random_keys_are_found_and_identifiers_are_not(spark):
     rng = random.Random(1)
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 90))) for alphabet in ENCODINGS.values() for _ in range(50)]
