@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import small_table
@@ -27,7 +27,12 @@ def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", spread: Sequence[str] = ()
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join on `keys`, sharing the rows of each hot key among several tasks, with or without adaptive execution.
 
@@ -37,14 +42,18 @@ def salted_join(
     Args:
         how: An inner, left, semi or anti join.
         spread: Columns that tell the rows of a key apart; by default all.
+        partitions: Join in this many tasks, each of which holds its share of `other` in memory and sorts nothing.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions:
+            left, right = left.repartition(partitions, *on), right.repartition(partitions, *on).hint("shuffle_hash")
+        return left.join(right, on, how)
+
     key = F.xxhash64(*keys)
-    share = max(rows.count() // (2 * parallelism(rows.sparkSession)), _MIN_HOT_ROWS)
-    sampled = rows.select(key.alias("_hot_key")).sample(_SAMPLED_HOT_ROWS / share, seed=0).groupBy("_hot_key")
-    frequent = sampled.count().where(f"count > {_SAMPLED_HOT_ROWS}")
-    hot = frequent.selectExpr("_hot_key", f"count div {_SAMPLED_ROWS_PER_SALT} AS _salts").collect()
+    hot = _hot_keys(rows, key, rows.count() // (partitions or parallelism(rows.sparkSession)))
     if not hot:
-        return rows.join(other, list(keys), how)
+        return join(rows, other, list(keys))
 
     hot = F.broadcast(small_table(rows.sparkSession, hot, "_hot_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -53,4 +62,12 @@ def salted_join(
         return side.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     one_salt, every_salt = F.pmod(F.xxhash64(*spread or "*"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(rows, one_salt).join(salted(other, every_salt), [*keys, "_salt"], how).drop("_salt")
+    return join(salted(rows, one_salt), salted(other, every_salt), [*keys, "_salt"]).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column, partition_rows: int) -> list[Row]:
+    """Each `_hot_key` that a sample shows, with the number of `_salts` that it needs."""
+    share = max(partition_rows // 2, _MIN_HOT_ROWS)
+    sampled = rows.select(key.alias("_hot_key")).sample(_SAMPLED_HOT_ROWS / share, seed=0).groupBy("_hot_key")
+    frequent = sampled.count().where(f"count > {_SAMPLED_HOT_ROWS}")
+    return frequent.selectExpr("_hot_key", f"count div {_SAMPLED_ROWS_PER_SALT} AS _salts").collect()

@@ -3,23 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmesh.functions.numbers import nan_as_null
 from tripmesh.functions.sql import extend, summarize
 from tripmesh.operators import od
 from tripmesh.operators.lookup import salted_join
+from tripmesh.session import partitions_for
 
 IS_CURRENT = "NOT withdrawn AND flow IS NOT NULL"
+MAX_BROADCAST_REVISIONS = 100_000
 
 
 def combine_first(preferred: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows and columns of two tables aligned on keys; the preferred value wins unless null or NaN."""
+    """All rows and columns of two tables aligned on keys; the preferred value wins unless null or NaN.
+
+    Both are read several times, so they should be stored or materialised.
+    """
     shared = [name for name in fallback.columns if name in preferred.columns and name not in keys]
-    renamed = preferred.withColumnsRenamed({name: f"_preferred_{name}" for name in shared})
+    renamed = extend(preferred.withColumnsRenamed({name: f"_preferred_{name}" for name in shared}), _matched="true")
     # A full outer join in two halves, because a hot key can be split only in a one-sided join.
-    aligned = salted_join(fallback, renamed, keys, "left").unionByName(
-        renamed.join(fallback.select(*keys).distinct(), list(keys), "left_anti"), allowMissingColumns=True
-    )
+    if (count := preferred.count()) <= MAX_BROADCAST_REVISIONS:
+        overlaid = fallback.join(F.broadcast(renamed), list(keys), "left")
+    else:
+        partitions = partitions_for(fallback.sparkSession, count + fallback.count())
+        overlaid = salted_join(fallback, renamed, keys, "left", partitions=partitions)
+    # Only the keys that found a partner are gathered, which are no more than the preferred table has.
+    matched = overlaid.where("_matched").select(*keys).distinct().hint("shuffle_hash")
+    aligned = overlaid.unionByName(renamed.join(matched, list(keys), "left_anti"), allowMissingColumns=True)
     floats = {name for name, kind in aligned.dtypes if kind in ("float", "double")}
 
     def present(name: str) -> str:

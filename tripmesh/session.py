@@ -12,6 +12,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# How many narrow rows one task should have to sort or to hold in a hash table.
+ROWS_PER_TASK = 1_000_000
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,6 +44,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(configured))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions that gives each `ROWS_PER_TASK` at most, and every core one at least.
+
+    Left to itself, Spark sizes partitions by their compressed bytes, of which a narrow row has very few.
+    """
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
