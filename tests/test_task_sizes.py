@@ -1,12 +1,13 @@
 """Steps whose tasks must stay small as their input grows."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from tests.compare import assert_same_rows, tuples
 from tripmesh import session
-from tripmesh.operators import revisions
+from tripmesh.operators import demand, revisions
 
 ROWS_PER_TASK = 1_000
 
@@ -32,3 +33,38 @@ def test_many_revisions_are_merged_in_small_tasks(spark, monkeypatch, key):
     expected += [(k, None, "new") for k in set(revised) - {row[0] for row in expected}]
     assert_same_rows(merged, expected)
     assert largest_task(merged) < 3 * ROWS_PER_TASK
+
+
+def shuffled_columns(rows, capsys):
+    rows.explain("formatted")
+    return re.findall(r"^\(\d+\) Exchange\n(.*)", capsys.readouterr().out, re.MULTILINE)
+
+
+def numbered_trips(spark, leg_id):
+    return spark.range(6_000).selectExpr(
+        "IF(id < 3000, 'int_int', 'int_ext') AS flow",
+        "id % 3 AS centroidid_o",
+        "id % 7 AS centroidid_d",
+        "TIMESTAMP_NTZ'2022-03-09 20:00:00' + id % 2 * INTERVAL 1 DAY AS bucket_utc",
+        f"{leg_id} AS leg_id",
+        "1L AS trips",
+    )
+
+
+def test_a_rollup_shuffles_leg_ids_once(spark, capsys):
+    shuffled = shuffled_columns(demand.rollup(numbered_trips(spark, "id")), capsys)
+    assert sum("leg_id" in columns for columns in shuffled) == 1
+
+
+def test_a_rollup_counts_shared_and_missing_leg_ids_exactly(spark):
+    trips = numbered_trips(spark, "CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 1999 END")
+    groups = {}
+    for flow, o, d, day, leg_id, _ in tuples(trips):
+        by_zone = [("pair", flow, o, d), ("origin", flow, o, None), ("destination", flow, None, d)]
+        for group in (*by_zone, ("flow", flow, None, None), ("all", None, None, None)):
+            groups.setdefault(group, []).append((leg_id, day))
+    expected = [
+        (*group, len(rows), len({leg_id for leg_id, _ in rows} - {None}), len({day for _, day in rows}))
+        for group, rows in groups.items()
+    ]
+    assert_same_rows(demand.rollup(trips), expected)

@@ -11,14 +11,24 @@ from pyspark.sql import DataFrame
 
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.functions.time import PACIFIC, Clock, day_type
+from tripmesh.operators.lookup import gather_keys
 from tripmesh.operators.matrix import pair_totals
 from tripmesh.operators.od import DESTINATION_LAYER, ORIGIN_LAYER
 from tripmesh.schemas import ZONE_PAIR
-from tripmesh.session import materialize
+from tripmesh.session import materialize, store
 
 STARTS_IN_CITY = "flow IN ('int_int', 'int_ext')"
 IS_INTRAZONAL = "(flow = 'int_int' AND centroidid_o = centroidid_d)"
 
+# What each level of a rollup keeps of the flow and the zone pair.
+_GRAINS = {
+    "pair": "flow, centroidid_o, centroidid_d",
+    "origin": "flow, centroidid_o, NULL",
+    "destination": "flow, NULL, centroidid_d",
+    "flow": "flow, NULL, NULL",
+    "all": "NULL, NULL, NULL",
+}
+
 
 def trip_ends(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Trips produced and attracted per zone and interval, with the day's running balance."""
@@ -45,24 +55,24 @@ def trip_ends(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 def rollup(trips: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Whole-period totals per pair, origin, destination and flow, and in all. Needs single trips.
 
-    Trips and days are rolled up from daily totals, so only the leg ids are repeated for each level.
+    Trips and days are rolled up from daily totals. Leg ids are shuffled once, so that each task can count its own at
+    every level, and those counts add up.
     """
     pair = ["flow", *ZONE_PAIR]
-    day_and_leg = f"stack(2, {clock.local_date('bucket_utc')}, NULL, trips, NULL, leg_id, 0L)"
-    facts = trips.selectExpr(*pair, f"{day_and_leg} AS (local_date, leg_id, trips)")
-    levels = trips.sparkSession.sql(
-        """
-        SELECT elt(2 * grouping(centroidid_o) + grouping(centroidid_d) + grouping(flow) + 1,
-                   'pair', 'origin', 'destination', 'flow', 'all') AS grain,
-               flow, centroidid_o, centroidid_d, local_date, leg_id, sum(trips) AS trips
-        FROM {facts}
-        GROUP BY local_date, leg_id, GROUPING SETS (
-            (flow, centroidid_o, centroidid_d), (flow, centroidid_o), (flow, centroidid_d), (flow), ())
-        """,
-        facts=summarize(facts, [*pair, "local_date", "leg_id"], trips="sum(trips)"),
-    )
+    group = ["grain", *pair]
+    grains = ", ".join(f"'{grain}', {kept}" for grain, kept in _GRAINS.items())
+    levels = f"stack({len(_GRAINS)}, {grains}) AS ({', '.join(group)})"
+    facts = store(trips.selectExpr(*pair, f"unix_date({clock.local_date('bucket_utc')}) AS day", "leg_id", "trips"))
+    daily = summarize(facts, [*pair, "day"], trips="sum(trips)").selectExpr(levels, "day", "trips")
+    days = summarize(daily, [*group, "day"], trips="sum(trips)")
+    identified = gather_keys(facts.where("leg_id IS NOT NULL").select(*pair, "leg_id"), ["leg_id"], len(_GRAINS))
+    legs = identified.selectExpr(levels, "leg_id").distinct()
     return summarize(
-        levels, ["grain", *pair], trips="sum(trips)", distinct_legs="count(leg_id)", active_days="count(local_date)"
+        days.unionByName(legs, allowMissingColumns=True),
+        group,
+        trips="sum(trips)",
+        distinct_legs="count(leg_id)",
+        active_days="count(day)",
     )
 
 

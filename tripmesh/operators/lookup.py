@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and shuffles in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmesh.functions.sql import small_table
-from tripmesh.session import parallelism, store
+from tripmesh.session import parallelism, partitions_for, store
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -65,6 +65,22 @@ def salted_join(
     return join(salted(rows, one_salt), salted(other, every_salt), [*keys, "_salt"]).drop("_salt")
 
 
+def gather_keys(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
+    """Bring the rows of each key together in partitions of bounded size, for a step that ignores copies.
+
+    The copies among a hot key's rows are dropped before the shuffle. `rows` should be cheap to read again.
+
+    Args:
+        growth: How many rows the next step makes of each.
+    """
+    key, count = F.xxhash64(*keys), rows.count()
+    partitions = partitions_for(rows.sparkSession, count * growth)
+    if hot := _hot_keys(rows, key, count // partitions):
+        is_hot = key.isin([hot_key for hot_key, _ in hot])
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    return rows.repartition(partitions, *keys)
+
+
 def _hot_keys(rows: DataFrame, key: Column, partition_rows: int) -> list[Row]:
     """Each `_hot_key` that a sample shows, with the number of `_salts` that it needs."""
     share = max(partition_rows // 2, _MIN_HOT_ROWS)
