@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, tuples
 from tripmesh import session
-from tripmesh.operators import demand, revisions
+from tripmesh.operators import demand, reconcile, revisions
 
 ROWS_PER_TASK = 1_000
 
@@ -68,3 +68,22 @@ def test_a_rollup_counts_shared_and_missing_leg_ids_exactly(spark):
         for group, rows in groups.items()
     ]
     assert_same_rows(demand.rollup(trips), expected)
+
+
+@pytest.fixture(scope="module")
+def cells(spark):
+    """Two runs of 2,000 zone pairs and five intervals, in which every actual count is one too high."""
+    return spark.range(40_000).selectExpr(
+        "id div 20000 AS run_id",
+        "IF(id % 2 = 0, 'expected', 'actual') AS side",
+        "id div 1000 AS centroidid_o",
+        "id div 10 % 100 AS centroidid_d",
+        "TIMESTAMP_NTZ'2021-11-07 08:00:00' + id % 5 * INTERVAL 15 MINUTES AS bucket_utc",
+        "id % 2 AS trips",
+    )
+
+
+def test_matrix_cells_are_paired_in_small_tasks(cells):
+    paired = reconcile.pair_cells(cells, ["run_id"])
+    assert Counter(tuples(paired.select("expected_trips", "actual_trips"))) == {(0, 1): 20_000}
+    assert largest_task(paired) < ROWS_PER_TASK

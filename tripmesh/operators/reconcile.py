@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tripmesh.functions.sql import extend, literal, summarize
 from tripmesh.operators.matrix import matrix_shape
 from tripmesh.schemas import CELL_KEY, COORDINATES, LEG_COLUMNS, OD_COLUMNS, ZONE_PAIR
+from tripmesh.session import partitions_for
 
 SIDES = ("expected", "actual")
 COMPARED_COLUMNS = (*LEG_COLUMNS, *ZONE_PAIR)
@@ -58,9 +59,13 @@ def zoning_differences(rows: DataFrame, run: Sequence[str]) -> DataFrame:
 
 
 def pair_cells(cells: DataFrame, run: Sequence[str]) -> DataFrame:
-    """`expected_trips` and `actual_trips` per matrix cell, null where a side lacks the cell."""
+    """`expected_trips` and `actual_trips` per matrix cell, null where a side lacks the cell.
+
+    The cells are counted first, so that each task gets a bounded number of them, in whole zone pairs.
+    """
     counts = {f"{side}_trips": f"sum(trips) FILTER (WHERE side = '{side}')" for side in SIDES}
-    return summarize(cells, [*run, *CELL_KEY], **counts)
+    by_pair = cells.repartition(partitions_for(cells.sparkSession, cells.count()), *run, *ZONE_PAIR)
+    return summarize(by_pair, [*run, *CELL_KEY], **counts)
 
 
 def matrix_differences(cells: DataFrame, run: Sequence[str]) -> DataFrame:
