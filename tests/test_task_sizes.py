@@ -87,3 +87,10 @@ def test_matrix_cells_are_paired_in_small_tasks(cells):
     paired = reconcile.pair_cells(cells, ["run_id"])
     assert Counter(tuples(paired.select("expected_trips", "actual_trips"))) == {(0, 1): 20_000}
     assert largest_task(paired) < ROWS_PER_TASK
+
+
+def test_matrix_differences_take_one_shuffle_and_small_tasks(cells, capsys):
+    found = reconcile.matrix_differences(cells, ["run_id"])
+    assert len(shuffled_columns(found, capsys)) == 1
+    assert Counter(tuples(found.select("kind"))) == {("changed",): 20_000}
+    assert largest_task(found) < ROWS_PER_TASK
