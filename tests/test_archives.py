@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, published
 from tripmesh import schemas
 from tripmesh.plans import comparison, ingest
 from tripmesh.plans.comparison import FlowFiles
-from tripmesh.sources import matrix_csv
+from tripmesh.sources import matrix_csv, od_csv
 
 HEADERS = ",,count,count\ndt_15,,2021-11-07 01:30:00-07:00,2021-11-07 01:30:00-08:00\nCentroidID_O,CentroidID_D,,\n"
 FIRST, SECOND = datetime(2021, 11, 7, 8, 30), datetime(2021, 11, 7, 9, 30)
@@ -62,6 +62,23 @@ def test_bad_zone_ids_are_quarantined_with_their_text(spark, od_archive, tmp_pat
         ingest.load_od_tables(od_archive.drop("leg_id"), str(tmp_path))
 
 
+def test_plain_and_unusual_numbers_in_an_od_file(spark, tmp_path):
+    # Deliberately odd lines, made up for this test.
+    lines = {
+        "1,5,t,37.5,-122.,3,4,7,": (37.5, 7, None),
+        "2,5,t,,NaN,3,4, 7.0,8": (None, 7, None),
+        "3,5,t,1e1,2,3,4,-7,8": (10.0, -7, None),
+        f"4,5,t,1,2,3,4,{'9' * 19},8": (1.0, None, "bad_centroidid_o"),
+        '5,5,t,"37,5",2,3,,7,8': (None, 7, "bad_start_node_lat"),
+        "6,5,t,1d,2,3,4,7,8": (None, 7, "bad_start_node_lat"),
+        "7,5,t,1,2,3,4,7.5,8": (1.0, None, "bad_centroidid_o"),
+    }
+    (tmp_path / "od.csv").write_text("\n".join([",".join(schemas.OD_COLUMNS), *lines]))
+    rows = od_csv.read_od_csv(spark, str(tmp_path / "od.csv"))
+    expected = [(number, *values) for number, values in enumerate(lines.values(), start=1)]
+    assert_same_rows(rows.select("objectid", "start_node_lat", "centroidid_o", "reason"), expected)
+
+
 def test_matrix_lines_are_taken_or_skipped_whole(spark):
     # Deliberately faulty files, made up for this test.
     texts = {

@@ -94,3 +94,10 @@ def test_matrix_differences_take_one_shuffle_and_small_tasks(cells, capsys):
     assert len(shuffled_columns(found, capsys)) == 1
     assert Counter(tuples(found.select("kind"))) == {("changed",): 20_000}
     assert largest_task(found) < ROWS_PER_TASK
+
+
+def test_zonings_are_compared_in_small_tasks(cells):
+    rows = cells.selectExpr("*", "bigint(hour(bucket_utc) * 120 + minute(bucket_utc) * 2 + trips) AS objectid")
+    found = reconcile.zoning_differences(rows, ["run_id"])
+    assert Counter(tuples(found.select("expected_rows", "actual_rows"))) == {(1, 0): 20_000, (0, 1): 20_000}
+    assert largest_task(found) < 2 * ROWS_PER_TASK

@@ -53,9 +53,14 @@ def od_differences(
 
 
 def zoning_differences(rows: DataFrame, run: Sequence[str]) -> DataFrame:
-    """Each leg's zone pairs that the two sides list a different number of times."""
+    """Each leg's zone pairs that the two sides list a different number of times.
+
+    The rows are counted first, so that each task gets a bounded number of them.
+    """
     counts = {f"{side}_rows": f"count_if(side = '{side}')" for side in SIDES}
-    return summarize(rows, [*run, "objectid", *ZONE_PAIR], **counts).where("expected_rows != actual_rows")
+    match = [*run, "objectid", *ZONE_PAIR]
+    by_match = rows.repartition(partitions_for(rows.sparkSession, rows.count()), *match)
+    return summarize(by_match, match, **counts).where("expected_rows != actual_rows")
 
 
 def pair_cells(cells: DataFrame, run: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.functions.sql import extend, literal, small_table, summarize
 from tripmesh.operators import reconcile
 from tripmesh.schemas import CELL_KEY, OD_COLUMNS, OD_TABLE, ZONE_PAIR_FIELDS, SchemaError
-from tripmesh.session import materialize, run_together
+from tripmesh.session import materialize, run_together, store
 from tripmesh.sources.matrix_csv import UNREADABLE_HEADER, parse_matrix_files, read_matrix_csv
 from tripmesh.sources.od_csv import coerce_zone_ids, read_od_csv
 from tripmesh.sources.outputs import publish_table
@@ -154,7 +154,7 @@ def _read_sides(
     def attempt(flow: str, side: str, path: str) -> tuple[DataFrame, tuple]:
         try:
             rows = extend(read(spark, path), flow=literal(flow), side=literal(side))
-            return materialize(rows.select(*nothing.columns)), (flow, side, False, 0)
+            return store(rows.select(*nothing.columns)), (flow, side, False, 0)
         except (SchemaError, PySparkException, Py4JJavaError) as error:
             is_missing = "PATH_NOT_FOUND" in str(error)
             if not (is_missing or isinstance(error, SchemaError) or "FAILED_READ_FILE" in str(error)):

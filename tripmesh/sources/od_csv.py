@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmesh.functions.numbers import decimal_number, is_blank, nan_as_null, whole_number
-from tripmesh.functions.sql import extend
+from tripmesh.functions.sql import computed_once, extend
 from tripmesh.schemas import COORDINATES, LEG_COLUMNS, OD_COLUMNS, OD_TABLE, ZONE_PAIR, require_columns
 from tripmesh.sources.filesystem import Folder, glob_literal
 
@@ -15,6 +15,10 @@ FILE_COLUMNS = ("OBJECTID", *LEG_COLUMNS, "CentroidID_O", "CentroidID_D")
 _NONCHARACTER = chr(0xFFFE)
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# How nearly all numbers are written. Such a field is readable or empty, and cannot overflow.
+_PLAIN_WHOLE = "[0-9]{0,18}+"
+_PLAIN_DECIMAL = r"(?:-?+[0-9]++\.?+[0-9]*+)?+"
+
 
 def write_od_csv(rows: DataFrame, folder: str) -> None:
     """Write OD rows, in the order they come in, as UTF-8 part files with a header each."""
@@ -44,14 +48,19 @@ def read_od_csv(spark: SparkSession, path: str) -> DataFrame:
     }
     header = spark.read.csv(glob_literal(path), **options).schema
     require_columns(header.names, OD_COLUMNS, path)
-    numbers = {name: whole_number(name) for name in ("objectid", "leg_id", *ZONE_PAIR)}
-    numbers |= {name: decimal_number(name) for name in COORDINATES}
+    ids = ("objectid", "leg_id", *ZONE_PAIR)
+    # One pattern clears an ordinary row; only the others are examined field by field.
+    fields = ", ".join(f"coalesce({name}, '')" for name in (*ids, *COORDINATES))
+    plain = ",".join([_PLAIN_WHOLE] * len(ids) + [_PLAIN_DECIMAL] * len(COORDINATES))
+    numbers = {name: f"IF(_plain, try_cast({name} AS bigint), {whole_number(name)})" for name in ids}
+    numbers |= {name: f"IF(_plain, try_cast({name} AS double), {decimal_number(name)})" for name in COORDINATES}
     faults = (
         f"WHEN {value} IS NULL AND trim({name}) NOT IN ('', 'NaN') THEN 'bad_{name}'" for name, value in numbers.items()
     )
-    return spark.read.csv(glob_literal(path), header.add("_broken", "string"), **options).selectExpr(
+    rows = spark.read.csv(glob_literal(path), header.add("_broken", "string"), **options)
+    return extend(rows, _plain=computed_once(rf"concat_ws(',', {fields}) RLIKE r'^{plain}\z'")).selectExpr(
         *(f"{numbers.get(name, name)} AS {name}" for name in OD_COLUMNS),
-        f"CASE WHEN _broken IS NOT NULL THEN 'field_count' {' '.join(faults)} END AS reason",
+        f"CASE WHEN _broken IS NOT NULL THEN 'field_count' WHEN _plain THEN NULL {' '.join(faults)} END AS reason",
     )
 
 
