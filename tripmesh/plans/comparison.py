@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmesh.functions.sql import extend, literal, small_table, summarize
 from tripmesh.operators import reconcile
 from tripmesh.schemas import CELL_KEY, OD_COLUMNS, OD_TABLE, ZONE_PAIR_FIELDS, SchemaError
-from tripmesh.session import materialize, run_together, store
+from tripmesh.session import materialize, run_together, short_files, store
 from tripmesh.sources.matrix_csv import UNREADABLE_HEADER, parse_matrix_files, read_matrix_csv
 from tripmesh.sources.od_csv import coerce_zone_ids, read_od_csv
 from tripmesh.sources.outputs import publish_table
@@ -61,13 +61,13 @@ def compare_archived_tables(archive: DataFrame, output: str, **options) -> Compa
 
 
 def archived_cells(archive: DataFrame) -> DataFrame:
-    """The readable cells of archived matrix files, zeros included."""
-    return _parse_archive(archive).where("reason IS NULL").drop("reason")
+    """The readable cells of archived matrix files, zeros included, parsed once and stored."""
+    return store(_parse_archive(archive).where("reason IS NULL").drop("reason"), **short_files())
 
 
 def compare_archived_matrices(archive: DataFrame, output: str) -> Comparison:
     """Write `differences` and `verdicts` for every archived run. An unreadable file or line fails its run."""
-    parsed = publish_table(_parse_archive(archive), f"{output}/cells")
+    parsed = publish_table(_parse_archive(archive), f"{output}/cells", **short_files())
     cells = parsed.where("reason IS NULL")
     found, shapes = run_together(
         archive.sparkSession,
@@ -154,7 +154,7 @@ def _read_sides(
     def attempt(flow: str, side: str, path: str) -> tuple[DataFrame, tuple]:
         try:
             rows = extend(read(spark, path), flow=literal(flow), side=literal(side))
-            return store(rows.select(*nothing.columns)), (flow, side, False, 0)
+            return store(rows.select(*nothing.columns), **short_files()), (flow, side, False, 0)
         except (SchemaError, PySparkException, Py4JJavaError) as error:
             is_missing = "PATH_NOT_FOUND" in str(error)
             if not (is_missing or isinstance(error, SchemaError) or "FAILED_READ_FILE" in str(error)):

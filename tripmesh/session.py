@@ -52,6 +52,14 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
 
 
+def short_files() -> dict[str, int]:
+    """The write options for a table of narrow rows, of which a task is to read back four `ROWS_PER_TASK` at most.
+
+    Spark fills a split by compressed bytes, but by default with no more than 32 files, however small they are.
+    """
+    return {"maxRecordsPerFile": 4 * ROWS_PER_TASK // 32}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -82,14 +90,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options) -> DataFrame:
     """Like `materialize`, but as a Parquet table, for results that later steps read again and again.
 
     A checkpoint keeps its partitions however empty, and its plan's size estimate, which joins square on every pass.
     A table is read by column, in as many tasks as its true size calls for.
+
+    Args:
+        options: For the Parquet writer.
     """
     folder = work_folder(rows.sparkSession, "state")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -225,10 +225,12 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: str | None = None, note: dict | None = None) -> DataFrame:
-    """Publish rows as Parquet and return them as read back."""
+def publish_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, note: dict | None = None, **options
+) -> DataFrame:
+    """Publish rows as Parquet, with any `options` for the writer, and return them as read back."""
     with Output(rows.sparkSession, path).publish(note) as folder:
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.options(**options).parquet(folder, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 
